@@ -1,0 +1,70 @@
+"""Connected components by randomised contraction.
+
+The method follows Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020).
+Each pass merges every node into the neighbour with the lowest hash, which removes a constant share of
+the nodes whatever the graph's shape, so even a long chain takes a logarithmic number of passes.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from zonecast.sources.scratch import materialize
+
+# Once no more links than this are left, one task finishes sooner than further passes would.
+LINKS_PER_TASK = 500_000
+
+
+def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+    """Label the nodes of `links` (bigint columns `a` and `b`): one row of `node` and `component` each.
+
+    The label is some node of the component. A node that links only to itself gets no row.
+    """
+    merges = []
+    links = _simplified(links)
+    while links.count() > links_per_task:
+        merges.append(materialize(_lowest_neighbours(links, seed=len(merges))))
+        links = _simplified(_relabelled(_relabelled(links, "a", merges[-1]), "b", merges[-1]))
+    labels = materialize(links.repartition(1).mapInArrow(_union_find, "node bigint, component bigint"))
+    for merge in reversed(merges):
+        labels = materialize(_relabelled(merge, "component", labels))
+    return labels
+
+
+def _simplified(links: DataFrame) -> DataFrame:
+    return materialize(links.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+
+
+def _lowest_neighbours(links: DataFrame, seed: int) -> DataFrame:
+    lower_end = f"if(xxhash64({seed}, a) < xxhash64({seed}, b), a, b)"
+    return (
+        links.selectExpr("explode(array(a, b)) AS node", f"{lower_end} AS candidate")
+        .groupBy("node")
+        .agg(F.expr(f"min_by(candidate, xxhash64({seed}, candidate)) AS component"))
+    )
+
+
+def _relabelled(df: DataFrame, column: str, labels: DataFrame) -> DataFrame:
+    lookup = labels.selectExpr(f"node AS {column}", "component AS _label")
+    return df.join(lookup, column, "left").withColumn(column, F.coalesce("_label", column)).drop("_label")
+
+
+def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    parent: dict[int, int] = {}
+
+    def root(node: int) -> int:
+        while parent.setdefault(node, node) != node:
+            parent[node] = parent[parent[node]]
+            node = parent[node]
+        return node
+
+    for batch in batches:
+        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
+            parent[root(b)] = root(a)
+    nodes = list(parent)
+    labels = {"node": nodes, "component": [root(node) for node in nodes]}
+    yield pa.record_batch({name: pa.array(values, pa.int64()) for name, values in labels.items()})

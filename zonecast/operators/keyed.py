@@ -1,0 +1,60 @@
+"""Small relational building blocks that stay parallel when one key holds much of the data."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from zonecast.session import shuffle_width
+
+_LANES_PER_PARTITION = 8
+
+
+def latest(df: DataFrame, keys: Sequence[str], order: str, *extra: Column) -> DataFrame:
+    """Per key, the row with the highest `order`, and any `extra` aggregates of the key's rows.
+
+    Rows that tie in `order` must be copies. An aggregate reduces a hot key before the shuffle, and
+    taking each column on its own lets Spark drop those that nobody reads.
+    """
+    values = [F.max_by(name, order).alias(name) for name in df.columns if name not in (*keys, order)]
+    return df.groupBy(*keys).agg(F.max(order).alias(order), *values, *extra)
+
+
+def scalar(df: DataFrame, aggregate: str) -> Column:
+    """An aggregate of a whole frame, such as `max(zone_id)`, as a value for another frame's rows."""
+    return df.selectExpr(aggregate).scalar()
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all frames, matched by column name. Columns that a frame lacks are null."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+
+
+def having_keys(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in `other`, however often it does."""
+    return df.join(other.select(*keys).distinct(), list(keys), "left_semi")
+
+
+def within_range(df: DataFrame, other: DataFrame, column: str) -> DataFrame:
+    """The rows within the range that `other` spans in a column, so that a scan skips unrelated history."""
+    return df.where(F.col(column).between(scalar(other, f"min({column})"), scalar(other, f"max({column})")))
+
+
+def fan_out(items: DataFrame, audience: DataFrame, audience_key: str) -> DataFrame:
+    """One row for each item and each member of its audience.
+
+    The audience is hashed into lanes and each item is sent down every lane, so the output is spread
+    evenly over all tasks, and neither side is broadcast or has to fit in memory.
+    """
+    width = shuffle_width(items.sparkSession)
+    lanes = width * _LANES_PER_PARTITION
+    copies = items.withColumn("_lane", F.expr(f"explode(sequence(0, {lanes - 1}))"))
+    shares = audience.withColumn("_lane", F.pmod(F.hash(audience_key), F.lit(lanes)))
+    return (
+        copies.repartition(width, "_lane")
+        .join(shares.repartition(width, "_lane").hint("merge"), "_lane")
+        .drop("_lane")
+    )

@@ -1,0 +1,152 @@
+"""Row numbers, running totals and previous rows for groups of any size.
+
+A plain window sends a whole group to one task. Here the sort order is first cut into slices of about
+equal size at sampled rows, the window runs per slice, and only what crosses a cut is handed on.
+
+Every function samples its input when called and reads it again later, so the input must be
+deterministic, and should be materialized if it is costly. `order` is ascending with nulls first, and
+must be unique within a group.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+from typing import Literal
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
+
+from zonecast.functions.times import wall_micros
+from zonecast.operators.keyed import scalar
+from zonecast.session import shuffle_width
+
+_CUTS_PER_PARTITION = 16
+# Bounds all that is collected or broadcast here: one key, and one row of totals, per cut.
+MAX_CUTS = 32_768
+
+# Order-preserving forms in which keys survive JSON exactly.
+_PORTABLE = {
+    "string": lambda name: F.col(name).cast("binary"),
+    "date": F.unix_date,
+    "timestamp": F.unix_micros,
+    "timestamp_ntz": wall_micros,
+}
+
+# Per kind of total: its aggregate, and how two partial totals combine when either may be null.
+_TOTALS = {
+    "sum": (F.sum, lambda left, right: F.coalesce(left + right, left, right)),
+    "min": (F.min, F.least),
+    "max": (F.max, F.greatest),
+}
+
+Order = Sequence[Column | str]
+Total = tuple[Literal["sum", "min", "max"], Column | str]
+
+
+def nulls_last(name: str, collation: str | None = None) -> list[Column]:
+    """Sort keys for text with nulls last, by code points unless a collation is named."""
+    return [F.isnull(name), F.collate(name, collation) if collation else F.col(name)]
+
+
+def running(
+    df: DataFrame, by: Sequence[str], order: Order, totals: Mapping[str, Total], inclusive: bool = True
+) -> DataFrame:
+    """Add running totals per group, each over the rows before and, if `inclusive`, the row itself."""
+    sliced, cuts = _slice(df, by, order, df)
+    cut_group = F.get(cuts, "_slice")["group"]
+
+    # Only the group that a cut falls in continues into the next slice.
+    tails = (
+        sliced.where(F.col("_key.group") == cut_group)
+        .groupBy("_slice")
+        .agg(*(_TOTALS[kind][0](value).alias(name) for name, (kind, value) in totals.items()))
+        .withColumn("_cut_group", cut_group)
+    )
+    up_to_cut = Window.partitionBy("_cut_group").orderBy("_slice")
+    carried = tails.select(
+        F.expr("_slice + 1 AS _next_slice"),
+        "_cut_group",
+        F.struct(
+            *(_TOTALS[kind][0](name).over(up_to_cut).alias(name) for name, (kind, _) in totals.items())
+        ).alias("_carried"),
+    )
+
+    in_slice = Window.partitionBy("_slice", *by).orderBy(*order)
+    in_slice = in_slice.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
+    results = {}
+    for name, (kind, value) in totals.items():
+        aggregate, combine = _TOTALS[kind]
+        results[name] = combine(aggregate(value).over(in_slice), F.col(f"_carried.{name}"))
+    return (
+        sliced.join(F.broadcast(carried), F.expr("_slice = _next_slice AND _key.group = _cut_group"), "left")
+        .withColumns(results)
+        .drop("_key", "_slice", *carried.columns)
+    )
+
+
+def number_rows(df: DataFrame, order: Order, name: str, by: Sequence[str] = ()) -> DataFrame:
+    """Add a column that counts each group's rows from 1, without gaps."""
+    return running(df, by, order, {name: ("sum", F.lit(1))})
+
+
+def assign_ids(df: DataFrame, order: Order, id_column: str, stored: DataFrame) -> DataFrame:
+    """Give new rows consecutive ids that follow the highest in `stored`, or start at 1."""
+    highest = F.coalesce(scalar(stored, f"max({id_column})"), F.lit(0))
+    return number_rows(df, order, id_column).withColumn(id_column, F.col(id_column) + highest)
+
+
+def with_previous(
+    df: DataFrame, by: Sequence[str], order: Order, name: str, value: Column, sample: DataFrame | None = None
+) -> DataFrame:
+    """Add the `value` of the group's previous row, which is null for the first.
+
+    `sample` is a cheaper frame to take the cuts from; each of its keys must occur in `df`.
+    """
+    sliced, cuts = _slice(df, by, order, df if sample is None else sample)
+    # The row at a cut ends its slice, and also visits the next one to be seen by the first row there.
+    is_cut = F.col("_key").eqNullSafe(F.get(cuts, "_slice"))
+    visits = F.when(is_cut, F.expr("array(_slice, _slice + 1)")).otherwise(F.array("_slice"))
+    return (
+        sliced.withColumn("_visited", F.explode(visits))
+        .withColumn(name, F.lag(value).over(Window.partitionBy(*by, "_visited").orderBy(*order)))
+        .where("_visited = _slice")
+        .drop("_key", "_slice", "_visited")
+    )
+
+
+def _slice(df: DataFrame, by: Sequence[str], order: Order, sample: DataFrame) -> tuple[DataFrame, Column]:
+    """Add `_key` and `_slice`, the number of cuts below the key, and return the sorted cuts too."""
+    cuts, n_cuts = _sample_cuts(_with_key(sample, by, order).select("_key"))
+    key = F.col("_key")
+    strides = F.lit([1 << bit for bit in reversed(range(max(n_cuts, 1).bit_length()))])
+    binary_search = F.aggregate(
+        strides,
+        F.lit(0),
+        lambda below, stride: F.when(F.get(cuts, below + stride - 1) < key, below + stride).otherwise(below),
+    )
+    return _with_key(df, by, order).withColumn("_slice", binary_search), cuts
+
+
+def _with_key(df: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
+    """Add `_key`, one comparable struct of the row's `group` and its `place` in that group."""
+    group = [*by] or [F.lit(0)]
+    parts = {f"_{no}": F.col(part) if isinstance(part, str) else part for no, part in enumerate([*group, *order])}
+    named = df.withColumns(parts)
+    types = dict(named.dtypes)
+    fields = [_PORTABLE.get(types[name], F.col)(name).alias(name) for name in parts]
+    key = F.struct(F.struct(fields[: len(group)]).alias("group"), F.struct(fields[len(group) :]).alias("place"))
+    return named.select(*df.columns, key.alias("_key"))
+
+
+def _sample_cuts(keys: DataFrame) -> tuple[Column, int]:
+    """A sorted array literal of distinct keys, drawn evenly in one pass, and its length."""
+    wanted = min(shuffle_width(keys.sparkSession) * _CUTS_PER_PARTITION, MAX_CUTS)
+    drawn = (
+        keys.selectExpr("_key", "xxhash64(_key) AS draw")
+        .groupBy(F.expr(f"pmod(draw, {wanted})"))
+        .agg(F.expr("to_json(min_by(_key, draw)) AS cut"))
+        .collect()
+    )
+    as_json = "[" + ",".join(row.cut for row in drawn) + "]"
+    return F.sort_array(F.from_json(F.lit(as_json), ArrayType(keys.schema["_key"].dataType))), len(drawn)

@@ -1,0 +1,47 @@
+"""The few file operations that jobs need, on whichever file system Spark resolves for a path."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder on HDFS, an object store or a local disk. Names are relative to it."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = str(path).rstrip("/")
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._files = self._path_class(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def exists(self, name: str) -> bool:
+        """Whether a file or folder is there."""
+        return self._files.exists(self._child(name))
+
+    def names_in(self, name: str) -> list[str]:
+        """The entries of a subfolder."""
+        return [entry.getPath().getName() for entry in self._files.listStatus(self._child(name))]
+
+    def make(self, name: str) -> None:
+        """Create a subfolder and its parents."""
+        self._files.mkdirs(self._child(name))
+
+    def rename(self, name: str, new_name: str) -> bool:
+        """Rename an entry and tell whether that worked."""
+        return self._files.rename(self._child(name), self._child(new_name))
+
+    @contextmanager
+    def temporary_subfolder(self) -> Iterator[str]:
+        """Give the path of a new, uniquely named subfolder, and remove that subfolder afterwards."""
+        name = f"temporary-{uuid4().hex}"
+        self.make(name)
+        try:
+            yield f"{self.path}/{name}"
+        finally:
+            self._files.delete(self._child(name), True)
+
+    def _child(self, name: str):
+        return self._path_class(f"{self.path}/{name}")

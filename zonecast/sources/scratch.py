@@ -1,0 +1,56 @@
+"""Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive executors."""
+
+from __future__ import annotations
+
+import re
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+from zonecast.sources.files import Folder
+
+_scope: ContextVar[tuple[SparkSession, str] | None] = ContextVar("scratch_scope", default=None)
+
+
+def checkpoint_root(spark: SparkSession) -> str:
+    """The folder named by `spark.checkpoint.dir`. Only a local session may fall back on a temporary one."""
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if root:
+        return root.rstrip("/")
+    if not re.fullmatch(r"local(-cluster)?(\[.*])?", context.master):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="zonecast-"))
+    return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path in the shared checkpoint folder."""
+    return f"{checkpoint_root(spark)}/{purpose}-{uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute a frame once, write it and read it back.
+
+    This cuts the lineage as a checkpoint does, but readers also get column pruning and a true size
+    from which to choose their joins.
+    """
+    spark, root = _scope.get() or (df.sparkSession, checkpoint_root(df.sparkSession))
+    path = f"{root}/step-{uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free all that is materialized inside the block when it ends, so that streams don't fill the disk."""
+    with Folder(spark, checkpoint_root(spark)).temporary_subfolder() as path:
+        outer = _scope.set((spark, path))
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
