@@ -209,7 +209,7 @@ def _notifications(random: Random) -> list[tuple]:
 
 def _members(random: Random) -> list[tuple]:
     names = ["Ada", "ada", " Ada", "Émile", "￿", "😀", "", TOO_LONG]
-    emails = ["a@one.example", " A@One.example ", "b@two.example", "a@b@c", "@x", "x@", "plain", "", " ", "İ@x"]
+    emails = ["a@one.example", " A@One.example ", "b@two.example", "a@b@c", "@x", "x@", "plain", "", " ", "É@x"]
     return [(member, _sometimes_null(random, names, 0.15), _sometimes_null(random, emails)) for member in MEMBER_IDS]
 
 

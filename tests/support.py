@@ -6,7 +6,7 @@ import json
 import math
 import os
 from collections.abc import Iterable, Mapping, Sequence
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
 import duckdb
@@ -43,7 +43,7 @@ def at(seconds: float) -> datetime:
     return MORNING + timedelta(seconds=seconds)
 
 
-def day(offset: int):
+def day(offset: int) -> date:
     """A date, counted from today."""
     return TODAY + timedelta(days=offset)
 
@@ -80,6 +80,11 @@ def write_inputs(folder: Path, rows: Mapping[str, Iterable[Sequence]]) -> str:
     return str(folder)
 
 
+def read_input(data_dir: str, table: Table) -> list[tuple]:
+    """The rows of an input table."""
+    return rows_of(pq.read_table(f"{data_dir}/{table.name}.parquet"), *table.columns)
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run a statement in DuckDB over the tables of an input folder."""
     with duckdb.connect() as connection:
@@ -102,14 +107,14 @@ def in_order(rows: Iterable[Sequence]) -> list[tuple]:
     return sorted(map(tuple, rows), key=lambda row: [_sort_key(value) for value in row])
 
 
-def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same_rows(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     """Check names, types and rows, in any order. Floating-point values may differ by rounding."""
-    result = actual.toArrow()
-    assert _kinds(result) == _kinds(expected)
+    result = actual.toArrow() if isinstance(actual, DataFrame) else actual
+    assert _kinds(result) == _kinds(expected), f"got {_kinds(result)}, expected {_kinds(expected)}"
     ours, theirs = rows_of(result), rows_of(expected)
     for our_row, their_row in zip(ours, theirs):
         assert all(map(_is_close, our_row, their_row)), f"got {our_row}, expected {their_row}"
-    assert len(ours) == len(theirs)
+    assert len(ours) == len(theirs), f"got {len(ours)} rows, expected {len(theirs)}"
 
 
 def _plain(value: object) -> object:

@@ -6,7 +6,7 @@ differs from a null one, and `"5"` from `5`.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,38 +23,29 @@ _SPELLINGS = {
     "timestamp": rf"{_DATE}T{_TIME}(\.[0-9]+)?({_OFFSET})",
 }
 
+# An arbitrary number, too long to follow a text's first value by chance.
+_END_MARK = 731_590_246_813_579_024
+
 
 def with_json_fields(df: DataFrame, text: Column | str, paths: Mapping[str, str]) -> DataFrame:
     """Add `is_json`, `is_object`, and one variant column per path, which is null if the path is absent.
 
     Of repeated keys the last counts; Spark offers that only as a session setting, which this turns on.
     Spark's parser also ignores whatever follows the first value. To catch that, the text is parsed
-    as `[text, hash of text]`: the hash comes second only if the text is exactly one value.
+    as `[text, end mark]`: the mark comes second only if the text is exactly one value.
     """
     df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
-    is_json = F.try_variant_get("_json", "$[1]", "bigint").eqNullSafe(seal)
-    parsed = df.withColumn("_json", F.try_parse_json(sealed)).withColumn("is_json", is_json)
+    marked = F.concat(F.lit("["), text, F.lit(f",{_END_MARK}]"))
+    is_json = F.try_variant_get("_json", "$[1]", "bigint").eqNullSafe(_END_MARK)
+    parsed = df.withColumn("_json", F.try_parse_json(marked)).withColumn("is_json", is_json)
     valid = F.col("is_json")
     fields = {
-        name: F.when(valid, F.try_variant_get("_json", f"$[0].{path}", "variant"))
-        for name, path in paths.items()
+        name: F.when(valid, F.try_variant_get("_json", f"$[0].{path}", "variant")) for name, path in paths.items()
     }
     is_object = valid & F.regexp_like(text, F.lit(r"\A\s*\{"))
     return parsed.withColumns({"is_object": is_object, **fields}).drop("_json")
 
 
-def select_once(df: DataFrame, kept: Sequence[Column | str], computed: Mapping[str, Column]) -> DataFrame:
-    """Select `kept` and `computed`, so that later filters reuse the computed values.
-
-    Spark pushes a filter below a projection by copying the expressions into it, which would parse
-    the JSON again for every mention of a field. It cannot push a filter below a generator.
-    """
-    values = F.struct(*(value.alias(name) for name, value in computed.items()))
-    return df.select(*kept, F.inline(F.array(values)))
-
-
 def is_number(value: Column | str) -> Column:
     """Whether a variant is a JSON number."""
     return F.substring_index(F.schema_of_variant(value), "(", 1).isin("BIGINT", "DECIMAL", "DOUBLE")

@@ -29,13 +29,13 @@ def weather_to_outbox(warehouse: Warehouse, responses: DataFrame, settings: Mail
             {"channel": F.lit(settings.channel), "at_us": F.unix_micros("run_at")}
         )
         bursts = materialize(_numbered_bursts(writes, settings))
-        body_id = F.expr(f"concat_ws('/', {run.number}, report_date, burst_no)")
+        body_id = F.expr(f"concat_ws('/', {run.version}, report_date, burst_no)")
         mailings = bursts.withColumn("body_id", body_id)
         weather = _weather_at_firings(run.read(FORECASTS), writes, bursts, settings).withColumn("body_id", body_id)
         in_parallel(
             run.spark,
             lambda: apply_observations(run, observations, *memberless_log(mailings, run.read(MEMBERS))),
-            lambda: issue_mailings(run, run, mailings, weather, settings),
+            lambda: issue_mailings(run, mailings, weather, settings),
         )
 
 
@@ -59,7 +59,7 @@ def _weather_at_firings(
     for the bursts from the one that wrote it up to the one that wrote the next.
     """
     in_time = join_spans(writes, bursts, settings.quiet).where("report_date = forecast_date")
-    written = latest(in_time.select(*ZONE_DAY, "burst_no", "seq", "conditions", "temp_c"), [*ZONE_DAY, "burst_no"], "seq")
+    written = latest(in_time, [*ZONE_DAY, "burst_no"], "seq")
     days = bursts.groupBy(F.col("report_date").alias("forecast_date")).agg(F.max("burst_no").alias("last_no"))
     stored = latest_per_zone(within_range(forecasts, days, "forecast_date")).withColumn("burst_no", F.lit(0))
     through_day = Window.partitionBy(ZONE_DAY).orderBy("burst_no")

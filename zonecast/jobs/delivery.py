@@ -2,89 +2,109 @@
 
 from __future__ import annotations
 
-from datetime import UTC, datetime
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonecast.functions.times import instant
 from zonecast.jobs.journal import append_log
-from zonecast.jobs.mailing import mailing_summary
+from zonecast.jobs.mailing import current_mailings
+from zonecast.operators.keyed import within_range
 from zonecast.operators.logs import outcome_log
 from zonecast.operators.outbox import MAILING
 from zonecast.operators.receipts import delivery_outcomes
 from zonecast.session import in_parallel
 from zonecast.sources.mail import Transport, send_messages
-from zonecast.sources.outputs import BODIES, OUTBOX, OUTCOMES
+from zonecast.sources.outputs import ATTEMPTS, BODIES, OUTBOX, OUTCOMES
 from zonecast.sources.scratch import materialize, scratch_scope
-from zonecast.sources.tables import MEMBERS, RECEIPTS
-from zonecast.sources.warehouse import Snapshot, Warehouse
+from zonecast.sources.tables import MEMBERS
+from zonecast.sources.warehouse import Run, Snapshot, Warehouse
 
-# How many of a mailing's messages one task sends before their receipts are committed.
-WAVE_SIZE = 100_000
-# Mail servers refuse messages of this size anyway, so a larger body is never loaded into a task.
-MAX_BODY_CHARS = 50_000_000
 TOO_LARGE = "552 message too large"
 
 
-def deliver_outbox(
-    warehouse: Warehouse, transport: Transport, wave_size: int = WAVE_SIZE, max_body_chars: int = MAX_BODY_CHARS
-) -> None:
-    """Send each mailing's messages in name order until its first error, and record a receipt per attempt.
+@dataclass(frozen=True)
+class Pace:
+    """How a mailing goes out: in waves of `messages_per_connection` over each of `connections` at once.
 
-    That rule makes one mailing sequential, so mailings go out side by side, each in waves of bounded
-    size. Receipts are committed after every wave: a later call carries on where this one stopped,
-    and a lost executor repeats at most one wave. A body that is too large fails its first message.
+    With one connection, nobody after the first refused member is mailed. With more, each takes its own
+    stretch of the send order and stops at its own first error, and no further wave begins.
+    A body above `max_body_chars`, which mail servers would refuse, fails without being loaded.
     """
-    more = True
-    while more:
-        with scratch_scope(warehouse.spark):
-            tables = warehouse.snapshot()
-            unfinished = materialize(_unfinished_mailings(tables))
-            (most_left,) = unfinished.selectExpr("max(n_messages - n_tried)").first()
-            if most_left is None:
-                return
-            with warehouse.run("deliver_outbox") as run:
-                run.append(RECEIPTS, _send_wave(tables, unfinished, transport, wave_size, max_body_chars))
-            more = most_left > wave_size
-
-
-def _unfinished_mailings(tables: Snapshot) -> DataFrame:
-    """The mailings with messages left and no error so far, with `n_messages` and `n_tried`."""
-    tried = tables.read(RECEIPTS).groupBy(MAILING).agg(F.expr("count(*) AS n_tried"), F.expr("count(error) AS n_errors"))
-    return (
-        mailing_summary(tables)
-        .join(tried, MAILING, "left")
-        .fillna(0, ["n_tried", "n_errors"])
-        .where("n_errors = 0 AND n_tried < n_messages")
+
+    connections: int = 1
+    messages_per_connection: int = 100_000
+    max_body_chars: int = 50_000_000
+
+
+def deliver_outbox(warehouse: Warehouse, transport: Transport, pace: Pace = Pace()) -> None:
+    """Send each mailing's messages in name order until its first error, record the receipts and log the outcome.
+
+    Mailings go out side by side. Receipts are committed after every wave, so a later call carries on
+    where this one stopped, and a lost executor repeats at most its share of one wave.
+    """
+    with scratch_scope(warehouse.spark):
+        while True:
+            standings = materialize(_standings(warehouse.snapshot()))
+            pending = standings.where("status = 'pending'")
+            if pending.isEmpty():
+                break
+            # A wave writes nothing but receipts, so no other writer can make it fail after it has sent.
+            with warehouse.run("deliver_outbox", queue="delivery") as run:
+                run.append(ATTEMPTS, _send_wave(run, pending, transport, pace))
+        if not standings.isEmpty():
+            with warehouse.run("settle_mailings") as run:
+                _settle(run, standings)
+
+
+def _standings(tables: Snapshot) -> DataFrame:
+    """The mailings that are not settled yet, each with the outcome that its attempts give so far."""
+    settled = tables.read(OUTCOMES).where("status <> 'pending'")
+    mailings = current_mailings(tables).where("n_messages > 0").join(settled, MAILING, "left_anti")
+    progress = (
+        within_range(tables.read(ATTEMPTS), mailings, "fire_at")
+        .groupBy(MAILING)
+        .agg(
+            F.expr("count_if(error IS NULL) AS n_sent"),
+            F.expr("min(send_order) FILTER (WHERE error IS NOT NULL) AS failed_order"),
+            F.expr("min_by(error, send_order) FILTER (WHERE error IS NOT NULL) AS first_error"),
+        )
     )
+    status = "CASE WHEN failed_order IS NOT NULL THEN 'failed' WHEN n_sent = n_messages THEN 'sent' ELSE 'pending' END"
+    return mailings.join(progress, MAILING, "left").fillna(0, "n_sent").withColumn("status", F.expr(status))
 
 
-def _send_wave(
-    tables: Snapshot, mailings: DataFrame, transport: Transport, wave_size: int, max_body_chars: int
-) -> DataFrame:
-    too_large = F.expr(f"coalesce(body_chars, 0) > {max_body_chars}")
+def _send_wave(tables: Snapshot, mailings: DataFrame, transport: Transport, pace: Pace) -> DataFrame:
     wave = (
-        tables.read(OUTBOX)
-        .join(mailings.select(*MAILING, "n_tried", "body_chars"), MAILING)
-        .where(f"send_order BETWEEN n_tried + 1 AND n_tried + {wave_size}")
+        within_range(tables.read(OUTBOX), mailings, "fire_at")
+        .join(mailings.select(*MAILING, "n_sent", "body_chars"), MAILING)
+        .where(f"send_order - n_sent BETWEEN 1 AND {pace.connections * pace.messages_per_connection}")
+        .withColumn("connection", F.expr(f"(send_order - n_sent - 1) div {pace.messages_per_connection}"))
+    )
+    too_large = F.expr(f"coalesce(body_chars, 0) > {pace.max_body_chars}")
+    last_connection = f"least((n_messages - n_sent - 1) div {pace.messages_per_connection}, {pace.connections - 1})"
+    connections = mailings.where(F.isnotnull("body_chars") & ~too_large).selectExpr(
+        *MAILING, "body_id", f"explode(sequence(0, {last_connection})) AS connection"
     )
-    sendable = mailings.where(f"body_chars <= {max_body_chars}").select(*MAILING, "body_id")
-    sent = send_messages(wave.where(~too_large), tables.read(BODIES).join(sendable, "body_id"), transport)
-    refused = wave.where(too_large & F.expr("send_order = n_tried + 1")).withColumns(
-        {"sent_at": instant(datetime.now(UTC)), "error": F.lit(TOO_LARGE)}
+    sent = send_messages(wave.where(~too_large), tables.read(BODIES).join(connections, "body_id"), transport)
+    refused = wave.where(too_large & F.expr("send_order = n_sent + 1")).withColumns(
+        {"sent_at": F.current_timestamp(), "error": F.lit(TOO_LARGE)}
     )
-    return sent.unionByName(refused.select(RECEIPTS.columns))
+    return sent.unionByName(refused.select(sent.columns))
 
 
 def settle_mailings(warehouse: Warehouse, receipts: DataFrame) -> DataFrame:
-    """Return every mailing's outcome, and log those that are settled and were not logged before."""
+    """Settle mailings from the receipts of an outside mailer, and return every mailing's outcome."""
     with warehouse.run("settle_mailings") as run:
-        outcomes = materialize(delivery_outcomes(receipts, run.read(MEMBERS)))
-        logged = run.read(OUTCOMES).where("status <> 'pending'")
-        in_parallel(
-            run.spark,
-            lambda: append_log(run, outcome_log(outcomes.join(logged, MAILING, "left_anti"))),
-            lambda: run.merge(OUTCOMES, outcomes),
-        )
+        _settle(run, materialize(delivery_outcomes(receipts, run.read(MEMBERS))))
     return warehouse.read(OUTCOMES)
+
+
+def _settle(run: Run, outcomes: DataFrame) -> None:
+    """Store outcomes, and log those that are final and were not logged before."""
+    logged = run.read(OUTCOMES).where("status <> 'pending'")
+    in_parallel(
+        run.spark,
+        lambda: append_log(run, outcome_log(outcomes.join(logged, MAILING, "left_anti"))),
+        lambda: run.merge(OUTCOMES, outcomes),
+    )

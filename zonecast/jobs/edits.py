@@ -22,14 +22,15 @@ def apply_edits(warehouse: Warehouse, edits: DataFrame) -> None:
         write_edits(run, edits)
 
 
-def write_edits(run: Run, edits: DataFrame) -> None:
-    """Write the edited forecasts, the quarantine, and the changes with their audit lines and notifications."""
+def write_edits(run: Run, edits: DataFrame) -> DataFrame:
+    """Write the edited forecasts, the quarantine and the journal. Returns each edit with its `broken_rule`."""
     forecasts = run.read(FORECASTS)
     judged = materialize(judge_edits(forecasts, edits, run.read(ZONES)))
     accepted = cut_to_limits(judged.where("broken_rule IS NULL"), FORECASTS).drop("broken_rule")
     in_parallel(
         run.spark,
-        lambda: run.merge(FORECASTS, final_edits(accepted), deleted=F.col("is_delete")),
+        lambda: run.merge(FORECASTS, final_edits(accepted), deleted=F.col("is_delete"), may_move=True),
         lambda: run.append(REFUSED_EDITS, judged.where("broken_rule IS NOT NULL")),
         lambda: journal_changes(run, capture_changes(forecasts, accepted)),
     )
+    return judged

@@ -1,27 +1,23 @@
-"""What every writer leaves behind: lines in the shared log, and notifications for listeners."""
+"""What every writer leaves behind: its changes, lines in the shared log, and notifications for listeners."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from zonecast.operators.keyed import union_all
 from zonecast.operators.logs import insert_audit
 from zonecast.operators.notifications import encode_notifications
-from zonecast.operators.ordering import assign_ids
+from zonecast.operators.numbering import assign_ids
 from zonecast.session import in_parallel
 from zonecast.sources.outputs import FORECAST_CHANGES, LOG
-from zonecast.sources.scratch import materialize
 from zonecast.sources.tables import NOTIFICATIONS
 from zonecast.sources.warehouse import Run
 
 
 def append_log(run: Run, *entries: DataFrame) -> None:
     """Append entries to the log, with ids above all stored ones and rising with time."""
-    lines = union_all(entry.select("kind", "message", "logged_at") for entry in entries)
-    # A whole run's lines share a time and may be equal, so they get a tie-breaker by which to be split up.
-    lines = materialize(lines.withColumn("tie", F.monotonically_increasing_id()))
-    run.append(LOG, assign_ids(lines, ["logged_at", "tie"], "log_id", run.read(LOG)))
+    lines = union_all(entry.select("seq", "kind", "message", "logged_at") for entry in entries)
+    run.append(LOG, assign_ids(lines, ["logged_at", "seq"], "log_id", run.last_id(LOG)))
 
 
 def announce(run: Run, changes: DataFrame) -> None:
@@ -30,16 +26,16 @@ def announce(run: Run, changes: DataFrame) -> None:
     They get a `seq` of their own: listeners take equal numbers for copies, and the numbers of
     different feeds may coincide.
     """
-    notifications = encode_notifications(changes).withColumnRenamed("seq", "change_seq")
-    run.append(NOTIFICATIONS, assign_ids(notifications, ["change_seq"], "seq", run.read(NOTIFICATIONS)))
+    without_weather = changes.drop("old_conditions", "old_temp_c", "new_conditions", "new_temp_c")
+    renumbered = assign_ids(without_weather, ["seq"], "seq", run.last_id(NOTIFICATIONS))
+    run.append(NOTIFICATIONS, encode_notifications(renumbered))
 
 
-def journal_changes(run: Run, changes: DataFrame, *other_entries: DataFrame) -> DataFrame:
-    """Record changes to forecasts, audit the inserts and announce them all. Returns the changes as written."""
+def journal_changes(run: Run, changes: DataFrame, *other_entries: DataFrame) -> None:
+    """Record changes to forecasts, announce them, and log the inserts along with any other entries."""
     recorded = run.record(FORECAST_CHANGES, changes)
     in_parallel(
         run.spark,
         lambda: append_log(run, insert_audit(recorded), *other_entries),
         lambda: announce(run, recorded),
     )
-    return recorded

@@ -1,74 +1,108 @@
-"""Getting rows into a warehouse: from raw import lines, or from dumps."""
+"""Getting rows into a warehouse: from raw import lines, or from dumps.
+
+Every import returns a report with each line's `status`, which is `loaded` or the rule that it broke,
+and its `new_id`. Refused lines are also kept, as they came, in a quarantine.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from zonecast.functions.times import instant
+from zonecast.jobs.edits import write_edits
 from zonecast.operators.imports import read_lines
 from zonecast.operators.keyed import scalar
-from zonecast.operators.ordering import running
-from zonecast.operators.rules import check_references, cut_to_limits
+from zonecast.operators.numbering import assign_ids, number_rows
+from zonecast.operators.rules import cut_to_limits, with_zone_check
 from zonecast.session import in_parallel
 from zonecast.sources.dumps import read_dump, write_dump
 from zonecast.sources.outputs import LOAD_REPORT, REFUSED_LINES
 from zonecast.sources.scratch import materialize
-from zonecast.sources.tables import MEMBERS, STORED_TABLES, ZONE_INFO, ZONES, Table
-from zonecast.sources.warehouse import Run, Warehouse
+from zonecast.sources.tables import (
+    FORECAST_EDITS,
+    FORECASTS,
+    LOG_LINES,
+    MEMBERS,
+    STORED_TABLES,
+    ZONE_INFO,
+    ZONES,
+    InputFolder,
+    Table,
+)
+from zonecast.sources.warehouse import Run, Snapshot, Warehouse
 
 SEED_TABLES = (ZONES, ZONE_INFO, MEMBERS)
 
 
 def seed_load(warehouse: Warehouse, import_lines: DataFrame) -> DataFrame:
-    """Load the lines meant for zones, descriptions and members, and quarantine those that break a rule.
-
-    A description may name a zone that the same load creates. Returns each line's `status` and `new_id`.
-    """
+    """Load the lines meant for zones, descriptions and members. A description may name a zone of the same load."""
     with warehouse.run("seed_load") as run:
-        lines = materialize(read_lines(import_lines, SEED_TABLES))
+        lines = materialize(with_zone_check(read_lines(import_lines, SEED_TABLES), run.read(ZONES)))
         highest = _highest_id(run, ZONES)
         n_new_zones = scalar(lines.where(f"dest = '{ZONES.name}' AND problem IS NULL"), "count(*)")
         is_new_zone = F.col("zone_id").between(highest + 1, highest + n_new_zones)
-        _store(run, _check_zones(run, lines, (F.col("dest") == ZONE_INFO.name) & ~is_new_zone), SEED_TABLES)
+        is_stray = (F.col("dest") == ZONE_INFO.name) & F.col("zone_is_unknown") & ~is_new_zone
+        _store(run, lines.withColumn("problem", F.coalesce("problem", F.when(is_stray, "unknown_zone"))), SEED_TABLES)
     return warehouse.read(LOAD_REPORT)
 
 
-def _highest_id(run: Run, table: Table) -> Column:
-    return scalar(run.read(table), f"coalesce(max({table.id_column}), 0)")
+def import_log_lines(warehouse: Warehouse, import_lines: DataFrame, run_at: datetime) -> DataFrame:
+    """Append the lines meant for the log, in line order. One that omits its time is logged at `run_at`."""
+    with warehouse.run("import_log_lines") as run:
+        _store(run, materialize(read_lines(import_lines, [LOG_LINES], run_at)), [LOG_LINES])
+    return warehouse.read(LOAD_REPORT)
+
+
+def import_forecasts(warehouse: Warehouse, import_lines: DataFrame, run_at: datetime) -> DataFrame:
+    """Insert the lines meant for forecasts, in line order. One that omits its date is for the day of `run_at`.
+
+    Each well-formed line is an edit like any other: it is refused if its zone is unknown or has a
+    forecast for that day, which leaves a gap in the ids, and is audited and announced otherwise.
+    """
+    with warehouse.run("import_forecasts") as run:
+        lines = materialize(read_lines(import_lines, [FORECASTS], run_at))
+        inserts = assign_ids(lines.where("problem IS NULL"), ["line_id"], "forecast_id", run.last_id(FORECASTS))
+        edits = inserts.withColumns({"seq": F.col("line_id"), "run_at": instant(run_at), "is_delete": F.lit(False)})
+        verdicts = write_edits(run, edits.select(FORECAST_EDITS.columns)).selectExpr(
+            "seq AS line_id", "broken_rule", "if(broken_rule IS NULL, forecast_id, NULL) AS new_id"
+        )
+        judged = lines.join(verdicts, "line_id", "left")
+        _report(run, judged.withColumn("problem", F.coalesce("problem", "broken_rule")))
+    return warehouse.read(LOAD_REPORT)
 
 
-def _check_zones(run: Run, lines: DataFrame, needs_zone: Column) -> DataFrame:
-    """Give the lines that need a stored zone, and name another, the problem `unknown_zone`."""
-    strays = check_references(lines.where(needs_zone), run.read(ZONES), "zone_id")
-    return _with_problem(lines, strays, "unknown_zone")
+def highest_id_of_dest(stored: Snapshot | InputFolder, tables: Sequence[Table]) -> Column:
+    """The highest id in that one of `tables` which a line's `dest` names; 0 if it is empty."""
+    return F.coalesce(*(F.when(F.col("dest") == table.name, _highest_id(stored, table)) for table in tables))
 
 
-def _with_problem(lines: DataFrame, faulty: DataFrame, problem: str) -> DataFrame:
-    marked = lines.join(faulty.select("line_id", F.lit(problem).alias("found")), "line_id", "left")
-    return marked.withColumn("problem", F.coalesce("problem", "found")).drop("found")
+def _highest_id(stored: Snapshot | InputFolder, table: Table) -> Column:
+    return scalar(stored.read(table), f"coalesce(max({table.id_column}), 0)")
 
 
 def _store(run: Run, lines: DataFrame, tables: Sequence[Table]) -> None:
-    """Number each table's good lines in order, append them, quarantine the others and write the report."""
+    """Number each table's lines without a `problem` in order, append them, and report on all."""
     is_good = F.isnull("problem")
-    highest = F.coalesce(*(F.when(F.col("dest") == table.name, _highest_id(run, table)) for table in tables))
-    judged = materialize(
-        running(lines, ["dest"], ["line_id"], {"n_good": ("sum", is_good.cast("int"))}).withColumns(
-            {"status": F.coalesce("problem", F.lit("loaded")), "new_id": F.when(is_good, highest + F.col("n_good"))}
-        )
-    )
+    new_id = F.when(is_good, highest_id_of_dest(run, tables) + F.col("place"))
+    numbered = number_rows(lines, ["line_id"], "place", by=["dest", "problem"]).withColumn("new_id", new_id)
 
     def append(table: Table) -> None:
-        rows = judged.where(is_good & (F.col("dest") == table.name)).withColumn(table.id_column, F.col("new_id"))
+        rows = numbered.where(is_good & (F.col("dest") == table.name)).withColumn(table.id_column, F.col("new_id"))
         run.append(table, cut_to_limits(rows, table))
 
+    in_parallel(run.spark, *(partial(append, table) for table in tables), lambda: _report(run, numbered))
+
+
+def _report(run: Run, lines: DataFrame) -> None:
+    judged = lines.withColumn("status", F.coalesce("problem", F.lit("loaded")))
     in_parallel(
         run.spark,
-        *(partial(append, table) for table in tables),
-        lambda: run.append(REFUSED_LINES, judged.where(~is_good)),
+        lambda: run.append(REFUSED_LINES, judged.where("problem IS NOT NULL")),
         lambda: run.replace(LOAD_REPORT, judged),
     )
 

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from zonecast.functions.html import PLAIN, Template
 from zonecast.functions.times import instant, utc_date
 from zonecast.jobs.journal import append_log
-from zonecast.operators.bulletin import assemble_bulletin, join_sections, measure_documents, with_lengths
+from zonecast.operators.bulletin import assemble_bulletin, join_sections, measure_documents
+from zonecast.operators.days import days_of
 from zonecast.operators.debounce import QUIET
 from zonecast.operators.forecasts import latest_per_zone
-from zonecast.operators.keyed import within_range
 from zonecast.operators.logs import outcome_log
 from zonecast.operators.notifications import MAIL_CHANNEL
 from zonecast.operators.outbox import MAILING, Envelope, build_outbox, ordered_recipients
@@ -23,6 +23,9 @@ from zonecast.sources.outputs import BODIES, MAILINGS, OUTBOX, WITHDRAWN
 from zonecast.sources.tables import FORECASTS, MEMBERS, ZONE_INFO, ZONES
 from zonecast.sources.warehouse import Run, Snapshot, Warehouse
 
+# Runs that write mail take turns with each other, but need not wait for those that write forecasts.
+MAIL_QUEUE = "mail"
+
 
 @dataclass(frozen=True)
 class MailSettings:
@@ -39,12 +42,6 @@ def current_mailings(tables: Snapshot) -> DataFrame:
     return tables.read(MAILINGS).join(tables.read(WITHDRAWN), MAILING, "left_anti")
 
 
-def mailing_summary(tables: Snapshot) -> DataFrame:
-    """The current mailings, each with `n_messages`, its number of outbox rows."""
-    counts = tables.read(OUTBOX).groupBy(MAILING).agg(F.count("*").alias("n_messages"))
-    return current_mailings(tables).join(counts, MAILING, "left").fillna(0, "n_messages")
-
-
 def mail_bulletin(warehouse: Warehouse, fire_at: datetime, settings: MailSettings) -> None:
     """Address the bulletin of `fire_at`'s day to all members. Repeating the call adds nothing."""
     name = f"mail_bulletin-{settings.channel}-{fire_at.isoformat()}"
@@ -53,39 +50,31 @@ def mail_bulletin(warehouse: Warehouse, fire_at: datetime, settings: MailSetting
     burst = warehouse.spark.range(1, numPartitions=1).select(
         F.lit(settings.channel).alias("channel"), instant(fire_at).alias("fire_at"), F.expr("0L AS n_events")
     )
-    with warehouse.run(name) as run:
-        mail_bursts(run, run, burst, settings)
-
-
-def mail_bursts(run: Run, tables: Snapshot, bursts: DataFrame, settings: MailSettings) -> None:
-    """Issue a mailing per burst, with its day's bulletin from `tables`. Bursts of one day share the body."""
-    mailings = bursts.withColumn("report_date", utc_date("fire_at"))
-    mailings = mailings.withColumn("body_id", F.expr(f"concat_ws('/', {run.number}, report_date)"))
-    days = mailings.selectExpr("report_date AS forecast_date", "body_id").distinct()
-    forecasts = latest_per_zone(within_range(tables.read(FORECASTS), days, "forecast_date"))
-    # There is at most one row per calendar day to broadcast.
-    issue_mailings(run, tables, mailings, forecasts.join(F.broadcast(days), "forecast_date"), settings)
-    if failures := memberless_log(mailings, tables.read(MEMBERS)):
+    with warehouse.run(name, MAIL_QUEUE) as run:
+        mail_bursts(run, burst, settings)
+
+
+def mail_bursts(run: Run, bursts: DataFrame, settings: MailSettings) -> None:
+    """Issue a mailing per burst, with its day's bulletin as it is now. Bursts of one day share the body."""
+    body_id = F.expr(f"concat_ws('/', {run.version}, report_date)")
+    mailings = bursts.withColumn("report_date", utc_date("fire_at")).withColumn("body_id", body_id)
+    forecasts = latest_per_zone(run.read(FORECASTS, days_of(mailings, "report_date")))
+    weather = forecasts.withColumnRenamed("forecast_date", "report_date").withColumn("body_id", body_id)
+    issue_mailings(run, mailings, weather, settings)
+    if failures := memberless_log(mailings, run.read(MEMBERS)):
         append_log(run, *failures)
 
 
-def issue_mailings(
-    run: Run, tables: Snapshot, mailings: DataFrame, weather: DataFrame, settings: MailSettings
-) -> None:
+def issue_mailings(run: Run, mailings: DataFrame, weather: DataFrame, settings: MailSettings) -> None:
     """Write mailings with their bodies and messages. `weather` has each `body_id`'s forecast per zone."""
-    members = tables.read(MEMBERS)
-
-    def store_bodies() -> None:
-        sections = join_sections(tables.read(ZONES), weather, tables.read(ZONE_INFO))
-        pieces = assemble_bulletin(sections, mailings.select("body_id").distinct(), settings.template)
-        sizes = measure_documents(run.record(BODIES, with_lengths(pieces)), "body_id")
-        run.append(MAILINGS, mailings.join(sizes, "body_id"))
-
-    def address() -> None:
-        named = mailings.select(*MAILING, "body_id")
-        run.append(OUTBOX, build_outbox(named, ordered_recipients(members), settings.envelope))
-
-    in_parallel(run.spark, store_bodies, address)
+    sections = join_sections(run.read(ZONES), weather, run.read(ZONE_INFO))
+    pieces = assemble_bulletin(sections, mailings.select("body_id").distinct(), settings.template)
+    recipients = ordered_recipients(run.read(MEMBERS))
+    messages = build_outbox(mailings.select(*MAILING, "body_id"), recipients, settings.envelope)
+    bodies, outbox = in_parallel(run.spark, lambda: run.record(BODIES, pieces), lambda: run.record(OUTBOX, messages))
+    counts = outbox.groupBy(MAILING).agg(F.count("*").alias("n_messages"))
+    measured = mailings.join(measure_documents(bodies, "body_id"), "body_id")
+    run.append(MAILINGS, measured.join(counts, MAILING, "left").fillna(0, "n_messages"))
 
 
 def memberless_log(mailings: DataFrame, members: DataFrame) -> list[DataFrame]:

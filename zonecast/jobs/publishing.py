@@ -10,7 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonecast.functions.html import PLAIN, Template
-from zonecast.operators.bulletin import assemble_bulletin, join_sections, measure_documents, with_lengths
+from zonecast.operators.bulletin import (
+    assemble_bulletin,
+    bulletin_rows,
+    join_sections,
+    measure_documents,
+    numbered_pieces,
+    reading_order,
+)
 from zonecast.operators.forecasts import calendar, latest_per_zone
 from zonecast.sources.documents import document_digests, write_documents
 from zonecast.sources.scratch import materialize
@@ -28,34 +35,30 @@ class Bulletin:
     is_null: bool
 
 
-def bulletin_pieces(
-    tables: Snapshot | InputFolder, report_date: date | None = None, template: Template = PLAIN
-) -> DataFrame:
-    """The pieces of one day's bulletin or, without a date, of every day from the first forecast to the last."""
-    forecasts = tables.read(FORECASTS)
-    weather = latest_per_zone(forecasts, report_date).withColumnRenamed("forecast_date", "report_date")
-    days = tables.spark.sql(f"SELECT DATE '{report_date}' AS report_date") if report_date else calendar(forecasts)
-    return assemble_bulletin(join_sections(tables.read(ZONES), weather, tables.read(ZONE_INFO)), days, template)
-
-
 def daily_bulletin(
     tables: Snapshot | InputFolder, report_date: date, folder: str, template: Template = PLAIN
 ) -> Bulletin:
     """Write a day's bulletin to a new folder, or warn that it is null."""
-    pieces = materialize(bulletin_pieces(tables, report_date, template))
+    weather = latest_per_zone(tables.read(FORECASTS), report_date)
+    rows = bulletin_rows(tables.read(ZONES), weather, tables.read(ZONE_INFO))
+    pieces = materialize(numbered_pieces(rows, tables.spark.sql("SELECT ? AS report_date", [report_date]), template))
     is_null = not pieces.where("html IS NULL").isEmpty()
     if is_null:
         _logger.warning("The bulletin of %s is null and was not written: a section has a null value", report_date)
     else:
-        write_documents(pieces, folder)
+        write_documents(pieces, ["position"], folder)
     return Bulletin(pieces, is_null)
 
 
 def bulletin_archive(tables: Snapshot | InputFolder, folder: str, template: Template = PLAIN) -> DataFrame:
     """Write every day's bulletin that is not null to a new folder. Returns each day's size and digest."""
-    pieces = materialize(with_lengths(bulletin_pieces(tables, template=template)))
-    null_days = pieces.where("n_chars IS NULL").select("report_date").distinct()
+    forecasts = tables.read(FORECASTS)
+    # Only the narrow weather is kept between the steps; rendering again costs less than storing the HTML twice.
+    weather = materialize(latest_per_zone(forecasts).withColumnRenamed("forecast_date", "report_date"))
+    sections = join_sections(tables.read(ZONES), weather, tables.read(ZONE_INFO))
+    sizes = materialize(measure_documents(assemble_bulletin(sections, calendar(forecasts), template), "report_date"))
     # There is at most one row per calendar day to broadcast.
-    write_documents(pieces.join(F.broadcast(null_days), "report_date", "left_anti"), folder)
-    digests = document_digests(tables.spark, folder)
-    return measure_documents(pieces, "report_date").join(digests, "report_date", "left")
+    whole_days = sizes.where("body_chars IS NOT NULL").select("report_date")
+    pieces = assemble_bulletin(sections.join(F.broadcast(whole_days), "report_date"), whole_days, template)
+    write_documents(pieces, reading_order(), folder)
+    return sizes.join(document_digests(tables.spark, folder), "report_date", "left")

@@ -7,10 +7,11 @@ from datetime import date, datetime, time
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonecast.functions.times import instant, on_utc_date
+from zonecast.functions.times import instant, on_utc_date, utc_date
 from zonecast.jobs.journal import journal_changes
-from zonecast.operators.changes import refresh_changes, with_row_images
-from zonecast.operators.forecasts import last_observations, latest_per_zone, upsert_rows
+from zonecast.operators.changes import as_upserts, refresh_changes
+from zonecast.operators.days import days_of
+from zonecast.operators.forecasts import last_observations, stored_weather, upsert_rows
 from zonecast.operators.logs import failure_log
 from zonecast.operators.observations import observation_per_zone, read_bodies
 from zonecast.session import in_parallel
@@ -24,51 +25,57 @@ from zonecast.sources.weather_service import WeatherService, fetch_responses, re
 RUN_TIME = time(7)
 
 
-def land_responses(run: Run, service: WeatherService, run_at: datetime) -> DataFrame:
-    """Ask about every zone and store the answers, so that reading them calls nothing again."""
-    answers = fetch_responses(request_urls(run.read(ZONES), service), service)
+def land_responses(run: Run, zones: DataFrame, service: WeatherService, run_at: datetime) -> DataFrame:
+    """Ask about the zones and store the answers, so that reading them calls nothing again."""
+    answers = fetch_responses(request_urls(zones, service), service)
     return run.record(FETCHED, answers.withColumns({"seq": F.col("zone_id"), "run_at": instant(run_at)}))
 
 
 def daily_refresh(
-    warehouse: Warehouse, run_date: date, source: WeatherService | DataFrame, run_time: time = RUN_TIME
+    warehouse: Warehouse,
+    run_date: date,
+    source: WeatherService | DataFrame,
+    run_time: time = RUN_TIME,
+    only_missing: bool = False,
 ) -> DataFrame:
     """Upsert each zone's weather for a day, log failures and inserts, and announce every write.
 
     `source` is the service to call, or landed responses, of which each zone's last of the day counts.
-    Running again updates the same rows. Returns each zone's `action` and its forecast afterwards.
+    Running again updates the same rows or, with `only_missing`, retries just the zones that still lack
+    the day's forecast. Returns each zone's `action` and its forecast afterwards.
     """
     run_at = datetime.combine(run_date, run_time)
     with warehouse.run(f"daily_refresh-{run_date}") as run:
+        zones, stored = run.read(ZONES), run.read(FORECASTS, {str(run_date)})
+        if only_missing:
+            zones = zones.join(stored.select("zone_id").distinct(), "zone_id", "left_anti")
         if isinstance(source, WeatherService):
-            responses = land_responses(run, source, run_at)
+            responses = land_responses(run, zones, source, run_at)
         else:
             responses = source.where(on_utc_date(F.col("run_at"), run_date))
-        forecasts = run.read(FORECASTS)
-        observations = materialize(observation_per_zone(responses, run.read(ZONES), instant(run_at)))
+        observations = materialize(observation_per_zone(responses, zones, instant(run_at)))
         usable = observations.where("error_kind IS NULL").withColumn("first_seq", F.col("seq"))
-        rows = upsert_rows(forecasts, usable)
-        changes = with_row_images(rows.withColumn("op", F.expr("if(stored_id IS NULL, 'INSERT', 'UPDATE')")))
+        rows = upsert_rows(stored, usable, run.last_id(FORECASTS))
+        changes = as_upserts(rows.selectExpr("*", "stored AS old", "struct(conditions, temp_c) AS new"))
         in_parallel(
             run.spark,
             lambda: run.merge(FORECASTS, rows),
-            lambda: journal_changes(run, changes, failure_log(observations)),
-            lambda: run.replace(REFRESH_REPORT, _report(observations, latest_per_zone(forecasts, run_date))),
+            lambda: journal_changes(run, changes, failure_log(observations, zones)),
+            lambda: run.replace(REFRESH_REPORT, _report(observations, stored)),
         )
     return warehouse.read(REFRESH_REPORT)
 
 
 def _report(observations: DataFrame, before: DataFrame) -> DataFrame:
-    stored = before.selectExpr("zone_id", "forecast_id AS stored_id", "struct(conditions, temp_c) AS kept")
-    return observations.join(stored, "zone_id", "left").selectExpr(
+    return observations.join(stored_weather(before), ZONE_DAY, "left").selectExpr(
         "zone_id",
         """CASE WHEN error_kind IS NOT NULL THEN 'failed'
-                WHEN stored_id IS NULL THEN 'inserted'
+                WHEN forecast_id IS NULL THEN 'inserted'
                 ELSE 'updated' END AS action""",
         "error_kind",
-        "stored_id",
-        "if(error_kind IS NULL, conditions, kept.conditions) AS conditions",
-        "if(error_kind IS NULL, temp_c, kept.temp_c) AS temp_c",
+        "forecast_id AS stored_id",
+        "if(error_kind IS NULL, conditions, stored.conditions) AS conditions",
+        "if(error_kind IS NULL, temp_c, stored.temp_c) AS temp_c",
     )
 
 
@@ -78,33 +85,37 @@ def upsert_forecasts(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
     Returns the merged table, with each row's former id as `stored_id` and the `action` taken on it.
     """
     with warehouse.run("upsert_forecasts") as run:
+        stored = run.read(FORECASTS, days_of(responses, utc_date("run_at")))
         winners = last_observations(read_bodies(responses)).join(run.read(ZONES), "zone_id", "left_semi")
-        rows = upsert_rows(run.read(FORECASTS), materialize(winners))
-        in_parallel(run.spark, lambda: run.merge(FORECASTS, rows), lambda: run.replace(UPSERT_REPORT, rows))
+        rows = upsert_rows(stored, winners, run.last_id(FORECASTS))
+        in_parallel(
+            run.spark,
+            lambda: run.merge(FORECASTS, rows),
+            lambda: run.replace(UPSERT_REPORT, rows.withColumn("is_new", F.isnull("stored"))),
+        )
     tables = warehouse.snapshot()
-    written = tables.read(UPSERT_REPORT).selectExpr("forecast_id", "stored_id IS NULL AS is_new")
-    return tables.read(FORECASTS).join(written, "forecast_id", "left").selectExpr(
-        "forecast_id",
-        "if(is_new, NULL, forecast_id) AS stored_id",
-        *ZONE_DAY,
-        "conditions",
-        "temp_c",
-        "CASE is_new WHEN true THEN 'inserted' WHEN false THEN 'updated' ELSE 'kept' END AS action",
+    return (
+        tables.read(FORECASTS)
+        .join(tables.read(UPSERT_REPORT), "forecast_id", "left")
+        .selectExpr(
+            "forecast_id",
+            "if(is_new, NULL, forecast_id) AS stored_id",
+            *ZONE_DAY,
+            "conditions",
+            "temp_c",
+            "CASE is_new WHEN true THEN 'inserted' WHEN false THEN 'updated' ELSE 'kept' END AS action",
+        )
     )
 
 
 def apply_observations(run: Run, observations: DataFrame, *other_entries: DataFrame) -> None:
     """Upsert materialized observations in `seq` order, with a change per write and a log line per failure."""
-    forecasts = run.read(FORECASTS)
     usable = observations.where("error_kind IS NULL")
-    rows, upserts = in_parallel(
-        run.spark,
-        lambda: upsert_rows(forecasts, last_observations(usable)),
-        lambda: refresh_changes(forecasts, usable),
-    )
-    changes = with_row_images(upserts.join(rows.select(*ZONE_DAY, "forecast_id"), ZONE_DAY))
+    stored = run.read(FORECASTS, days_of(usable, "forecast_date"))
+    rows = upsert_rows(stored, last_observations(usable), run.last_id(FORECASTS))
+    failures = failure_log(observations, run.read(ZONES))
     in_parallel(
         run.spark,
         lambda: run.merge(FORECASTS, rows),
-        lambda: journal_changes(run, changes, failure_log(observations), *other_entries),
+        lambda: journal_changes(run, refresh_changes(rows, usable), failures, *other_entries),
     )

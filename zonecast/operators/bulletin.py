@@ -6,14 +6,12 @@ A bulletin grows with the number of zones, so it is never folded into one string
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonecast.functions.html import PLAIN, Template
 from zonecast.operators.keyed import union_all
-from zonecast.operators.ordering import nulls_last, number_rows
+from zonecast.operators.numbering import nulls_last, number_rows
 
 ZONE_FIELDS = ["label", "country", "city"]
 WEATHER_FIELDS = ["conditions", "temp_c"]
@@ -25,7 +23,7 @@ HEADER, SECTION, FOOTER = 0, 1, 2
 
 def section_order(collation: str | None = None) -> list[Column | str]:
     """The order of sections. Labels sort as text and not by the offset they name."""
-    return [*nulls_last("label", collation), "zone_id", "info_id"]
+    return [nulls_last("label", collation), "zone_id", "info_id"]
 
 
 def reading_order() -> list[Column | str]:
@@ -60,7 +58,7 @@ def render_sections(sections: DataFrame, template: Template = PLAIN) -> DataFram
 
 
 def assemble_bulletin(sections: DataFrame, documents: DataFrame, template: Template = PLAIN) -> DataFrame:
-    """The pieces of each document. One without sections still has its header and footer.
+    """The pieces of each document, with their length `n_chars`. One without sections still has its header and footer.
 
     `documents` has one row per document, and its columns tell which sections belong to which.
     """
@@ -71,17 +69,19 @@ def assemble_bulletin(sections: DataFrame, documents: DataFrame, template: Templ
             rendered.select(*documents.columns, "part", "label", "zone_id", "info_id", "html"),
             documents.select("*", F.explode(frame).alias("part", "html")),
         ]
-    )
-
-
-def with_positions(pieces: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Add each piece's `position` in its document, from 0 for the header."""
-    return number_rows(pieces, reading_order(), "position", by).withColumn("position", F.expr("position - 1"))
+    ).withColumn("n_chars", F.length("html"))
 
 
-def with_lengths(pieces: DataFrame) -> DataFrame:
-    """Add `n_chars`, so that stored documents can be measured without reading their text."""
-    return pieces.withColumn("n_chars", F.length("html"))
+def numbered_pieces(rows: DataFrame, days: DataFrame, template: Template = PLAIN) -> DataFrame:
+    """The pieces of each `report_date` in `days`, from its `bulletin_rows`, with the header at `position` 0."""
+    last = union_all([days, rows]).groupBy("report_date").agg(F.expr("coalesce(max(position), 0) AS position"))
+    return union_all(
+        [
+            render_sections(rows, template).select("report_date", "position", "zone_id", "info_id", "html"),
+            days.withColumns({"position": F.lit(0), "html": F.lit(template.header)}),
+            last.withColumns({"position": F.col("position") + 1, "html": F.lit(template.footer)}),
+        ]
+    )
 
 
 def measure_documents(pieces: DataFrame, key: str) -> DataFrame:

@@ -10,9 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonecast.operators.forecasts import latest_per_zone
-from zonecast.operators.keyed import having_keys, latest, union_all, within_range
-from zonecast.operators.ordering import running, with_previous
+from zonecast.operators.keyed import having_keys, latest, union_all
+from zonecast.operators.running import highest, previous, running, total
 from zonecast.sources.scratch import materialize
 from zonecast.sources.tables import ZONE_DAY
 
@@ -26,7 +25,7 @@ def _row_history(forecasts: DataFrame, edits: DataFrame) -> DataFrame:
     """Each edit once, with the row's `old` and `new` image; the stored row comes first, with null `seq`."""
     stored = having_keys(forecasts, edits, ["forecast_id"]).selectExpr("forecast_id", f"{_IMAGE} AS new")
     written = edits.distinct().selectExpr("forecast_id", "seq", "run_at", f"{_EDITED_IMAGE} AS new")
-    return with_previous(union_all([written, stored]), ["forecast_id"], ["seq"], "old", F.col("new"), edits)
+    return running(union_all([written, stored]), ["forecast_id"], ["seq"], sample=edits, old=previous("new"))
 
 
 def capture_changes(forecasts: DataFrame, edits: DataFrame) -> DataFrame:
@@ -44,41 +43,36 @@ def capture_changes(forecasts: DataFrame, edits: DataFrame) -> DataFrame:
     )
 
 
-def refresh_changes(forecasts: DataFrame, usable: DataFrame) -> DataFrame:
+def refresh_changes(targets: DataFrame, usable: DataFrame) -> DataFrame:
     """What upserting each usable observation does to its zone and day, in `seq` order.
 
-    `unchanged` marks the updates that write the same weather again and still cause a mailing.
+    `targets` gives zones and days their `forecast_id` and their `stored` weather, which is null for a
+    new row. `unchanged` marks the updates that write the same weather again and still cause a mailing.
     """
-    weather = "struct(conditions, temp_c) AS new"
-    stored = latest_per_zone(within_range(forecasts, usable, "forecast_date")).selectExpr(*ZONE_DAY, weather)
-    written = usable.selectExpr("seq", "run_at", *ZONE_DAY, weather)
+    history = union_all(
+        [
+            usable.selectExpr("seq", "run_at", *ZONE_DAY, "struct(conditions, temp_c) AS new"),
+            targets.selectExpr(*ZONE_DAY, "forecast_id", "stored AS new"),
+        ]
+    )
     return (
-        with_previous(union_all([written, stored]), ZONE_DAY, ["seq"], "old", F.col("new"), usable)
+        running(history, ZONE_DAY, ["seq"], sample=usable, old=previous("new"), forecast_id=highest("forecast_id"))
         .where("seq IS NOT NULL")
-        .selectExpr(
-            "seq",
-            "run_at",
-            *ZONE_DAY,
-            "if(old IS NULL, 'INSERT', 'UPDATE') AS op",
-            "old.conditions AS old_conditions",
-            "old.temp_c AS old_temp_c",
-            "new.*",
-            "old <=> new AS unchanged",
-        )
+        .transform(as_upserts)
     )
 
 
-def with_row_images(upserts: DataFrame) -> DataFrame:
-    """Turn upserts, which never move a row to another zone or day, into full changes."""
-    return upserts.selectExpr(
+def as_upserts(writes: DataFrame) -> DataFrame:
+    """Changes from writes that keep a row's zone and day, and replace its `old` weather, if any, by `new`."""
+    return writes.selectExpr(
         "seq",
         "run_at",
-        "op",
+        "if(old IS NULL, 'INSERT', 'UPDATE') AS op",
         "forecast_id",
-        *(f"if(op = 'UPDATE', {name}, NULL) AS old_{name}" for name in ZONE_DAY),
-        "old_conditions",
-        "old_temp_c",
-        *(f"{name} AS new_{name}" for name in VALUES),
+        *(f"if(old IS NULL, NULL, {name}) AS old_{name}" for name in ZONE_DAY),
+        *(f"{name} AS new_{name}" for name in ZONE_DAY),
+        *(f"{image}.{name} AS {image}_{name}" for image in ("old", "new") for name in ("conditions", "temp_c")),
+        "old <=> new AS unchanged",
     )
 
 
@@ -114,8 +108,7 @@ def forecast_versions(forecasts: DataFrame, edits: DataFrame) -> DataFrame:
         .where("NOT old <=> new")
         .selectExpr("forecast_id", "seq", "run_at", "new", "old IS NOT NULL AS ends")
     )
-    begins = F.expr("int(new IS NOT NULL)")
-    numbered = running(alterations, ["forecast_id"], ["seq"], {"n_begun": ("sum", begins)})
+    numbered = running(alterations, ["forecast_id"], ["seq"], n_begun=total(F.expr("int(new IS NOT NULL)")))
     # An alteration is the beginning of one version, the end of another, or both; the halves meet by number.
     halves = numbered.selectExpr("*", "explode(array(true, false)) AS is_beginning").where(
         "if(is_beginning, new IS NOT NULL, ends)"

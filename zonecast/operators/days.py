@@ -1,0 +1,22 @@
+"""The days that a batch touches, by which jobs avoid reading and rewriting the rest of history."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Dates as yyyy-MM-dd. `None` stands for the rows that have no date.
+Days = set[str | None]
+
+
+def days_of(df: DataFrame, day: Column | str) -> Days:
+    """The dates that occur. The calendar bounds how many can be collected, however many rows there are."""
+    dates = df.select(day).toDF("day").distinct()
+    return {row.day for row in dates.selectExpr("string(day) AS day").collect()}
+
+
+def on_days(column: str, days: Days) -> Column:
+    """Whether a date column holds one of the days. It is never null, so it can be negated."""
+    dates = ", ".join(f"DATE '{day}'" for day in sorted(days - {None}))
+    is_listed = F.expr(f"{column} IS NOT NULL AND {column} IN ({dates})" if dates else "false")
+    return is_listed | F.isnull(column) if None in days else is_listed

@@ -20,18 +20,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonecast.operators.components import connected_components
-from zonecast.operators.keyed import union_all, within_range
-from zonecast.operators.ordering import running, with_previous
-from zonecast.operators.rules import breaks_limit
+from zonecast.operators.keyed import having_keys, union_all, within_range
+from zonecast.operators.rules import breaks_limit, with_zone_check
+from zonecast.operators.running import lowest, previous, running
 from zonecast.sources.scratch import materialize
-from zonecast.sources.tables import FORECASTS
+from zonecast.sources.tables import FORECASTS, ZONE_DAY
 
 # Up to this many moves, one task replays them sooner than they could be split up.
 MOVES_PER_TASK = 500_000
 
 # Stand-ins for a `seq` before and after all edits.
-_STORED = f"{-(2**63)}L"
-_NEVER = f"{2**63 - 1}L"
+_STORED = -(2**63)
+_NEVER = 2**63 - 1
 
 _SLOT = "concat(zone_id, '/', unix_date(forecast_date))"
 
@@ -43,16 +43,16 @@ def judge_edits(
     broken_rule = (
         F.when(F.col("is_delete"), None)
         .when(breaks_limit(FORECASTS), "too_long")
-        .when(F.expr("zone_id IS NOT NULL AND is_known IS NULL"), "unknown_zone")
-    )
-    known = zones.selectExpr("zone_id", "true AS is_known")
-    checked = materialize(
-        edits.distinct().join(known, "zone_id", "left").select(*edits.columns, broken_rule.alias("broken_rule"))
+        .when(F.col("zone_is_unknown"), "unknown_zone")
     )
+    checked = with_zone_check(edits.distinct(), zones).select(*edits.columns, broken_rule.alias("broken_rule"))
+    checked = materialize(checked)
     valid = checked.where("broken_rule IS NULL")
-    stored = within_range(forecasts, valid, "forecast_date")
-    moves = valid.selectExpr("seq", "forecast_id", f"if(is_delete, NULL, {_SLOT}) AS slot").unionByName(
-        stored.where("zone_id IS NOT NULL").selectExpr(f"{_STORED} AS seq", "forecast_id", f"{_SLOT} AS slot")
+    stored = having_keys(within_range(forecasts, valid, "forecast_date"), valid.where("NOT is_delete"), ZONE_DAY)
+    moves = materialize(
+        valid.selectExpr("seq", "forecast_id", f"if(is_delete, NULL, {_SLOT}) AS slot").unionByName(
+            stored.selectExpr(f"{_STORED} AS seq", "forecast_id", f"{_SLOT} AS slot")
+        )
     )
     refused = _refused_claims(moves, moves_per_task).selectExpr("seq", "'zone_day_taken' AS conflict")
     return checked.join(refused, "seq", "left").selectExpr(
@@ -92,10 +92,10 @@ def _contested(moves: DataFrame) -> DataFrame:
 
 def _with_stay(moves: DataFrame) -> DataFrame:
     """Add `until`, the row's next attempt to be elsewhere, and whether it `surely_leaves` then."""
-    turns = with_previous(moves, ["forecast_id"], ["seq"], "slot_before", F.col("slot"))
+    turns = running(moves, ["forecast_id"], ["seq"], slot_before=previous("slot"))
     turns = materialize(turns.where("slot IS NOT NULL OR slot_before IS NOT NULL"))
     turn = F.expr("if(slot <=> slot_before, NULL, struct(seq, slot IS NULL AS is_sure))")
-    ahead = running(turns, ["forecast_id"], [F.bitwise_not("seq")], {"turn": ("min", turn)}, inclusive=False)
+    ahead = running(turns, ["forecast_id"], [F.bitwise_not("seq")], turn=lowest(turn, inclusive=False))
     return materialize(
         ahead.selectExpr(*moves.columns, f"coalesce(turn.seq, {_NEVER}) AS until", "turn.is_sure AS surely_leaves")
     )
@@ -148,11 +148,15 @@ def _replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chain, seq, row, slot in zip(*columns):
             if chain != current_chain:
                 current_chain, slot_of, n_holders = chain, {}, Counter()
-            held = slot_of.get(row)
-            if slot is not None and slot != held and n_holders[slot]:
+            # Stored rows were never checked, so several of them may hold one slot.
+            if slot in n_holders and slot != slot_of.get(row) and seq != _STORED:
                 refused.append(seq)
-            else:
-                n_holders[held] -= 1
-                n_holders[slot] += 1
+                continue
+            if (left := slot_of.pop(row, None)) is not None:
+                n_holders[left] -= 1
+                if not n_holders[left]:
+                    del n_holders[left]
+            if slot is not None:
                 slot_of[row] = slot
+                n_holders[slot] += 1
         yield pa.record_batch({"seq": pa.array(refused, pa.int64())})

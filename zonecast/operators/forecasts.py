@@ -7,8 +7,8 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from zonecast.operators.keyed import latest, scalar, within_range
-from zonecast.operators.ordering import assign_ids
+from zonecast.operators.keyed import latest, scalar
+from zonecast.operators.numbering import assign_ids
 from zonecast.sources.scratch import materialize
 from zonecast.sources.tables import ZONE_DAY
 
@@ -42,20 +42,20 @@ def last_observations(observations: DataFrame) -> DataFrame:
     return latest(usable, ZONE_DAY, "seq", F.min("seq").alias("first_seq"))
 
 
-def upsert_rows(forecasts: DataFrame, winners: DataFrame) -> DataFrame:
+def stored_weather(forecasts: DataFrame) -> DataFrame:
+    """What an upsert finds at each zone and day: the `forecast_id`, and its weather as the struct `stored`."""
+    return latest_per_zone(forecasts).selectExpr(*ZONE_DAY, "forecast_id", "struct(conditions, temp_c) AS stored")
+
+
+def upsert_rows(forecasts: DataFrame, winners: DataFrame, last_id: int) -> DataFrame:
     """The forecast rows that writing `winners`, one per zone and day, inserts or overwrites.
 
-    A stored zone and day keeps its id, given as `stored_id` beside `old_conditions` and `old_temp_c`,
-    and takes the new values even if they are null. Others get new ids in order of first arrival.
-    Only the days that the winners span are read; they are scanned for that range, so should be cheap.
+    A stored zone and day keeps its id and takes the new values, even null ones; its former weather is
+    given as `stored`. Others get ids after `last_id`, in order of first arrival.
     """
-    stored = latest_per_zone(within_range(forecasts, winners, "forecast_date")).selectExpr(
-        *ZONE_DAY, "forecast_id AS stored_id", "conditions AS old_conditions", "temp_c AS old_temp_c"
-    )
-    matched = materialize(winners.join(stored, ZONE_DAY, "left"))
-    inserted = assign_ids(matched.where("stored_id IS NULL"), ["first_seq"], "forecast_id", forecasts)
-    updated = matched.where("stored_id IS NOT NULL").withColumn("forecast_id", F.col("stored_id"))
-    return materialize(updated.unionByName(inserted))
+    matched = materialize(winners.join(stored_weather(forecasts), ZONE_DAY, "left"))
+    inserted = assign_ids(matched.where("forecast_id IS NULL"), ["first_seq"], "forecast_id", last_id)
+    return matched.where("forecast_id IS NOT NULL").unionByName(inserted)
 
 
 def last_known_forecasts(forecasts: DataFrame, zones: DataFrame) -> DataFrame:

@@ -8,7 +8,8 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonecast.functions.json import as_type, is_given, select_once, with_json_fields
+from zonecast.functions.json import as_type, is_given, with_json_fields
+from zonecast.operators.keyed import compute_once
 from zonecast.operators.rules import breaks_limit, default_value
 from zonecast.sources.tables import Table
 
@@ -30,7 +31,7 @@ def read_lines(lines: DataFrame, tables: Sequence[Table], run_at: datetime | Non
             values[name] = F.when(F.isnull(f"raw_{name}"), default_value(table, run_at)).otherwise(values[name])
         own_problem = F.when(_has_wrong_type(table), "bad_type").when(breaks_limit(table), "too_long")
         problem = problem.when(F.col("dest") == table.name, own_problem)
-    return select_once(parsed.withColumns(values), [*lines.columns, *types], {"problem": problem})
+    return compute_once(parsed.withColumns(values), [*lines.columns, *types], {"problem": problem})
 
 
 def _has_wrong_type(table: Table) -> Column:
@@ -62,5 +63,5 @@ def trace_defaults(lines: DataFrame, tables: Sequence[Table], run_at: datetime)
         origins.append(F.when(is_own & F.col("is_object"), origin))
         values[name] = F.when(is_own, F.when(raw.isNull(), default_value(table, run_at)).otherwise(given))
     parsed = with_json_fields(wanted, "fields_json", paths)
-    traced = select_once(parsed, ["line_id", "dest"], {"origin": F.coalesce(*origins), **values})
+    traced = compute_once(parsed, ["line_id", "dest"], {"origin": F.coalesce(*origins), **values})
     return traced.where("origin IS NOT NULL")

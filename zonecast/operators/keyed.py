@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from zonecast.session import shuffle_width
 
-_LANES_PER_PARTITION = 8
+_LANES_PER_PARTITION = 32
+# Every item is copied into every lane, so their number must not grow without limit.
+_MAX_LANES = 65_536
 
 
 def latest(df: DataFrame, keys: Sequence[str], order: str, *extra: Column) -> DataFrame:
@@ -23,6 +25,13 @@ def latest(df: DataFrame, keys: Sequence[str], order: str, *extra: Column) -> Da
     return df.groupBy(*keys).agg(F.max(order).alias(order), *values, *extra)
 
 
+def upsert(stored: DataFrame, rows: DataFrame, keys: Sequence[str], deleted: Column | None = None) -> DataFrame:
+    """`stored` with `rows` inserted or replaced by key, or the key removed where `deleted` holds for its row."""
+    untouched = stored.join(rows.select(*keys), list(keys), "left_anti")
+    written = rows if deleted is None else rows.where(~deleted)
+    return written.select(stored.columns).unionByName(untouched)
+
+
 def scalar(df: DataFrame, aggregate: str) -> Column:
     """An aggregate of a whole frame, such as `max(zone_id)`, as a value for another frame's rows."""
     return df.selectExpr(aggregate).scalar()
@@ -43,18 +52,28 @@ def within_range(df: DataFrame, other: DataFrame, column: str) -> DataFrame:
     return df.where(F.col(column).between(scalar(other, f"min({column})"), scalar(other, f"max({column})")))
 
 
+def compute_once(df: DataFrame, kept: Sequence[Column | str], computed: Mapping[str, Column]) -> DataFrame:
+    """Select `kept` and `computed`, so that later filters reuse the computed values.
+
+    Spark pushes a filter below a projection by copying the expressions into it, which repeats a
+    costly one, such as parsing JSON, for every mention. It cannot push a filter below a generator.
+    """
+    values = F.struct(*(value.alias(name) for name, value in computed.items()))
+    return df.withColumn("_computed", values).select(*kept, F.inline(F.array("_computed")))
+
+
 def fan_out(items: DataFrame, audience: DataFrame, audience_key: str) -> DataFrame:
-    """One row for each item and each member of its audience.
+    """One row for each item and each member of its audience, such as a message per mailing and member.
 
     The audience is hashed into lanes and each item is sent down every lane, so the output is spread
     evenly over all tasks, and neither side is broadcast or has to fit in memory.
     """
     width = shuffle_width(items.sparkSession)
-    lanes = width * _LANES_PER_PARTITION
+    lanes = min(width * _LANES_PER_PARTITION, _MAX_LANES)
     copies = items.withColumn("_lane", F.expr(f"explode(sequence(0, {lanes - 1}))"))
     shares = audience.withColumn("_lane", F.pmod(F.hash(audience_key), F.lit(lanes)))
     return (
-        copies.repartition(width, "_lane")
-        .join(shares.repartition(width, "_lane").hint("merge"), "_lane")
+        shares.repartition(width, "_lane")
+        .join(copies.repartition(width, "_lane").hint("merge"), "_lane")
         .drop("_lane")
     )

@@ -1,6 +1,7 @@
 """The shared log: the lines that jobs write, and reading those lines back.
 
-An *entry* is a line that has no id yet: the row it reports on, with `kind`, `message` and `logged_at`.
+An *entry* is a line that has no id yet: the row it reports on, with `kind`, `message`, `logged_at`,
+and a `seq` that orders the lines of one moment.
 """
 
 from __future__ import annotations
@@ -18,11 +19,13 @@ SEND_SUCCESS = "Mailing done, recipients: "
 SEND_FAILURE = "Mailing failed: "
 
 
-def failure_log(observations: DataFrame) -> DataFrame:
+def failure_log(observations: DataFrame, zones: DataFrame) -> DataFrame:
     """An entry for each unusable observation, naming the city and the cause."""
     message = F.concat(F.lit(FETCH_FAILURE), F.expr("coalesce(city, '') || ': ' || coalesce(error, error_kind)"))
-    return observations.where("error_kind IS NOT NULL").withColumns(
-        {"kind": F.lit("fetch_failure"), "message": message, "logged_at": utc_wall_time("run_at")}
+    return (
+        observations.where("error_kind IS NOT NULL")
+        .join(zones.select("zone_id", "city"), "zone_id", "left")
+        .withColumns({"kind": F.lit("fetch_failure"), "message": message, "logged_at": utc_wall_time("run_at")})
     )
 
 
@@ -41,6 +44,7 @@ def outcome_log(outcomes: DataFrame) -> DataFrame:
     failure = F.concat(F.lit(SEND_FAILURE), F.coalesce("first_error", "status"))
     return outcomes.where("status <> 'pending'").withColumns(
         {
+            "seq": F.lit(0),
             "kind": F.when(sent, "send_success").otherwise("send_failure"),
             "message": F.when(sent, success).otherwise(failure),
             "logged_at": utc_wall_time("fire_at"),
@@ -53,8 +57,8 @@ def audited_zone() -> Column:
     return number_after("message", INSERT_AUDIT, max_digits=18)
 
 
-def log_daily_summary(log_lines: DataFrame) -> DataFrame:
-    """Lines per day and kind, told from the message alone, with the recipients of successful mailings."""
+def classify_lines(log_lines: DataFrame) -> DataFrame:
+    """Add each line's `kind`, told from the message alone, and the `recipients` of a successful mailing."""
     message = F.col("message")
     recipients = number_after(message, SEND_SUCCESS, max_digits=9)
     kind = (
@@ -64,9 +68,14 @@ def log_daily_summary(log_lines: DataFrame) -> DataFrame:
         .when(message.startswith(SEND_FAILURE), "send_failure")
         .otherwise("other")
     )
+    return log_lines.withColumns({"kind": kind, "recipients": recipients})
+
+
+def log_daily_summary(log_lines: DataFrame) -> DataFrame:
+    """Lines per day and kind, with the recipients of successful mailings."""
     return (
-        log_lines.select(F.expr("date(logged_at) AS log_date"), kind.alias("kind"), recipients.alias("recipients"))
-        .groupBy("log_date", "kind")
+        classify_lines(log_lines)
+        .groupBy(F.expr("date(logged_at) AS log_date"), "kind")
         .agg(F.count("*").alias("n_lines"), F.sum("recipients").alias("n_recipients"))
     )
 

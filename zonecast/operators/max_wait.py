@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from zonecast.functions.times import micros
 from zonecast.operators.debounce import QUIET, arrivals, cell_spans, join_spans, merge_spans
 from zonecast.operators.keyed import union_all
-from zonecast.operators.ordering import running
+from zonecast.operators.running import highest, lowest, running
 from zonecast.sources.scratch import materialize
 
 MAX_WAIT = timedelta(seconds=10)
@@ -90,7 +90,7 @@ def _split_by_doubling(ticks: DataFrame, wait_us: int, longest_chain: int) -> Da
     deadlines = ticks.selectExpr(*_SPAN, f"at_us + {wait_us} AS due_us", "at_us")
     timeline = union_all([deadlines, ticks.selectExpr(*_SPAN, "at_us AS due_us", "at_us AS tick_us")])
     backwards = [-F.col("due_us"), F.isnull("tick_us")]
-    hops = running(timeline, _SPAN, backwards, {"next_us": ("min", "tick_us")})
+    hops = running(timeline, _SPAN, backwards, next_us=lowest("tick_us"))
     hops = hops.where("at_us IS NOT NULL AND next_us IS NOT NULL").select("channel", "at_us", "next_us")
 
     openings = ticks.where("at_us = span_us").select("channel", "at_us")
@@ -103,7 +103,7 @@ def _split_by_doubling(ticks: DataFrame, wait_us: int, longest_chain: int) -> Da
 
     marked = ticks.join(openings.withColumn("opening_us", F.col("at_us")), ["channel", "at_us"], "left")
     return (
-        running(materialize(marked), _SPAN, ["at_us"], {"first_us": ("max", "opening_us")})
+        running(materialize(marked), _SPAN, ["at_us"], first_us=highest("opening_us"))
         .groupBy("channel", "first_us")
         .agg(F.max("at_us").alias("last_us"), F.sum("n_events").alias("n_events"))
     )

@@ -7,8 +7,9 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonecast.functions.json import as_type, select_once, with_json_fields
+from zonecast.functions.json import as_type, with_json_fields
 from zonecast.functions.times import utc_wall_time
+from zonecast.operators.keyed import compute_once
 from zonecast.sources.tables import FORECASTS
 
 MAIL_CHANNEL = "bulletin_mail"
@@ -65,7 +66,7 @@ def decode_notifications(notifications: DataFrame, fields: Iterable[str] = PAYLO
     status = F.expr("CASE WHEN is_json THEN 'ok' WHEN payload <> '' THEN 'raw' ELSE 'empty' END")
     values = {name: as_type(name, PAYLOAD_TYPES[name]) for name in fields}
     raw_payload = F.when(status == "raw", F.col("payload"))
-    return select_once(parsed, ["seq", "channel", "ts"], {"status": status, **values, "raw_payload": raw_payload})
+    return compute_once(parsed, ["seq", "channel", "ts"], {"status": status, **values, "raw_payload": raw_payload})
 
 
 def payload_fields(notifications: DataFrame, *fields: str) -> DataFrame:

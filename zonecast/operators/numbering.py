@@ -1,0 +1,52 @@
+"""Gapless row numbers and ids for any number of rows.
+
+`row_number` over a window would send "all members by name" to one task. Here Spark's distributed sort
+orders the rows, each partition counts its own, and only the partitions' sizes are added up.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from zonecast.sources.scratch import materialize
+
+Order = Sequence[Column | str]
+
+
+def nulls_last(name: str, collation: str | None = None) -> Column:
+    """A sort key for text with nulls last, by code points unless a collation is named."""
+    return (F.collate(name, collation) if collation else F.col(name)).asc_nulls_last()
+
+
+def number_rows(df: DataFrame, order: Order, name: str, by: Sequence[str] = ()) -> DataFrame:
+    """Add a column that counts each group's rows from 1. Rows that tie in `order` stay in one task, so few should.
+
+    The sorted rows are materialized: a second sort would cut its partitions elsewhere, and their sizes
+    would no longer fit. The result is therefore cheap to read again.
+    """
+    places = {"_part": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
+    ranked = materialize(df.orderBy(*by, *order).withColumns(places))
+    # This window sees one row per partition. Keying it even without groups spares a warning meant for large ones.
+    up_to_part = Window.partitionBy(*by or [F.isnull("_part")]).orderBy("_part")
+    keys = ["_part", *by]
+    offsets = (
+        ranked.groupBy(keys)
+        .agg(F.count("*").alias("_size"), F.max("_row").alias("_last_row"))
+        .withColumn("_offset", F.sum("_size").over(up_to_part) - F.col("_last_row"))
+        .selectExpr(*(f"{key} AS _of_{key}" for key in keys), "_offset")
+    )
+    # Without groups there is one offset per partition. With them, Spark must see the size to choose the join.
+    offsets = materialize(offsets) if by else F.broadcast(offsets)
+    return (
+        ranked.join(offsets, F.expr(" AND ".join(f"{key} <=> _of_{key}" for key in keys)))
+        .withColumn(name, F.expr("_row + _offset"))
+        .drop(*places, *offsets.columns)
+    )
+
+
+def assign_ids(df: DataFrame, order: Order, id_column: str, after: Column | int) -> DataFrame:
+    """Give the rows consecutive ids, in `order`, that follow the id `after`."""
+    return number_rows(df, order, id_column).withColumn(id_column, F.col(id_column) + after)

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonecast.functions.json import as_type, is_number, select_once, with_json_fields
+from zonecast.functions.json import as_type, is_number, with_json_fields
 from zonecast.functions.text import exceeds, matches
 from zonecast.functions.times import MINUTE_MICROS, date_of_micros, offset_minutes, utc_date
-from zonecast.operators.keyed import latest
+from zonecast.operators.keyed import compute_once, latest
+from zonecast.operators.rules import with_zone_check
 from zonecast.sources.tables import FORECASTS
 
 # Where the service's answer holds the current weather, its description and its temperature.
@@ -46,7 +47,7 @@ def read_bodies(responses: DataFrame) -> DataFrame:
         .when(exceeds("text", FORECASTS.limits["conditions"]), "too_long")
     )
     usable = F.isnull("error_kind")
-    return select_once(
+    return compute_once(
         typed.withColumn("error_kind", error_kind),
         ["seq", "zone_id", "run_at", "error", utc_date("run_at").alias("forecast_date")],
         {
@@ -58,25 +59,16 @@ def read_bodies(responses: DataFrame) -> DataFrame:
 
 
 def parse_observations(responses: DataFrame, zones: DataFrame) -> DataFrame:
-    """One observation per `seq`, with its zone's `city`. Unusable ones have an `error_kind` and no values."""
-    return with_zones(read_bodies(responses), zones)
-
-
-def with_zones(answers: DataFrame, zones: DataFrame) -> DataFrame:
-    """Finish what `read_bodies` began: drop copies, add the `city`, and fail the answers of unknown zones."""
-    known = zones.selectExpr("zone_id", "city", "true AS is_known")
-    return (
-        answers.distinct()
-        .join(known, "zone_id", "left")
-        .withColumns(
-            {
-                "conditions": F.expr("if(is_known, conditions, NULL)"),
-                "temp_c": F.expr("if(is_known, temp_c, NULL)"),
-                "error_kind": F.expr("coalesce(error_kind, if(is_known, NULL, 'unknown_zone'))"),
-            }
-        )
-        .drop("is_known")
-    )
+    """One observation per `seq`. Unusable ones have an `error_kind` and no values."""
+    return as_observations(read_bodies(responses), zones)
+
+
+def as_observations(answers: DataFrame, zones: DataFrame) -> DataFrame:
+    """Finish what `read_bodies` began: fail the answers of unknown zones, and drop copies."""
+    values = {name: F.expr(f"if(zone_is_unknown, NULL, {name})") for name in ("conditions", "temp_c")}
+    error_kind = F.expr("coalesce(error_kind, if(zone_is_unknown, 'unknown_zone', NULL))")
+    checked = with_zone_check(answers, zones).withColumns({**values, "error_kind": error_kind})
+    return checked.select(answers.columns).distinct()
 
 
 def observation_per_zone(responses: DataFrame, zones: DataFrame, run_at: Column) -> DataFrame:
@@ -90,7 +82,6 @@ def observation_per_zone(responses: DataFrame, zones: DataFrame, run_at: Column)
     return zones.join(answers, "zone_id", "left").select(
         F.col("zone_id").alias("seq"),
         "zone_id",
-        "city",
         run_at.alias("run_at"),
         utc_date(run_at).alias("forecast_date"),
         *(F.expr(f"if(city IS NULL, NULL, {name}) AS {name}") for name in ("error", "conditions", "temp_c")),
@@ -100,12 +91,13 @@ def observation_per_zone(responses: DataFrame, zones: DataFrame, run_at: Column)
 
 def local_day_forecasts(responses: DataFrame, zones: DataFrame) -> DataFrame:
     """The last usable weather per zone and day of the zone's own calendar. A bad label counts as UTC."""
-    usable = read_bodies(responses).where("error_kind IS NULL")
-    usable = usable.select("seq", "zone_id", "run_at", "conditions", "temp_c").distinct()
-    # Reducing to one row per run first keeps a much-polled zone from skewing the join.
-    per_run = latest(usable, ["zone_id", "run_at"], "seq", F.count("*").alias("n_in_run"))
     offsets = zones.select("zone_id", offset_minutes("label").alias("offset_minutes"))
-    local_micros = F.expr(f"unix_micros(run_at) + coalesce(offset_minutes, 0) * {MINUTE_MICROS}L")
-    dated = per_run.join(offsets, "zone_id").withColumn("local_date", date_of_micros(local_micros))
-    days = latest(dated, ["zone_id", "local_date"], "seq", F.sum("n_in_run").alias("n_responses"))
-    return days.select("zone_id", "local_date", "offset_minutes", "conditions", "temp_c", "n_responses")
+    local_date = date_of_micros(F.expr(f"unix_micros(run_at) + coalesce(offset_minutes, 0) * {MINUTE_MICROS}L"))
+    usable = (
+        read_bodies(responses)
+        .where("error_kind IS NULL")
+        .join(offsets, "zone_id")
+        .select("seq", "zone_id", local_date.alias("local_date"), "offset_minutes", "conditions", "temp_c")
+        .distinct()
+    )
+    return latest(usable, ["zone_id", "local_date"], "seq", F.count("*").alias("n_responses")).drop("seq")

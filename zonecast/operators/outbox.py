@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonecast.operators.keyed import fan_out
-from zonecast.operators.ordering import nulls_last, number_rows
+from zonecast.operators.numbering import nulls_last, number_rows
 
 # What identifies a mailing.
 MAILING = ["channel", "fire_at"]
@@ -25,7 +25,7 @@ class Envelope:
 
 def ordered_recipients(members: DataFrame, collation: str | None = None) -> DataFrame:
     """The members with their `send_order`, by name and then id. Bad and shared addresses stay."""
-    numbered = number_rows(members, [*nulls_last("name", collation), "member_id"], "send_order")
+    numbered = number_rows(members, [nulls_last("name", collation), "member_id"], "send_order")
     return numbered.selectExpr("member_id", "send_order", "name", "email AS recipient")
 
 

@@ -1,4 +1,4 @@
-"""Checks that forecasts, audit lines and notifications tell the same story."""
+"""Checks that forecasts, log and notifications tell the same story."""
 
 from __future__ import annotations
 
@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from zonecast.functions.sketches import quantiles
 from zonecast.functions.times import floor_div, micros, utc_date, wall_micros
-from zonecast.operators.keyed import scalar, union_all, within_range
-from zonecast.operators.logs import INSERT_AUDIT, audited_zone
+from zonecast.operators.keyed import union_all, within_range
+from zonecast.operators.logs import INSERT_AUDIT, audited_zone, classify_lines
 from zonecast.operators.notifications import payload_fields
-from zonecast.operators.ordering import running
+from zonecast.operators.running import highest, lowest, running, total
+from zonecast.sources.scratch import materialize
 
 # How long before its notification an insert's audit line may have been written.
 AUDIT_LEAD = timedelta(minutes=30)
@@ -47,6 +48,33 @@ def unnotified_forecasts(forecasts: DataFrame, notifications: DataFrame) -> Data
     )
 
 
+def mailing_log_reconcile(bursts: DataFrame, log_lines: DataFrame) -> DataFrame:
+    """For each of one channel's bursts, the mailing outcomes logged from its firing until the next burst's.
+
+    There should be one. The `finding` `unlogged` points to a listener that was down, and `repeated` to
+    a second listener mailing everybody again.
+    """
+    lines = classify_lines(log_lines).where("kind IN ('send_success', 'send_failure') AND logged_at IS NOT NULL")
+    timeline = union_all(
+        [
+            bursts.select("fire_at", "n_events", F.unix_micros("fire_at").alias("at_us")),
+            lines.select("kind", "logged_at", wall_micros("logged_at").alias("at_us")),
+        ]
+    )
+    return (
+        running(materialize(timeline), [], ["at_us", "kind"], fire_at=highest("fire_at"))
+        .where("fire_at IS NOT NULL")
+        .groupBy("fire_at")
+        .agg(
+            F.expr("max(n_events) AS n_events"),
+            F.expr("count_if(kind = 'send_success') AS n_successes"),
+            F.expr("count_if(kind = 'send_failure') AS n_failures"),
+            F.expr("min(logged_at) AS first_logged_at"),
+            F.expr("CASE count(kind) WHEN 0 THEN 'unlogged' WHEN 1 THEN 'logged' ELSE 'repeated' END AS finding"),
+        )
+    )
+
+
 def approx_notification_lag(notifications: DataFrame) -> DataFrame:
     """Per channel and day, the median, 99th percentile and greatest delay from change to arrival."""
     return (
@@ -81,19 +109,24 @@ def match_audit_lines(inserts: DataFrame, lines: DataFrame, lead: timedelta = AU
     the one before, and both are running totals: one forwards in time, one backwards.
     """
     lead_us = micros(lead)
-    both_ways = union_all([inserts.select("seq", "zone_id", "at_us"), lines]).selectExpr(
-        "*", "explode(array(1, -1)) AS direction"
+    # The lines of one run share their time, and so do its inserts. Each such moment becomes one row.
+    moments = union_all(
+        [
+            lines.groupBy("zone_id", "at_us").agg(F.count("*").alias("n"), F.min("log_id").alias("log_id")),
+            inserts.select("zone_id", "at_us").distinct(),
+        ]
     )
-    edge_us = F.expr(f"if(direction = -1 AND seq IS NOT NULL, at_us - {lead_us}, at_us)")
-    # Lines have no `seq` and so sort before inserts of the same time, which includes both ends of the range.
+    is_insert = F.isnull("log_id")
+    edge_us = F.when(is_insert & (F.col("direction") == -1), F.col("at_us") - lead_us).otherwise(F.col("at_us"))
+    both_ways = materialize(moments).withColumn("direction", F.expr("explode(array(1, -1))"))
+    # Lines sort before inserts of the same time, which includes both ends of the range.
     halves = running(
         both_ways.withColumn("block", floor_div(edge_us, lead_us)),
         ["zone_id", "block", "direction"],
-        [edge_us * F.col("direction"), "seq", "log_id"],
-        {"n_lines": ("sum", F.expr("int(log_id IS NOT NULL)")), "first_log_id": ("min", "log_id")},
-    )
-    return (
-        halves.where("seq IS NOT NULL")
-        .groupBy("seq", "zone_id", "at_us")
-        .agg(F.sum("n_lines").alias("n_lines"), F.min("first_log_id").alias("first_log_id"))
+        [edge_us * F.col("direction"), is_insert],
+        n_lines=total("n"),
+        first_log_id=lowest("log_id"),
     )
+    matches = halves.where(is_insert & F.isnotnull("n_lines")).groupBy("zone_id", "at_us")
+    matches = matches.agg(F.sum("n_lines").alias("n_lines"), F.min("first_log_id").alias("first_log_id"))
+    return inserts.join(materialize(matches), ["zone_id", "at_us"], "left").fillna(0, "n_lines")

@@ -71,6 +71,15 @@ def check_references(child: DataFrame, parent: DataFrame, on: str) -> DataFrame:
     return child.where(F.isnotnull(on)).join(parent.select(on), on, "left_anti")
 
 
+def with_zone_check(df: DataFrame, zones: DataFrame) -> DataFrame:
+    """Add `zone_is_unknown`: whether the row names a zone that does not exist. A null names none."""
+    return (
+        df.join(zones.selectExpr("zone_id", "true AS _is_zone"), "zone_id", "left")
+        .withColumn("zone_is_unknown", F.expr("zone_id IS NOT NULL AND _is_zone IS NULL"))
+        .drop("_is_zone")
+    )
+
+
 def zone_usage(zones: DataFrame, forecasts: DataFrame, zone_info: DataFrame) -> DataFrame:
     """Per zone, how many rows refer to it, and so whether it can be deleted."""
     usage = zones.select("zone_id")

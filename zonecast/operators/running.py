@@ -1,0 +1,126 @@
+"""Running totals and previous rows per group, also where one group holds a third of all rows.
+
+A plain window sends a whole group to one task. `running` gives the same answers in three steps:
+
+1. A small even sample tells which groups are *hot*, and where to cut their order into *slices*.
+2. Each slice of a hot group gets one extra row that sums up the slices before it.
+3. An ordinary window runs per group and slice, and the extra rows are dropped.
+
+Without hot groups this is just the plain window. The input is read once per step, so it must be
+deterministic, and should be materialized if it is costly.
+"""
+
+from __future__ import annotations
+
+from collections import Counter
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+from math import inf
+
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from zonecast.operators.keyed import union_all
+from zonecast.operators.numbering import Order
+from zonecast.session import shuffle_width
+
+# A group is hot if it has about a quarter of a shuffle partition's rows. One that would fill a
+# partition is expected to be drawn 32 times, and falls short of 8 once in ten million runs.
+_DRAWS_PER_PARTITION = 32
+_DRAWS_OF_HOT_GROUP = 8
+# Bounds the collected sample, and so the number of slices.
+_MAX_DRAWS = 100_000
+
+
+@dataclass(frozen=True)
+class Running:
+    """A window function over `value`, and the aggregate that sums up a stretch of ordered rows for it."""
+
+    value: Column | str
+    over: Callable[[str, WindowSpec], Column]
+    summary: Callable[[str, Column], Column]
+
+
+def total(value: Column | str) -> Running:
+    """The sum up to and including the row."""
+    return _so_far(F.sum, value, inclusive=True)
+
+
+def lowest(value: Column | str, inclusive: bool = True) -> Running:
+    """The least value of the rows before and, if `inclusive`, of the row itself."""
+    return _so_far(F.min, value, inclusive)
+
+
+def highest(value: Column | str) -> Running:
+    """The greatest value up to and including the row."""
+    return _so_far(F.max, value, inclusive=True)
+
+
+def previous(value: Column | str) -> Running:
+    """The value of the row before, which is null for a group's first."""
+    return Running(value, lambda name, window: F.lag(name).over(window), F.max_by)
+
+
+def _so_far(aggregate: Callable[[str], Column], value: Column | str, inclusive: bool) -> Running:
+    def over(name: str, window: WindowSpec) -> Column:
+        return aggregate(name).over(window.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1))
+
+    return Running(value, over, lambda name, _: aggregate(name))
+
+
+def running(
+    df: DataFrame, by: Sequence[str], order: Order, sample: DataFrame | None = None, **columns: Running
+) -> DataFrame:
+    """Add `columns`, each computed per group `by` along `order`, which is ascending with nulls first.
+
+    Groups are cut along the first key of `order`, which must be a number that few of their rows share.
+    `sample` is a cheaper frame to look for hot groups in: it affects the spread of work, never the result.
+    """
+    rows = df.withColumns({name: _as_column(column.value) for name, column in columns.items()})
+    group, place = f"xxhash64({', '.join(by) or 0})", _as_column(order[0]).cast("double")
+    hot_groups, cuts = _find_hot_groups(df if sample is None else sample, group, place)
+    if not hot_groups:
+        return _over(rows, Window.partitionBy(*by).orderBy(*order), columns)
+
+    is_hot = F.expr(f"{group} IN ({', '.join(map(str, hot_groups))})")
+    slicer = Bucketizer(splits=[-inf, *cuts, inf], inputCol="_place", outputCol="_slice")
+    rows = slicer.transform(rows.withColumn("_place", F.when(is_hot, F.coalesce(place, F.lit(-inf)))))
+    rows = rows.withMetadata("_slice", {}).withColumn("_is_row", F.lit(True))
+
+    earlier = Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    summaries = (
+        rows.where(is_hot)
+        .groupBy(*by, "_slice")
+        .agg(*(column.summary(name, F.struct(*order)).alias(name) for name, column in columns.items()))
+        .withColumns({name: column.summary(name, F.col("_slice")).over(earlier) for name, column in columns.items()})
+    )
+    in_slice = Window.partitionBy(*by, "_slice").orderBy("_is_row", *order)
+    return _over(union_all([rows, summaries]), in_slice, columns).where("_is_row").drop("_place", "_slice", "_is_row")
+
+
+def _over(rows: DataFrame, window: WindowSpec, columns: Mapping[str, Running]) -> DataFrame:
+    return rows.withColumns({name: column.over(name, window) for name, column in columns.items()})
+
+
+def _as_column(value: Column | str) -> Column:
+    return F.col(value) if isinstance(value, str) else value
+
+
+def _find_hot_groups(df: DataFrame, group: str, place: Column) -> tuple[list[int], list[float]]:
+    """The hashes of the hot groups, and the sorted places of their sampled rows.
+
+    Taking the lowest hash in each of a fixed number of buckets draws evenly without knowing the row count.
+    """
+    n_draws = min(shuffle_width(df.sparkSession) * _DRAWS_PER_PARTITION, _MAX_DRAWS)
+    drawn = (
+        df.select(F.expr(group).alias("group"), place.alias("place"))
+        .where("place IS NOT NULL")
+        .withColumn("draw", F.xxhash64("group", "place"))
+        .groupBy(F.expr(f"pmod(draw, {n_draws})"))
+        .agg(F.min_by("group", "draw").alias("group"), F.min_by("place", "draw").alias("place"))
+        .collect()
+    )
+    counts = Counter(row.group for row in drawn)
+    hot = [row for row in drawn if counts[row.group] >= _DRAWS_OF_HOT_GROUP]
+    return sorted({row.group for row in hot}), sorted({row.place for row in hot})

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from zonecast.functions.json import json_type, select_once, with_json_fields
+from zonecast.functions.json import json_type, with_json_fields
 from zonecast.functions.sketches import distinct_sketch
 from zonecast.functions.times import DAY_MICROS, floor_div, utc_date
-from zonecast.operators.keyed import scalar
+from zonecast.operators.keyed import compute_once, scalar
 from zonecast.operators.observations import BODY_ERRORS, CURRENT_PATH, read_bodies
 
 # A frequent-items sketch of this size miscounts by less than 0.05% of the rows.
@@ -88,7 +88,7 @@ def response_shape_drift(responses: DataFrame) -> DataFrame:
     shape = F.to_json(F.transform_values(fields, lambda _, value: json_type(value)))
     # Responses come in few shapes, so they are counted per shape before a shape is taken apart.
     shapes = (
-        select_once(parsed, ["seq", "run_at"], {"shape": shape})
+        compute_once(parsed, ["seq", "run_at"], {"shape": shape})
         .distinct()
         .groupBy("shape")
         .agg(F.count("*").alias("n"), F.min("run_at").alias("first_run_at"), F.max("run_at").alias("last_run_at"))

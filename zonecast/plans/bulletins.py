@@ -53,14 +53,14 @@ def render_safe_sections(
 
 def assemble_bulletin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every day's document as numbered pieces, also for days that have only a header and a footer."""
-    pieces = bulletin.with_positions(publishing.bulletin_pieces(InputFolder(spark, data_dir)), ["report_date"])
-    return pieces.select("report_date", "position", "zone_id", "info_id", "html")
+    days = forecasts.calendar(load_table(spark, data_dir, FORECASTS))
+    return bulletin.numbered_pieces(bulletin_rows(spark, data_dir), days)
 
 
 def daily_bulletin(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
     """Write a day's HTML bulletin, and list its pieces in order."""
     written = publishing.daily_bulletin(InputFolder(spark, data_dir), report_date, new_folder(spark, "bulletin"))
-    return bulletin.with_positions(written.pieces).select("position", "zone_id", "info_id", "html")
+    return written.pieces.drop("report_date")
 
 
 def bulletin_archive(spark: SparkSession, data_dir: str) -> DataFrame:

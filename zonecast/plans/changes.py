@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from zonecast.jobs import edits
 from zonecast.operators import changes, logs
+from zonecast.operators.forecasts import stored_weather
+from zonecast.operators.keyed import within_range
 from zonecast.operators.observations import parse_observations
 from zonecast.plans.common import trial_warehouse
 from zonecast.sources.outputs import FORECAST_CHANGES, FORECAST_VERSIONS
@@ -36,7 +38,18 @@ def refresh_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     responses, zones, forecasts = load_tables(spark, data_dir, RESPONSES, ZONES, FORECASTS)
     usable = parse_observations(responses, zones).where("error_kind IS NULL")
     usable = materialize(usable.select("seq", "run_at", *changes.VALUES))
-    return changes.refresh_changes(forecasts, usable).drop("run_at")
+    targets = stored_weather(within_range(forecasts, usable, "forecast_date"))
+    return changes.refresh_changes(targets, usable).selectExpr(
+        "seq",
+        "new_zone_id AS zone_id",
+        "new_forecast_date AS forecast_date",
+        "op",
+        "old_conditions",
+        "old_temp_c",
+        "new_conditions AS conditions",
+        "new_temp_c AS temp_c",
+        "unchanged",
+    )
 
 
 def insert_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,8 +26,9 @@ def parse_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def failure_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log line of each unusable response, naming the city and the cause."""
-    parsed = observations.parse_observations(*load_tables(spark, data_dir, RESPONSES, ZONES))
-    return logs.failure_log(parsed).select("seq", "zone_id", "error_kind", "message", "logged_at")
+    responses, zones = load_tables(spark, data_dir, RESPONSES, ZONES)
+    entries = logs.failure_log(observations.parse_observations(responses, zones), zones)
+    return entries.select("seq", "zone_id", "error_kind", "message", "logged_at")
 
 
 def daily_refresh(spark: SparkSession, data_dir: str, run_date: date = REPORT_DATE) -> DataFrame:

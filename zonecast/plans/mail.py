@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from zonecast.jobs import backlog
 from zonecast.jobs.delivery import settle_mailings
-from zonecast.jobs.mailing import MailSettings, mail_bulletin, mailing_summary
+from zonecast.jobs.mailing import MailSettings, current_mailings, mail_bulletin
 from zonecast.jobs.refresh import RUN_TIME
 from zonecast.operators import outbox, receipts
 from zonecast.operators.notifications import subscribe
@@ -38,7 +38,7 @@ def weather_to_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole chain from responses to the outbox, and sum up each mailing."""
     warehouse = trial_warehouse(spark, data_dir, "weather_to_outbox")
     backlog.weather_to_outbox(warehouse, warehouse.inputs.read(RESPONSES), MailSettings())
-    return mailing_summary(warehouse.snapshot()).select(
+    return current_mailings(warehouse.snapshot()).select(
         "fire_at", "report_date", F.col("n_events").alias("n_writes"), "n_sections", "body_chars", "n_messages"
     )
 

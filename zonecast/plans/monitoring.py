@@ -7,11 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from zonecast.jobs import journal
 from zonecast.operators import logs, reconcile, service_health
 from zonecast.operators.changes import capture_changes
+from zonecast.operators.debounce import debounce
 from zonecast.operators.notifications import subscribe
 from zonecast.operators.observations import parse_observations
 from zonecast.operators.receipts import delivery_outcomes
 from zonecast.plans.common import trial_warehouse
+from zonecast.session import in_parallel
 from zonecast.sources.outputs import LOG
+from zonecast.sources.scratch import materialize
 from zonecast.sources.tables import (
     FORECAST_EDITS,
     FORECASTS,
@@ -30,13 +33,15 @@ def append_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append fetch failures, insert audits and mailing outcomes to the log, and list the whole log."""
     warehouse = trial_warehouse(spark, data_dir, "append_log")
     read = warehouse.inputs.read
+    # Giving ids takes a sort, which reads its input twice, so the costly entries are computed first.
+    entries = in_parallel(
+        spark,
+        lambda: materialize(logs.failure_log(parse_observations(read(RESPONSES), read(ZONES)), read(ZONES))),
+        lambda: materialize(logs.insert_audit(capture_changes(read(FORECASTS), read(FORECAST_EDITS)))),
+        lambda: materialize(logs.outcome_log(delivery_outcomes(read(RECEIPTS), read(MEMBERS)))),
+    )
     with warehouse.run("append_log") as run:
-        journal.append_log(
-            run,
-            logs.failure_log(parse_observations(read(RESPONSES), read(ZONES))),
-            logs.insert_audit(capture_changes(read(FORECASTS), read(FORECAST_EDITS))),
-            logs.outcome_log(delivery_outcomes(read(RECEIPTS), read(MEMBERS))),
-        )
+        journal.append_log(run, *entries)
     return warehouse.read(LOG).selectExpr("log_id", "coalesce(kind, 'stored') AS kind", "message", "logged_at")
 
 
@@ -61,6 +66,12 @@ def unnotified_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile.unnotified_forecasts(forecasts, subscribe(notifications))
 
 
+def mailing_log_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each burst of the mail channel with its logged outcomes, which exposes mailings that never happened."""
+    notifications, log_lines = load_tables(spark, data_dir, NOTIFICATIONS, LOG_LINES)
+    return reconcile.mailing_log_reconcile(debounce(subscribe(notifications)), log_lines)
+
+
 def approx_notification_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typical and the worst delay between a change and its arrival at the listener."""
     return reconcile.approx_notification_lag(load_table(spark, data_dir, NOTIFICATIONS))

@@ -10,11 +10,6 @@ from importlib.resources import files
 _USES = "-- uses: "
 
 
-def has_sql(name: str) -> bool:
-    """Whether there is a statement of that name."""
-    return files(__name__).joinpath(f"{name}.sql").is_file()
-
-
 def equivalent_sql(name: str) -> str:
     """A self-contained statement over the input tables."""
     text = files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")

@@ -10,14 +10,14 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonecast.jobs.mailing import MailSettings, current_mailings, mailing_summary
+from zonecast.jobs.mailing import MailSettings, current_mailings
 from zonecast.jobs.refresh import RUN_TIME
 from zonecast.operators.forecasts import latest_per_zone
 from zonecast.operators.keyed import scalar, within_range
 from zonecast.operators.notifications import subscribe
 from zonecast.operators.outbox import MAILING
 from zonecast.plans.common import REPORT_DATE, trial_warehouse
-from zonecast.sources.outputs import FORECAST_REPLICA, OUTBOX
+from zonecast.sources.outputs import OUTBOX
 from zonecast.sources.tables import (
     FORECAST_EDITS,
     FORECASTS,
@@ -49,14 +49,15 @@ def forecast_replica_stream(spark: SparkSession, data_dir: str, warehouse: Wareh
     """A copy of forecasts, kept current from the stream of edits."""
     warehouse = warehouse or trial_warehouse(spark, data_dir, "forecast_replica")
     forecasts.forecast_replica_stream(warehouse, warehouse.inputs.stream(FORECAST_EDITS)).awaitTermination()
-    return warehouse.read(FORECAST_REPLICA).select("forecast_id", *ZONE_DAY, "conditions", "temp_c", "last_seq")
+    replica = forecasts.forecast_replica(warehouse.snapshot())
+    return replica.select("forecast_id", *ZONE_DAY, "conditions", "temp_c", "last_seq")
 
 
 def debounce_stream(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Every channel's bursts, debounced continuously."""
     warehouse = warehouse or trial_warehouse(spark, data_dir, "debounce_stream")
     listener.debounce_stream(warehouse, warehouse.inputs.stream(NOTIFICATIONS)).awaitTermination()
-    return warehouse.read(listener.BURSTS)
+    return warehouse.read(listener.BURSTS).drop("fire_date")
 
 
 def dispatch_stream(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -76,7 +77,7 @@ def live_bulletin_service(spark: SparkSession, data_dir: str, day: date = REPORT
     warehouse = trial_warehouse(spark, data_dir, "live_service")
     feeds = [warehouse.inputs.stream(table) for table in (RESPONSES, FORECAST_EDITS)]
     service.serve(warehouse, *feeds, MailSettings(), clock=service.clock_from(datetime.combine(day, RUN_TIME)))
-    return mailing_summary(warehouse.snapshot()).drop("channel", "body_id")
+    return current_mailings(warehouse.snapshot()).drop("channel", "body_id")
 
 
 def latest_weather_stream(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -105,4 +106,4 @@ def audit_match_stream(spark: SparkSession, data_dir: str, warehouse: Warehouse
     warehouse = warehouse or trial_warehouse(spark, data_dir, "audit_match")
     heard = subscribe(warehouse.inputs.stream(NOTIFICATIONS))
     audit.audit_match_stream(warehouse, heard, warehouse.inputs.stream(LOG_LINES)).awaitTermination()
-    return warehouse.read(audit.AUDIT_MATCHES)
+    return warehouse.read(audit.AUDIT_MATCHES).drop("arrival_date")

@@ -7,9 +7,9 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonecast.jobs import loading
+from zonecast.jobs import loading, maintenance
 from zonecast.jobs.refresh import RUN_TIME
-from zonecast.operators import duplicates, ordering, rules
+from zonecast.operators import duplicates, numbering, rules
 from zonecast.operators.imports import trace_defaults
 from zonecast.operators.keyed import union_all
 from zonecast.plans.common import REPORT_DATE, trial_warehouse
@@ -43,6 +43,20 @@ def seed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return loading.seed_load(warehouse, warehouse.inputs.read(IMPORT_LINES))
 
 
+def import_forecasts(spark: SparkSession, data_dir: str, run_date: date = REPORT_DATE) -> DataFrame:
+    """Insert raw forecast lines under the table's rules, and tell each line's fate and new id."""
+    warehouse = trial_warehouse(spark, data_dir, "import_forecasts")
+    lines = warehouse.inputs.read(IMPORT_LINES)
+    return loading.import_forecasts(warehouse, lines, datetime.combine(run_date, RUN_TIME))
+
+
+def import_log_lines(spark: SparkSession, data_dir: str, run_date: date = REPORT_DATE) -> DataFrame:
+    """Append raw log lines to the log, and tell each line's fate and new id."""
+    warehouse = trial_warehouse(spark, data_dir, "import_log_lines")
+    lines = warehouse.inputs.read(IMPORT_LINES)
+    return loading.import_log_lines(warehouse, lines, datetime.combine(run_date, RUN_TIME))
+
+
 def restore_table_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prove a backup: dump the stored tables to CSV, restore them elsewhere and profile what came back."""
     dumps = new_folder(spark, "dumps")
@@ -53,10 +67,11 @@ def restore_table_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ids that all import lines meant for the log would take, in line order."""
-    lines, log_lines = load_tables(spark, data_dir, IMPORT_LINES, LOG_LINES)
-    waiting = lines.where(F.col("dest") == LOG_LINES.name).select("line_id")
-    return ordering.assign_ids(waiting, ["line_id"], "log_id", log_lines)
+    """The id that each import line would get if none were refused. A line for no known table gets none."""
+    folder = InputFolder(spark, data_dir)
+    numbered = numbering.number_rows(folder.read(IMPORT_LINES), ["line_id"], "place", by=["dest"])
+    new_id = loading.highest_id_of_dest(folder, STORED_TABLES) + F.col("place")
+    return numbered.select("line_id", "dest", new_id.alias("new_id"))
 
 
 def apply_defaults(spark: SparkSession, data_dir: str, run_date: date = REPORT_DATE) -> DataFrame:
@@ -99,6 +114,13 @@ def zone_delete_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.zone_usage(*load_tables(spark, data_dir, ZONES, FORECASTS, ZONE_INFO))
 
 
+def prune_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delete every zone that nothing refers to, and list the zones that remain."""
+    warehouse = trial_warehouse(spark, data_dir, "prune_zones")
+    maintenance.delete_rows(warehouse, ZONES, warehouse.read(ZONES))
+    return warehouse.read(ZONES)
+
+
 def check_media_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Image and video links that would break the bulletin or lead nowhere."""
     return rules.check_media_links(InputFolder(spark, data_dir).read(ZONE_INFO))

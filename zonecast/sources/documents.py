@@ -8,22 +8,19 @@ from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from zonecast.operators.bulletin import reading_order
+from zonecast.operators.numbering import Order
 from zonecast.session import shuffle_width
 
 # Keeps a part small enough to be read back as one value.
 _PIECES_PER_FILE = 20_000
 
 
-def write_documents(pieces: DataFrame, folder: str) -> None:
+def write_documents(pieces: DataFrame, order: Order, folder: str) -> None:
     """Write documents that have no null piece. Ranges of one document are written by many tasks at once."""
-    order = ["report_date", *reading_order()]
     # A text file needs a separator after each row. Every piece ends in ">", so that serves as the separator.
     (
-        pieces.repartitionByRange(shuffle_width(pieces.sparkSession), *order)
-        .sortWithinPartitions(*order)
+        pieces.orderBy("report_date", *order)
         .selectExpr("report_date", "left(html, length(html) - 1)")
         .write.partitionBy("report_date")
         .option("maxRecordsPerFile", _PIECES_PER_FILE)

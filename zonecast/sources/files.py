@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -13,6 +14,7 @@ class Folder:
     """A folder on HDFS, an object store or a local disk. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark = spark
         self.path = str(path).rstrip("/")
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._path_class(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
@@ -29,9 +31,15 @@ class Folder:
         """Create a subfolder and its parents."""
         self._files.mkdirs(self._child(name))
 
-    def rename(self, name: str, new_name: str) -> bool:
-        """Rename an entry and tell whether that worked."""
-        return self._files.rename(self._child(name), self._child(new_name))
+    def rename_if_absent(self, name: str, new_name: str) -> bool:
+        """Rename a subfolder, unless somebody else has taken the new name. Tells whether it was renamed."""
+        if self.exists(new_name):
+            return False
+        self._rename(name, new_name)
+        # Renaming onto a folder that has only just appeared moves the source inside it.
+        if lost := self.exists(f"{new_name}/{name}"):
+            self._rename(f"{new_name}/{name}", name)
+        return not lost
 
     @contextmanager
     def temporary_subfolder(self) -> Iterator[str]:
@@ -43,5 +51,9 @@ class Folder:
         finally:
             self._files.delete(self._child(name), True)
 
-    def _child(self, name: str):
+    def _rename(self, name: str, new_name: str) -> None:
+        if not self._files.rename(self._child(name), self._child(new_name)):
+            raise OSError(f"could not rename {name} to {new_name} in {self.path}")
+
+    def _child(self, name: str) -> JavaObject:
         return self._path_class(f"{self.path}/{name}")

@@ -10,15 +10,17 @@ from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from email.message import EmailMessage
 from email.policy import SMTP
+from time import time_ns
 from uuid import NAMESPACE_URL, uuid5
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonecast.operators.bulletin import reading_order
-from zonecast.operators.outbox import MAILING
-from zonecast.sources.tables import RECEIPTS
+_CONNECTION = ["channel", "fire_us", "connection"]
+# A document's reading order. Arrow, too, sorts text by code points, and it puts nulls last.
+_PIECE_ORDER = ["part", "label", "zone_id", "info_id"]
+_RECEIPT_SCHEMA = "member_id bigint, channel string, fire_us bigint, send_order bigint, sent_us bigint, error string"
 
 
 @dataclass(frozen=True)
@@ -45,7 +47,7 @@ class Mail:
         return b"".join([*lines, self.content])
 
 
-# Opened once per mailing; it gives a function that sends one mail, and raises if that is refused.
+# Opened once per connection; it gives a function that sends one mail, and raises if that is refused.
 Transport = Callable[[], AbstractContextManager[Callable[[Mail], object]]]
 
 
@@ -77,30 +79,38 @@ def encode_html(html: str) -> bytes:
 
 
 def send_messages(messages: DataFrame, pieces: DataFrame, transport: Transport) -> DataFrame:
-    """Send each mailing's messages in order up to the first error, and give a receipt per attempt.
+    """Send the messages of each mailing and `connection` in order up to the first error, with a receipt per attempt.
 
-    `pieces` holds each mailing's body; a mailing without any, whose document is null, goes out blank.
-    One task holds a mailing's messages and body, so the caller must bound both. Every action on the
+    `pieces` holds the body for each of them; without any, as for a null document, the mail goes out blank.
+    One task holds a connection's messages and body, so the caller must bound both. Every action on the
     result sends again, so it should be written once and read back.
     """
 
-    def send_mailing(outbox: pa.Table, body: pa.Table) -> pa.Table:
-        html = "".join(body.sort_by("position")["html"].to_pylist())
+    def send_all(outbox: pa.Table, body: pa.Table) -> pa.Table:
+        html = "".join(body.sort_by([(name, "ascending") for name in _PIECE_ORDER])["html"].to_pylist())
         outbox = outbox.sort_by("send_order")
         attempts = _attempts(outbox, encode_html(html), transport)
         return (
             outbox.slice(0, len(attempts))
-            .select(["member_id", *MAILING])
-            .append_column("sent_at", pa.array([at for at, _ in attempts], pa.timestamp("us", "UTC")))
+            .select(["member_id", "channel", "fire_us", "send_order"])
+            .append_column("sent_us", pa.array([sent_us for sent_us, _ in attempts], pa.int64()))
             .append_column("error", pa.array([error for _, error in attempts], pa.string()))
         )
 
-    position = F.row_number().over(Window.partitionBy(MAILING).orderBy(reading_order()))
-    bodies = pieces.select(*MAILING, position.alias("position"), "html").groupBy(MAILING)
-    return messages.groupBy(MAILING).cogroup(bodies).applyInArrow(send_mailing, RECEIPTS.schema)
+    # Instants cross into Python as epoch microseconds, which no session time zone can shift.
+    keys = ["channel", F.unix_micros("fire_at").alias("fire_us"), "connection"]
+    outboxes = messages.select(*keys, "member_id", "send_order", "recipient", "sender", "subject")
+    bodies = pieces.select(*keys, *_PIECE_ORDER, "html")
+    return (
+        outboxes.groupBy(_CONNECTION)
+        .cogroup(bodies.groupBy(_CONNECTION))
+        .applyInArrow(send_all, _RECEIPT_SCHEMA)
+        .withColumns({"fire_at": F.timestamp_micros("fire_us"), "sent_at": F.timestamp_micros("sent_us")})
+        .drop("fire_us", "sent_us")
+    )
 
 
-def _attempts(outbox: pa.Table, content: bytes, transport: Transport) -> list[tuple[datetime, str | None]]:
+def _attempts(outbox: pa.Table, content: bytes, transport: Transport) -> list[tuple[int, str | None]]:
     """The time and error of each attempt. Failing to connect counts against the first message."""
     attempts = []
     # A failure to hang up concerns no message, and must not fail the task and so send everything again.
@@ -110,16 +120,16 @@ def _attempts(outbox: pa.Table, content: bytes, transport: Transport) -> list[tu
             for batch in outbox.to_batches(max_chunksize=256):
                 for message in batch.to_pylist():
                     send(_compose(message, content))
-                    attempts.append((datetime.now(UTC), None))
+                    attempts.append((time_ns() // 1000, None))
         except Exception as error:
-            attempts.append((datetime.now(UTC), str(error) or type(error).__name__))
+            attempts.append((time_ns() // 1000, str(error) or type(error).__name__))
     return attempts
 
 
 def _compose(message: dict, content: bytes) -> Mail:
     if not message["recipient"]:
         raise ValueError("member has no address")
-    fire_at = message["fire_at"].astimezone(UTC)
+    fire_at = datetime.fromtimestamp(message["fire_us"] // 1_000_000, UTC)
     # The same message always has the same id, so that receivers can drop what a retried task sends again.
-    identity = uuid5(NAMESPACE_URL, f"{message['channel']}/{fire_at.isoformat()}/{message['member_id']}")
+    identity = uuid5(NAMESPACE_URL, f"{message['channel']}/{message['fire_us']}/{message['member_id']}")
     return Mail(message["sender"], message["recipient"], message["subject"], fire_at, f"<{identity}@zonecast>", content)

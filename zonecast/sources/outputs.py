@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from zonecast.sources.tables import FORECAST_EDITS, FORECASTS, IMPORT_LINES, LOG_LINES, RESPONSES, Table
+from zonecast.sources.tables import FORECAST_EDITS, FORECASTS, IMPORT_LINES, LOG_LINES, RECEIPTS, RESPONSES, Table
 
 # The log as jobs write it: `kind` names the producer, and is null for lines that were there before.
 LOG = Table(LOG_LINES.name, f"{LOG_LINES.schema}, kind string", key=LOG_LINES.key)
@@ -14,8 +14,9 @@ FETCHED = Table("fetched", f"{RESPONSES.schema}, url string, error_kind string")
 REFUSED_LINES = Table("refused_lines", f"{IMPORT_LINES.schema}, status string")
 REFUSED_EDITS = Table("refused_edits", f"{FORECAST_EDITS.schema}, broken_rule string")
 
-# What the last upsert, load and refresh did with each row, line and zone.
-UPSERT_REPORT = Table("upsert_report", "forecast_id bigint, stored_id bigint")
+# What the last job of each kind did with each row, line or zone.
+UPKEEP_REPORT = Table("upkeep_report", "row_id bigint, status string")
+UPSERT_REPORT = Table("upsert_report", "forecast_id bigint, is_new boolean")
 LOAD_REPORT = Table("load_report", "line_id bigint, dest string, status string, new_id bigint")
 REFRESH_REPORT = Table(
     "refresh_report",
@@ -33,13 +34,15 @@ FORECAST_VERSIONS = Table(
     "forecast_id bigint, version_no bigint, zone_id bigint, forecast_date date, conditions string, "
     "temp_c int, from_seq bigint, valid_from timestamp, to_seq bigint, valid_to timestamp",
 )
-FORECAST_REPLICA = Table("forecast_replica", f"{FORECASTS.schema}, last_seq bigint", key=FORECASTS.key)
+FORECAST_REPLICA = Table(
+    "forecast_replica", f"{FORECASTS.schema}, last_seq bigint", key=FORECASTS.key, partition_by="forecast_date"
+)
 
 # A mailing has one message per member. Both name their body, which is stored once, piece by piece.
 MAILINGS = Table(
     "mailings",
     "channel string, fire_at timestamp, report_date date, n_events bigint, body_id string, "
-    "n_sections bigint, body_chars bigint",
+    "n_sections bigint, body_chars bigint, n_messages bigint",
 )
 OUTBOX = Table(
     "outbox",
@@ -51,8 +54,25 @@ BODIES = Table(
 )
 # Mailings whose burst a late notification extended; the longer burst has a mailing of its own.
 WITHDRAWN = Table("withdrawn", "channel string, fire_at timestamp")
+# A receipt per attempt, and where each mailing stands.
+ATTEMPTS = Table(RECEIPTS.name, f"{RECEIPTS.schema}, send_order bigint")
 OUTCOMES = Table(
     "outcomes",
     "channel string, fire_at timestamp, status string, n_sent bigint, failed_order bigint, first_error string",
     key=("channel", "fire_at"),
 )
+
+# The tables that are meant to be read by people and other systems.
+PUBLISHED = (
+    LOG,
+    FETCHED,
+    REFUSED_LINES,
+    REFUSED_EDITS,
+    FORECAST_CHANGES,
+    MAILINGS,
+    OUTBOX,
+    BODIES,
+    WITHDRAWN,
+    ATTEMPTS,
+    OUTCOMES,
+)

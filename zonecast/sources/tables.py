@@ -9,6 +9,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from zonecast.session import split_skewed_joins
+from zonecast.sources.files import Folder
 
 
 @dataclass(frozen=True, eq=False)
@@ -95,7 +96,7 @@ FORECAST_EDITS = Table(
     "seq bigint, run_at timestamp, is_delete boolean, forecast_id bigint, zone_id bigint, "
     "forecast_date date, conditions string, temp_c int",
 )
-NOTIFICATIONS = Table("notifications", "seq bigint, channel string, ts timestamp, payload string")
+NOTIFICATIONS = Table("notifications", "seq bigint, channel string, ts timestamp, payload string", key=("seq",))
 RECEIPTS = Table(
     "receipts", "member_id bigint, channel string, fire_at timestamp, sent_at timestamp, error string"
 )
@@ -127,9 +128,13 @@ class InputFolder:
         self.spark = spark
         self.path = str(path).rstrip("/")
 
+    def has(self, table: Table) -> bool:
+        """Whether the table is there. That the folder itself is missing is an error."""
+        return f"{table.name}.parquet" in Folder(self.spark, self.path).names_in(".")
+
     def read(self, table: Table) -> DataFrame:
         """Scan a table under its declared schema."""
-        return self.spark.read.schema(table.schema).parquet(f"{self.path}/{table.name}.parquet")
+        return self.spark.read.schema(table.schema).parquet(f"{glob_literal(self.path)}/{table.name}.parquet")
 
     def stream(self, table: Table, files_per_batch: int | None = None) -> DataFrame:
         """Follow a table's files as they land."""

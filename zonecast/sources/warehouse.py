@@ -1,44 +1,62 @@
 """The folder in which jobs keep the tables they change.
 
-A job writes all of its outputs as plain Parquet into a hidden folder, and publishes them with one
-rename. Forecasts, log and notifications therefore always agree, wherever a job stops::
+Plain Parquet has no transactions, yet forecasts, log and notifications must agree wherever a job stops.
+So a job writes all of its outputs into a pending folder, and publishes them with one rename::
 
-    00000001/forecasts.full/        the whole table
-    00000001/notifications.added/   rows appended to a table
-    00000002/forecasts.merged/      rows replaced or deleted by key
+    00000001/forecasts.full/forecast_date=.../   the whole table
+    00000002/forecasts.days/forecast_date=.../   days that take the place of earlier ones
+    00000002/notifications.added/                rows appended to a table
 
-Nothing is ever overwritten, and a small change to a large table writes only the changed rows.
+Nothing is ever overwritten, and a daily run writes one day of forecasts, however long the history is.
 The file system must rename folders atomically, as HDFS and stores with a hierarchical namespace do.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from functools import reduce
+from dataclasses import dataclass
 from threading import Lock
 from urllib.parse import quote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from zonecast.operators.keyed import latest
+from zonecast.operators.days import Days, days_of, on_days
+from zonecast.operators.keyed import having_keys, union_all, upsert
 from zonecast.session import split_skewed_joins
 from zonecast.sources.files import Folder
-from zonecast.sources.scratch import scratch_scope
+from zonecast.sources.scratch import materialize, scratch_scope
 from zonecast.sources.tables import STORED_TABLES, InputFolder, Table, glob_literal, stream_files
 
-# After this many merges a table is written in full again, which bounds the work of reading it.
-MERGES_BETWEEN_REWRITES = 16
+# Runs that change forecasts or the log take turns in this queue.
+WRITER_QUEUE = "writers"
+
+_FULL, _DAYS, _ADDED = "full", "days", "added"
+# What Spark names the partition of rows without a value.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class ConcurrentRunError(RuntimeError):
-    """Another process committed first. The run changed nothing and can be repeated."""
+    """Another run changed one of the same tables first. This one changed nothing and can be repeated."""
+
+
+@dataclass(frozen=True)
+class _Part:
+    """What one run wrote to one table."""
+
+    run_no: int
+    kind: str
+    folder: str
 
 
-def _run_folder(number: int) -> str:
-    return f"{number:08d}"
+def _run_folder(run_no: int) -> str:
+    return f"{run_no:08d}"
+
+
+def _day_folder(table: Table, day: str | None) -> str:
+    return f"{table.partition_by}={day or _NULL_PARTITION}"
 
 
 def _name_marker(name: str) -> str:
@@ -46,97 +64,121 @@ def _name_marker(name: str) -> str:
 
 
 class Snapshot:
-    """The tables as they stood after a number of runs. Later runs don't change what it reads."""
+    """The tables as they stood after `version` runs. Later runs don't change what it reads."""
 
-    def __init__(self, warehouse: Warehouse, runs: Sequence[frozenset[str]]) -> None:
-        self.spark = warehouse.spark
-        self._warehouse = warehouse
+    def __init__(self, folder: Folder, inputs: InputFolder | None, runs: Sequence[frozenset[str]]) -> None:
+        self.spark = folder.spark
+        self.version = len(runs)
+        self._folder = folder
+        self._inputs = inputs
         self._runs = runs
 
     def has(self, table: Table) -> bool:
         """Whether some run has written to the table."""
-        return any(self._parts(table).values())
+        return bool(self._parts(table))
 
-    def read(self, table: Table) -> DataFrame:
-        """The table's rows. Until a run changes it, a stored table is read from the input folder."""
-        parts = self._parts(table)
-        if parts["full"]:
-            rows = self._scan(table, *parts["full"])
-        elif self._is_borrowed(table):
-            rows = self._warehouse.inputs.read(table)
-        else:
-            rows = table.empty(self.spark)
-        if parts["added"]:
-            rows = rows.unionByName(self._scan(table, *parts["added"]))
-        if parts["merged"]:
-            reader = self.spark.read.schema(f"{table.schema}, deleted boolean")
-            merges = [reader.parquet(path).withColumn("_no", F.lit(no)) for no, path in enumerate(parts["merged"])]
-            rows = _merged(table, rows, latest(reduce(DataFrame.unionByName, merges), table.key, "_no"))
-        return rows
-
-    def _scan(self, table: Table, *paths: str) -> DataFrame:
-        return self.spark.read.schema(table.schema).parquet(*paths).select(table.columns)
+    def read(self, table: Table, days: Days | None = None) -> DataFrame:
+        """The table's rows, or those of some days. Until a run changes it, a stored table is read from the inputs."""
+        if not self._is_borrowed(table):
+            return self._scan(table, self._parts(table), days)
+        rows = self._inputs.read(table)
+        return rows if days is None else rows.where(on_days(table.partition_by, days))
 
     def _is_borrowed(self, table: Table) -> bool:
         is_stored = any(table.name == stored.name for stored in STORED_TABLES)
-        return is_stored and self._warehouse.inputs is not None and not self._parts(table)["full"]
-
-    def _parts(self, table: Table) -> dict[str, list[str]]:
-        """The paths of the table's last full copy and of all that followed it, oldest first."""
-        parts = {"full": [], "added": [], "merged": []}
-        for number in range(len(self._runs), 0, -1):
-            for kind, paths in parts.items():
-                if f"{table.name}.{kind}" in self._runs[number - 1]:
-                    paths.insert(0, f"{self._warehouse.path}/{_run_folder(number)}/{table.name}.{kind}")
-            if parts["full"]:
-                break
+        return is_stored and not self.has(table) and self._inputs is not None and self._inputs.has(table)
+
+    def _parts(self, table: Table) -> list[_Part]:
+        """The table's last full copy and all that followed it, oldest first."""
+        parts = []
+        for run_no, entries in enumerate(self._runs, 1):
+            for kind in (_FULL, _DAYS, _ADDED):
+                if (entry := f"{table.name}.{kind}") in entries:
+                    if kind == _FULL:
+                        parts.clear()
+                    parts.append(_Part(run_no, kind, f"{_run_folder(run_no)}/{entry}"))
         return parts
 
+    def _scan(self, table: Table, parts: Sequence[_Part], days: Days | None = None) -> DataFrame:
+        reader = self.spark.read.schema(table.schema)
+        folders = [part.folder for part in parts]
+        if table.partition_by:
+            newest = {day: folder for folder in folders for day in self._folder.names_in(folder) if "=" in day}
+            wanted = newest.keys() if days is None else newest.keys() & {_day_folder(table, day) for day in days}
+            folders = [f"{newest[day]}/{day}" for day in sorted(wanted)]
+            # The days come from different runs, which Spark would otherwise take for different tables.
+            reader = reader.options(basePath=self._folder.path, ignoreInvalidPartitionPaths=True)
+        if not folders:
+            return table.empty(self.spark)
+        root = glob_literal(self._folder.path)
+        return reader.parquet(*(f"{root}/{folder}" for folder in folders)).select(table.columns)
+
 
 class Run(Snapshot):
     """One job's writes, at most one per table. It reads the tables as they were when it began."""
 
-    def __init__(self, warehouse: Warehouse, runs: Sequence[frozenset[str]], path: str) -> None:
-        super().__init__(warehouse, runs)
-        self.number = len(runs) + 1
-        self._path = path
+    def __init__(self, folder: Folder, inputs: InputFolder | None, runs: Sequence[frozenset[str]]) -> None:
+        super().__init__(folder, inputs, runs)
+        self.pending = f"pending-{uuid4().hex}"
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
-        rows = rows.select(table.columns)
-        if table.partition_by:
-            # Rebalancing gives a small partition one file, and spreads a large one over many tasks.
-            writer = rows.hint("rebalance", table.partition_by).write.partitionBy(table.partition_by)
-        else:
-            writer = rows.write
-        writer.parquet(f"{self._path}/{table.name}.full")
+        self._write(table, _FULL, rows)
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows. The first change to an input table also takes its own copy of the old ones."""
-        rows = rows.select(table.columns)
+        """Add rows to a table that is not kept by day. The first change to an input table also copies it."""
         if self._is_borrowed(table):
-            self.replace(table, self.read(table).unionByName(rows))
+            self.replace(table, union_all([self.read(table), rows]))
         else:
-            rows.write.parquet(f"{self._path}/{table.name}.added")
+            self._write(table, _ADDED, rows)
 
     def record(self, table: Table, rows: DataFrame) -> DataFrame:
         """Append to a table of the warehouse's own, and return the new rows as written."""
-        self.append(table, rows)
-        return self._scan(table, f"{self._path}/{table.name}.added")
-
-    def merge(self, table: Table, rows: DataFrame, deleted: Column | None = None) -> None:
-        """Insert or replace rows by key, or remove the key where `deleted` holds. Keys must not repeat."""
-        changes = rows.select(*table.columns, (F.lit(False) if deleted is None else deleted).alias("deleted"))
-        parts = self._parts(table)
-        if parts["full"] and len(parts["merged"]) < MERGES_BETWEEN_REWRITES:
-            changes.write.parquet(f"{self._path}/{table.name}.merged")
+        return self._scan(table, [self._write(table, _ADDED, rows)])
+
+    def merge(self, table: Table, rows: DataFrame, deleted: Column | None = None, may_move: bool = False) -> None:
+        """Insert or replace rows by key, or remove the key where `deleted` holds. Keys must not repeat.
+
+        Of a table kept by day, only the rows' days are rewritten and, if a key `may_move` to another
+        day, those on which the keys are stored now.
+        """
+        if not (table.partition_by and self.has(table)):
+            self.replace(table, upsert(self.read(table), rows, table.key, deleted))
+            return
+        rows = materialize(rows)
+        touched = union_all([rows, having_keys(self.read(table), rows, table.key)]) if may_move else rows
+        days = days_of(touched, table.partition_by)
+        part = self._write(table, _DAYS, upsert(self.read(table, days), rows, table.key, deleted))
+        # A day whose last row is gone still needs its folder, to hide the earlier one.
+        for day in days:
+            self._folder.make(f"{part.folder}/{_day_folder(table, day)}")
+
+    def last_id(self, table: Table) -> int:
+        """An id that no stored row exceeds. It is noted, so the next run scans only what was written since."""
+        marker = f"_last_id-{table.name}="
+        noted = {
+            run_no: int(entry.removeprefix(marker))
+            for run_no, entries in enumerate(self._runs, 1)
+            for entry in entries
+            if entry.startswith(marker)
+        }
+        since = max(noted, default=0)
+        unseen = [part for part in self._parts(table) if part.run_no >= since]
+        rows = self._scan(table, unseen) if noted else self.read(table)
+        (last_id,) = rows.selectExpr(f"greatest(max({table.id_column}), {noted.get(since, 0)})").first()
+        self._folder.make(f"{self.pending}/{marker}{last_id}")
+        return last_id
+
+    def _write(self, table: Table, kind: str, rows: DataFrame) -> _Part:
+        part = _Part(self.version + 1, kind, f"{self.pending}/{table.name}.{kind}")
+        rows = rows.select(table.columns)
+        if table.partition_by:
+            # Rebalancing gives a small day one file, and spreads a large one over many tasks.
+            writer = rows.hint("rebalance", table.partition_by).write.partitionBy(table.partition_by)
         else:
-            self.replace(table, _merged(table, self.read(table), changes))
-
-
-def _merged(table: Table, rows: DataFrame, changes: DataFrame) -> DataFrame:
-    untouched = rows.join(changes.select(*table.key), list(table.key), "left_anti")
-    return changes.where("NOT deleted").select(table.columns).unionByName(untouched)
+            writer = rows.write
+        writer.parquet(f"{self._folder.path}/{part.folder}")
+        return part
 
 
 class Warehouse:
@@ -145,16 +187,23 @@ class Warehouse:
     def __init__(self, spark: SparkSession, path: str, inputs: str | None = None) -> None:
         split_skewed_joins(spark)
         self.spark = spark
-        self.inputs = InputFolder(spark, inputs) if inputs else None
+        self._inputs = InputFolder(spark, inputs) if inputs else None
         self._folder = Folder(spark, path)
         self.path = self._folder.path
         self._runs: list[frozenset[str]] = []
         self._listing = Lock()
-        self._writing = Lock()
+        self._queues: dict[str, Lock] = defaultdict(Lock)
+
+    @property
+    def inputs(self) -> InputFolder:
+        """The folder of landed feeds and of the tables that the warehouse started from."""
+        if self._inputs is None:
+            raise ValueError("this job needs an input folder")
+        return self._inputs
 
     def snapshot(self) -> Snapshot:
         """All tables as they are now."""
-        return Snapshot(self, self._committed())
+        return Snapshot(self._folder, self._inputs, self._committed())
 
     def read(self, table: Table) -> DataFrame:
         """One table as it is now."""
@@ -162,7 +211,7 @@ class Warehouse:
 
     def stream(self, table: Table, files_per_batch: int | None = None) -> DataFrame:
         """Follow the rows that committed runs append to a table of the warehouse's own."""
-        glob = f"{glob_literal(self.path)}/[0-9]*/{table.name}.added"
+        glob = f"{glob_literal(self.path)}/[0-9]*/{table.name}.{_ADDED}"
         return stream_files(self.spark, glob, table, files_per_batch)
 
     def has_run(self, name: str) -> bool:
@@ -174,23 +223,26 @@ class Warehouse:
         return f"{self.path}/checkpoints/{quote(job, safe='')}"
 
     @contextmanager
-    def run(self, name: str) -> Iterator[Run]:
-        """Publish the block's writes together if it ends normally. Runs of one process take turns."""
-        with self._writing, scratch_scope(self.spark):
-            pending = f"pending-{uuid4().hex}"
-            self._folder.make(f"{pending}/{_name_marker(name)}")
-            run = Run(self, self._committed(), f"{self.path}/{pending}")
+    def run(self, name: str, queue: str = WRITER_QUEUE) -> Iterator[Run]:
+        """Publish the block's writes together if it ends normally, and none of them otherwise.
+
+        Runs of one process that name the same `queue` take turns. Others may overlap, also from other
+        processes, unless they write the same table: then the later raises `ConcurrentRunError`.
+        """
+        with self._queues[queue], scratch_scope(self.spark):
+            run = Run(self._folder, self._inputs, self._committed())
+            self._folder.make(f"{run.pending}/{_name_marker(name)}")
             yield run
-            self._publish(pending, _run_folder(run.number))
+            self._publish(run)
 
-    def _publish(self, pending: str, target: str) -> None:
-        # Renaming onto a folder that has just appeared moves the source inside it, where no reader looks.
-        if (
-            self._folder.exists(target)
-            or not self._folder.rename(pending, target)
-            or self._folder.exists(f"{target}/{pending}")
-        ):
-            raise ConcurrentRunError(f"could not commit {self.path}/{target}")
+    def _publish(self, run: Run) -> None:
+        written = _tables_in(self._folder.names_in(run.pending))
+        while True:
+            committed = self._committed()
+            if shared := written & _tables_in(set().union(*committed[run.version :])):
+                raise ConcurrentRunError(f"{', '.join(sorted(shared))} changed during the run")
+            if self._folder.rename_if_absent(run.pending, _run_folder(len(committed) + 1)):
+                return
 
     def _committed(self) -> tuple[frozenset[str], ...]:
         """The entries of every committed run. Each run is listed once, as it never changes."""
@@ -198,3 +250,7 @@ class Warehouse:
             while self._folder.exists(name := _run_folder(len(self._runs) + 1)):
                 self._runs.append(frozenset(self._folder.names_in(name)))
             return tuple(self._runs)
+
+
+def _tables_in(entries: Iterable[str]) -> set[str]:
+    return {entry.partition(".")[0] for entry in entries if not entry.startswith("_")}

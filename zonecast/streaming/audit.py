@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from zonecast.functions.times import micros
+from zonecast.functions.times import micros, utc_date
 from zonecast.operators.keyed import having_keys, scalar, union_all
 from zonecast.operators.notifications import decode_notifications
 from zonecast.operators.reconcile import AUDIT_LEAD, audit_lines, match_audit_lines
@@ -21,7 +21,10 @@ from zonecast.streaming.batches import follow, take_unseen
 ANNOUNCED_INSERTS = Table("announced_inserts", "seq bigint, zone_id bigint, at_us bigint")
 AUDIT_LINES = Table("audit_lines", "log_id bigint, zone_id bigint, at_us bigint")
 AUDIT_MATCHES = Table(
-    "audit_matches", "seq bigint, zone_id bigint, ts timestamp, n_lines bigint, first_log_id bigint", key=("seq",)
+    "audit_matches",
+    "seq bigint, zone_id bigint, ts timestamp, n_lines bigint, first_log_id bigint, arrival_date date",
+    key=("seq",),
+    partition_by="arrival_date",
 )
 
 
@@ -40,6 +43,7 @@ def audit_match_stream(
     lead_us = micros(lead)
 
     def apply(run: Run, batch: DataFrame) -> None:
+        batch = materialize(batch)
         inserts, lines = in_parallel(
             run.spark,
             lambda: take_unseen(run, ANNOUNCED_INSERTS, batch.where("seq IS NOT NULL").distinct()),
@@ -48,14 +52,15 @@ def audit_match_stream(
         if run.has(AUDIT_MATCHES):
             inserts = materialize(inserts.unionByName(_near(run.read(ANNOUNCED_INSERTS), lines, 0, lead_us)))
             lines = materialize(lines.unionByName(_near(run.read(AUDIT_LINES), inserts, lead_us, 0)))
-        run.merge(AUDIT_MATCHES, match_audit_lines(inserts, lines, lead).withColumn("ts", F.timestamp_micros("at_us")))
+        matches = match_audit_lines(inserts, lines, lead).withColumn("ts", F.timestamp_micros("at_us"))
+        run.merge(AUDIT_MATCHES, matches.withColumn("arrival_date", utc_date("ts")))
 
     announced = (
         decode_notifications(notifications, ["op", "zone_id"])
         .where("op = 'INSERT' AND zone_id IS NOT NULL")
         .selectExpr("seq", "zone_id", "unix_micros(ts) AS at_us")
     )
-    return follow(union_all([announced, audit_lines(log_lines)]), warehouse, "audit_match", apply, every)
+    return follow(union_all([announced, audit_lines(log_lines)]), warehouse, "audit_match", apply, every, queue="audit")
 
 
 def _near(stored: DataFrame, new: DataFrame, before_us: int, after_us: int) -> DataFrame:

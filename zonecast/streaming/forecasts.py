@@ -12,31 +12,30 @@ from zonecast.jobs.edits import write_edits
 from zonecast.jobs.refresh import apply_observations
 from zonecast.operators.changes import final_edits
 from zonecast.operators.forecasts import last_observations
-from zonecast.operators.keyed import having_keys, union_all, within_range
-from zonecast.operators.observations import read_bodies, with_zones
-from zonecast.session import in_parallel
+from zonecast.operators.keyed import having_keys, union_all, upsert, within_range
+from zonecast.operators.observations import as_observations, read_bodies
 from zonecast.sources.outputs import FORECAST_REPLICA
 from zonecast.sources.scratch import materialize
 from zonecast.sources.tables import FORECAST_EDITS, FORECASTS, ZONE_DAY, ZONES, Table
-from zonecast.sources.warehouse import Run, Warehouse
+from zonecast.sources.warehouse import Run, Snapshot, Warehouse
 from zonecast.streaming.batches import follow, take_unseen
 
 # Every response and edit taken so far, each once.
 OBSERVATIONS = Table(
     "observations",
-    "seq bigint, zone_id bigint, city string, run_at timestamp, forecast_date date, conditions string, "
+    "seq bigint, zone_id bigint, run_at timestamp, forecast_date date, conditions string, "
     "temp_c int, error string, error_kind string",
 )
 TAKEN_EDITS = Table("taken_edits", FORECAST_EDITS.schema)
-# The deciding `seq` of every edited row. Deleted rows keep theirs, so that a late edit can't revive them.
-REPLICA_MARKS = Table("replica_marks", "forecast_id bigint, last_seq bigint", key=("forecast_id",))
+# The deletes that the replica has applied, so that a late edit can't revive their rows.
+TOMBSTONES = Table("tombstones", "forecast_id bigint, last_seq bigint")
 
 
 def refresh_stream(warehouse: Warehouse, responses: DataFrame, every: timedelta | None = None) -> StreamingQuery:
     """Upsert responses as they land, log failures and inserts, and record and announce every write."""
 
     def apply(run: Run, batch: DataFrame) -> None:
-        observations = take_unseen(run, OBSERVATIONS, with_zones(batch, run.read(ZONES)))
+        observations = take_unseen(run, OBSERVATIONS, as_observations(batch, run.read(ZONES)))
         if run.has(OBSERVATIONS):
             observations = materialize(_overruled(observations, run.read(OBSERVATIONS)))
         apply_observations(run, observations)
@@ -61,23 +60,30 @@ def edit_stream(warehouse: Warehouse, edits: DataFrame, every: timedelta | None
     return follow(edits, warehouse, "edits", apply, every)
 
 
-def forecast_replica_stream(
-    warehouse: Warehouse, edits: DataFrame, every: timedelta | None = None
-) -> StreamingQuery:
+def forecast_replica(tables: Snapshot) -> DataFrame:
+    """The replica, which before its first batch is just the forecasts table."""
+    if tables.has(FORECAST_REPLICA):
+        return tables.read(FORECAST_REPLICA)
+    return tables.read(FORECASTS).withColumn("last_seq", F.expr("bigint(NULL)"))
+
+
+def forecast_replica_stream(warehouse: Warehouse, edits: DataFrame, every: timedelta | None = None) -> StreamingQuery:
     """Keep an unvalidated copy of forecasts in which each row's highest `seq` decides, whenever it lands."""
+    deleted = F.col("is_delete")
 
     def apply(run: Run, batch: DataFrame) -> None:
-        final = final_edits(batch)
-        marks = having_keys(run.read(REPLICA_MARKS), batch, ["forecast_id"])
-        deciding = final.join(marks, "forecast_id", "left").where("last_seq IS NULL OR seq > last_seq")
-        deciding = materialize(deciding.withColumn("last_seq", F.col("seq")))
-        in_parallel(
-            run.spark,
-            lambda: run.merge(FORECAST_REPLICA, deciding, deleted=F.col("is_delete")),
-            lambda: run.merge(REPLICA_MARKS, deciding),
+        applied = union_all([run.read(FORECAST_REPLICA), run.read(TOMBSTONES)]).where("last_seq IS NOT NULL")
+        marks = having_keys(applied, batch, ["forecast_id"]).groupBy("forecast_id").agg(F.max("last_seq").alias("mark"))
+        deciding = materialize(
+            final_edits(batch)
+            .join(marks, "forecast_id", "left")
+            .where("mark IS NULL OR seq > mark")
+            .withColumnRenamed("seq", "last_seq")
         )
+        run.append(TOMBSTONES, deciding.where(deleted))
+        if run.has(FORECAST_REPLICA):
+            run.merge(FORECAST_REPLICA, deciding, deleted, may_move=True)
+        else:
+            run.replace(FORECAST_REPLICA, upsert(forecast_replica(run), deciding, FORECASTS.key, deleted))
 
-    if not warehouse.snapshot().has(FORECAST_REPLICA):
-        with warehouse.run("copy_forecasts") as first:
-            first.replace(FORECAST_REPLICA, union_all([first.read(FORECAST_REPLICA), first.read(FORECASTS)]))
-    return follow(edits, warehouse, "replica", apply, every)
+    return follow(edits, warehouse, "replica", apply, every, queue="replica")

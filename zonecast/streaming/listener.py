@@ -7,6 +7,7 @@ never fire a channel's last burst; firing is driven by the clock, or by the end
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import suppress
 from datetime import UTC, datetime, timedelta
 from time import sleep
 
@@ -14,8 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from zonecast.functions.times import instant, micros
-from zonecast.jobs.mailing import MailSettings, mail_bursts
+from zonecast.functions.times import instant, micros, utc_date
+from zonecast.jobs.mailing import MAIL_QUEUE, MailSettings, mail_bursts
 from zonecast.operators.debounce import QUIET, as_bursts, as_spans, cell_spans, merge_spans
 from zonecast.operators.keyed import scalar, union_all
 from zonecast.operators.notifications import subscribe
@@ -23,14 +24,15 @@ from zonecast.operators.outbox import MAILING
 from zonecast.sources.outputs import MAILINGS, WITHDRAWN
 from zonecast.sources.scratch import materialize
 from zonecast.sources.tables import Table
-from zonecast.sources.warehouse import Run, Snapshot, Warehouse
+from zonecast.sources.warehouse import ConcurrentRunError, Run, Snapshot, Warehouse
 from zonecast.streaming.batches import follow, take_unseen
 
 ARRIVALS = Table("arrivals", "seq bigint, channel string, at_us bigint")
 BURSTS = Table(
     "bursts",
-    "channel string, fire_at timestamp, first_at timestamp, last_at timestamp, n_events bigint",
+    "channel string, fire_at timestamp, first_at timestamp, last_at timestamp, n_events bigint, fire_date date",
     key=("channel", "fire_at"),
+    partition_by="fire_date",
 )
 
 # How often the listener looks for new notifications and due bursts.
@@ -62,23 +64,21 @@ def debounce_stream(
         events = take_unseen(run, ARRIVALS, batch.select("seq", "channel", at_us.alias("at_us")).distinct())
         _absorb(run, events, quiet)
 
-    return follow(notifications.select("seq", "channel", "ts"), warehouse, job, apply, every)
+    return follow(notifications.select("seq", "channel", "ts"), warehouse, job, apply, every, MAIL_QUEUE)
 
 
 def _absorb(run: Run, events: DataFrame, quiet: timedelta) -> None:
     """Merge events into the stored bursts within their reach. A burst that grows at its end is replaced."""
-    quiet_us = micros(quiet)
-    spans = cell_spans(events, quiet)
-    if not run.has(BURSTS):
-        run.merge(BURSTS, as_bursts(merge_spans(spans, quiet_us), quiet))
-        return
     near = run.read(BURSTS).where(
         (F.col("fire_at") > scalar(events, "timestamp_micros(min(at_us))"))
-        & (F.col("first_at") < scalar(events, f"timestamp_micros(max(at_us) + {quiet_us})"))
+        & (F.col("first_at") < scalar(events, f"timestamp_micros(max(at_us) + {micros(quiet)})"))
     )
-    merged = materialize(as_bursts(merge_spans(spans.unionByName(as_spans(near)), quiet_us), quiet))
-    outgrown = run.record(WITHDRAWN, near.join(merged, MAILING, "left_anti"))
-    run.merge(BURSTS, union_all([merged, outgrown]), deleted=F.isnull("n_events"))
+    bursts = as_bursts(merge_spans(cell_spans(events, quiet).unionByName(as_spans(near)), micros(quiet)), quiet)
+    if run.has(BURSTS):
+        bursts = materialize(bursts)
+        outgrown = run.record(WITHDRAWN, near.join(bursts, MAILING, "left_anti"))
+        bursts = union_all([bursts, outgrown])
+    run.merge(BURSTS, bursts.withColumn("fire_date", utc_date("fire_at")), deleted=F.isnull("n_events"))
 
 
 def pending_bursts(tables: Snapshot, channel: str) -> DataFrame:
@@ -86,15 +86,17 @@ def pending_bursts(tables: Snapshot, channel: str) -> DataFrame:
     return subscribe(tables.read(BURSTS), channel).join(tables.read(MAILINGS), MAILING, "left_anti")
 
 
+def next_firing(tables: Snapshot, channel: str) -> datetime | None:
+    """When the channel's earliest pending burst is due, if there is one."""
+    (due_us,) = pending_bursts(tables, channel).selectExpr("unix_micros(min(fire_at))").first()
+    return None if due_us is None else datetime.fromtimestamp(0, UTC) + timedelta(microseconds=due_us)
+
+
 def fire_bursts(warehouse: Warehouse, settings: MailSettings, until: datetime | None = None) -> None:
     """Mail the pending bursts that are due by `until`, or all of them, from the tables as they are now."""
-    tables = warehouse.snapshot()
-    due = pending_bursts(tables, settings.channel)
-    if until:
-        due = due.where(F.col("fire_at") <= instant(until))
-    if not due.isEmpty():
-        with warehouse.run("fire_bursts") as run:
-            mail_bursts(run, tables, due, settings)
+    with warehouse.run("fire_bursts", MAIL_QUEUE) as run:
+        due = pending_bursts(run, settings.channel)
+        mail_bursts(run, materialize(due.where(F.col("fire_at") <= instant(until)) if until else due), settings)
 
 
 def start_listening(
@@ -124,19 +126,34 @@ def listen(
     notifications: DataFrame,
     settings: MailSettings,
     keep_going: Callable[[], bool] = lambda: True,
+    after_firing: Callable[[], None] = lambda: None,
     clock: Clock = wall_clock,
 ) -> None:
     """Time notifications by their arrival, and mail each burst when the clock says that it is due.
 
-    Once `keep_going` turns false, what has landed is still heard and mailed before this returns.
+    `after_firing` is the place to deliver the new mail. Once `keep_going` turns false, what has landed
+    is still heard and mailed before this returns.
     """
     query = start_listening(warehouse, notifications, settings, POLL, clock)
+    version, due_at = None, None
     try:
-        while keep_going() and not query.awaitTermination(POLL.total_seconds()):
-            fire_bursts(warehouse, settings, clock())
-        query.processAllAvailable()
+        while True:
+            if query.isActive and not keep_going():
+                query.processAllAvailable()
+                query.stop()
+            has_ended = not query.isActive
+            if failure := query.exception():
+                raise failure
+            # An idle listener runs no Spark job: the tables are looked at only after a run was committed.
+            if (tables := warehouse.snapshot()).version != version:
+                version, due_at = tables.version, next_firing(tables, settings.channel)
+            if due_at and due_at <= clock():
+                with suppress(ConcurrentRunError):
+                    fire_bursts(warehouse, settings, clock())
+                    after_firing()
+            elif has_ended and not due_at:
+                return
+            else:
+                sleep(POLL.total_seconds())
     finally:
         query.stop()
-    while not pending_bursts(warehouse.snapshot(), settings.channel).isEmpty():
-        sleep(POLL.total_seconds())
-        fire_bursts(warehouse, settings, clock())

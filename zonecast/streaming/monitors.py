@@ -18,6 +18,8 @@ from zonecast.sources.tables import MEMBERS, ZONES, Table
 from zonecast.sources.warehouse import Run, Warehouse
 from zonecast.streaming.batches import follow, take_unseen
 
+_QUEUE = "monitors"
+
 LATEST_WEATHER = Table(
     "latest_weather",
     "zone_id bigint, observed_at timestamp, seq bigint, conditions string, temp_c int, n_failures_since bigint",
@@ -33,10 +35,9 @@ FAILURE_RATES = Table(
     key=("window_start",),
 )
 
+# What each batch's receipts said about each mailing and member.
 MEMBER_RESULTS = Table(
-    "member_results",
-    "channel string, fire_at timestamp, member_id bigint, accepted boolean, last_sent_at timestamp",
-    key=(*MAILING, "member_id"),
+    "member_results", "channel string, fire_at timestamp, member_id bigint, accepted boolean, last_sent_at timestamp"
 )
 DELIVERY_PROGRESS = Table(
     "delivery_progress",
@@ -77,7 +78,7 @@ def latest_weather_stream(
             lambda: run.merge(LATEST_WEATHER, weather.join(counts, "zone_id", "left").fillna(0, "n_failures_since")),
         )
 
-    return follow(read_bodies(responses), warehouse, "latest_weather", apply, every)
+    return follow(read_bodies(responses), warehouse, "latest_weather", apply, every, _QUEUE)
 
 
 def failure_rate_stream(
@@ -105,7 +106,7 @@ def failure_rate_stream(
         run.merge(FAILURE_RATES, totals.withColumns({"error_rate": rate, "alert": rate > alert_above}))
 
     calls = responses.selectExpr("seq", "run_at", "error IS NOT NULL AS failed")
-    return follow(calls, warehouse, "failure_rate", apply, every)
+    return follow(calls, warehouse, "failure_rate", apply, every, _QUEUE)
 
 
 def delivery_progress_stream(
@@ -118,17 +119,14 @@ def delivery_progress_stream(
     """
 
     def apply(run: Run, batch: DataFrame) -> None:
-        # One row per mailing in the batch is compared, however many members it has.
-        stored = having_keys(within_range(run.read(MEMBER_RESULTS), batch, "fire_at"), batch, MAILING)
-        results = materialize(
-            union_all([member_results(batch).withColumn("is_news", F.lit(True)), stored])
-            .groupBy(*MEMBER_RESULTS.key)
-            .agg(*(F.max(name).alias(name) for name in ("accepted", "last_sent_at", "is_news")))
-        )
-        in_parallel(
-            run.spark,
-            lambda: run.merge(MEMBER_RESULTS, results.where("is_news")),
-            lambda: run.merge(DELIVERY_PROGRESS, delivery_progress(results, run.read(MEMBERS))),
-        )
-
-    return follow(receipts, warehouse, "delivery_progress", apply, every)
+        news = run.record(MEMBER_RESULTS, member_results(batch))
+        if run.has(MEMBER_RESULTS):
+            stored = having_keys(within_range(run.read(MEMBER_RESULTS), news, "fire_at"), news, MAILING)
+            news = (
+                news.unionByName(stored)
+                .groupBy(*MAILING, "member_id")
+                .agg(F.bool_or("accepted").alias("accepted"), F.max("last_sent_at").alias("last_sent_at"))
+            )
+        run.merge(DELIVERY_PROGRESS, delivery_progress(news, run.read(MEMBERS)))
+
+    return follow(receipts, warehouse, "delivery_progress", apply, every, _QUEUE)

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from contextlib import ExitStack
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 from time import monotonic
 
 from pyspark.sql import DataFrame
@@ -16,9 +17,9 @@ from zonecast.streaming.listener import Clock, listen, wall_clock
 
 
 def clock_from(start: datetime) -> Clock:
-    """A clock that shows `start` now and runs in real time, for serving a past day."""
+    """A clock that shows the UTC time `start` now and runs in real time, for serving a past day."""
     began = monotonic()
-    return lambda: start + timedelta(seconds=monotonic() - began)
+    return lambda: start.replace(tzinfo=UTC) + timedelta(seconds=monotonic() - began)
 
 
 def serve(
@@ -27,6 +28,7 @@ def serve(
     edits: DataFrame,
     settings: MailSettings,
     every: timedelta | None = None,
+    after_firing: Callable[[], None] = lambda: None,
     clock: Clock = wall_clock,
 ) -> None:
     """Apply responses and edits while the listener mails what they announce.
@@ -47,4 +49,4 @@ def serve(
                     raise failure
             return active
 
-        listen(warehouse, warehouse.stream(NOTIFICATIONS), settings, still_writing, clock)
+        listen(warehouse, warehouse.stream(NOTIFICATIONS), settings, still_writing, after_firing, clock)
