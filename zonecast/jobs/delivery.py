@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from zonecast.jobs.journal import append_log
 from zonecast.jobs.mailing import current_mailings
-from zonecast.operators.keyed import within_range
+from zonecast.operators.keyed import scalar, within_range
 from zonecast.operators.logs import outcome_log
 from zonecast.operators.outbox import MAILING
 from zonecast.operators.receipts import delivery_outcomes
@@ -75,10 +75,13 @@ def _standings(tables: Snapshot) -> DataFrame:
 
 
 def _send_wave(tables: Snapshot, mailings: DataFrame, transport: Transport, pace: Pace) -> DataFrame:
+    size = pace.connections * pace.messages_per_connection
+    first, last = scalar(mailings, "min(n_sent) + 1"), scalar(mailings, f"max(n_sent) + {size}")
     wave = (
         within_range(tables.read(OUTBOX), mailings, "fire_at")
+        .where(F.col("send_order").between(first, last))
         .join(mailings.select(*MAILING, "n_sent", "body_chars"), MAILING)
-        .where(f"send_order - n_sent BETWEEN 1 AND {pace.connections * pace.messages_per_connection}")
+        .where(f"send_order - n_sent BETWEEN 1 AND {size}")
         .withColumn("connection", F.expr(f"(send_order - n_sent - 1) div {pace.messages_per_connection}"))
     )
     too_large = F.expr(f"coalesce(body_chars, 0) > {pace.max_body_chars}")

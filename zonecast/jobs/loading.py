@@ -42,12 +42,13 @@ SEED_TABLES = (ZONES, ZONE_INFO, MEMBERS)
 def seed_load(warehouse: Warehouse, import_lines: DataFrame) -> DataFrame:
     """Load the lines meant for zones, descriptions and members. A description may name a zone of the same load."""
     with warehouse.run("seed_load") as run:
-        lines = materialize(with_zone_check(read_lines(import_lines, SEED_TABLES), run.read(ZONES)))
+        lines = materialize(read_lines(import_lines, SEED_TABLES))
         highest = _highest_id(run, ZONES)
         n_new_zones = scalar(lines.where(f"dest = '{ZONES.name}' AND problem IS NULL"), "count(*)")
         is_new_zone = F.col("zone_id").between(highest + 1, highest + n_new_zones)
         is_stray = (F.col("dest") == ZONE_INFO.name) & F.col("zone_is_unknown") & ~is_new_zone
-        _store(run, lines.withColumn("problem", F.coalesce("problem", F.when(is_stray, "unknown_zone"))), SEED_TABLES)
+        checked = with_zone_check(lines, run.read(ZONES), "line_id")
+        _store(run, checked.withColumn("problem", F.coalesce("problem", F.when(is_stray, "unknown_zone"))), SEED_TABLES)
     return warehouse.read(LOAD_REPORT)
 
 

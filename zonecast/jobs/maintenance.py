@@ -32,7 +32,7 @@ def update_rows(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFram
             .when(breaks_limit(table), "too_long")
         )
         if table is ZONE_INFO:
-            checked = with_zone_check(checked, run.read(ZONES))
+            checked = with_zone_check(checked, run.read(ZONES), key, sample=rows)
             status = status.when(F.col("zone_is_unknown"), "unknown_zone")
         judged = _reported(run, table, checked.withColumn("status", status.otherwise("updated")))
         run.merge(table, cut_to_limits(judged.where("status = 'updated'"), table))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from zonecast.functions.html import PLAIN, Template
 from zonecast.operators.keyed import union_all
 from zonecast.operators.numbering import nulls_last, number_rows
+from zonecast.operators.skew import salted_join
 
 ZONE_FIELDS = ["label", "country", "city"]
 WEATHER_FIELDS = ["conditions", "temp_c"]
@@ -33,7 +34,7 @@ def reading_order() -> list[Column | str]:
 
 def join_sections(zones: DataFrame, weather: DataFrame, zone_info: DataFrame) -> DataFrame:
     """One section per row of `weather` and description of its zone. Other zones have none."""
-    return weather.join(zones, "zone_id").join(zone_info, "zone_id")
+    return salted_join(zone_info, weather.join(zones, "zone_id"), "zone_id", "info_id")
 
 
 def bulletin_rows(
@@ -42,7 +43,7 @@ def bulletin_rows(
     """The sections of each day in `weather`, with their `position` in that day's bulletin."""
     # Sections are numbered before their long texts are joined in, which keeps those out of the sort.
     outline = join_sections(zones.select("zone_id", "label"), weather, zone_info.select("zone_id", "info_id"))
-    texts = zone_info.join(zones.drop("label"), "zone_id").drop("zone_id")
+    texts = salted_join(zone_info, zones.drop("label"), "zone_id", "info_id").drop("zone_id")
     return (
         number_rows(outline, section_order(collation), "position", by=["forecast_date"])
         .join(texts, "info_id")

@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from zonecast.functions.text import folded
 from zonecast.operators.components import LINKS_PER_TASK, connected_components
+from zonecast.operators.skew import salted_join
 from zonecast.sources.scratch import materialize
 
 
 def _sharing(df: DataFrame, key: str, id_column: str) -> DataFrame:
     """The rows that share their key, with `n_sharing` and the `lowest_id` among those that do."""
     groups = df.groupBy(key).agg(F.count("*").alias("n_sharing"), F.min(id_column).alias("lowest_id"))
-    # Spark can split a hot key in a join with a table, but not in one directly with an aggregate.
-    return df.join(materialize(groups.where("n_sharing > 1")), key)
+    return salted_join(df, groups.where("n_sharing > 1"), key, id_column)
 
 
 def duplicate_addresses(members: DataFrame) -> DataFrame:
@@ -34,9 +34,9 @@ def duplicate_zone_groups(
     gives n links and not all their pairs.
     """
     places = zones.select("zone_id", "label", folded("city").alias("city")).dropna()
-    images = zone_info.where("image_url <> ''").join(zones, "zone_id", "left_semi").select("zone_id", "image_url")
+    images = salted_join(zone_info.where("image_url <> ''"), zones, "zone_id", "info_id", "left_semi")
     marks = places.unionByName(images, allowMissingColumns=True)
-    marks = marks.selectExpr("zone_id", "struct(label, city, image_url) AS mark")
+    marks = materialize(marks.selectExpr("zone_id", "struct(label, city, image_url) AS mark").distinct())
     links = _sharing(marks, "mark", "zone_id").selectExpr("zone_id AS a", "lowest_id AS b")
     linked = _sharing(connected_components(links, links_per_task), "component", "node")
     return zones.join(linked, F.expr("zone_id = node"), "left").selectExpr(

@@ -45,8 +45,8 @@ def judge_edits(
         .when(breaks_limit(FORECASTS), "too_long")
         .when(F.col("zone_is_unknown"), "unknown_zone")
     )
-    checked = with_zone_check(edits.distinct(), zones).select(*edits.columns, broken_rule.alias("broken_rule"))
-    checked = materialize(checked)
+    checked = with_zone_check(edits.distinct(), zones, "seq", sample=edits)
+    checked = materialize(checked.select(*edits.columns, broken_rule.alias("broken_rule")))
     valid = checked.where("broken_rule IS NULL")
     stored = having_keys(within_range(forecasts, valid, "forecast_date"), valid.where("NOT is_delete"), ZONE_DAY)
     moves = materialize(

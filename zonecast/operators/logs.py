@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from zonecast.functions.text import number_after
 from zonecast.functions.times import utc_wall_time
+from zonecast.operators.skew import salted_join
 
 # How the four kinds of line begin.
 INSERT_AUDIT = "Forecast added for zone "
@@ -20,12 +21,11 @@ SEND_FAILURE = "Mailing failed: "
 
 
 def failure_log(observations: DataFrame, zones: DataFrame) -> DataFrame:
-    """An entry for each unusable observation, naming the city and the cause."""
+    """An entry for each unusable observation, naming the city and the cause. The observations are read twice."""
+    failed = observations.where("error_kind IS NOT NULL")
     message = F.concat(F.lit(FETCH_FAILURE), F.expr("coalesce(city, '') || ': ' || coalesce(error, error_kind)"))
-    return (
-        observations.where("error_kind IS NOT NULL")
-        .join(zones.select("zone_id", "city"), "zone_id", "left")
-        .withColumns({"kind": F.lit("fetch_failure"), "message": message, "logged_at": utc_wall_time("run_at")})
+    return salted_join(failed, zones.select("zone_id", "city"), "zone_id", "seq", "left").withColumns(
+        {"kind": F.lit("fetch_failure"), "message": message, "logged_at": utc_wall_time("run_at")}
     )
 
 

@@ -10,6 +10,8 @@ from zonecast.functions.text import exceeds, matches
 from zonecast.functions.times import MINUTE_MICROS, date_of_micros, offset_minutes, utc_date
 from zonecast.operators.keyed import compute_once, latest
 from zonecast.operators.rules import with_zone_check
+from zonecast.operators.skew import salted_join
+from zonecast.sources.scratch import materialize
 from zonecast.sources.tables import FORECASTS
 
 # Where the service's answer holds the current weather, its description and its temperature.
@@ -60,15 +62,20 @@ def read_bodies(responses: DataFrame) -> DataFrame:
 
 def parse_observations(responses: DataFrame, zones: DataFrame) -> DataFrame:
     """One observation per `seq`. Unusable ones have an `error_kind` and no values."""
-    return as_observations(read_bodies(responses), zones)
+    return as_observations(read_bodies(responses).distinct(), zones, sample=responses)
 
 
-def as_observations(answers: DataFrame, zones: DataFrame) -> DataFrame:
-    """Finish what `read_bodies` began: fail the answers of unknown zones, and drop copies."""
+def unusable_observations(responses: DataFrame, zones: DataFrame) -> DataFrame:
+    """Only the observations that have an `error_kind`, materialized so that the bodies are parsed once."""
+    return materialize(parse_observations(responses, zones).where("error_kind IS NOT NULL"))
+
+
+def as_observations(answers: DataFrame, zones: DataFrame, sample: DataFrame | None = None) -> DataFrame:
+    """Finish what `read_bodies` began, by failing the answers of unknown zones."""
     values = {name: F.expr(f"if(zone_is_unknown, NULL, {name})") for name in ("conditions", "temp_c")}
     error_kind = F.expr("coalesce(error_kind, if(zone_is_unknown, 'unknown_zone', NULL))")
-    checked = with_zone_check(answers, zones).withColumns({**values, "error_kind": error_kind})
-    return checked.select(answers.columns).distinct()
+    checked = with_zone_check(answers, zones, "seq", sample).withColumns({**values, "error_kind": error_kind})
+    return checked.select(answers.columns)
 
 
 def observation_per_zone(responses: DataFrame, zones: DataFrame, run_at: Column) -> DataFrame:
@@ -93,11 +100,7 @@ def local_day_forecasts(responses: DataFrame, zones: DataFrame) -> DataFrame:
     """The last usable weather per zone and day of the zone's own calendar. A bad label counts as UTC."""
     offsets = zones.select("zone_id", offset_minutes("label").alias("offset_minutes"))
     local_date = date_of_micros(F.expr(f"unix_micros(run_at) + coalesce(offset_minutes, 0) * {MINUTE_MICROS}L"))
-    usable = (
-        read_bodies(responses)
-        .where("error_kind IS NULL")
-        .join(offsets, "zone_id")
-        .select("seq", "zone_id", local_date.alias("local_date"), "offset_minutes", "conditions", "temp_c")
-        .distinct()
-    )
-    return latest(usable, ["zone_id", "local_date"], "seq", F.count("*").alias("n_responses")).drop("seq")
+    usable = read_bodies(responses).where("error_kind IS NULL").drop("error", "error_kind", "forecast_date").distinct()
+    dated = salted_join(usable, offsets, "zone_id", "seq", sample=responses).withColumn("local_date", local_date)
+    days = latest(dated, ["zone_id", "local_date"], "seq", F.count("*").alias("n_responses"))
+    return days.select("zone_id", "local_date", "offset_minutes", "conditions", "temp_c", "n_responses")

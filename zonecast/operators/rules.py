@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from zonecast.functions.text import exceeds
 from zonecast.functions.times import instant, utc_wall_time
+from zonecast.operators.skew import salted_join
 from zonecast.sources.tables import Table
 
 # A link must start like this, and must hold nothing that ends an HTML attribute or tag.
@@ -66,15 +67,15 @@ def check_unique(df: DataFrame, keys: Sequence[str], primary: bool = False) -> D
     return counted.where(f"n_rows > 1 OR {has_null}" if primary else f"n_rows > 1 AND NOT ({has_null})")
 
 
-def check_references(child: DataFrame, parent: DataFrame, on: str) -> DataFrame:
+def check_references(child: DataFrame, parent: DataFrame, on: str, row_id: str) -> DataFrame:
     """Child rows that name a parent that does not exist. A null names none and passes."""
-    return child.where(F.isnotnull(on)).join(parent.select(on), on, "left_anti")
+    return salted_join(child.where(F.isnotnull(on)), parent.select(on), on, row_id, "left_anti")
 
 
-def with_zone_check(df: DataFrame, zones: DataFrame) -> DataFrame:
+def with_zone_check(rows: DataFrame, zones: DataFrame, row_id: str, sample: DataFrame | None = None) -> DataFrame:
     """Add `zone_is_unknown`: whether the row names a zone that does not exist. A null names none."""
     return (
-        df.join(zones.selectExpr("zone_id", "true AS _is_zone"), "zone_id", "left")
+        salted_join(rows, zones.selectExpr("zone_id", "true AS _is_zone"), "zone_id", row_id, "left", sample)
         .withColumn("zone_is_unknown", F.expr("zone_id IS NOT NULL AND _is_zone IS NULL"))
         .drop("_is_zone")
     )

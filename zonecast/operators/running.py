@@ -12,7 +12,6 @@ deterministic, and should be materialized if it is costly.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from math import inf
@@ -23,14 +22,7 @@ from pyspark.sql import functions as F
 
 from zonecast.operators.keyed import union_all
 from zonecast.operators.numbering import Order
-from zonecast.session import shuffle_width
-
-# A group is hot if it has about a quarter of a shuffle partition's rows. One that would fill a
-# partition is expected to be drawn 32 times, and falls short of 8 once in ten million runs.
-_DRAWS_PER_PARTITION = 32
-_DRAWS_OF_HOT_GROUP = 8
-# Bounds the collected sample, and so the number of slices.
-_MAX_DRAWS = 100_000
+from zonecast.operators.skew import find_hot_keys
 
 
 @dataclass(frozen=True)
@@ -78,19 +70,19 @@ def running(
     `sample` is a cheaper frame to look for hot groups in: it affects the spread of work, never the result.
     """
     rows = df.withColumns({name: _as_column(column.value) for name, column in columns.items()})
-    group, place = f"xxhash64({', '.join(by) or 0})", _as_column(order[0]).cast("double")
-    hot_groups, cuts = _find_hot_groups(df if sample is None else sample, group, place)
-    if not hot_groups:
+    place = _as_column(order[0])
+    hot = find_hot_keys(df if sample is None else sample, by, place)
+    if hot is None:
         return _over(rows, Window.partitionBy(*by).orderBy(*order), columns)
 
-    is_hot = F.expr(f"{group} IN ({', '.join(map(str, hot_groups))})")
-    slicer = Bucketizer(splits=[-inf, *cuts, inf], inputCol="_place", outputCol="_slice")
-    rows = slicer.transform(rows.withColumn("_place", F.when(is_hot, F.coalesce(place, F.lit(-inf)))))
+    # Rows of other groups get a null place, and so share the null slice.
+    slicer = Bucketizer(splits=[-inf, *hot.places, inf], inputCol="_place", outputCol="_slice")
+    rows = slicer.transform(rows.withColumn("_place", F.when(hot.is_hot, F.coalesce(place, F.lit(-inf)))))
     rows = rows.withMetadata("_slice", {}).withColumn("_is_row", F.lit(True))
 
     earlier = Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     summaries = (
-        rows.where(is_hot)
+        rows.where(hot.is_hot)
         .groupBy(*by, "_slice")
         .agg(*(column.summary(name, F.struct(*order)).alias(name) for name, column in columns.items()))
         .withColumns({name: column.summary(name, F.col("_slice")).over(earlier) for name, column in columns.items()})
@@ -105,22 +97,3 @@ def _over(rows: DataFrame, window: WindowSpec, columns: Mapping[str, Running]) -
 
 def _as_column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
-
-
-def _find_hot_groups(df: DataFrame, group: str, place: Column) -> tuple[list[int], list[float]]:
-    """The hashes of the hot groups, and the sorted places of their sampled rows.
-
-    Taking the lowest hash in each of a fixed number of buckets draws evenly without knowing the row count.
-    """
-    n_draws = min(shuffle_width(df.sparkSession) * _DRAWS_PER_PARTITION, _MAX_DRAWS)
-    drawn = (
-        df.select(F.expr(group).alias("group"), place.alias("place"))
-        .where("place IS NOT NULL")
-        .withColumn("draw", F.xxhash64("group", "place"))
-        .groupBy(F.expr(f"pmod(draw, {n_draws})"))
-        .agg(F.min_by("group", "draw").alias("group"), F.min_by("place", "draw").alias("place"))
-        .collect()
-    )
-    counts = Counter(row.group for row in drawn)
-    hot = [row for row in drawn if counts[row.group] >= _DRAWS_OF_HOT_GROUP]
-    return sorted({row.group for row in hot}), sorted({row.place for row in hot})

@@ -1,0 +1,76 @@
+"""Finding the keys that hold much of a frame's rows, and joining on them without overloading a task.
+
+Adaptive execution splits skewed joins too, but it goes by compressed size, and the rows of one key
+compress so well that it can miss them. So joins that are known to meet hot keys are salted here.
+"""
+
+from __future__ import annotations
+
+from collections import Counter
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from zonecast.session import shuffle_width
+
+# A key is hot if it has about a quarter of a shuffle partition's rows. One that would fill a
+# partition is expected to be drawn 32 times, and falls short of 8 once in ten million runs.
+_DRAWS_PER_PARTITION = 32
+_DRAWS_OF_HOT_KEY = 8
+# Bounds the collected sample, and so the number of hot keys.
+_MAX_DRAWS = 100_000
+
+# More salts than partitions, so that salts which hash to the same partition even out.
+_SALTS_PER_PARTITION = 4
+_MAX_SALTS = 4096
+
+
+@dataclass(frozen=True)
+class HotKeys:
+    """A test for whether a row has a hot key, and the sorted places of the hot rows that were sampled."""
+
+    is_hot: Column
+    places: list[float]
+
+
+def find_hot_keys(df: DataFrame, keys: Sequence[str], place: Column) -> HotKeys | None:
+    """Sample a frame for hot keys, null among them. `place` is a number that tells a key's rows apart.
+
+    Taking the lowest hash in each of a fixed number of buckets draws evenly in one pass, without knowing
+    the row count. Keys are known by their hash: one that collides with a hot key is merely treated alike.
+    """
+    n_draws = min(shuffle_width(df.sparkSession) * _DRAWS_PER_PARTITION, _MAX_DRAWS)
+    key_hash = f"xxhash64({', '.join(keys) or 0})"
+    drawn = (
+        df.select(F.expr(key_hash).alias("key"), place.alias("place"))
+        .where("place IS NOT NULL")
+        .selectExpr("key", "double(place) AS place", "xxhash64(key, place) AS draw")
+        .groupBy(F.expr(f"pmod(draw, {n_draws})"))
+        .agg(F.expr("min_by(key, draw) AS key"), F.expr("min_by(place, draw) AS place"))
+        .collect()
+    )
+    hot = {key for key, n in Counter(row.key for row in drawn).items() if n >= _DRAWS_OF_HOT_KEY}
+    if not hot:
+        return None
+    is_hot = F.expr(f"{key_hash} IN ({', '.join(map(str, sorted(hot)))})")
+    return HotKeys(is_hot, sorted({row.place for row in drawn if row.key in hot}))
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, on: str, row_id: str, how: str = "inner", sample: DataFrame | None = None
+) -> DataFrame:
+    """An inner, left, semi or anti join of `rows` to a `lookup` that has few rows per key.
+
+    The rows of a hot key are scattered by their `row_id`, and only that key's lookup rows are repeated.
+    `sample` is a cheaper frame to look for hot keys in: it affects the spread of work, never the result.
+    """
+    hot = find_hot_keys(rows if sample is None else sample, [on], F.col(row_id))
+    if hot is None:
+        return rows.join(lookup, on, how)
+    n_salts = min(shuffle_width(rows.sparkSession) * _SALTS_PER_PARTITION, _MAX_SALTS)
+    salts_of_key = F.when(hot.is_hot, n_salts).otherwise(1)
+    scattered = rows.withColumn("_salt", F.pmod(F.xxhash64(row_id), salts_of_key).cast("int"))
+    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts_of_key - 1)))
+    return scattered.join(repeated, [on, "_salt"], how).drop("_salt")

@@ -102,7 +102,7 @@ def check_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecasts and descriptions that name a zone that does not exist."""
     folder = InputFolder(spark, data_dir)
     return union_all(
-        rules.check_references(folder.read(table), folder.read(ZONES), "zone_id").selectExpr(
+        rules.check_references(folder.read(table), folder.read(ZONES), "zone_id", table.id_column).selectExpr(
             f"'{table.name}' AS table_name", f"{table.id_column} AS row_id", "zone_id"
         )
         for table in (FORECASTS, ZONE_INFO)

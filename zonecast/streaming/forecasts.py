@@ -35,7 +35,7 @@ def refresh_stream(warehouse: Warehouse, responses: DataFrame, every: timedelta
     """Upsert responses as they land, log failures and inserts, and record and announce every write."""
 
     def apply(run: Run, batch: DataFrame) -> None:
-        observations = take_unseen(run, OBSERVATIONS, as_observations(batch, run.read(ZONES)))
+        observations = take_unseen(run, OBSERVATIONS, as_observations(materialize(batch.distinct()), run.read(ZONES)))
         if run.has(OBSERVATIONS):
             observations = materialize(_overruled(observations, run.read(OBSERVATIONS)))
         apply_observations(run, observations)
