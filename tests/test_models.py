@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import day, frame, rows_of, run_sql
+from tests.support import day, frame, rows_of, run_sql, sample_dir
 from zonecast.functions.times import instant
 from zonecast.models.climates import climate_clusters
 from zonecast.models.failure_risk import fetch_failure_risk
@@ -64,8 +64,10 @@ def test_every_held_out_call_has_a_risk(spark, data_dir):
     assert all(0 <= row[3] <= 1 for row in risks)
 
 
-def test_risk_ranks_failures_first_is_calibrated_and_never_sees_the_future(spark, data_dirs):
-    responses = load_table(spark, data_dirs["sample"], RESPONSES)
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_risk_ranks_failures_first_is_calibrated_and_never_sees_the_future(spark, scale):
+    """The larger tables matter because they give the distinct examples much heavier weights."""
+    responses = load_table(spark, sample_dir(scale), RESPONSES)
     a_run = instant(next(run_at for (run_at,) in rows_of(responses, "run_at") if run_at > datetime(2024, 3, 20)))
     altered = responses.withColumn("error", F.when(F.col("run_at") >= a_run, "down").otherwise(F.col("error")))
 

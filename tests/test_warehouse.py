@@ -105,7 +105,7 @@ def test_a_table_missing_from_the_inputs_starts_empty_but_a_missing_folder_is_an
     land(tmp_path / "inputs", MEMBERS, [(1, None, None)])
 
     assert rows_of(Warehouse(spark, tmp_path / "warehouse", tmp_path / "inputs").read(ZONES)) == []
-    with pytest.raises(Exception, match="does not exist"):
+    with pytest.raises(FileNotFoundError):
         Warehouse(spark, tmp_path / "warehouse", tmp_path / "misspelt").read(ZONES)
 
 

@@ -101,13 +101,13 @@ def mail(warehouse: Warehouse, args: Namespace) -> None:
 
 def dispatch(warehouse: Warehouse, args: Namespace) -> None:
     """Mail a bulletin for each burst of the notifications announced since the last call, and stop."""
-    listener.dispatch_stream(warehouse, warehouse.stream(NOTIFICATIONS), _mail_settings(args))
+    listener.dispatch_stream(warehouse, _notifications(warehouse, args), _mail_settings(args))
     _sender(warehouse, args)()
 
 
 def listen(warehouse: Warehouse, args: Namespace) -> None:
     """Keep following the notifications, and mail a bulletin whenever they have fallen silent."""
-    notifications = warehouse.stream(NOTIFICATIONS)
+    notifications = _notifications(warehouse, args)
     listener.listen(warehouse, notifications, _mail_settings(args), after_firing=_sender(warehouse, args))
 
 
@@ -154,6 +154,10 @@ def sql(warehouse: Warehouse, args: Namespace) -> None:
     _emit(_select(warehouse, args), args)
 
 
+def _notifications(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    return (warehouse.inputs if args.landed else warehouse).stream(NOTIFICATIONS)
+
+
 def _select(warehouse: Warehouse, args: Namespace) -> DataFrame:
     snapshot = warehouse.snapshot()
     for table in (*tables.STORED_TABLES, NOTIFICATIONS, *outputs.PUBLISHED):
@@ -201,6 +205,9 @@ def _parser() -> ArgumentParser:
     out = _option("--out", metavar="FOLDER", help="write the result as Parquet instead of showing its first rows")
     select = _option("select", help="a SELECT statement in Spark SQL")
     table = _option("table", choices=_EDITABLE)
+    landed = _option(
+        "--landed", action="store_true", help="follow the input folder's notifications; a warehouse keeps to one source"
+    )
     safe = _option(
         "--safe", dest="template", action="store_const", const=SAFE, default=PLAIN, help="escape values, blank nulls"
     )
@@ -232,8 +239,8 @@ def _parser() -> ArgumentParser:
         bulletin: [folder, day, safe],
         archive: [folder, safe],
         mail: [*mailing, *sending],
-        dispatch: [*mailing, *sending],
-        listen: [*mailing, *sending],
+        dispatch: [landed, *mailing, *sending],
+        listen: [landed, *mailing, *sending],
         serve: [every, *mailing, *sending],
         deliver: sending,
         settle: [],

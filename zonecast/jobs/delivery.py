@@ -53,8 +53,7 @@ def deliver_outbox(warehouse: Warehouse, transport: Transport, pace: Pace = Pace
             with warehouse.run("deliver_outbox", queue="delivery") as run:
                 run.append(ATTEMPTS, _send_wave(run, pending, transport, pace))
         if not standings.isEmpty():
-            with warehouse.run("settle_mailings") as run:
-                _settle(run, standings)
+            warehouse.run_until_committed("settle_mailings", lambda run: _settle(run, standings))
 
 
 def _standings(tables: Snapshot) -> DataFrame:

@@ -4,64 +4,74 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonecast.functions.times import instant
+from zonecast.functions.times import DAY_MICROS, instant
 from zonecast.operators.keyed import scalar
+from zonecast.operators.running import highest, running, total
 from zonecast.sources.scratch import materialize
 
 # A run whose share of failures exceeds the usual share by this much was an outage of the whole service.
 _OUTAGE_EXCESS = 0.25
 
+# They are rounded, so that any number of examples collapses into a few thousand distinct ones.
 _FEATURES = {
-    "failed_last": "coalesce(last_call, 0)",
-    "failed_twice": "coalesce(last_call * call_before, 0)",
-    # The zone's smoothed odds of failing, coarse enough that examples collapse into few distinct rows.
-    "log_odds": "round(ln((coalesce(n_failed, 0) + 0.3D) / (n_calls - coalesce(n_failed, 0) + 4)), 1)",
+    "failed_last": "int(is_failing)",
+    "log_days_failing": f"if(is_failing, round(log1p(coalesce(failed_us - ok_us, 0) / {DAY_MICROS}), 1), 0)",
+    # The zone's odds of failing, drawn toward those of a typical zone while it has few calls.
+    "log_odds": "round(ln((n_failed + 0.3D) / (n_ok + 4)), 1)",
 }
 
 
 def fetch_failure_risk(responses: DataFrame, cutoff: datetime) -> DataFrame:
     """Learn from runs before `cutoff`, and give each zone's first call of every later run its `risk`.
 
-    Outages of the whole service say nothing about a zone, so they count neither in a zone's history
-    nor as examples. A zone's history has one row per run, however often the zone was polled.
+    The model is a logistic regression on the zone's earlier calls. It is fitted on weighted distinct
+    examples, so that iterating rereads no history.
     """
     is_past = F.col("run_at") < instant(cutoff)
-    calls = responses.groupBy("zone_id", "run_at").agg(F.expr("min_by(error IS NOT NULL, seq) AS failed"))
-    runs = materialize(calls.groupBy("run_at").agg(F.expr("avg(int(failed)) AS failed_share")))
-    usual_share = F.coalesce(scalar(runs.where(is_past), "avg(failed_share)"), F.lit(1))
-    history = Window.partitionBy("zone_id").orderBy("run_at")
-    earlier = history.rowsBetween(Window.unboundedPreceding, -1)
-    examples = materialize(
-        calls.join(runs, "run_at")
-        .withColumn("label", F.when(F.col("failed_share") <= usual_share + _OUTAGE_EXCESS, F.expr("int(failed)")))
-        .withColumns(
-            {
-                "last_call": F.expr("lag(label, 1) IGNORE NULLS").over(history),
-                "call_before": F.expr("lag(label, 2) IGNORE NULLS").over(history),
-                "n_calls": F.count("label").over(earlier),
-                "n_failed": F.sum("label").over(earlier),
-            }
-        )
-        .selectExpr("zone_id", "run_at", "failed", "label", *(f"{sql} AS {name}" for name, sql in _FEATURES.items()))
-    )
-    risk = _fitted_risk(examples.where(is_past & F.isnotnull("label")))
-    return examples.where(~is_past).select("zone_id", "run_at", "failed", risk.alias("risk"))
+    examples = _examples(responses, is_past)
+    training = materialize(examples.where(is_past & F.isnotnull("label")).groupBy("label", *_FEATURES).count())
+    n_failed, n_calls = training.selectExpr("coalesce(sum(label * count), 0)", "coalesce(sum(count), 0)").first()
+    later = examples.where(~is_past)
+    if n_failed in (0, n_calls):
+        scored = later.withColumn("risk", F.lit((n_failed + 0.5) / (n_calls + 1)))
+    else:
+        assembler = VectorAssembler(inputCols=list(_FEATURES), outputCol="features")
+        model = LogisticRegression(weightCol="count", regParam=1e-3, tol=1e-4).fit(assembler.transform(training))
+        scored = model.transform(assembler.transform(later)).withColumn("risk", vector_to_array("probability")[1])
+    return scored.select("zone_id", "run_at", "failed", "risk")
 
 
-def _fitted_risk(training: DataFrame) -> Column:
-    """A logistic regression, fitted on weighted distinct examples so that iterating rereads no history."""
-    weighted = materialize(training.groupBy("label", *_FEATURES).count())
-    n_failed, n_calls = weighted.selectExpr("coalesce(sum(label * count), 0)", "coalesce(sum(count), 0)").first()
-    if n_failed in (0, n_calls):
-        return F.lit((n_failed + 0.5) / (n_calls + 1))
-    vectors = VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(weighted)
-    model = GeneralizedLinearRegression(family="binomial", weightCol="count", regParam=1e-3, tol=1e-3).fit(vectors)
-    score = F.lit(model.intercept)
-    for name, weight in zip(_FEATURES, model.coefficients):
-        score += F.col(name) * float(weight)
-    return 1 / (1 + F.exp(-score))
+def _examples(responses: DataFrame, is_past: Column) -> DataFrame:
+    """Each zone's first call of each run, with features from its earlier runs only.
+
+    Outages of the whole service say nothing about a zone. Their calls have a null `label`, and so
+    count neither in a zone's history nor as examples to learn from.
+    """
+    failed = F.expr("min_by(error IS NOT NULL, seq) AS failed")
+    calls = materialize(responses.groupBy("zone_id", "run_at").agg(failed))
+    runs = calls.groupBy("run_at").agg(F.expr("avg(int(failed)) AS failed_share"))
+    usual_share = scalar(runs.where(is_past), "avg(failed_share)")
+    outages = materialize(runs.where(F.col("failed_share") > usual_share + _OUTAGE_EXCESS))
+    label, at_us = F.col("label"), F.unix_micros("run_at")
+    labelled = calls.join(outages, "run_at", "left")
+    with_history = running(
+        labelled.withColumn("label", F.expr("if(failed_share IS NULL, int(failed), NULL)")),
+        ["zone_id"],
+        [at_us],
+        sample=calls,
+        n_failed=total(label, inclusive=False),
+        n_ok=total(1 - label, inclusive=False),
+        failed_us=highest(F.when(label == 1, at_us), inclusive=False),
+        ok_us=highest(F.when(label == 0, at_us), inclusive=False),
+    )
+    return materialize(
+        with_history.fillna(0, ["n_failed", "n_ok"])
+        .withColumn("is_failing", F.expr("coalesce(failed_us > ok_us, n_failed > 0)"))
+        .selectExpr("zone_id", "run_at", "failed", "label", *(f"{sql} AS {name}" for name, sql in _FEATURES.items()))
+    )

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from zonecast.functions.times import DAY_MICROS, floor_div, micros, utc_date
 from zonecast.operators.keyed import scalar
 from zonecast.operators.notifications import payload_fields
+from zonecast.operators.skew import salted_join
+from zonecast.sources.scratch import materialize
 
 QUIET = timedelta(seconds=2)
 
@@ -25,8 +27,8 @@ _LOOKUP_PERIODS = 16
 
 
 def arrivals(notifications: DataFrame) -> DataFrame:
-    """Each notification once, as its `channel` and `at_us`."""
-    return notifications.selectExpr("seq", "channel", "unix_micros(ts) AS at_us").distinct().drop("seq")
+    """Each notification once, as its `seq`, `channel` and `at_us`."""
+    return notifications.selectExpr("seq", "channel", "unix_micros(ts) AS at_us").distinct()
 
 
 def cell_spans(events: DataFrame, quiet: timedelta) -> DataFrame:
@@ -99,15 +101,15 @@ def debounce(notifications: DataFrame, quiet: timedelta = QUIET) -> DataFrame:
 
 
 def join_spans(events: DataFrame, spans: DataFrame, quiet: timedelta) -> DataFrame:
-    """Join events (`channel`, `at_us`) to the merged span that holds each, without a range join."""
+    """Join events (`seq`, `channel`, `at_us`) to the merged span that holds each, without a range join.
+
+    Both should be materialized: the events are read twice, and Spark must see how few the spans are.
+    """
     width = micros(quiet) * _LOOKUP_PERIODS
-    covered = F.sequence(floor_div(F.col("first_us"), width), floor_div(F.col("last_us"), width))
-    return (
-        events.withColumn("stretch", floor_div(F.col("at_us"), width))
-        .join(spans.withColumn("stretch", F.explode(covered)), ["channel", "stretch"])
-        .where("at_us BETWEEN first_us AND last_us")
-        .drop("stretch")
-    )
+    placed = events.withColumn("stretch", floor_div(F.col("at_us"), width))
+    covered = F.explode(F.sequence(floor_div(F.col("first_us"), width), floor_div(F.col("last_us"), width)))
+    joined = salted_join(placed, spans.withColumn("stretch", covered), ["channel", "stretch"], "seq")
+    return joined.where("at_us BETWEEN first_us AND last_us").drop("stretch")
 
 
 def quiet_period_sweep(notifications: DataFrame, members: DataFrame, periods_ms: Sequence[int]) -> DataFrame:
@@ -131,8 +133,9 @@ def quiet_period_sweep(notifications: DataFrame, members: DataFrame, periods_ms:
 
 def burst_contents(notifications: DataFrame, quiet: timedelta = QUIET) -> DataFrame:
     """What each burst announced. It is `needless` if nothing in it concerned the day on which it fired."""
-    spans = merge_spans(cell_spans(arrivals(notifications), quiet), micros(quiet))
-    events = payload_fields(notifications, "op", "zone_id", "forecast_date").withColumn("at_us", F.unix_micros("ts"))
+    events = materialize(payload_fields(notifications, "op", "zone_id", "forecast_date"))
+    events = events.withColumn("at_us", F.unix_micros("ts"))
+    spans = materialize(merge_spans(cell_spans(events, quiet), micros(quiet)))
     fire_at = F.timestamp_micros(F.col("last_us") + micros(quiet))
     return (
         join_spans(events, spans, quiet)

@@ -20,11 +20,14 @@ SEND_SUCCESS = "Mailing done, recipients: "
 SEND_FAILURE = "Mailing failed: "
 
 
-def failure_log(observations: DataFrame, zones: DataFrame) -> DataFrame:
-    """An entry for each unusable observation, naming the city and the cause. The observations are read twice."""
+def failure_log(observations: DataFrame, zones: DataFrame, sample: DataFrame | None = None) -> DataFrame:
+    """An entry for each unusable observation, naming the city and the cause.
+
+    Much-polled zones are looked for in `sample`, such as the raw responses, or else in the observations.
+    """
     failed = observations.where("error_kind IS NOT NULL")
     message = F.concat(F.lit(FETCH_FAILURE), F.expr("coalesce(city, '') || ': ' || coalesce(error, error_kind)"))
-    return salted_join(failed, zones.select("zone_id", "city"), "zone_id", "seq", "left").withColumns(
+    return salted_join(failed, zones.select("zone_id", "city"), "zone_id", "seq", "left", sample).withColumns(
         {"kind": F.lit("fetch_failure"), "message": message, "logged_at": utc_wall_time("run_at")}
     )
 

@@ -39,7 +39,7 @@ def debounce_max_wait(
     quiet_us, wait_us = micros(quiet), micros(max_wait)
     if wait_us <= 0:
         raise ValueError("the longest wait must be positive")
-    events = arrivals(notifications)
+    events = materialize(arrivals(notifications))
     spans = materialize(merge_spans(cell_spans(events, quiet), quiet_us))
     long_spans = spans.where(f"last_us - first_us >= {wait_us}")
     huge_spans = long_spans.where(f"n_events > {events_per_task}")

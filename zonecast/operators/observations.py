@@ -11,7 +11,6 @@ from zonecast.functions.times import MINUTE_MICROS, date_of_micros, offset_minut
 from zonecast.operators.keyed import compute_once, latest
 from zonecast.operators.rules import with_zone_check
 from zonecast.operators.skew import salted_join
-from zonecast.sources.scratch import materialize
 from zonecast.sources.tables import FORECASTS
 
 # Where the service's answer holds the current weather, its description and its temperature.
@@ -65,11 +64,6 @@ def parse_observations(responses: DataFrame, zones: DataFrame) -> DataFrame:
     return as_observations(read_bodies(responses).distinct(), zones, sample=responses)
 
 
-def unusable_observations(responses: DataFrame, zones: DataFrame) -> DataFrame:
-    """Only the observations that have an `error_kind`, materialized so that the bodies are parsed once."""
-    return materialize(parse_observations(responses, zones).where("error_kind IS NOT NULL"))
-
-
 def as_observations(answers: DataFrame, zones: DataFrame, sample: DataFrame | None = None) -> DataFrame:
     """Finish what `read_bodies` began, by failing the answers of unknown zones."""
     values = {name: F.expr(f"if(zone_is_unknown, NULL, {name})") for name in ("conditions", "temp_c")}

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonecast.functions.sketches import distinct_sketch
@@ -10,6 +10,7 @@ from zonecast.functions.text import folded, matches
 from zonecast.functions.times import utc_date
 from zonecast.operators.keyed import fan_out, scalar
 from zonecast.operators.outbox import MAILING, ordered_recipients
+from zonecast.operators.running import running, total
 
 NO_DOMAIN = "(none)"
 
@@ -88,19 +89,18 @@ def resend_list(receipts: DataFrame, members: DataFrame) -> DataFrame:
 
 def address_health(receipts: DataFrame, members: DataFrame, suspend_after: int = 3) -> DataFrame:
     """Each member's record of refusals; `suspend` marks those whose last mailings were all refused."""
-    # The window sees one row per mailing, however many attempts the member has.
-    last_accepted = F.max(F.when(F.col("accepted"), F.col("mailing"))).over(Window.partitionBy("member_id"))
-    records = (
-        member_results(receipts)
-        .selectExpr("member_id", "accepted", "struct(fire_at, channel) AS mailing")
-        .withColumn("last_accepted", last_accepted)
-        .groupBy("member_id")
-        .agg(
-            F.expr("count(*) AS n_mailings"),
-            F.expr("count_if(NOT accepted) AS n_refused"),
-            F.expr("count_if(last_accepted IS NULL OR mailing > last_accepted) AS refused_streak"),
-            F.expr("max(last_accepted.fire_at) AS last_accepted_at"),
-        )
+    numbered = running(
+        member_results(receipts),
+        ["member_id"],
+        [F.unix_micros("fire_at"), "channel"],
+        sample=receipts,
+        mailing_no=total(F.lit(1)),
+    )
+    records = numbered.groupBy("member_id").agg(
+        F.expr("count(*) AS n_mailings"),
+        F.expr("count_if(NOT accepted) AS n_refused"),
+        F.expr("count(*) - max(if(accepted, mailing_no, 0)) AS refused_streak"),
+        F.expr("max(fire_at) FILTER (WHERE accepted) AS last_accepted_at"),
     )
     return (
         members.select("member_id")

@@ -13,6 +13,7 @@ from zonecast.operators.keyed import union_all, within_range
 from zonecast.operators.logs import INSERT_AUDIT, audited_zone, classify_lines
 from zonecast.operators.notifications import payload_fields
 from zonecast.operators.running import highest, lowest, running, total
+from zonecast.operators.skew import salted_join
 from zonecast.sources.scratch import materialize
 
 # How long before its notification an insert's audit line may have been written.
@@ -129,4 +130,4 @@ def match_audit_lines(inserts: DataFrame, lines: DataFrame, lead: timedelta = AU
     )
     matches = halves.where(is_insert & F.isnotnull("n_lines")).groupBy("zone_id", "at_us")
     matches = matches.agg(F.sum("n_lines").alias("n_lines"), F.min("first_log_id").alias("first_log_id"))
-    return inserts.join(materialize(matches), ["zone_id", "at_us"], "left").fillna(0, "n_lines")
+    return salted_join(inserts, matches, ["zone_id", "at_us"], "seq", "left").fillna(0, "n_lines")

@@ -34,9 +34,9 @@ class Running:
     summary: Callable[[str, Column], Column]
 
 
-def total(value: Column | str) -> Running:
-    """The sum up to and including the row."""
-    return _so_far(F.sum, value, inclusive=True)
+def total(value: Column | str, inclusive: bool = True) -> Running:
+    """The sum over the rows before and, if `inclusive`, the row itself."""
+    return _so_far(F.sum, value, inclusive)
 
 
 def lowest(value: Column | str, inclusive: bool = True) -> Running:
@@ -44,9 +44,9 @@ def lowest(value: Column | str, inclusive: bool = True) -> Running:
     return _so_far(F.min, value, inclusive)
 
 
-def highest(value: Column | str) -> Running:
-    """The greatest value up to and including the row."""
-    return _so_far(F.max, value, inclusive=True)
+def highest(value: Column | str, inclusive: bool = True) -> Running:
+    """The greatest value of the rows before and, if `inclusive`, of the row itself."""
+    return _so_far(F.max, value, inclusive)
 
 
 def previous(value: Column | str) -> Running:

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonecast.functions.json import json_type, with_json_fields
 from zonecast.functions.sketches import distinct_sketch
-from zonecast.functions.times import DAY_MICROS, floor_div, utc_date
+from zonecast.functions.times import utc_date
 from zonecast.operators.keyed import compute_once, scalar
 from zonecast.operators.observations import BODY_ERRORS, CURRENT_PATH, read_bodies
+from zonecast.operators.running import lowest, running
 
 # A frequent-items sketch of this size miscounts by less than 0.05% of the rows.
 _ZONES_TRACKED = 10_000
@@ -48,34 +49,15 @@ def refresh_run_report(responses: DataFrame, zones: DataFrame) -> DataFrame:
 def zone_outages(responses: DataFrame, min_runs: int = 3) -> DataFrame:
     """Stretches of at least `min_runs` runs in which every call for a zone failed, and when each ended.
 
-    The runs of a stretch are those with the same next good run. That is looked up within each week
-    first, so that only the stretches still open at the end of a week meet a zone's other weeks.
+    The runs of a stretch are those with the same next good run, which is found going backwards in time.
     """
     runs = responses.groupBy("zone_id", "run_at").agg(F.expr("bool_and(error IS NOT NULL) AS is_down"))
-    later_in_week = Window.partitionBy("zone_id", "week").orderBy(F.desc("run_at"))
-    weekly = (
-        runs.withColumn("week", floor_div(F.unix_micros("run_at"), 7 * DAY_MICROS))
-        .withColumn("recovered_at", F.min(F.expr("if(is_down, NULL, run_at)")).over(later_in_week))
-        .withColumn("opens_week", F.lead("run_at").over(later_in_week).isNull())
-        .where("is_down OR opens_week")
-        .groupBy("zone_id", "week", "recovered_at")
-        .agg(
-            F.expr("min(run_at) AS first_run_at"),
-            F.expr("max(run_at) FILTER (WHERE is_down) AS last_run_at"),
-            F.expr("count_if(is_down) AS n_runs"),
-            F.expr("bool_or(opens_week) AS opens_week"),
-        )
-    )
-    later = Window.partitionBy("zone_id", "week").orderBy(F.desc("first_run_at"))
+    next_good_run = lowest(F.expr("if(is_down, NULL, run_at)"))
     return (
-        weekly.withColumn("week", F.expr("if(opens_week OR recovered_at IS NULL, NULL, week)"))
-        .withColumn("recovered_at", F.min("recovered_at").over(later))
-        .groupBy("zone_id", "week", "recovered_at")
-        .agg(
-            F.min("first_run_at").alias("first_run_at"),
-            F.max("last_run_at").alias("last_run_at"),
-            F.sum("n_runs").alias("n_runs"),
-        )
+        running(runs, ["zone_id"], [-F.unix_micros("run_at")], sample=responses, recovered_at=next_good_run)
+        .where("is_down")
+        .groupBy("zone_id", "recovered_at")
+        .agg(F.min("run_at").alias("first_run_at"), F.max("run_at").alias("last_run_at"), F.count("*").alias("n_runs"))
         .where(F.col("n_runs") >= min_runs)
         .select("zone_id", "first_run_at", "last_run_at", "n_runs", "recovered_at")
     )

@@ -59,18 +59,24 @@ def find_hot_keys(df: DataFrame, keys: Sequence[str], place: Column) -> HotKeys
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, on: str, row_id: str, how: str = "inner", sample: DataFrame | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: str | Sequence[str],
+    row_id: str,
+    how: str = "inner",
+    sample: DataFrame | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join of `rows` to a `lookup` that has few rows per key.
 
     The rows of a hot key are scattered by their `row_id`, and only that key's lookup rows are repeated.
     `sample` is a cheaper frame to look for hot keys in: it affects the spread of work, never the result.
     """
-    hot = find_hot_keys(rows if sample is None else sample, [on], F.col(row_id))
+    keys = [on] if isinstance(on, str) else list(on)
+    hot = find_hot_keys(rows if sample is None else sample, keys, F.col(row_id))
     if hot is None:
-        return rows.join(lookup, on, how)
+        return rows.join(lookup, keys, how)
     n_salts = min(shuffle_width(rows.sparkSession) * _SALTS_PER_PARTITION, _MAX_SALTS)
     salts_of_key = F.when(hot.is_hot, n_salts).otherwise(1)
     scattered = rows.withColumn("_salt", F.pmod(F.xxhash64(row_id), salts_of_key).cast("int"))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts_of_key - 1)))
-    return scattered.join(repeated, [on, "_salt"], how).drop("_salt")
+    return scattered.join(repeated, [*keys, "_salt"], how).drop("_salt")

@@ -27,7 +27,7 @@ def parse_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 def failure_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log line of each unusable response, naming the city and the cause."""
     responses, zones = load_tables(spark, data_dir, RESPONSES, ZONES)
-    entries = logs.failure_log(observations.unusable_observations(responses, zones), zones)
+    entries = logs.failure_log(observations.parse_observations(responses, zones), zones, sample=responses)
     return entries.select("seq", "zone_id", "error_kind", "message", "logged_at")
 
 

@@ -9,7 +9,7 @@ from zonecast.operators import logs, reconcile, service_health
 from zonecast.operators.changes import capture_changes
 from zonecast.operators.debounce import debounce
 from zonecast.operators.notifications import subscribe
-from zonecast.operators.observations import unusable_observations
+from zonecast.operators.observations import parse_observations
 from zonecast.operators.receipts import delivery_outcomes
 from zonecast.plans.common import trial_warehouse
 from zonecast.session import in_parallel
@@ -33,10 +33,11 @@ def append_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append fetch failures, insert audits and mailing outcomes to the log, and list the whole log."""
     warehouse = trial_warehouse(spark, data_dir, "append_log")
     read = warehouse.inputs.read
+    responses, zones = read(RESPONSES), read(ZONES)
     # Giving ids takes a sort, which reads its input twice, so the costly entries are computed first.
     entries = in_parallel(
         spark,
-        lambda: logs.failure_log(unusable_observations(read(RESPONSES), read(ZONES)), read(ZONES)),
+        lambda: materialize(logs.failure_log(parse_observations(responses, zones), zones, sample=responses)),
         lambda: materialize(logs.insert_audit(capture_changes(read(FORECASTS), read(FORECAST_EDITS)))),
         lambda: materialize(logs.outcome_log(delivery_outcomes(read(RECEIPTS), read(MEMBERS)))),
     )

@@ -17,6 +17,8 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the default INT96, these timestamps carry statistics that let scans skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # One micro-batch compiles more classes than the default of 100, which would compile them anew every time.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -130,7 +130,10 @@ class InputFolder:
 
     def has(self, table: Table) -> bool:
         """Whether the table is there. That the folder itself is missing is an error."""
-        return f"{table.name}.parquet" in Folder(self.spark, self.path).names_in(".")
+        folder = Folder(self.spark, self.path)
+        if not folder.exists("."):
+            raise FileNotFoundError(f"the input folder {self.path} does not exist")
+        return folder.exists(f"{table.name}.parquet")
 
     def read(self, table: Table) -> DataFrame:
         """Scan a table under its declared schema."""

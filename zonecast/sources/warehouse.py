@@ -14,8 +14,8 @@ The file system must rename folders atomically, as HDFS and stores with a hierar
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass
 from threading import Lock
 from urllib.parse import quote
@@ -235,6 +235,14 @@ class Warehouse:
             yield run
             self._publish(run)
 
+    def run_until_committed(self, name: str, job: Callable[[Run], None], queue: str = WRITER_QUEUE) -> None:
+        """Do a job in a run and, whenever another writer overtakes it, again on the tables that this one left."""
+        while True:
+            with suppress(ConcurrentRunError):
+                with self.run(name, queue) as run:
+                    job(run)
+                return
+
     def _publish(self, run: Run) -> None:
         written = _tables_in(self._folder.names_in(run.pending))
         while True:

@@ -7,7 +7,6 @@ kept in warehouse tables instead, of which a batch reads only the range that it
 from __future__ import annotations
 
 from collections.abc import Callable
-from contextlib import suppress
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -16,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from zonecast.operators.keyed import within_range
 from zonecast.sources.scratch import materialize
 from zonecast.sources.tables import Table
-from zonecast.sources.warehouse import WRITER_QUEUE, ConcurrentRunError, Run, Warehouse
+from zonecast.sources.warehouse import WRITER_QUEUE, Run, Warehouse
 
 
 def follow(
@@ -30,15 +29,13 @@ def follow(
     """Start a job that applies each batch in a run of its own.
 
     It looks for new files `every` so often or, without that, works off what has landed and stops.
-    After a stop Spark hands out the last batch again; if its run was committed, it is skipped. A batch
-    that another writer overtook is applied again to the tables that this writer left.
+    After a stop Spark hands out the last batch again; if its run was committed, it is skipped.
     """
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         name = f"{job}-{batch_id}"
-        while not warehouse.has_run(name):
-            with suppress(ConcurrentRunError), warehouse.run(name, queue) as run:
-                apply(run, batch)
+        if not warehouse.has_run(name):
+            warehouse.run_until_committed(name, lambda run: apply(run, batch), queue)
 
     writer = stream.writeStream.foreachBatch(apply_once).option("checkpointLocation", warehouse.checkpoint_path(job))
     if every is None:

@@ -14,6 +14,7 @@ from zonecast.operators.changes import final_edits
 from zonecast.operators.forecasts import last_observations
 from zonecast.operators.keyed import having_keys, union_all, upsert, within_range
 from zonecast.operators.observations import as_observations, read_bodies
+from zonecast.operators.skew import salted_join
 from zonecast.sources.outputs import FORECAST_REPLICA
 from zonecast.sources.scratch import materialize
 from zonecast.sources.tables import FORECAST_EDITS, FORECASTS, ZONE_DAY, ZONES, Table
@@ -46,9 +47,9 @@ def refresh_stream(warehouse: Warehouse, responses: DataFrame, every: timedelta
 def _overruled(observations: DataFrame, earlier: DataFrame) -> DataFrame:
     """Give a late observation the values of the higher `seq` that came first: it writes, but changes nothing."""
     winners = last_observations(within_range(earlier, observations, "forecast_date"))
-    winners = materialize(winners.selectExpr(*ZONE_DAY, "struct(seq, conditions, temp_c) AS winner"))
+    winners = winners.selectExpr(*ZONE_DAY, "struct(seq, conditions, temp_c) AS winner")
     values = {name: F.expr(f"if(winner.seq > seq, winner.{name}, {name})") for name in ("conditions", "temp_c")}
-    return observations.join(winners, ZONE_DAY, "left").withColumns(values).drop("winner")
+    return salted_join(observations, winners, ZONE_DAY, "seq", "left").withColumns(values).drop("winner")
 
 
 def edit_stream(warehouse: Warehouse, edits: DataFrame, every: timedelta | None = None) -> StreamingQuery:

@@ -7,7 +7,6 @@ never fire a channel's last burst; firing is driven by the clock, or by the end
 from __future__ import annotations
 
 from collections.abc import Callable
-from contextlib import suppress
 from datetime import UTC, datetime, timedelta
 from time import sleep
 
@@ -24,7 +23,7 @@ from zonecast.operators.outbox import MAILING
 from zonecast.sources.outputs import MAILINGS, WITHDRAWN
 from zonecast.sources.scratch import materialize
 from zonecast.sources.tables import Table
-from zonecast.sources.warehouse import ConcurrentRunError, Run, Snapshot, Warehouse
+from zonecast.sources.warehouse import Run, Snapshot, Warehouse
 from zonecast.streaming.batches import follow, take_unseen
 
 ARRIVALS = Table("arrivals", "seq bigint, channel string, at_us bigint")
@@ -94,10 +93,13 @@ def next_firing(tables: Snapshot, channel: str) -> datetime | None:
 
 def fire_bursts(warehouse: Warehouse, settings: MailSettings, until: datetime | None = None) -> None:
     """Mail the pending bursts that are due by `until`, or all of them, from the tables as they are now."""
-    with warehouse.run("fire_bursts", MAIL_QUEUE) as run:
+
+    def fire(run: Run) -> None:
         due = pending_bursts(run, settings.channel)
         mail_bursts(run, materialize(due.where(F.col("fire_at") <= instant(until)) if until else due), settings)
 
+    warehouse.run_until_committed("fire_bursts", fire, MAIL_QUEUE)
+
 
 def start_listening(
     warehouse: Warehouse,
@@ -148,9 +150,8 @@ def listen(
             if (tables := warehouse.snapshot()).version != version:
                 version, due_at = tables.version, next_firing(tables, settings.channel)
             if due_at and due_at <= clock():
-                with suppress(ConcurrentRunError):
-                    fire_bursts(warehouse, settings, clock())
-                    after_firing()
+                fire_bursts(warehouse, settings, clock())
+                after_firing()
             elif has_ended and not due_at:
                 return
             else:

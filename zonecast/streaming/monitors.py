@@ -12,6 +12,7 @@ from zonecast.operators.keyed import having_keys, union_all, within_range
 from zonecast.operators.observations import read_bodies
 from zonecast.operators.outbox import MAILING
 from zonecast.operators.receipts import delivery_progress, member_results
+from zonecast.operators.skew import salted_join
 from zonecast.session import in_parallel
 from zonecast.sources.scratch import materialize
 from zonecast.sources.tables import MEMBERS, ZONES, Table
@@ -54,28 +55,22 @@ def latest_weather_stream(
 
     def apply(run: Run, batch: DataFrame) -> None:
         answers = materialize(batch.drop("error", "forecast_date"))
-        stored = having_keys(run.read(LATEST_WEATHER), answers, ["zone_id"])
         newest = "max(struct(observed_at, seq, conditions, temp_c)) FILTER (WHERE error_kind IS NULL) AS newest"
         weather = materialize(
-            union_all([answers.withColumnRenamed("run_at", "observed_at"), stored])
+            union_all([answers.withColumnRenamed("run_at", "observed_at"), run.read(LATEST_WEATHER)])
             .groupBy("zone_id")
             .agg(F.expr(newest))
             .join(run.read(ZONES), "zone_id", "left_semi")
             .select("zone_id", "newest.*")
         )
-        failed = answers.where("error_kind IS NOT NULL").join(weather, "zone_id", "left_semi")
-        failures = materialize(
-            failed.select(OPEN_FAILURES.columns)
-            .unionByName(run.read(OPEN_FAILURES))
-            .distinct()
-            .join(weather.select("zone_id", "observed_at"), "zone_id", "left")
-            .where("observed_at IS NULL OR run_at > observed_at")
-        )
+        failed = answers.where("error_kind IS NOT NULL").select(OPEN_FAILURES.columns).union(run.read(OPEN_FAILURES))
+        dated = salted_join(failed.distinct(), weather.drop("seq"), "zone_id", "seq", sample=failed)
+        failures = materialize(dated.where("observed_at IS NULL OR run_at > observed_at"))
         counts = failures.groupBy("zone_id").agg(F.count("*").alias("n_failures_since"))
         in_parallel(
             run.spark,
             lambda: run.replace(OPEN_FAILURES, failures),
-            lambda: run.merge(LATEST_WEATHER, weather.join(counts, "zone_id", "left").fillna(0, "n_failures_since")),
+            lambda: run.replace(LATEST_WEATHER, weather.join(counts, "zone_id", "left").fillna(0, "n_failures_since")),
         )
 
     return follow(read_bodies(responses), warehouse, "latest_weather", apply, every, _QUEUE)
