@@ -33,16 +33,20 @@ def zonecast(spark, tmp_path, setting):
 
 def test_from_seed_lines_to_the_outbox(spark, zonecast, tmp_path, monkeypatch):
     monkeypatch.delenv("ZONECAST_SMTP_PASSWORD", raising=False)
+    template = tmp_path / "template.json"
+    template.write_text(json.dumps({"header": "<div>", "section": "<p>{city}{trivia}: {temp_c}</p>"}))
 
     assert zonecast("load") == 0
     assert zonecast("delete", "members", "SELECT member_id FROM members WHERE name = 'Bo'") == 0
     assert zonecast("update", "members", "SELECT member_id, upper(name) AS name, email FROM members") == 0
     assert zonecast("refresh", "--date", TODAY) == 0
     assert zonecast("bulletin", tmp_path / "plain", "--date", TODAY) == 1
-    assert zonecast("bulletin", tmp_path / "safe", "--date", TODAY, "--safe") == 0
+    assert zonecast("bulletin", tmp_path / "safe", "--date", TODAY, "--safe", "--template", template) == 0
     assert zonecast("dispatch", "--subject", "Hello", "--sender", "me@mail.example", "--smtp-host", "x.example") == 0
     assert zonecast("compact") == 0
 
+    document = "".join(part.read_text() for part in sorted(tmp_path.glob("safe/*/part-*")))
+    assert document == "<div><p>Port Sal: 21</p></div>"
     warehouse = Warehouse(spark, tmp_path / "warehouse")
     assert rows_of(warehouse.read(MEMBERS)) == [(1, "ADA", "ada@mail.example")]
     assert rows_of(warehouse.read(FORECASTS)) == [(1, 1, "Sun", 21, TODAY)]

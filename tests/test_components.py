@@ -6,7 +6,7 @@ from random import Random
 import pytest
 
 from tests.support import frame, rows_of
-from zonecast.operators.components import connected_components
+from zonecast.relational.components import connected_components
 
 
 @pytest.mark.parametrize("links_per_task", [10**6, 30])

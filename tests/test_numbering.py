@@ -4,7 +4,7 @@ from collections import Counter
 from random import Random
 
 from tests.support import frame, in_order, rows_of
-from zonecast.operators.numbering import assign_ids, nulls_last, number_rows
+from zonecast.relational.numbering import assign_ids, nulls_last, number_rows
 
 
 def test_numbers_continue_across_partitions_and_restart_with_each_group(spark, uncoalesced):

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import frame, in_order, rows_of
-from zonecast.operators.running import highest, lowest, previous, running, total
+from zonecast.relational.running import highest, lowest, previous, running, total
 
 SCHEMA = "name string, seq bigint, value bigint"
 

@@ -4,8 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import rows_of
-from zonecast.operators.keyed import fan_out
-from zonecast.operators.skew import find_hot_keys, salted_join
+from zonecast.relational.keyed import fan_out
+from zonecast.relational.skew import find_hot_keys, salted_join
 
 
 def skewed(spark):
@@ -26,8 +26,8 @@ def test_hot_keys_are_found_and_even_keys_are_not(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_salted_join_equals_the_plain_one(spark, how):
-    lookup = spark.range(1000).selectExpr("id % 500 AS key", "id AS value")
+def test_a_salted_join_equals_the_plain_one_even_if_the_key_types_differ(spark, how):
+    lookup = spark.range(1000).selectExpr("int(id % 500) AS key", "id AS value")
 
     salted = salted_join(skewed(spark), lookup, "key", "id", how)
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import TODAY, day, frame, land, rows_of, write_inputs
-from zonecast.sources.scratch import checkpoint_root, materialize, scratch_scope
+from zonecast.scratch import checkpoint_root, materialize, scratch_scope
 from zonecast.sources.tables import FORECASTS, LOG_LINES, MEMBERS, ZONES
 from zonecast.sources.warehouse import ConcurrentRunError, Warehouse
 

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import json
 import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime, timedelta
+from inspect import signature
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
-from zonecast.functions.html import PLAIN, SAFE
+from zonecast.functions.html import Template
 from zonecast.jobs import backlog, delivery, loading, maintenance, publishing
 from zonecast.jobs.mailing import MailSettings, mail_bulletin
 from zonecast.jobs.refresh import daily_refresh
@@ -85,12 +88,12 @@ def delete(warehouse: Warehouse, args: Namespace) -> None:
 
 def bulletin(warehouse: Warehouse, args: Namespace) -> int:
     """Write a day's HTML bulletin. Fails if a null value makes the document null."""
-    return int(publishing.daily_bulletin(warehouse.snapshot(), args.date, args.folder, args.template).is_null)
+    return int(publishing.daily_bulletin(warehouse.snapshot(), args.date, args.folder, _template(args)).is_null)
 
 
 def archive(warehouse: Warehouse, args: Namespace) -> None:
     """Write the bulletin of every stored day."""
-    publishing.bulletin_archive(warehouse.snapshot(), args.folder, args.template)
+    publishing.bulletin_archive(warehouse.snapshot(), args.folder, _template(args))
 
 
 def mail(warehouse: Warehouse, args: Namespace) -> None:
@@ -146,7 +149,9 @@ def compact(warehouse: Warehouse, args: Namespace) -> None:
 
 def query(warehouse: Warehouse, args: Namespace) -> None:
     """Run a ready-made query over the input folder."""
-    _emit(QUERIES[args.name](warehouse.spark, warehouse.inputs.path), args)
+    function = QUERIES[args.name]
+    dates = {name: args.date for name in ("run_date", "report_date") if name in signature(function).parameters}
+    _emit(function(warehouse.spark, warehouse.inputs.path, **dates), args)
 
 
 def sql(warehouse: Warehouse, args: Namespace) -> None:
@@ -176,8 +181,13 @@ def _show_counts(report: DataFrame, *columns: str) -> None:
     report.groupBy(*columns).count().orderBy(*columns).show()
 
 
+def _template(args: Namespace) -> Template:
+    markup = json.loads(args.template.read_text(encoding="utf-8")) if args.template else {}
+    return Template(**markup, escape=args.safe, blank_nulls=args.safe)
+
+
 def _mail_settings(args: Namespace) -> MailSettings:
-    return MailSettings(args.channel, args.quiet, Envelope(args.subject, args.sender, args.account), args.template)
+    return MailSettings(args.channel, args.quiet, Envelope(args.subject, args.sender, args.account), _template(args))
 
 
 def _sender(warehouse: Warehouse, args: Namespace) -> Callable[[], None]:
@@ -208,9 +218,10 @@ def _parser() -> ArgumentParser:
     landed = _option(
         "--landed", action="store_true", help="follow the input folder's notifications; a warehouse keeps to one source"
     )
-    safe = _option(
-        "--safe", dest="template", action="store_const", const=SAFE, default=PLAIN, help="escape values, blank nulls"
-    )
+    rendering = [
+        _option("--safe", action="store_true", help="escape values, and leave nulls blank"),
+        _option("--template", type=Path, metavar="FILE", help="JSON with your own header, section and footer"),
+    ]
     sending = [
         _option("--account", default=Envelope.account, help=f"the mail login; its password is ${PASSWORD_VARIABLE}"),
         _option("--smtp-host", help="the mail server; without one, messages stay in the outbox"),
@@ -218,7 +229,7 @@ def _parser() -> ArgumentParser:
         _option("--connections", type=int, default=delivery.Pace.connections, help="how many per mailing at once"),
     ]
     mailing = [
-        safe,
+        *rendering,
         _option("--channel", default=MailSettings.channel),
         _option("--quiet", type=_seconds, default=MailSettings.quiet, metavar="SECONDS", help="silence before mailing"),
         _option("--subject", default=Envelope.subject),
@@ -236,8 +247,8 @@ def _parser() -> ArgumentParser:
         load: [],
         update: [table, select],
         delete: [table, select],
-        bulletin: [folder, day, safe],
-        archive: [folder, safe],
+        bulletin: [folder, day, *rendering],
+        archive: [folder, *rendering],
         mail: [*mailing, *sending],
         dispatch: [landed, *mailing, *sending],
         listen: [landed, *mailing, *sending],
@@ -247,7 +258,7 @@ def _parser() -> ArgumentParser:
         dump: [folder],
         restore: [folder],
         compact: [],
-        query: [_option("name", choices=sorted(QUERIES), metavar="name", help="one of %(choices)s"), out],
+        query: [_option("name", choices=sorted(QUERIES), metavar="name", help="one of %(choices)s"), day, out],
         sql: [select, out],
     }
     parser = ArgumentParser(prog="zonecast", description="Weather ingestion and bulletin mailing on Apache Spark.")

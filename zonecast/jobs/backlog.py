@@ -10,10 +10,10 @@ from zonecast.jobs.mailing import MailSettings, issue_mailings, memberless_log
 from zonecast.jobs.refresh import apply_observations
 from zonecast.operators.debounce import cell_spans, join_spans, merge_spans
 from zonecast.operators.forecasts import latest_per_zone
-from zonecast.operators.keyed import latest, union_all, within_range
 from zonecast.operators.observations import parse_observations
+from zonecast.relational.keyed import latest, union_all, within_range
+from zonecast.scratch import materialize
 from zonecast.session import in_parallel, shuffle_width
-from zonecast.sources.scratch import materialize
 from zonecast.sources.tables import FORECASTS, MEMBERS, ZONE_DAY, ZONES
 from zonecast.sources.warehouse import Warehouse
 

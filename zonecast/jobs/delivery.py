@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from zonecast.jobs.journal import append_log
 from zonecast.jobs.mailing import current_mailings
-from zonecast.operators.keyed import scalar, within_range
 from zonecast.operators.logs import outcome_log
 from zonecast.operators.outbox import MAILING
 from zonecast.operators.receipts import delivery_outcomes
+from zonecast.relational.keyed import scalar, within_range
+from zonecast.scratch import materialize, scratch_scope
 from zonecast.session import in_parallel
 from zonecast.sources.mail import Transport, send_messages
 from zonecast.sources.outputs import ATTEMPTS, BODIES, OUTBOX, OUTCOMES
-from zonecast.sources.scratch import materialize, scratch_scope
 from zonecast.sources.tables import MEMBERS
 from zonecast.sources.warehouse import Run, Snapshot, Warehouse
 

@@ -9,9 +9,9 @@ from zonecast.jobs.journal import journal_changes
 from zonecast.operators.changes import capture_changes, final_edits
 from zonecast.operators.edits import judge_edits
 from zonecast.operators.rules import cut_to_limits
+from zonecast.scratch import materialize
 from zonecast.session import in_parallel
 from zonecast.sources.outputs import REFUSED_EDITS
-from zonecast.sources.scratch import materialize
 from zonecast.sources.tables import FORECASTS, ZONES
 from zonecast.sources.warehouse import Run, Warehouse
 

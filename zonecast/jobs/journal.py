@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from zonecast.operators.keyed import union_all
 from zonecast.operators.logs import insert_audit
 from zonecast.operators.notifications import encode_notifications
-from zonecast.operators.numbering import assign_ids
+from zonecast.relational.keyed import union_all
+from zonecast.relational.numbering import assign_ids
 from zonecast.session import in_parallel
 from zonecast.sources.outputs import FORECAST_CHANGES, LOG
 from zonecast.sources.tables import NOTIFICATIONS

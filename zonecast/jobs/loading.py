@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 from zonecast.functions.times import instant
 from zonecast.jobs.edits import write_edits
 from zonecast.operators.imports import read_lines
-from zonecast.operators.keyed import scalar
-from zonecast.operators.numbering import assign_ids, number_rows
 from zonecast.operators.rules import cut_to_limits, with_zone_check
+from zonecast.relational.keyed import scalar
+from zonecast.relational.numbering import assign_ids, number_rows
+from zonecast.scratch import materialize
 from zonecast.session import in_parallel
 from zonecast.sources.dumps import read_dump, write_dump
 from zonecast.sources.outputs import LOAD_REPORT, REFUSED_LINES
-from zonecast.sources.scratch import materialize
 from zonecast.sources.tables import (
     FORECAST_EDITS,
     FORECASTS,

@@ -12,12 +12,12 @@ from zonecast.functions.html import PLAIN, Template
 from zonecast.functions.times import instant, utc_date
 from zonecast.jobs.journal import append_log
 from zonecast.operators.bulletin import assemble_bulletin, join_sections, measure_documents
-from zonecast.operators.days import days_of
 from zonecast.operators.debounce import QUIET
 from zonecast.operators.forecasts import latest_per_zone
 from zonecast.operators.logs import outcome_log
 from zonecast.operators.notifications import MAIL_CHANNEL
 from zonecast.operators.outbox import MAILING, Envelope, build_outbox, ordered_recipients
+from zonecast.relational.days import days_of
 from zonecast.session import in_parallel
 from zonecast.sources.outputs import BODIES, MAILINGS, OUTBOX, WITHDRAWN
 from zonecast.sources.tables import FORECASTS, MEMBERS, ZONE_INFO, ZONES

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonecast.jobs.loading import SEED_TABLES
-from zonecast.operators.keyed import having_keys
 from zonecast.operators.rules import breaks_limit, check_unique, cut_to_limits, with_zone_check, zone_usage
+from zonecast.relational.keyed import having_keys
+from zonecast.scratch import materialize
 from zonecast.sources.outputs import UPKEEP_REPORT
-from zonecast.sources.scratch import materialize
 from zonecast.sources.tables import FORECASTS, ZONE_INFO, ZONES, Table
 from zonecast.sources.warehouse import Run, Warehouse
 

@@ -19,8 +19,8 @@ from zonecast.operators.bulletin import (
     reading_order,
 )
 from zonecast.operators.forecasts import calendar, latest_per_zone
+from zonecast.scratch import materialize
 from zonecast.sources.documents import document_digests, write_documents
-from zonecast.sources.scratch import materialize
 from zonecast.sources.tables import FORECASTS, ZONE_INFO, ZONES, InputFolder
 from zonecast.sources.warehouse import Snapshot
 

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from zonecast.functions.times import instant, on_utc_date, utc_date
 from zonecast.jobs.journal import journal_changes
 from zonecast.operators.changes import as_upserts, refresh_changes
-from zonecast.operators.days import days_of
 from zonecast.operators.forecasts import last_observations, stored_weather, upsert_rows
 from zonecast.operators.logs import failure_log
 from zonecast.operators.observations import observation_per_zone, read_bodies
+from zonecast.relational.days import days_of
+from zonecast.scratch import materialize
 from zonecast.session import in_parallel
 from zonecast.sources.outputs import FETCHED, REFRESH_REPORT, UPSERT_REPORT
-from zonecast.sources.scratch import materialize
 from zonecast.sources.tables import FORECASTS, ZONE_DAY, ZONES
 from zonecast.sources.warehouse import Run, Warehouse
 from zonecast.sources.weather_service import WeatherService, fetch_responses, request_urls

@@ -7,7 +7,7 @@ from math import dist
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonecast.sources.scratch import materialize
+from zonecast.scratch import materialize
 
 # The search ends when no center is further than this from the mean of its zones, in degrees.
 _TOLERANCE = 0.05

@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonecast.functions.times import DAY_MICROS, instant
-from zonecast.operators.keyed import scalar
-from zonecast.operators.running import highest, running, total
-from zonecast.sources.scratch import materialize
+from zonecast.relational.keyed import scalar
+from zonecast.relational.running import highest, running, total
+from zonecast.scratch import materialize
 
 # A run whose share of failures exceeds the usual share by this much was an outage of the whole service.
 _OUTAGE_EXCESS = 0.25

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from zonecast.functions.text import folded
 from zonecast.operators.forecasts import latest_per_zone
-from zonecast.operators.keyed import union_all
-from zonecast.sources.scratch import materialize
+from zonecast.relational.keyed import union_all
+from zonecast.scratch import materialize
 
 
 def transition_matrix(forecasts: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from zonecast.sources.scratch import materialize
+from zonecast.scratch import materialize
 
 _MEAN_DAYS = (7, 28)
 

@@ -1 +1 @@
-"""DataFrame-to-DataFrame transformations. They know nothing of paths or of the clock."""
+"""The bulletin's logic, as transformations of DataFrames. They name no paths and never read the clock."""

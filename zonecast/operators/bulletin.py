@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonecast.functions.html import PLAIN, Template
-from zonecast.operators.keyed import union_all
-from zonecast.operators.numbering import nulls_last, number_rows
-from zonecast.operators.skew import salted_join
+from zonecast.relational.keyed import union_all
+from zonecast.relational.numbering import nulls_last, number_rows
+from zonecast.relational.skew import salted_join
 
 ZONE_FIELDS = ["label", "country", "city"]
 WEATHER_FIELDS = ["conditions", "temp_c"]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from zonecast.operators.bulletin import INFO_FIELDS, WEATHER_FIELDS, ZONE_FIELDS
 from zonecast.operators.changes import final_edits
 from zonecast.operators.forecasts import calendar, latest_per_zone
-from zonecast.operators.keyed import having_keys, scalar, union_all
+from zonecast.relational.keyed import having_keys, scalar, union_all
 from zonecast.sources.tables import FORECASTS, ZONE_DAY, ZONE_INFO, ZONES, Table
 
 

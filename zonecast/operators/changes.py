@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonecast.operators.keyed import having_keys, latest, union_all
-from zonecast.operators.running import highest, previous, running, total
-from zonecast.sources.scratch import materialize
+from zonecast.relational.keyed import having_keys, latest, union_all
+from zonecast.relational.running import highest, previous, running, total
+from zonecast.scratch import materialize
 from zonecast.sources.tables import ZONE_DAY
 
 VALUES = ["zone_id", "forecast_date", "conditions", "temp_c"]

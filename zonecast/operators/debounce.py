@@ -15,10 +15,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonecast.functions.times import DAY_MICROS, floor_div, micros, utc_date
-from zonecast.operators.keyed import scalar
 from zonecast.operators.notifications import payload_fields
-from zonecast.operators.skew import salted_join
-from zonecast.sources.scratch import materialize
+from zonecast.relational.keyed import scalar
+from zonecast.relational.skew import salted_join
+from zonecast.scratch import materialize
 
 QUIET = timedelta(seconds=2)
 

@@ -1,4 +1,4 @@
-"""Members and zones that were entered more than once."""
+"""Members, phrases and zones that were entered more than once."""
 
 from __future__ import annotations
 
@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonecast.functions.text import folded
-from zonecast.operators.components import LINKS_PER_TASK, connected_components
-from zonecast.operators.skew import salted_join
-from zonecast.sources.scratch import materialize
+from zonecast.relational.components import LINKS_PER_TASK, connected_components
+from zonecast.relational.skew import salted_join
+from zonecast.scratch import materialize
 
 
 def _sharing(df: DataFrame, key: str, id_column: str) -> DataFrame:
@@ -25,6 +25,16 @@ def duplicate_addresses(members: DataFrame) -> DataFrame:
     )
 
 
+def conditions_spellings(forecasts: DataFrame) -> DataFrame:
+    """Conditions that differ from a more frequent `usual_spelling` only in case, accents or outer spaces."""
+    counts = forecasts.where("trim(conditions) <> ''").groupBy("conditions").agg(F.count("*").alias("n_rows"))
+    # Comparing under a collation is slow, so it is done per spelling and not per row.
+    spellings = counts.withColumn("phrase", F.collate(F.trim("conditions"), "UNICODE_CI_AI"))
+    usual = spellings.groupBy("phrase").agg(F.expr("min(struct(-n_rows, conditions)).conditions AS usual_spelling"))
+    variants = spellings.join(usual, "phrase").where("conditions <> usual_spelling")
+    return variants.select("conditions", "usual_spelling", "n_rows")
+
+
 def duplicate_zone_groups(
     zones: DataFrame, zone_info: DataFrame, links_per_task: int = LINKS_PER_TASK
 ) -> DataFrame:

@@ -19,11 +19,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonecast.operators.components import connected_components
-from zonecast.operators.keyed import having_keys, union_all, within_range
 from zonecast.operators.rules import breaks_limit, with_zone_check
-from zonecast.operators.running import lowest, previous, running
-from zonecast.sources.scratch import materialize
+from zonecast.relational.components import connected_components
+from zonecast.relational.keyed import having_keys, union_all, within_range
+from zonecast.relational.running import lowest, previous, running
+from zonecast.scratch import materialize
 from zonecast.sources.tables import FORECASTS, ZONE_DAY
 
 # Up to this many moves, one task replays them sooner than they could be split up.

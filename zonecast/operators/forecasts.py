@@ -7,9 +7,9 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from zonecast.operators.keyed import latest, scalar
-from zonecast.operators.numbering import assign_ids
-from zonecast.sources.scratch import materialize
+from zonecast.relational.keyed import latest, scalar
+from zonecast.relational.numbering import assign_ids
+from zonecast.scratch import materialize
 from zonecast.sources.tables import ZONE_DAY
 
 # Temperatures outside this range, in degrees Celsius, are faults and not weather.
@@ -42,6 +42,21 @@ def last_observations(observations: DataFrame) -> DataFrame:
     return latest(usable, ZONE_DAY, "seq", F.min("seq").alias("first_seq"))
 
 
+def stale_overwrites(observations: DataFrame) -> DataFrame:
+    """The zones and days whose highest `seq` is an older observation that overwrites different, newer weather."""
+    fields = ["run_at", "conditions", "temp_c"]
+    return (
+        observations.where("error_kind IS NULL")
+        .groupBy(ZONE_DAY)
+        .agg(
+            F.max(F.struct("seq", *fields)).alias("kept"),
+            F.max(F.struct("run_at", "seq", "conditions", "temp_c")).alias("newest"),
+        )
+        .where("NOT (kept.conditions <=> newest.conditions AND kept.temp_c <=> newest.temp_c)")
+        .selectExpr(*ZONE_DAY, *(f"{side}.{name} AS {side}_{name}" for side in ("kept", "newest") for name in fields))
+    )
+
+
 def stored_weather(forecasts: DataFrame) -> DataFrame:
     """What an upsert finds at each zone and day: the `forecast_id`, and its weather as the struct `stored`."""
     return latest_per_zone(forecasts).selectExpr(*ZONE_DAY, "forecast_id", "struct(conditions, temp_c) AS stored")

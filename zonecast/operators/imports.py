@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonecast.functions.json import as_type, is_given, with_json_fields
-from zonecast.operators.keyed import compute_once
 from zonecast.operators.rules import breaks_limit, default_value
+from zonecast.relational.keyed import compute_once
 from zonecast.sources.tables import Table
 
 

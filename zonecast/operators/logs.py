@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from zonecast.functions.text import number_after
 from zonecast.functions.times import utc_wall_time
-from zonecast.operators.skew import salted_join
+from zonecast.relational.skew import salted_join
 
 # How the four kinds of line begin.
 INSERT_AUDIT = "Forecast added for zone "

@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from zonecast.functions.times import micros
 from zonecast.operators.debounce import QUIET, arrivals, cell_spans, join_spans, merge_spans
-from zonecast.operators.keyed import union_all
-from zonecast.operators.running import highest, lowest, running
-from zonecast.sources.scratch import materialize
+from zonecast.relational.keyed import union_all
+from zonecast.relational.running import highest, lowest, running
+from zonecast.scratch import materialize
 
 MAX_WAIT = timedelta(seconds=10)
 

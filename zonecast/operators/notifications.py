@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from zonecast.functions.json import as_type, with_json_fields
 from zonecast.functions.times import utc_wall_time
-from zonecast.operators.keyed import compute_once
+from zonecast.relational.keyed import compute_once
 from zonecast.sources.tables import FORECASTS
 
 MAIL_CHANNEL = "bulletin_mail"

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from zonecast.functions.json import as_type, is_number, with_json_fields
 from zonecast.functions.text import exceeds, matches
 from zonecast.functions.times import MINUTE_MICROS, date_of_micros, offset_minutes, utc_date
-from zonecast.operators.keyed import compute_once, latest
 from zonecast.operators.rules import with_zone_check
-from zonecast.operators.skew import salted_join
+from zonecast.relational.keyed import compute_once, latest
+from zonecast.relational.skew import salted_join
 from zonecast.sources.tables import FORECASTS
 
 # Where the service's answer holds the current weather, its description and its temperature.

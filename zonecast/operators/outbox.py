@@ -7,12 +7,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonecast.operators.keyed import fan_out
-from zonecast.operators.numbering import nulls_last, number_rows
+from zonecast.functions.text import folded, matches
+from zonecast.relational.keyed import fan_out, scalar
+from zonecast.relational.numbering import nulls_last, number_rows
 
 # What identifies a mailing.
 MAILING = ["channel", "fire_at"]
 
+# The least that any mail server demands: one @, with text but no blanks on both sides.
+_ADDRESS = r" *[^@\x00-\x20]+@[^@\x00-\x20]+ *"
+
 
 @dataclass(frozen=True)
 class Envelope:
@@ -29,6 +33,17 @@ def ordered_recipients(members: DataFrame, collation: str | None = None) -> Data
     return numbered.selectExpr("member_id", "send_order", "name", "email AS recipient")
 
 
+def check_addresses(members: DataFrame) -> DataFrame:
+    """Members whose address is `missing` or `malformed`, with `n_behind`: how many their refusal would cut off."""
+    problem = F.when(folded("recipient").isNull(), "missing").when(~matches("recipient", _ADDRESS), "malformed")
+    n_behind = scalar(members, "count(*)") - F.col("send_order")
+    return (
+        ordered_recipients(members)
+        .select("member_id", "send_order", "recipient", problem.alias("problem"), n_behind.alias("n_behind"))
+        .where("problem IS NOT NULL")
+    )
+
+
 def build_outbox(mailings: DataFrame, recipients: DataFrame, envelope: Envelope) -> DataFrame:
     """One message per mailing and recipient. Mailings should name their body and not carry it."""
     return fan_out(mailings, recipients, "member_id").withColumns(

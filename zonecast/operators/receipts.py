@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from zonecast.functions.sketches import distinct_sketch
 from zonecast.functions.text import folded, matches
 from zonecast.functions.times import utc_date
-from zonecast.operators.keyed import fan_out, scalar
 from zonecast.operators.outbox import MAILING, ordered_recipients
-from zonecast.operators.running import running, total
+from zonecast.relational.keyed import fan_out, scalar
+from zonecast.relational.running import running, total
 
 NO_DOMAIN = "(none)"
 

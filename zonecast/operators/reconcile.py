@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from zonecast.functions.sketches import quantiles
 from zonecast.functions.times import floor_div, micros, utc_date, wall_micros
-from zonecast.operators.keyed import union_all, within_range
 from zonecast.operators.logs import INSERT_AUDIT, audited_zone, classify_lines
 from zonecast.operators.notifications import payload_fields
-from zonecast.operators.running import highest, lowest, running, total
-from zonecast.operators.skew import salted_join
-from zonecast.sources.scratch import materialize
+from zonecast.relational.keyed import union_all, within_range
+from zonecast.relational.running import highest, lowest, running, total
+from zonecast.relational.skew import salted_join
+from zonecast.scratch import materialize
 
 # How long before its notification an insert's audit line may have been written.
 AUDIT_LEAD = timedelta(minutes=30)

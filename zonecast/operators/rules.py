@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from zonecast.functions.text import exceeds
 from zonecast.functions.times import instant, utc_wall_time
-from zonecast.operators.skew import salted_join
+from zonecast.relational.skew import salted_join
 from zonecast.sources.tables import Table
 
 # A link must start like this, and must hold nothing that ends an HTML attribute or tag.

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from zonecast.functions.json import json_type, with_json_fields
 from zonecast.functions.sketches import distinct_sketch
 from zonecast.functions.times import utc_date
-from zonecast.operators.keyed import compute_once, scalar
 from zonecast.operators.observations import BODY_ERRORS, CURRENT_PATH, read_bodies
-from zonecast.operators.running import lowest, running
+from zonecast.relational.keyed import compute_once, scalar
+from zonecast.relational.running import lowest, running
 
 # A frequent-items sketch of this size miscounts by less than 0.05% of the rows.
 _ZONES_TRACKED = 10_000

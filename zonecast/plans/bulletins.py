@@ -10,16 +10,8 @@ from zonecast.functions.html import SAFE
 from zonecast.jobs import publishing
 from zonecast.operators import bulletin, bulletin_health, forecasts
 from zonecast.plans.common import REPORT_DATE
-from zonecast.sources.scratch import new_folder
-from zonecast.sources.tables import (
-    FORECAST_EDITS,
-    FORECASTS,
-    ZONE_INFO,
-    ZONES,
-    InputFolder,
-    load_table,
-    load_tables,
-)
+from zonecast.scratch import new_folder
+from zonecast.sources.tables import FORECAST_EDITS, FORECASTS, ZONE_INFO, ZONES, InputFolder, load_table, load_tables
 
 
 def _ingredients(spark: SparkSession, data_dir: str, report_date: date | None) -> list[DataFrame]:

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from zonecast.jobs import edits
 from zonecast.operators import changes, logs
 from zonecast.operators.forecasts import stored_weather
-from zonecast.operators.keyed import within_range
 from zonecast.operators.observations import parse_observations
 from zonecast.plans.common import trial_warehouse
+from zonecast.relational.keyed import within_range
+from zonecast.scratch import materialize
 from zonecast.sources.outputs import FORECAST_CHANGES, FORECAST_VERSIONS
-from zonecast.sources.scratch import materialize
 from zonecast.sources.tables import FORECAST_EDITS, FORECASTS, RESPONSES, ZONES, load_tables
 
 

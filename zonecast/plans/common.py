@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
-from zonecast.sources.scratch import new_folder
+from zonecast.scratch import new_folder
 from zonecast.sources.warehouse import Warehouse
 
 # The day that the queries report on unless they are given another.

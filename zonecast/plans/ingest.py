@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from zonecast.jobs import refresh
-from zonecast.operators import logs, observations
+from zonecast.operators import forecasts, logs, observations
 from zonecast.plans.common import REPORT_DATE, trial_warehouse
 from zonecast.sources import weather_service
 from zonecast.sources.tables import RESPONSES, ZONES, load_table, load_tables
@@ -43,6 +43,12 @@ def upsert_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.upsert_forecasts(warehouse, warehouse.inputs.read(RESPONSES))
 
 
+def stale_overwrites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where a late response would put older weather back into the table, as a work list for fetching again."""
+    responses, zones = load_tables(spark, data_dir, RESPONSES, ZONES)
+    return forecasts.stale_overwrites(observations.read_bodies(responses)).join(zones, "zone_id", "left_semi")
+
+
 def local_day_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily forecasts by each zone's own calendar day instead of the UTC one."""
     return observations.local_day_forecasts(*load_tables(spark, data_dir, RESPONSES, ZONES))

@@ -23,6 +23,11 @@ def ordered_recipients(spark: SparkSession, data_dir: str) -> DataFrame:
     return outbox.ordered_recipients(load_table(spark, data_dir, MEMBERS))
 
 
+def check_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The addresses at which a mailing is bound to stop, to be fixed before it goes out."""
+    return outbox.check_addresses(load_table(spark, data_dir, MEMBERS))
+
+
 def build_outbox(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
     """Address a day's bulletin to every member, and list the outbox."""
     warehouse = trial_warehouse(spark, data_dir, "build_outbox")

@@ -12,9 +12,9 @@ from zonecast.operators.notifications import subscribe
 from zonecast.operators.observations import parse_observations
 from zonecast.operators.receipts import delivery_outcomes
 from zonecast.plans.common import trial_warehouse
+from zonecast.scratch import materialize
 from zonecast.session import in_parallel
 from zonecast.sources.outputs import LOG
-from zonecast.sources.scratch import materialize
 from zonecast.sources.tables import (
     FORECAST_EDITS,
     FORECASTS,

@@ -6,10 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from zonecast.operators import debounce as bursts
-from zonecast.operators import max_wait, notifications
+from zonecast.operators import debounce as bursts, max_wait, notifications
 from zonecast.operators.changes import capture_changes
-from zonecast.sources.scratch import new_folder
+from zonecast.scratch import new_folder
 from zonecast.sources.tables import FORECAST_EDITS, FORECASTS, MEMBERS, NOTIFICATIONS, load_table, load_tables
 
 # From half a second to an hour.

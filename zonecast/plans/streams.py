@@ -13,20 +13,12 @@ from pyspark.sql import functions as F
 from zonecast.jobs.mailing import MailSettings, current_mailings
 from zonecast.jobs.refresh import RUN_TIME
 from zonecast.operators.forecasts import latest_per_zone
-from zonecast.operators.keyed import scalar, within_range
 from zonecast.operators.notifications import subscribe
 from zonecast.operators.outbox import MAILING
 from zonecast.plans.common import REPORT_DATE, trial_warehouse
+from zonecast.relational.keyed import scalar, within_range
 from zonecast.sources.outputs import OUTBOX
-from zonecast.sources.tables import (
-    FORECAST_EDITS,
-    FORECASTS,
-    LOG_LINES,
-    NOTIFICATIONS,
-    RECEIPTS,
-    RESPONSES,
-    ZONE_DAY,
-)
+from zonecast.sources.tables import FORECAST_EDITS, FORECASTS, LOG_LINES, NOTIFICATIONS, RECEIPTS, RESPONSES, ZONE_DAY
 from zonecast.sources.warehouse import Warehouse
 from zonecast.streaming import audit, forecasts, listener, monitors, service
 
@@ -72,11 +64,11 @@ def dispatch_stream(spark: SparkSession, data_dir: str, warehouse: Warehouse | N
     )
 
 
-def live_bulletin_service(spark: SparkSession, data_dir: str, day: date = REPORT_DATE) -> DataFrame:
-    """Run writers and listener side by side from the morning of `day`, and sum up the mailings that result."""
+def live_bulletin_service(spark: SparkSession, data_dir: str, run_date: date = REPORT_DATE) -> DataFrame:
+    """Run writers and listener side by side from the morning of `run_date`, and sum up the resulting mailings."""
     warehouse = trial_warehouse(spark, data_dir, "live_service")
     feeds = [warehouse.inputs.stream(table) for table in (RESPONSES, FORECAST_EDITS)]
-    service.serve(warehouse, *feeds, MailSettings(), clock=service.clock_from(datetime.combine(day, RUN_TIME)))
+    service.serve(warehouse, *feeds, MailSettings(), clock=service.clock_from(datetime.combine(run_date, RUN_TIME)))
     return current_mailings(warehouse.snapshot()).drop("channel", "body_id")
 
 

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from zonecast.jobs import loading, maintenance
 from zonecast.jobs.refresh import RUN_TIME
-from zonecast.operators import duplicates, numbering, rules
+from zonecast.operators import duplicates, rules
 from zonecast.operators.imports import trace_defaults
-from zonecast.operators.keyed import union_all
 from zonecast.plans.common import REPORT_DATE, trial_warehouse
-from zonecast.sources.scratch import new_folder
+from zonecast.relational.keyed import union_all
+from zonecast.relational.numbering import number_rows
+from zonecast.scratch import new_folder
 from zonecast.sources.tables import (
     FORECAST_EDITS,
     FORECASTS,
@@ -69,7 +70,7 @@ def restore_table_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
 def assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The id that each import line would get if none were refused. A line for no known table gets none."""
     folder = InputFolder(spark, data_dir)
-    numbered = numbering.number_rows(folder.read(IMPORT_LINES), ["line_id"], "place", by=["dest"])
+    numbered = number_rows(folder.read(IMPORT_LINES), ["line_id"], "place", by=["dest"])
     new_id = loading.highest_id_of_dest(folder, STORED_TABLES) + F.col("place")
     return numbered.select("line_id", "dest", new_id.alias("new_id"))
 
@@ -131,6 +132,11 @@ def duplicate_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicates.duplicate_addresses(InputFolder(spark, data_dir).read(MEMBERS))
 
 
+def conditions_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stray spellings of the weather's conditions, each with the usual one that should replace it."""
+    return duplicates.conditions_spellings(InputFolder(spark, data_dir).read(FORECASTS))
+
+
 def duplicate_zone_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of zones that were entered more than once, and so are fetched and printed repeatedly."""
     return duplicates.duplicate_zone_groups(*load_tables(spark, data_dir, ZONES, ZONE_INFO))

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonecast.sources.scratch import materialize
+from zonecast.scratch import materialize
 
 # Once no more links than this are left, one task finishes sooner than further passes would.
 LINKS_PER_TASK = 500_000

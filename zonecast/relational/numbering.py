@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from zonecast.sources.scratch import materialize
+from zonecast.scratch import materialize
 
 Order = Sequence[Column | str]
 

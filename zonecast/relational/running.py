@@ -20,9 +20,9 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from zonecast.operators.keyed import union_all
-from zonecast.operators.numbering import Order
-from zonecast.operators.skew import find_hot_keys
+from zonecast.relational.keyed import union_all
+from zonecast.relational.numbering import Order
+from zonecast.relational.skew import find_hot_keys
 
 
 @dataclass(frozen=True)
@@ -78,6 +78,7 @@ def running(
     # Rows of other groups get a null place, and so share the null slice.
     slicer = Bucketizer(splits=[-inf, *hot.places, inf], inputCol="_place", outputCol="_slice")
     rows = slicer.transform(rows.withColumn("_place", F.when(hot.is_hot, F.coalesce(place, F.lit(-inf)))))
+    # The metadata lists every slice, and would be copied into every node of the plan.
     rows = rows.withMetadata("_slice", {}).withColumn("_is_row", F.lit(True))
 
     earlier = Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)

@@ -22,17 +22,18 @@ _DRAWS_OF_HOT_KEY = 8
 # Bounds the collected sample, and so the number of hot keys.
 _MAX_DRAWS = 100_000
 
-# More salts than partitions, so that salts which hash to the same partition even out.
-_SALTS_PER_PARTITION = 4
+# A salt gets a small part of a partition's rows, so that salts which hash to the same partition even out.
+_DRAWS_PER_SALT = 2
 _MAX_SALTS = 4096
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """A test for whether a row has a hot key, and the sorted places of the hot rows that were sampled."""
+    """A test for hot keys, the sorted places of the hot rows that were drawn, and how often the hottest key was."""
 
     is_hot: Column
     places: list[float]
+    most_draws: int
 
 
 def find_hot_keys(df: DataFrame, keys: Sequence[str], place: Column) -> HotKeys | None:
@@ -42,7 +43,9 @@ def find_hot_keys(df: DataFrame, keys: Sequence[str], place: Column) -> HotKeys
     the row count. Keys are known by their hash: one that collides with a hot key is merely treated alike.
     """
     n_draws = min(shuffle_width(df.sparkSession) * _DRAWS_PER_PARTITION, _MAX_DRAWS)
-    key_hash = f"xxhash64({', '.join(keys) or 0})"
+    # Equal values of different types hash differently, and the test must agree on both sides of a join.
+    typed_keys = (f"try_cast({name} AS {data_type})" for name, data_type in df.select(*keys).dtypes)
+    key_hash = f"xxhash64({', '.join(typed_keys) or 0})"
     drawn = (
         df.select(F.expr(key_hash).alias("key"), place.alias("place"))
         .where("place IS NOT NULL")
@@ -51,11 +54,11 @@ def find_hot_keys(df: DataFrame, keys: Sequence[str], place: Column) -> HotKeys
         .agg(F.expr("min_by(key, draw) AS key"), F.expr("min_by(place, draw) AS place"))
         .collect()
     )
-    hot = {key for key, n in Counter(row.key for row in drawn).items() if n >= _DRAWS_OF_HOT_KEY}
+    hot = {key: n for key, n in Counter(row.key for row in drawn).items() if n >= _DRAWS_OF_HOT_KEY}
     if not hot:
         return None
     is_hot = F.expr(f"{key_hash} IN ({', '.join(map(str, sorted(hot)))})")
-    return HotKeys(is_hot, sorted({row.place for row in drawn if row.key in hot}))
+    return HotKeys(is_hot, sorted({row.place for row in drawn if row.key in hot}), max(hot.values()))
 
 
 def salted_join(
@@ -75,7 +78,7 @@ def salted_join(
     hot = find_hot_keys(rows if sample is None else sample, keys, F.col(row_id))
     if hot is None:
         return rows.join(lookup, keys, how)
-    n_salts = min(shuffle_width(rows.sparkSession) * _SALTS_PER_PARTITION, _MAX_SALTS)
+    n_salts = min(hot.most_draws // _DRAWS_PER_SALT, _MAX_SALTS)
     salts_of_key = F.when(hot.is_hot, n_salts).otherwise(1)
     scattered = rows.withColumn("_salt", F.pmod(F.xxhash64(row_id), salts_of_key).cast("int"))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts_of_key - 1)))

@@ -11,7 +11,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from zonecast.sources.files import Folder
+from zonecast.files import Folder
 
 _scope: ContextVar[tuple[SparkSession, str] | None] = ContextVar("scratch_scope", default=None)
 

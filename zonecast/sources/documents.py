@@ -9,7 +9,7 @@ from itertools import groupby
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from zonecast.operators.numbering import Order
+from zonecast.relational.numbering import Order
 from zonecast.session import shuffle_width
 
 # Keeps a part small enough to be read back as one value.

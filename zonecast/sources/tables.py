@@ -8,8 +8,8 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from zonecast.session import split_skewed_joins
-from zonecast.sources.files import Folder
+from zonecast.files import Folder
+from zonecast.session import shuffle_width, split_skewed_joins
 
 
 @dataclass(frozen=True, eq=False)
@@ -105,17 +105,19 @@ FEEDS = (IMPORT_LINES, RESPONSES, FORECAST_EDITS, NOTIFICATIONS, RECEIPTS)
 # A zone has at most one forecast a day.
 ZONE_DAY = ["zone_id", "forecast_date"]
 
+_BATCH_FILES_PER_PARTITION = 32
+
 
 def glob_literal(path: str) -> str:
     """A path as a glob that matches only itself."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def stream_files(spark: SparkSession, glob: str, table: Table, files_per_batch: int | None) -> DataFrame:
+def stream_files(spark: SparkSession, glob: str, table: Table) -> DataFrame:
     """Follow the Parquet files that match a glob, or lie in folders that match it."""
-    reader = spark.readStream.schema(table.schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    # A long backlog is worked off in several batches, so that a stop loses little.
+    batch_files = shuffle_width(spark) * _BATCH_FILES_PER_PARTITION
+    reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", batch_files)
     # By default a file is skipped if it was modified a week before the newest, as a late copy may be.
     return reader.option("maxFileAge", "36500d").parquet(glob)
 
@@ -139,11 +141,11 @@ class InputFolder:
         """Scan a table under its declared schema."""
         return self.spark.read.schema(table.schema).parquet(f"{glob_literal(self.path)}/{table.name}.parquet")
 
-    def stream(self, table: Table, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, table: Table) -> DataFrame:
         """Follow a table's files as they land."""
         # A stream takes a plain path for a folder; as a glob, the path may also be a single file.
         glob = f"{glob_literal(self.path)}/{{{table.name}.parquet}}"
-        return stream_files(self.spark, glob, table, files_per_batch)
+        return stream_files(self.spark, glob, table)
 
 
 def load_table(spark: SparkSession, path: str, table: Table) -> DataFrame:

@@ -23,11 +23,11 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from zonecast.operators.days import Days, days_of, on_days
-from zonecast.operators.keyed import having_keys, union_all, upsert
+from zonecast.files import Folder
+from zonecast.relational.days import Days, days_of, on_days
+from zonecast.relational.keyed import having_keys, union_all, upsert
+from zonecast.scratch import scratch_scope
 from zonecast.session import split_skewed_joins
-from zonecast.sources.files import Folder
-from zonecast.sources.scratch import materialize, scratch_scope
 from zonecast.sources.tables import STORED_TABLES, InputFolder, Table, glob_literal, stream_files
 
 # Runs that change forecasts or the log take turns in this queue.
@@ -140,12 +140,11 @@ class Run(Snapshot):
         """Insert or replace rows by key, or remove the key where `deleted` holds. Keys must not repeat.
 
         Of a table kept by day, only the rows' days are rewritten and, if a key `may_move` to another
-        day, those on which the keys are stored now.
+        day, those on which the keys are stored now. `rows` is read several times, so it should be cheap.
         """
         if not (table.partition_by and self.has(table)):
             self.replace(table, upsert(self.read(table), rows, table.key, deleted))
             return
-        rows = materialize(rows)
         touched = union_all([rows, having_keys(self.read(table), rows, table.key)]) if may_move else rows
         days = days_of(touched, table.partition_by)
         part = self._write(table, _DAYS, upsert(self.read(table, days), rows, table.key, deleted))
@@ -156,22 +155,22 @@ class Run(Snapshot):
     def last_id(self, table: Table) -> int:
         """An id that no stored row exceeds. It is noted, so the next run scans only what was written since."""
         marker = f"_last_id-{table.name}="
+        parts = self._parts(table)
         noted = {
-            run_no: int(entry.removeprefix(marker))
-            for run_no, entries in enumerate(self._runs, 1)
-            for entry in entries
+            part.run_no: int(entry.removeprefix(marker))
+            for part in parts
+            for entry in self._runs[part.run_no - 1]
             if entry.startswith(marker)
         }
         since = max(noted, default=0)
-        unseen = [part for part in self._parts(table) if part.run_no >= since]
-        rows = self._scan(table, unseen) if noted else self.read(table)
+        rows = self._scan(table, [part for part in parts if part.run_no >= since]) if noted else self.read(table)
         (last_id,) = rows.selectExpr(f"greatest(max({table.id_column}), {noted.get(since, 0)})").first()
         self._folder.make(f"{self.pending}/{marker}{last_id}")
         return last_id
 
     def _write(self, table: Table, kind: str, rows: DataFrame) -> _Part:
         part = _Part(self.version + 1, kind, f"{self.pending}/{table.name}.{kind}")
-        rows = rows.select(table.columns)
+        rows = rows.selectExpr(*(f"CAST({name} AS {data_type}) AS {name}" for name, data_type in table.types.items()))
         if table.partition_by:
             # Rebalancing gives a small day one file, and spreads a large one over many tasks.
             writer = rows.hint("rebalance", table.partition_by).write.partitionBy(table.partition_by)
@@ -209,10 +208,10 @@ class Warehouse:
         """One table as it is now."""
         return self.snapshot().read(table)
 
-    def stream(self, table: Table, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, table: Table) -> DataFrame:
         """Follow the rows that committed runs append to a table of the warehouse's own."""
         glob = f"{glob_literal(self.path)}/[0-9]*/{table.name}.{_ADDED}"
-        return stream_files(self.spark, glob, table, files_per_batch)
+        return stream_files(self.spark, glob, table)
 
     def has_run(self, name: str) -> bool:
         """Whether a run of that name was committed."""

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from zonecast.functions.times import micros, utc_date
-from zonecast.operators.keyed import having_keys, scalar, union_all
 from zonecast.operators.notifications import decode_notifications
 from zonecast.operators.reconcile import AUDIT_LEAD, audit_lines, match_audit_lines
+from zonecast.relational.keyed import having_keys, scalar, union_all
+from zonecast.scratch import materialize
 from zonecast.session import in_parallel
-from zonecast.sources.scratch import materialize
 from zonecast.sources.tables import Table
 from zonecast.sources.warehouse import Run, Warehouse
 from zonecast.streaming.batches import follow, take_unseen
@@ -52,8 +52,9 @@ def audit_match_stream(
         if run.has(AUDIT_MATCHES):
             inserts = materialize(inserts.unionByName(_near(run.read(ANNOUNCED_INSERTS), lines, 0, lead_us)))
             lines = materialize(lines.unionByName(_near(run.read(AUDIT_LINES), inserts, lead_us, 0)))
-        matches = match_audit_lines(inserts, lines, lead).withColumn("ts", F.timestamp_micros("at_us"))
-        run.merge(AUDIT_MATCHES, matches.withColumn("arrival_date", utc_date("ts")))
+            run.merge(AUDIT_MATCHES, materialize(_matches(inserts, lines, lead)))
+        else:
+            run.replace(AUDIT_MATCHES, _matches(inserts, lines, lead))
 
     announced = (
         decode_notifications(notifications, ["op", "zone_id"])
@@ -63,6 +64,11 @@ def audit_match_stream(
     return follow(union_all([announced, audit_lines(log_lines)]), warehouse, "audit_match", apply, every, queue="audit")
 
 
+def _matches(inserts: DataFrame, lines: DataFrame, lead: timedelta) -> DataFrame:
+    ts = F.timestamp_micros("at_us")
+    return match_audit_lines(inserts, lines, lead).withColumns({"ts": ts, "arrival_date": utc_date(ts)})
+
+
 def _near(stored: DataFrame, new: DataFrame, before_us: int, after_us: int) -> DataFrame:
     """The stored rows of the new rows' zones, from shortly before those to shortly after."""
     earliest, latest = scalar(new, f"min(at_us) - {before_us}"), scalar(new, f"max(at_us) + {after_us}")

@@ -12,8 +12,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from zonecast.operators.keyed import within_range
-from zonecast.sources.scratch import materialize
+from zonecast.relational.keyed import within_range
+from zonecast.scratch import materialize
 from zonecast.sources.tables import Table
 from zonecast.sources.warehouse import WRITER_QUEUE, Run, Warehouse
 

@@ -12,11 +12,11 @@ from zonecast.jobs.edits import write_edits
 from zonecast.jobs.refresh import apply_observations
 from zonecast.operators.changes import final_edits
 from zonecast.operators.forecasts import last_observations
-from zonecast.operators.keyed import having_keys, union_all, upsert, within_range
 from zonecast.operators.observations import as_observations, read_bodies
-from zonecast.operators.skew import salted_join
+from zonecast.relational.keyed import having_keys, union_all, upsert, within_range
+from zonecast.relational.skew import salted_join
+from zonecast.scratch import materialize
 from zonecast.sources.outputs import FORECAST_REPLICA
-from zonecast.sources.scratch import materialize
 from zonecast.sources.tables import FORECAST_EDITS, FORECASTS, ZONE_DAY, ZONES, Table
 from zonecast.sources.warehouse import Run, Snapshot, Warehouse
 from zonecast.streaming.batches import follow, take_unseen

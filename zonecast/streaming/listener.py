@@ -17,11 +17,11 @@ from pyspark.sql.streaming import StreamingQuery
 from zonecast.functions.times import instant, micros, utc_date
 from zonecast.jobs.mailing import MAIL_QUEUE, MailSettings, mail_bursts
 from zonecast.operators.debounce import QUIET, as_bursts, as_spans, cell_spans, merge_spans
-from zonecast.operators.keyed import scalar, union_all
 from zonecast.operators.notifications import subscribe
 from zonecast.operators.outbox import MAILING
+from zonecast.relational.keyed import scalar, union_all
+from zonecast.scratch import materialize
 from zonecast.sources.outputs import MAILINGS, WITHDRAWN
-from zonecast.sources.scratch import materialize
 from zonecast.sources.tables import Table
 from zonecast.sources.warehouse import Run, Snapshot, Warehouse
 from zonecast.streaming.batches import follow, take_unseen

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from zonecast.operators.keyed import having_keys, union_all, within_range
 from zonecast.operators.observations import read_bodies
 from zonecast.operators.outbox import MAILING
 from zonecast.operators.receipts import delivery_progress, member_results
-from zonecast.operators.skew import salted_join
+from zonecast.relational.keyed import having_keys, union_all, within_range
+from zonecast.relational.skew import salted_join
+from zonecast.scratch import materialize
 from zonecast.session import in_parallel
-from zonecast.sources.scratch import materialize
 from zonecast.sources.tables import MEMBERS, ZONES, Table
 from zonecast.sources.warehouse import Run, Warehouse
 from zonecast.streaming.batches import follow, take_unseen
