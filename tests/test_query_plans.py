@@ -7,6 +7,8 @@ import re
 import pytest
 
 from zonecast.plans.catalog import QUERIES
+from zonecast.relational.keyed import within_range
+from zonecast.sources.tables import RESPONSES, load_table
 
 
 @pytest.fixture
@@ -63,6 +65,14 @@ def test_one_days_sections_read_only_that_day(plan_of):
     assert "EqualTo(forecast_date,2024-02-28)" in plan_of("render_safe_sections")
 
 
+def test_a_batchs_range_reaches_the_scan_of_the_history(spark, data_dirs, capsys):
+    history = load_table(spark, data_dirs["sample"], RESPONSES)
+
+    within_range(history, spark.range(5, 10).toDF("seq"), "seq").explain("formatted")
+
+    assert "GreaterThanOrEqual(seq,5), LessThanOrEqual(seq,9)" in capsys.readouterr().out
+
+
 def test_debouncing_never_reads_payloads(plan_of):
     assert "payload" not in plan_of("debounce")
 

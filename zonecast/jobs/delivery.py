@@ -12,7 +12,7 @@ from zonecast.jobs.mailing import current_mailings
 from zonecast.operators.logs import outcome_log
 from zonecast.operators.outbox import MAILING
 from zonecast.operators.receipts import delivery_outcomes
-from zonecast.relational.keyed import scalar, within_range
+from zonecast.relational.keyed import bounds, within_range
 from zonecast.scratch import materialize, scratch_scope
 from zonecast.session import in_parallel
 from zonecast.sources.mail import Transport, send_messages
@@ -75,10 +75,10 @@ def _standings(tables: Snapshot) -> DataFrame:
 
 def _send_wave(tables: Snapshot, mailings: DataFrame, transport: Transport, pace: Pace) -> DataFrame:
     size = pace.connections * pace.messages_per_connection
-    first, last = scalar(mailings, "min(n_sent) + 1"), scalar(mailings, f"max(n_sent) + {size}")
+    fewest_sent, most_sent = bounds(mailings, "n_sent")
     wave = (
         within_range(tables.read(OUTBOX), mailings, "fire_at")
-        .where(F.col("send_order").between(first, last))
+        .where(F.col("send_order").between(fewest_sent + 1, most_sent + size))
         .join(mailings.select(*MAILING, "n_sent", "body_chars"), MAILING)
         .where(f"send_order - n_sent BETWEEN 1 AND {size}")
         .withColumn("connection", F.expr(f"(send_order - n_sent - 1) div {pace.messages_per_connection}"))

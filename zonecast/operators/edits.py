@@ -4,7 +4,8 @@ Length and zone checks look at one edit each. The one-forecast-per-zone-and-day
 a (zone, day) *slot* is free depends on every earlier edit, including whether that one was refused.
 To decide it, edits are reduced to *moves*: a row claims a slot or, with a null slot, just leaves its own.
 
-1. Moves to slots that only one row ever wants cannot fail, and mostly drop out.
+1. A claim on a slot whose stored rows are never edited fails, and one on a slot that no other row ever
+   wants succeeds. Plain joins find both kinds, which are nearly all claims.
 2. While many moves remain, parallel passes settle all claims that fall in the stay of a slot's
    first holders. That disposes of a much-wanted slot or a much-edited row in bulk.
 3. The chains of dependent moves that are left are replayed in order, unrelated chains in parallel.
@@ -23,16 +24,20 @@ from zonecast.operators.rules import breaks_limit, with_zone_check
 from zonecast.relational.components import connected_components
 from zonecast.relational.keyed import having_keys, union_all, within_range
 from zonecast.relational.running import lowest, previous, running
+from zonecast.relational.skew import salted_join
 from zonecast.scratch import materialize
 from zonecast.sources.tables import FORECASTS, ZONE_DAY
 
 # Up to this many moves, one task replays them sooner than they could be split up.
 MOVES_PER_TASK = 500_000
+# A pass that leaves more than this share of the moves has stalled.
+_STALLED = 0.95
 
-# Stand-ins for a `seq` before and after all edits.
+# Stand-ins for a `seq` before and after all edits. A stored row is a claim made before all of them.
 _STORED = -(2**63)
 _NEVER = 2**63 - 1
 
+_MOVE = ["seq", "forecast_id", "slot"]
 _SLOT = "concat(zone_id, '/', unix_date(forecast_date))"
 
 
@@ -47,58 +52,66 @@ def judge_edits(
     )
     checked = with_zone_check(edits.distinct(), zones, "seq", sample=edits)
     checked = materialize(checked.select(*edits.columns, broken_rule.alias("broken_rule")))
-    valid = checked.where("broken_rule IS NULL")
-    stored = having_keys(within_range(forecasts, valid, "forecast_date"), valid.where("NOT is_delete"), ZONE_DAY)
-    moves = materialize(
-        valid.selectExpr("seq", "forecast_id", f"if(is_delete, NULL, {_SLOT}) AS slot").unionByName(
-            stored.selectExpr(f"{_STORED} AS seq", "forecast_id", f"{_SLOT} AS slot")
-        )
-    )
-    refused = _refused_claims(moves, moves_per_task).selectExpr("seq", "'zone_day_taken' AS conflict")
-    return checked.join(refused, "seq", "left").selectExpr(
+    moves = _moves(forecasts, checked.where("broken_rule IS NULL"))
+    in_doubt = moves.where("never_free IS NULL").drop("never_free")
+    refused = moves.where("never_free").select("seq").union(_refused_claims(in_doubt, moves_per_task))
+    return checked.join(refused.selectExpr("seq", "'zone_day_taken' AS conflict"), "seq", "left").selectExpr(
         *edits.columns, "coalesce(broken_rule, conflict) AS broken_rule"
     )
 
 
+def _moves(forecasts: DataFrame, edits: DataFrame) -> DataFrame:
+    """The edits' moves, marked where the slot is `never_free`, and the stored rows of the other slots they want."""
+    wanted = having_keys(within_range(forecasts, edits, "forecast_date"), edits.where("NOT is_delete"), ZONE_DAY)
+    edited = edits.selectExpr("forecast_id", "forecast_id AS edited_id").distinct()
+    # Of a slot's rows that are never edited, one can stand for all.
+    holders = materialize(
+        wanted.join(edited, "forecast_id", "left")
+        .groupBy(F.expr(f"{_SLOT} AS slot"), "edited_id")
+        .agg(F.min("forecast_id").alias("forecast_id"))
+    )
+    fixed = holders.groupBy("slot").agg(F.expr("count(edited_id) = 0 AS never_free")).where("never_free")
+    moves = edits.selectExpr("seq", "forecast_id", f"if(is_delete, NULL, {_SLOT}) AS slot")
+    stored = holders.join(fixed, "slot", "left_anti").selectExpr(f"{_STORED} AS seq", "forecast_id", "slot")
+    return materialize(union_all([salted_join(moves, fixed, "slot", "seq", "left"), stored]))
+
+
 def _refused_claims(moves: DataFrame, moves_per_task: int) -> DataFrame:
     """The `seq` of every move that finds its slot taken."""
     refused = []
     moves = _contested(moves)
-    n_moves, n_before = moves.count(), float("inf")
-    while moves_per_task < n_moves < 0.95 * n_before:
-        # A slot changes hands in two steps: one finds that its holder left, the next serves the new one.
-        for _ in range(2):
-            judged = _judge_first_stays(moves)
-            refused.append(judged.where("verdict = 'refused'").select("seq"))
-            moves = _contested(judged.where("verdict IS NULL").drop("verdict"))
+    n_moves, n_stalled = moves.count(), 0
+    # A slot changing hands stalls a pass or two. The more is left to replay, the longer that is put up with.
+    while n_moves > moves_per_task and n_stalled <= (n_moves // moves_per_task).bit_length():
+        judged = _judge_first_stays(moves)
+        refused.append(judged.where("verdict = 'refused'").select("seq"))
+        moves = _contested(judged.where("verdict IS NULL").drop("verdict"))
         n_moves, n_before = moves.count(), n_moves
+        n_stalled = n_stalled + 1 if n_moves > _STALLED * n_before else 0
     chains = _with_chain(moves, moves_per_task) if n_moves > moves_per_task else moves.selectExpr("*", "0L AS chain")
     replayed = chains.repartition("chain").sortWithinPartitions("chain", "seq").mapInArrow(_replay, "seq bigint")
     return union_all([*refused, replayed])
 
 
 def _contested(moves: DataFrame) -> DataFrame:
-    """Keep only rows that want a slot that another row wants too. Their other claims count as leaving."""
+    """The moves that matter, each with the row's `slot_before`.
+
+    A claim on a slot that no other row wants counts as leaving, and leaving twice in a row is leaving once.
+    """
     claims = moves.where("slot IS NOT NULL")
     slots = claims.groupBy("slot").agg(F.expr("min(forecast_id) < max(forecast_id) AS is_contested"))
-    slots = materialize(slots.where("is_contested"))
-    rivals = materialize(claims.join(slots, "slot").select("forecast_id").distinct())
-    return materialize(
-        moves.join(rivals, "forecast_id")
-        .join(slots, "slot", "left")
-        .selectExpr("seq", "forecast_id", "if(is_contested, slot, NULL) AS slot")
-    )
+    marked = salted_join(moves, slots.where("is_contested"), "slot", "seq", "left")
+    marked = marked.selectExpr("seq", "forecast_id", "if(is_contested, slot, NULL) AS slot")
+    turns = running(marked, ["forecast_id"], ["seq"], sample=moves, slot_before=previous("slot"))
+    return materialize(turns.where("slot IS NOT NULL OR slot_before IS NOT NULL"))
 
 
 def _with_stay(moves: DataFrame) -> DataFrame:
     """Add `until`, the row's next attempt to be elsewhere, and whether it `surely_leaves` then."""
-    turns = running(moves, ["forecast_id"], ["seq"], slot_before=previous("slot"))
-    turns = materialize(turns.where("slot IS NOT NULL OR slot_before IS NOT NULL"))
     turn = F.expr("if(slot <=> slot_before, NULL, struct(seq, slot IS NULL AS is_sure))")
-    ahead = running(turns, ["forecast_id"], [F.bitwise_not("seq")], turn=lowest(turn, inclusive=False))
-    return materialize(
-        ahead.selectExpr(*moves.columns, f"coalesce(turn.seq, {_NEVER}) AS until", "turn.is_sure AS surely_leaves")
-    )
+    ahead = running(moves, ["forecast_id"], [F.bitwise_not("seq")], turn=lowest(turn, inclusive=False))
+    until = f"coalesce(turn.seq, {_NEVER}) AS until"
+    return materialize(ahead.selectExpr(*_MOVE, until, "turn.is_sure AS surely_leaves"))
 
 
 def _judge_first_stays(moves: DataFrame) -> DataFrame:
@@ -110,33 +123,31 @@ def _judge_first_stays(moves: DataFrame) -> DataFrame:
     """
     stays = _with_stay(moves)
     claims = stays.where("slot IS NOT NULL")
-    slots = materialize(
-        claims.groupBy("slot").agg(
-            F.expr("min(seq) AS first_seq"),
-            F.expr(f"coalesce(max(until) FILTER (WHERE seq = {_STORED}), min_by(until, seq)) AS taken_until"),
-            F.expr(f"count_if(seq = {_STORED}) > 1 AS is_shared"),
-        )
+    slots = claims.groupBy("slot").agg(
+        F.expr("min(seq) AS first_seq"),
+        F.expr(f"coalesce(max(until) FILTER (WHERE seq = {_STORED}), min_by(until, seq)) AS taken_until"),
+        F.expr(f"count_if(seq = {_STORED}) > 1 AS is_shared"),
     )
-    claims = claims.join(slots, "slot")
+    claims = salted_join(claims, slots, "slot", "seq")
     holders = claims.where("seq = first_seq").selectExpr("slot", "forecast_id", "until AS own_until")
     is_spent = "seq = first_seq AND surely_leaves AND (until < taken_until OR NOT is_shared)"
-    judged = claims.join(holders, ["slot", "forecast_id"], "left").selectExpr(
+    judged = salted_join(claims, holders, ["slot", "forecast_id"], "seq", "left", sample=stays).selectExpr(
         "seq",
         "forecast_id",
         f"if({is_spent}, NULL, slot) AS slot",
         """CASE WHEN seq > first_seq AND seq < own_until THEN 'accepted'
                 WHEN own_until IS NULL AND seq < taken_until THEN 'refused' END AS verdict""",
     )
-    return materialize(union_all([judged, stays.where("slot IS NULL").select(moves.columns)]))
+    return materialize(union_all([judged, stays.where("slot IS NULL").select(_MOVE)]))
 
 
 def _with_chain(moves: DataFrame, links_per_task: int) -> DataFrame:
     """Add `chain`, which rows share if they are connected through the slots they want."""
     claims = moves.where("slot IS NOT NULL")
-    lowest = materialize(claims.groupBy("slot").agg(F.min("forecast_id").alias("b")))
-    links = claims.join(lowest, "slot").selectExpr("forecast_id AS a", "b")
+    first_rivals = claims.groupBy("slot").agg(F.min("forecast_id").alias("b"))
+    links = salted_join(claims, first_rivals, "slot", "seq").selectExpr("forecast_id AS a", "b")
     chains = connected_components(links, links_per_task).selectExpr("node AS forecast_id", "component AS chain")
-    return moves.join(chains, "forecast_id")
+    return salted_join(moves, chains, "forecast_id", "seq")
 
 
 def _replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from zonecast.relational.skew import salted_join
 from zonecast.scratch import materialize
 
 # Once no more links than this are left, one task finishes sooner than further passes would.
@@ -28,10 +29,11 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     links = _simplified(links)
     while links.count() > links_per_task:
         merges.append(materialize(_lowest_neighbours(links, seed=len(merges))))
-        links = _simplified(_relabelled(_relabelled(links, "a", merges[-1]), "b", merges[-1]))
+        half_done = materialize(_relabelled(links, "a", "b", merges[-1]).distinct())
+        links = _simplified(_relabelled(half_done, "b", "a", merges[-1]))
     labels = materialize(links.repartition(1).mapInArrow(_union_find, "node bigint, component bigint"))
     for merge in reversed(merges):
-        labels = materialize(_relabelled(merge, "component", labels))
+        labels = materialize(_relabelled(merge, "component", "node", labels))
     return labels
 
 
@@ -48,9 +50,10 @@ def _lowest_neighbours(links: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _relabelled(df: DataFrame, column: str, labels: DataFrame) -> DataFrame:
+def _relabelled(df: DataFrame, column: str, other_column: str, labels: DataFrame) -> DataFrame:
     lookup = labels.selectExpr(f"node AS {column}", "component AS _label")
-    return df.join(lookup, column, "left").withColumn(column, F.coalesce("_label", column)).drop("_label")
+    joined = salted_join(df, lookup, column, other_column, "left")
+    return joined.withColumn(column, F.coalesce("_label", column)).drop("_label")
 
 
 def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -47,9 +47,16 @@ def having_keys(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFra
     return df.join(other.select(*keys).distinct(), list(keys), "left_semi")
 
 
+def bounds(df: DataFrame, column: str) -> tuple[Column, Column]:
+    """The least and greatest value of a column as literals, which unlike subqueries reach a Parquet scan."""
+    least, greatest = df.select(F.min(column), F.max(column)).toArrow().columns
+    data_type = df.schema[column].dataType
+    return F.lit(least[0].as_py()).cast(data_type), F.lit(greatest[0].as_py()).cast(data_type)
+
+
 def within_range(df: DataFrame, other: DataFrame, column: str) -> DataFrame:
     """The rows within the range that `other` spans in a column, so that a scan skips unrelated history."""
-    return df.where(F.col(column).between(scalar(other, f"min({column})"), scalar(other, f"max({column})")))
+    return df.where(F.col(column).between(*bounds(other, column)))
 
 
 def compute_once(df: DataFrame, kept: Sequence[Column | str], computed: Mapping[str, Column]) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from zonecast.functions.times import micros, utc_date
 from zonecast.operators.notifications import decode_notifications
 from zonecast.operators.reconcile import AUDIT_LEAD, audit_lines, match_audit_lines
-from zonecast.relational.keyed import having_keys, scalar, union_all
+from zonecast.relational.keyed import bounds, having_keys, union_all
 from zonecast.scratch import materialize
 from zonecast.session import in_parallel
 from zonecast.sources.tables import Table
@@ -71,5 +71,5 @@ def _matches(inserts: DataFrame, lines: DataFrame, lead: timedelta) -> DataFrame
 
 def _near(stored: DataFrame, new: DataFrame, before_us: int, after_us: int) -> DataFrame:
     """The stored rows of the new rows' zones, from shortly before those to shortly after."""
-    earliest, latest = scalar(new, f"min(at_us) - {before_us}"), scalar(new, f"max(at_us) + {after_us}")
-    return having_keys(stored.where(F.col("at_us").between(earliest, latest)), new, ["zone_id"])
+    earliest, latest = bounds(new, "at_us")
+    return having_keys(stored.where(F.col("at_us").between(earliest - before_us, latest + after_us)), new, ["zone_id"])

@@ -48,4 +48,5 @@ def take_unseen(run: Run, ledger: Table, rows: DataFrame) -> DataFrame:
     if run.has(ledger):
         rows = materialize(rows)
         rows = rows.join(within_range(run.read(ledger), rows, "seq"), "seq", "left_anti")
-    return run.record(ledger, rows)
+    # Sorted files let a later batch skip all that lies outside its range of `seq`.
+    return run.record(ledger, rows.sortWithinPartitions("seq"))

@@ -19,7 +19,7 @@ from zonecast.jobs.mailing import MAIL_QUEUE, MailSettings, mail_bursts
 from zonecast.operators.debounce import QUIET, as_bursts, as_spans, cell_spans, merge_spans
 from zonecast.operators.notifications import subscribe
 from zonecast.operators.outbox import MAILING
-from zonecast.relational.keyed import scalar, union_all
+from zonecast.relational.keyed import bounds, union_all
 from zonecast.scratch import materialize
 from zonecast.sources.outputs import MAILINGS, WITHDRAWN
 from zonecast.sources.tables import Table
@@ -68,16 +68,22 @@ def debounce_stream(
 
 def _absorb(run: Run, events: DataFrame, quiet: timedelta) -> None:
     """Merge events into the stored bursts within their reach. A burst that grows at its end is replaced."""
+    quiet_us = micros(quiet)
+
+    def merged(spans: DataFrame) -> DataFrame:
+        return as_bursts(merge_spans(spans, quiet_us), quiet).withColumn("fire_date", utc_date("fire_at"))
+
+    if not run.has(BURSTS):
+        run.replace(BURSTS, merged(cell_spans(events, quiet)))
+        return
+    earliest, latest = bounds(events, "at_us")
     near = run.read(BURSTS).where(
-        (F.col("fire_at") > scalar(events, "timestamp_micros(min(at_us))"))
-        & (F.col("first_at") < scalar(events, f"timestamp_micros(max(at_us) + {micros(quiet)})"))
+        (F.col("fire_at") > F.timestamp_micros(earliest)) & (F.col("first_at") < F.timestamp_micros(latest + quiet_us))
     )
-    bursts = as_bursts(merge_spans(cell_spans(events, quiet).unionByName(as_spans(near)), micros(quiet)), quiet)
-    if run.has(BURSTS):
-        bursts = materialize(bursts)
-        outgrown = run.record(WITHDRAWN, near.join(bursts, MAILING, "left_anti"))
-        bursts = union_all([bursts, outgrown])
-    run.merge(BURSTS, bursts.withColumn("fire_date", utc_date("fire_at")), deleted=F.isnull("n_events"))
+    bursts = materialize(merged(cell_spans(events, quiet).unionByName(as_spans(near))))
+    outgrown = near.join(bursts, MAILING, "left_anti").drop("n_events")
+    run.append(WITHDRAWN, outgrown)
+    run.merge(BURSTS, union_all([bursts, outgrown]), deleted=F.isnull("n_events"))
 
 
 def pending_bursts(tables: Snapshot, channel: str) -> DataFrame:
