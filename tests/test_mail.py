@@ -15,7 +15,7 @@ import pytest
 from tests.support import MORNING, TODAY, at, frame, rows_of
 from zonecast.functions.html import Template
 from zonecast.jobs import delivery
-from zonecast.jobs.delivery import TOO_LARGE, Pace, deliver_outbox, settle_mailings
+from zonecast.jobs.delivery import TOO_LARGE, Sending, deliver_outbox, settle_mailings
 from zonecast.jobs.mailing import MailSettings, mail_bulletin
 from zonecast.operators.outbox import Envelope
 from zonecast.sources.mail import Mail, SmtpTransport, encode_html
@@ -86,7 +86,7 @@ def test_members_get_the_bulletin_once_in_name_order(addressed, tmp_path):
 def test_the_first_refusal_ends_the_mailing(addressed, tmp_path):
     mailbox = Mailbox(tmp_path, refuses="Cy")
 
-    deliver_outbox(addressed, mailbox, Pace(messages_per_connection=2))
+    deliver_outbox(addressed, mailbox, Sending(messages_per_connection=2))
 
     assert mailbox.names() == ["Ada", "Bo"]
     attempts = rows_of(addressed.read(ATTEMPTS), "send_order", "error")
@@ -97,7 +97,7 @@ def test_the_first_refusal_ends_the_mailing(addressed, tmp_path):
 def test_parallel_connections_finish_their_own_stretch_and_start_no_further_wave(addressed, tmp_path):
     mailbox = Mailbox(tmp_path, refuses="Ada")
 
-    deliver_outbox(addressed, mailbox, Pace(connections=2, messages_per_connection=2))
+    deliver_outbox(addressed, mailbox, Sending(connections=2, messages_per_connection=2))
 
     assert mailbox.names() == ["Cy", "Di"]
     assert all("São" in message.get_content() for message in mailbox.messages())
@@ -105,25 +105,43 @@ def test_parallel_connections_finish_their_own_stretch_and_start_no_further_wave
 
 
 def test_a_stopped_delivery_carries_on_after_its_last_wave(addressed, tmp_path, monkeypatch):
-    mailbox, pace = Mailbox(tmp_path), Pace(messages_per_connection=3)
+    mailbox, sending = Mailbox(tmp_path), Sending(messages_per_connection=3)
     waves = iter([delivery._send_wave])
     with monkeypatch.context() as patch, pytest.raises(StopIteration):
         patch.setattr(delivery, "_send_wave", lambda *arguments: next(waves)(*arguments))
-        deliver_outbox(addressed, mailbox, pace)
+        deliver_outbox(addressed, mailbox, sending)
     assert mailbox.names() == NAMES[:3]
 
-    deliver_outbox(addressed, mailbox, pace)
+    deliver_outbox(addressed, mailbox, sending)
 
     assert mailbox.names() == NAMES
 
 
 def test_an_oversized_body_fails_the_mailing_unsent(addressed, tmp_path):
-    deliver_outbox(addressed, Mailbox(tmp_path), Pace(max_body_chars=10))
+    deliver_outbox(addressed, Mailbox(tmp_path), Sending(max_body_chars=10))
 
     assert Mailbox(tmp_path).names() == []
     assert logged(addressed) == [f"Mailing failed: {TOO_LARGE}"]
 
 
+def test_an_oversized_body_is_linked_if_the_archive_is_published(addressed, tmp_path):
+    mailbox = Mailbox(tmp_path)
+
+    deliver_outbox(addressed, mailbox, Sending(max_body_chars=10, archive_url="https://bulletin.example"))
+
+    assert mailbox.names() == NAMES
+    assert '"https://bulletin.example/report_date=2024-02-29/"' in mailbox.messages()[0].get_content()
+
+
+def test_a_null_document_goes_out_blank(warehouse_of, tmp_path):
+    warehouse, mailbox = warehouse_of(**TABLES), Mailbox(tmp_path)
+    mail_bulletin(warehouse, MORNING, MailSettings())
+
+    deliver_outbox(warehouse, mailbox)
+
+    assert [message.get_content() for message in mailbox.messages()] == [""] * 5
+
+
 def test_missing_credentials_fail_the_mailing_before_connecting(addressed):
     deliver_outbox(addressed, SmtpTransport("mail.example", "desk", password=""))
 

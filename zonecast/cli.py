@@ -195,7 +195,8 @@ def _sender(warehouse: Warehouse, args: Namespace) -> Callable[[], None]:
     if not args.smtp_host:
         return lambda: None
     transport = SmtpTransport(args.smtp_host, args.account, os.environ.get(PASSWORD_VARIABLE, ""), args.smtp_port)
-    return lambda: delivery.deliver_outbox(warehouse, transport, delivery.Pace(args.connections))
+    sending = delivery.Sending(args.connections, archive_url=args.archive_url)
+    return lambda: delivery.deliver_outbox(warehouse, transport, sending)
 
 
 def _seconds(text: str) -> timedelta:
@@ -226,7 +227,8 @@ def _parser() -> ArgumentParser:
         _option("--account", default=Envelope.account, help=f"the mail login; its password is ${PASSWORD_VARIABLE}"),
         _option("--smtp-host", help="the mail server; without one, messages stay in the outbox"),
         _option("--smtp-port", type=int, default=SmtpTransport.port),
-        _option("--connections", type=int, default=delivery.Pace.connections, help="how many per mailing at once"),
+        _option("--connections", type=int, default=delivery.Sending.connections, help="how many per mailing at once"),
+        _option("--archive-url", help="where the archive is published; bulletins too large to mail are linked there"),
     ]
     mailing = [
         *rendering,

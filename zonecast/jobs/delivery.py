@@ -12,7 +12,7 @@ from zonecast.jobs.mailing import current_mailings
 from zonecast.operators.logs import outcome_log
 from zonecast.operators.outbox import MAILING
 from zonecast.operators.receipts import delivery_outcomes
-from zonecast.relational.keyed import bounds, within_range
+from zonecast.relational.keyed import bounds, having_keys, union_all, within_range
 from zonecast.scratch import materialize, scratch_scope
 from zonecast.session import in_parallel
 from zonecast.sources.mail import Transport, send_messages
@@ -21,23 +21,27 @@ from zonecast.sources.tables import MEMBERS
 from zonecast.sources.warehouse import Run, Snapshot, Warehouse
 
 TOO_LARGE = "552 message too large"
+_LINK = '<p>This bulletin is too large to mail. <a href="%s/report_date=%s/">Read it online.</a></p>'
 
 
 @dataclass(frozen=True)
-class Pace:
+class Sending:
     """How a mailing goes out: in waves of `messages_per_connection` over each of `connections` at once.
 
     With one connection, nobody after the first refused member is mailed. With more, each takes its own
     stretch of the send order and stops at its own first error, and no further wave begins.
-    A body above `max_body_chars`, which mail servers would refuse, fails without being loaded.
+
+    No mail server accepts a body above `max_body_chars`. In its place members get a link to that day's
+    document under `archive_url`, where you publish the archive; without one the mailing fails.
     """
 
     connections: int = 1
     messages_per_connection: int = 100_000
-    max_body_chars: int = 50_000_000
+    max_body_chars: int = 25_000_000
+    archive_url: str | None = None
 
 
-def deliver_outbox(warehouse: Warehouse, transport: Transport, pace: Pace = Pace()) -> None:
+def deliver_outbox(warehouse: Warehouse, transport: Transport, sending: Sending = Sending()) -> None:
     """Send each mailing's messages in name order until its first error, record the receipts and log the outcome.
 
     Mailings go out side by side. Receipts are committed after every wave, so a later call carries on
@@ -51,7 +55,7 @@ def deliver_outbox(warehouse: Warehouse, transport: Transport, pace: Pace = Pace
                 break
             # A wave writes nothing but receipts, so no other writer can make it fail after it has sent.
             with warehouse.run("deliver_outbox", queue="delivery") as run:
-                run.append(ATTEMPTS, _send_wave(run, pending, transport, pace))
+                run.append(ATTEMPTS, _send_wave(run, pending, transport, sending))
         if not standings.isEmpty():
             warehouse.run_until_committed("settle_mailings", lambda run: _settle(run, standings))
 
@@ -73,28 +77,34 @@ def _standings(tables: Snapshot) -> DataFrame:
     return mailings.join(progress, MAILING, "left").fillna(0, "n_sent").withColumn("status", F.expr(status))
 
 
-def _send_wave(tables: Snapshot, mailings: DataFrame, transport: Transport, pace: Pace) -> DataFrame:
-    size = pace.connections * pace.messages_per_connection
+def _send_wave(tables: Snapshot, mailings: DataFrame, transport: Transport, sending: Sending) -> DataFrame:
+    size = sending.connections * sending.messages_per_connection
     fewest_sent, most_sent = bounds(mailings, "n_sent")
-    wave = (
+    mailings = mailings.withColumn("is_too_large", F.expr(f"coalesce(body_chars, 0) > {sending.max_body_chars}"))
+    wave = materialize(
         within_range(tables.read(OUTBOX), mailings, "fire_at")
         .where(F.col("send_order").between(fewest_sent + 1, most_sent + size))
-        .join(mailings.select(*MAILING, "n_sent", "body_chars"), MAILING)
+        .join(mailings.select(*MAILING, "n_sent", "is_too_large"), MAILING)
         .where(f"send_order - n_sent BETWEEN 1 AND {size}")
-        .withColumn("connection", F.expr(f"(send_order - n_sent - 1) div {pace.messages_per_connection}"))
-    )
-    too_large = F.expr(f"coalesce(body_chars, 0) > {pace.max_body_chars}")
-    last_connection = f"least((n_messages - n_sent - 1) div {pace.messages_per_connection}, {pace.connections - 1})"
-    connections = mailings.where(F.isnotnull("body_chars") & ~too_large).selectExpr(
-        *MAILING, "body_id", f"explode(sequence(0, {last_connection})) AS connection"
+        .withColumn("connection", F.expr(f"(send_order - n_sent - 1) div {sending.messages_per_connection}"))
     )
-    sent = send_messages(wave.where(~too_large), tables.read(BODIES).join(connections, "body_id"), transport)
-    refused = wave.where(too_large & F.expr("send_order = n_sent + 1")).withColumns(
+    is_sendable = F.lit(True) if sending.archive_url else ~F.col("is_too_large")
+    messages = wave.where(is_sendable)
+    connections = materialize(messages.select(*MAILING, "connection", "body_id").distinct())
+    sent = send_messages(messages, _mailed_bodies(tables, mailings, sending).join(connections, "body_id"), transport)
+    refused = wave.where(~is_sendable & F.expr("send_order = n_sent + 1")).withColumns(
         {"sent_at": F.current_timestamp(), "error": F.lit(TOO_LARGE)}
     )
     return sent.unionByName(refused.select(sent.columns))
 
 
+def _mailed_bodies(tables: Snapshot, mailings: DataFrame, sending: Sending) -> DataFrame:
+    """The pieces that go into the mail for each body: its own, a link if it is too large, or none if it is null."""
+    own = having_keys(tables.read(BODIES), mailings.where("body_chars IS NOT NULL AND NOT is_too_large"), ["body_id"])
+    link = F.format_string(_LINK, F.lit(sending.archive_url), F.col("report_date").cast("string"))
+    return union_all([own, mailings.where("is_too_large").select("body_id", link.alias("html")).distinct()])
+
+
 def settle_mailings(warehouse: Warehouse, receipts: DataFrame) -> DataFrame:
     """Settle mailings from the receipts of an outside mailer, and return every mailing's outcome."""
     with warehouse.run("settle_mailings") as run:

@@ -10,13 +10,13 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-_SPLIT_SKEWED_JOINS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
-
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # Unlike the default INT96, these timestamps carry statistics that let scans skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # By default a skewed join stays unsplit whenever the next step could reuse its partitioning.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # One micro-batch compiles more classes than the default of 100, which would compile them anew every time.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression makes building a plan several times slower.
@@ -30,16 +30,6 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def split_skewed_joins(spark: SparkSession) -> None:
-    """Have Spark split a hot join key even where that costs a shuffle, unless the session says otherwise.
-
-    By default a hot key stays in one task whenever the next step could reuse the join's partitioning,
-    which is the case for every join on a zone that is followed by an aggregate per zone and day.
-    """
-    if spark.conf.get(_SPLIT_SKEWED_JOINS, None) is None:
-        spark.conf.set(_SPLIT_SKEWED_JOINS, "true")
-
-
 def shuffle_width(spark: SparkSession) -> int:
     """The number of partitions that the session shuffles into."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

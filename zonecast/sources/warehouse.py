@@ -27,7 +27,6 @@ from zonecast.files import Folder
 from zonecast.relational.days import Days, days_of, on_days
 from zonecast.relational.keyed import having_keys, union_all, upsert
 from zonecast.scratch import scratch_scope
-from zonecast.session import split_skewed_joins
 from zonecast.sources.tables import STORED_TABLES, InputFolder, Table, glob_literal, stream_files
 
 # Runs that change forecasts or the log take turns in this queue.
@@ -184,7 +183,6 @@ class Warehouse:
     """Written tables under `path`, starting from the stored tables in `inputs`, or else from nothing."""
 
     def __init__(self, spark: SparkSession, path: str, inputs: str | None = None) -> None:
-        split_skewed_joins(spark)
         self.spark = spark
         self._inputs = InputFolder(spark, inputs) if inputs else None
         self._folder = Folder(spark, path)
