@@ -9,8 +9,9 @@ from tests.support import MORNING, TODAY, at, frame, rows_of, weather_body
 from zonecast.functions.html import Template
 from zonecast.jobs.edits import apply_edits
 from zonecast.jobs.mailing import MailSettings
+from zonecast.plans.streams import live_bulletin_service
 from zonecast.sources.outputs import BODIES, MAILINGS
-from zonecast.sources.tables import FORECAST_EDITS, NOTIFICATIONS, RESPONSES
+from zonecast.sources.tables import FORECAST_EDITS, MEMBERS, NOTIFICATIONS, RESPONSES
 from zonecast.sources.warehouse import Warehouse
 from zonecast.streaming.listener import ARRIVALS, listen
 from zonecast.streaming.service import clock_from, serve
@@ -82,3 +83,12 @@ def test_the_service_applies_both_feeds_and_its_last_bulletin_shows_them(warehou
 
     assert [html for _, html in mailed_sections(warehouse)[-2:]] == ["<li>Edited</li>", "<li>Fetched</li>"]
     assert sum(n for (n,) in rows_of(warehouse.read(MAILINGS), "n_events")) == 2
+
+
+def test_every_notification_is_mailed_once_to_every_member(spark, data_dirs, tmp_path):
+    warehouse = Warehouse(spark, tmp_path, data_dirs["awkward"])
+
+    mailings = rows_of(live_bulletin_service(spark, data_dirs["awkward"], warehouse), "n_events", "n_messages")
+
+    assert sum(n_events for n_events, _ in mailings) == warehouse.read(NOTIFICATIONS).count() > 0
+    assert {n_messages for _, n_messages in mailings} == {warehouse.read(MEMBERS).count()}

@@ -6,9 +6,10 @@ from datetime import datetime
 import pytest
 
 from tests.awkward import awkward_tables
-from tests.support import MORNING, TODAY, frame, in_order, rows_of
+from tests.support import MORNING, TODAY, frame, in_order, read_input, rows_of
 from zonecast.jobs.loading import dump_tables, import_forecasts, import_log_lines, restore_tables, seed_load
 from zonecast.jobs.maintenance import compact, delete_rows, update_rows
+from zonecast.plans.tables import restore_table_dumps
 from zonecast.sources.outputs import LOG, REFUSED_LINES
 from zonecast.sources.tables import FORECASTS, IMPORT_LINES, MEMBERS, NOTIFICATIONS, STORED_TABLES, ZONE_INFO, ZONES
 
@@ -79,6 +80,18 @@ def test_dumps_restore_exactly(warehouse_of, tmp_path):
         assert rows_of(restored.read(table)) == in_order(tables[table.name])
 
 
+def test_the_profile_of_restored_tables_is_that_of_the_originals(spark, data_dir):
+    expected = []
+    for table in STORED_TABLES:
+        rows = read_input(data_dir, table)
+        for no, (name, data_type) in enumerate(table.types.items()):
+            values = [row[no] for row in rows if row[no] is not None]
+            n_chars = sum(map(len, values)) if data_type == "string" else None
+            expected.append((table.name, name, len(rows), len(rows) - len(values), len(set(values)), n_chars))
+
+    assert rows_of(restore_table_dumps(spark, data_dir)) == in_order(expected)
+
+
 def test_one_malformed_dump_restores_nothing(warehouse_of, tmp_path):
     for table in STORED_TABLES:
         (tmp_path / f"{table.name}.csv").write_text(",".join(table.columns) + "\n")
@@ -128,7 +141,7 @@ def test_compacting_keeps_the_rows_in_fewer_files(spark, warehouse_of):
         with warehouse.run("join") as run:
             run.append(MEMBERS, frame(spark, MEMBERS, [(member, None, None)]))
 
-    compact(warehouse, [MEMBERS, ZONES])
+    compact(warehouse, {MEMBERS: "member_id", ZONES: "zone_id"})
 
     assert rows_of(warehouse.read(MEMBERS), "member_id") == [(0,), (1,), (2,)]
     assert len(warehouse.read(MEMBERS).inputFiles()) == 1

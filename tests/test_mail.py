@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import smtplib
 from contextlib import contextmanager
 from datetime import UTC
@@ -12,12 +13,14 @@ from uuid import uuid4
 
 import pytest
 
-from tests.support import MORNING, TODAY, at, frame, rows_of
+from tests.support import MORNING, TODAY, at, frame, rows_of, run_sql
 from zonecast.functions.html import Template
 from zonecast.jobs import delivery
 from zonecast.jobs.delivery import TOO_LARGE, Sending, deliver_outbox, settle_mailings
 from zonecast.jobs.mailing import MailSettings, mail_bulletin
 from zonecast.operators.outbox import Envelope
+from zonecast.plans import mail as plans
+from zonecast.plans.sql import equivalent_sql
 from zonecast.sources.mail import Mail, SmtpTransport, encode_html
 from zonecast.sources.outputs import ATTEMPTS, LOG, OUTBOX
 from zonecast.sources.tables import RECEIPTS
@@ -148,6 +151,21 @@ def test_missing_credentials_fail_the_mailing_before_connecting(addressed):
     assert logged(addressed) == ["Mailing failed: mail credentials are not set"]
 
 
+def test_each_mailing_is_sent_up_to_its_first_malformed_address(spark, data_dir):
+    outbox = rows_of(run_sql(data_dir, equivalent_sql("dispatch_stream")), "fire_at", "send_order", "recipient")
+    expected, failed = [], set()
+    for fire_at, send_order, recipient in outbox:
+        if fire_at in failed:
+            expected.append((fire_at, send_order, "skipped"))
+        elif re.fullmatch(r"\s*[^@\s]+@[^@\s]+\s*", recipient or ""):
+            expected.append((fire_at, send_order, "sent"))
+        else:
+            expected.append((fire_at, send_order, "refused"))
+            failed.add(fire_at)
+
+    assert rows_of(plans.deliver_outbox(spark, data_dir), "fire_at", "send_order", "status") == expected
+
+
 def test_no_members_is_a_logged_failure(warehouse_of):
     warehouse = warehouse_of()
 

@@ -30,17 +30,16 @@ from zonecast.streaming import forecasts, listener, service
 PASSWORD_VARIABLE = "ZONECAST_SMTP_PASSWORD"
 
 _EDITABLE = {table.name: table for table in loading.SEED_TABLES}
-# The tables to which every run adds a few files.
-_GROWING = (
-    outputs.LOG,
-    outputs.FORECAST_CHANGES,
-    outputs.MAILINGS,
-    outputs.WITHDRAWN,
-    outputs.ATTEMPTS,
-    forecasts.OBSERVATIONS,
-    forecasts.TAKEN_EDITS,
-    listener.ARRIVALS,
-)
+# The tables to which every run adds a few files, and the column by which each is searched.
+_GROWING = {
+    outputs.LOG: "log_id",
+    outputs.FORECAST_CHANGES: "forecast_id",
+    outputs.MAILINGS: "fire_at",
+    outputs.WITHDRAWN: "fire_at",
+    forecasts.OBSERVATIONS: "seq",
+    forecasts.TAKEN_EDITS: "seq",
+    listener.ARRIVALS: "seq",
+}
 
 
 def refresh(warehouse: Warehouse, args: Namespace) -> None:
@@ -110,8 +109,10 @@ def dispatch(warehouse: Warehouse, args: Namespace) -> None:
 
 def listen(warehouse: Warehouse, args: Namespace) -> None:
     """Keep following the notifications, and mail a bulletin whenever they have fallen silent."""
-    notifications = _notifications(warehouse, args)
-    listener.listen(warehouse, notifications, _mail_settings(args), after_firing=_sender(warehouse, args))
+    send = _sender(warehouse, args)
+    # A listener that was stopped may have left mail in the outbox.
+    send()
+    listener.listen(warehouse, _notifications(warehouse, args), _mail_settings(args), after_firing=send)
 
 
 def serve(warehouse: Warehouse, args: Namespace) -> None:

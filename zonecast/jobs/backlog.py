@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonecast.functions.times import micros, utc_date
-from zonecast.jobs.mailing import MailSettings, issue_mailings, memberless_log
+from zonecast.jobs.mailing import MailSettings, issue_mailings, memberless_log, new_body_id
 from zonecast.jobs.refresh import apply_observations
 from zonecast.operators.debounce import cell_spans, join_spans, merge_spans
 from zonecast.operators.forecasts import latest_per_zone
@@ -29,7 +29,7 @@ def weather_to_outbox(warehouse: Warehouse, responses: DataFrame, settings: Mail
             {"channel": F.lit(settings.channel), "at_us": F.unix_micros("run_at")}
         )
         bursts = materialize(_numbered_bursts(writes, settings))
-        body_id = F.expr(f"concat_ws('/', {run.version}, report_date, burst_no)")
+        body_id = new_body_id(run, "report_date", "burst_no")
         mailings = bursts.withColumn("body_id", body_id)
         weather = _weather_at_firings(run.read(FORECASTS), writes, bursts, settings).withColumn("body_id", body_id)
         in_parallel(

@@ -100,7 +100,8 @@ def _send_wave(tables: Snapshot, mailings: DataFrame, transport: Transport, send
 
 def _mailed_bodies(tables: Snapshot, mailings: DataFrame, sending: Sending) -> DataFrame:
     """The pieces that go into the mail for each body: its own, a link if it is too large, or none if it is null."""
-    own = having_keys(tables.read(BODIES), mailings.where("body_chars IS NOT NULL AND NOT is_too_large"), ["body_id"])
+    mailable = mailings.where("body_chars IS NOT NULL AND NOT is_too_large")
+    own = having_keys(within_range(tables.read(BODIES), mailable, "body_id"), mailable, ["body_id"])
     link = F.format_string(_LINK, F.lit(sending.archive_url), F.col("report_date").cast("string"))
     return union_all([own, mailings.where("is_too_large").select("body_id", link.alias("html")).distinct()])
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonecast.functions.html import PLAIN, Template
@@ -54,9 +54,14 @@ def mail_bulletin(warehouse: Warehouse, fire_at: datetime, settings: MailSetting
         mail_bursts(run, burst, settings)
 
 
+def new_body_id(run: Run, *columns: str) -> Column:
+    """A name for the body that `columns` identify within a run. Later runs' names sort after earlier ones."""
+    return F.concat_ws("/", F.lit(f"{run.version:08d}"), *columns)
+
+
 def mail_bursts(run: Run, bursts: DataFrame, settings: MailSettings) -> None:
     """Issue a mailing per burst, with its day's bulletin as it is now. Bursts of one day share the body."""
-    body_id = F.expr(f"concat_ws('/', {run.version}, report_date)")
+    body_id = new_body_id(run, "report_date")
     mailings = bursts.withColumn("report_date", utc_date("fire_at")).withColumn("body_id", body_id)
     forecasts = latest_per_zone(run.read(FORECASTS, days_of(mailings, "report_date")))
     weather = forecasts.withColumnRenamed("forecast_date", "report_date").withColumn("body_id", body_id)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -66,8 +66,11 @@ def _reported(run: Run, table: Table, rows: DataFrame) -> DataFrame:
     return judged
 
 
-def compact(warehouse: Warehouse, tables: Sequence[Table]) -> None:
-    """Rewrite tables that many small runs have added to, so that readers open a few large files instead."""
+def compact(warehouse: Warehouse, sort_columns: Mapping[Table, str]) -> None:
+    """Rewrite tables that many small runs have added to as a few large files.
+
+    Each is sorted by the column that its readers filter on, so that they can still skip most of it.
+    """
     with warehouse.run("compact") as run:
-        for table in filter(run.has, tables):
-            run.replace(table, run.read(table).hint("rebalance"))
+        for table in filter(run.has, sort_columns):
+            run.replace(table, run.read(table).orderBy(sort_columns[table]))

@@ -10,13 +10,11 @@ from pyspark.sql import functions as F
 from zonecast.functions.text import folded, matches
 from zonecast.relational.keyed import fan_out, scalar
 from zonecast.relational.numbering import nulls_last, number_rows
+from zonecast.sources.mail import ADDRESS_PATTERN
 
 # What identifies a mailing.
 MAILING = ["channel", "fire_at"]
 
-# The least that any mail server demands: one @, with text but no blanks on both sides.
-_ADDRESS = r" *[^@\x00-\x20]+@[^@\x00-\x20]+ *"
-
 
 @dataclass(frozen=True)
 class Envelope:
@@ -35,7 +33,8 @@ def ordered_recipients(members: DataFrame, collation: str | None = None) -> Data
 
 def check_addresses(members: DataFrame) -> DataFrame:
     """Members whose address is `missing` or `malformed`, with `n_behind`: how many their refusal would cut off."""
-    problem = F.when(folded("recipient").isNull(), "missing").when(~matches("recipient", _ADDRESS), "malformed")
+    address = F.col("recipient")
+    problem = F.when(folded(address).isNull(), "missing").when(~matches(address, ADDRESS_PATTERN), "malformed")
     n_behind = scalar(members, "count(*)") - F.col("send_order")
     return (
         ordered_recipients(members)

@@ -7,15 +7,17 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonecast.jobs import backlog
-from zonecast.jobs.delivery import settle_mailings
-from zonecast.jobs.mailing import MailSettings, current_mailings, mail_bulletin
+from zonecast.jobs import backlog, delivery
+from zonecast.jobs.mailing import MailSettings, current_mailings, mail_bulletin, mail_bursts
 from zonecast.jobs.refresh import RUN_TIME
 from zonecast.operators import outbox, receipts
+from zonecast.operators.debounce import debounce
 from zonecast.operators.notifications import subscribe
 from zonecast.plans.common import REPORT_DATE, trial_warehouse
-from zonecast.sources.outputs import MAILINGS, OUTBOX
-from zonecast.sources.tables import MEMBERS, RECEIPTS, RESPONSES, load_table, load_tables
+from zonecast.scratch import materialize
+from zonecast.sources.mail import Transport, dry_run_transport
+from zonecast.sources.outputs import ATTEMPTS, MAILINGS, OUTBOX
+from zonecast.sources.tables import MEMBERS, NOTIFICATIONS, RECEIPTS, RESPONSES, load_table, load_tables
 
 
 def ordered_recipients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,10 +50,28 @@ def weather_to_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def deliver_outbox(
+    spark: SparkSession,
+    data_dir: str,
+    transport: Transport = dry_run_transport,
+    sending: delivery.Sending = delivery.Sending(archive_url="https://bulletin.example"),
+) -> DataFrame:
+    """Mail every burst, by default as a dry run, and list each message as `sent`, `refused` or `skipped`."""
+    warehouse = trial_warehouse(spark, data_dir, "deliver_outbox")
+    bursts = materialize(debounce(subscribe(warehouse.inputs.read(NOTIFICATIONS))))
+    with warehouse.run("mail_bursts") as run:
+        mail_bursts(run, bursts, MailSettings())
+    delivery.deliver_outbox(warehouse, transport, sending)
+    message = [*outbox.MAILING, "member_id", "send_order"]
+    status = "CASE WHEN sent_at IS NULL THEN 'skipped' WHEN error IS NULL THEN 'sent' ELSE 'refused' END AS status"
+    attempted = warehouse.read(OUTBOX).join(warehouse.read(ATTEMPTS), message, "left")
+    return attempted.selectExpr(*message, "recipient", status, "error")
+
+
 def delivery_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Settle each mailing from its receipts, and log how it went."""
     warehouse = trial_warehouse(spark, data_dir, "delivery_outcomes")
-    return settle_mailings(warehouse, warehouse.inputs.read(RECEIPTS))
+    return delivery.settle_mailings(warehouse, warehouse.inputs.read(RECEIPTS))
 
 
 def resend_list(spark: SparkSession, data_dir: str) -> DataFrame:

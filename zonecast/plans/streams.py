@@ -64,9 +64,11 @@ def dispatch_stream(spark: SparkSession, data_dir: str, warehouse: Warehouse | N
     )
 
 
-def live_bulletin_service(spark: SparkSession, data_dir: str, run_date: date = REPORT_DATE) -> DataFrame:
+def live_bulletin_service(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, run_date: date = REPORT_DATE
+) -> DataFrame:
     """Run writers and listener side by side from the morning of `run_date`, and sum up the resulting mailings."""
-    warehouse = trial_warehouse(spark, data_dir, "live_service")
+    warehouse = warehouse or trial_warehouse(spark, data_dir, "live_service")
     feeds = [warehouse.inputs.stream(table) for table in (RESPONSES, FORECAST_EDITS)]
     service.serve(warehouse, *feeds, MailSettings(), clock=service.clock_from(datetime.combine(run_date, RUN_TIME)))
     return current_mailings(warehouse.snapshot()).drop("channel", "body_id")

@@ -11,7 +11,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from zonecast.files import Folder
+from zonecast.files import Folder, glob_literal
 
 _scope: ContextVar[tuple[SparkSession, str] | None] = ContextVar("scratch_scope", default=None)
 
@@ -42,7 +42,7 @@ def materialize(df: DataFrame) -> DataFrame:
     spark, root = _scope.get() or (df.sparkSession, checkpoint_root(df.sparkSession))
     path = f"{root}/step-{uuid4().hex}"
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return spark.read.schema(df.schema).parquet(glob_literal(path))
 
 
 @contextmanager

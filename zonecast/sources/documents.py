@@ -9,6 +9,7 @@ from itertools import groupby
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from zonecast.files import glob_literal
 from zonecast.relational.numbering import Order
 from zonecast.session import shuffle_width
 
@@ -34,7 +35,7 @@ def document_digests(spark: SparkSession, folder: str) -> DataFrame:
     MD5 cannot be computed in parts and combined, so one task streams a document's files through it,
     holding one batch at a time. Different documents are digested in parallel.
     """
-    parts = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    parts = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(glob_literal(folder))
     return (
         parts.selectExpr(
             r"date(regexp_extract(path, 'report_date=([^/]+)/[^/]+$')) AS report_date",

@@ -6,6 +6,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from zonecast.files import glob_literal
 from zonecast.sources.tables import Table
 
 _DIALECT = {
@@ -31,4 +32,4 @@ def read_dump(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """Read `<folder>/<name>.csv` under the table's schema. A wrong header or a malformed row is an error."""
     # Spark also reads quoted text equal to `nullValue` as null, so that must be text which cannot occur.
     reader = spark.read.options(**_DIALECT, multiLine=True, nullValue=uuid4().hex, enforceSchema=False)
-    return reader.csv(f"{folder}/{table.name}.csv", schema=table.schema, mode="FAILFAST")
+    return reader.csv(f"{glob_literal(folder)}/{table.name}.csv", schema=table.schema, mode="FAILFAST")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import smtplib
 import ssl
 from collections.abc import Callable, Iterator
@@ -17,6 +18,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from zonecast.session import shuffle_width
+
+# The least that any mail server demands of an address: one @, with text but no blanks on both sides.
+ADDRESS_PATTERN = r" *[^@\x00-\x20]+@[^@\x00-\x20]+ *"
+
 _CONNECTION = ["channel", "fire_us", "connection"]
 # A document's reading order. Arrow, too, sorts text by code points, and it puts nulls last.
 _PIECE_ORDER = ["part", "label", "zone_id", "info_id"]
@@ -71,6 +77,17 @@ class SmtpTransport:
             yield lambda mail: connection.sendmail(mail.sender, [mail.recipient], mail.as_bytes())
 
 
+@contextmanager
+def dry_run_transport() -> Iterator[Callable[[Mail], object]]:
+    """Sends nothing, but refuses the addresses that every mail server would."""
+
+    def check(mail: Mail) -> None:
+        if not re.fullmatch(ADDRESS_PATTERN, mail.recipient):
+            raise ValueError("553 malformed address")
+
+    yield check
+
+
 def encode_html(html: str) -> bytes:
     """A document as a UTF-8 MIME part."""
     part = EmailMessage(policy=SMTP)
@@ -101,9 +118,12 @@ def send_messages(messages: DataFrame, pieces: DataFrame, transport: Transport)
     keys = ["channel", F.unix_micros("fire_at").alias("fire_us"), "connection"]
     outboxes = messages.select(*keys, "member_id", "send_order", "recipient", "sender", "subject")
     bodies = pieces.select(*keys, *_PIECE_ORDER, "html")
+    # The width is fixed, or Spark would put all connections into one task because their rows are small.
+    width = shuffle_width(messages.sparkSession)
     return (
-        outboxes.groupBy(_CONNECTION)
-        .cogroup(bodies.groupBy(_CONNECTION))
+        outboxes.repartition(width, *_CONNECTION)
+        .groupBy(_CONNECTION)
+        .cogroup(bodies.repartition(width, *_CONNECTION).groupBy(_CONNECTION))
         .applyInArrow(send_all, _RECEIPT_SCHEMA)
         .withColumns({"fire_at": F.timestamp_micros("fire_us"), "sent_at": F.timestamp_micros("sent_us")})
         .drop("fire_us", "sent_us")

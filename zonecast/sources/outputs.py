@@ -52,7 +52,7 @@ OUTBOX = Table(
 BODIES = Table(
     "bodies", "body_id string, part int, label string, zone_id bigint, info_id bigint, html string, n_chars int"
 )
-# Mailings whose burst a late notification extended; the longer burst has a mailing of its own.
+# Bursts that a later notification extended. If one was already mailed, the longer burst's mailing replaces it.
 WITHDRAWN = Table("withdrawn", "channel string, fire_at timestamp")
 # A receipt per attempt, and where each mailing stands.
 ATTEMPTS = Table(RECEIPTS.name, f"{RECEIPTS.schema}, send_order bigint")

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from zonecast.files import Folder
+from zonecast.files import Folder, glob_literal
 from zonecast.session import shuffle_width
 
 
@@ -108,11 +107,6 @@ ZONE_DAY = ["zone_id", "forecast_date"]
 _BATCH_FILES_PER_PARTITION = 32
 
 
-def glob_literal(path: str) -> str:
-    """A path as a glob that matches only itself."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
-
-
 def stream_files(spark: SparkSession, glob: str, table: Table) -> DataFrame:
     """Follow the Parquet files that match a glob, or lie in folders that match it."""
     # A long backlog is worked off in several batches, so that a stop loses little.

@@ -23,11 +23,11 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from zonecast.files import Folder
+from zonecast.files import Folder, glob_literal
 from zonecast.relational.days import Days, days_of, on_days
 from zonecast.relational.keyed import having_keys, union_all, upsert
 from zonecast.scratch import scratch_scope
-from zonecast.sources.tables import STORED_TABLES, InputFolder, Table, glob_literal, stream_files
+from zonecast.sources.tables import STORED_TABLES, InputFolder, Table, stream_files
 
 # Runs that change forecasts or the log take turns in this queue.
 WRITER_QUEUE = "writers"
