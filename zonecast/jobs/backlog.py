@@ -9,7 +9,7 @@ from zonecast.functions.times import micros, utc_date
 from zonecast.jobs.mailing import MailSettings, issue_mailings, memberless_log, new_body_id
 from zonecast.jobs.refresh import apply_observations
 from zonecast.operators.debounce import cell_spans, join_spans, merge_spans
-from zonecast.operators.forecasts import latest_per_zone
+from zonecast.operators.forecasts import stored_weather
 from zonecast.operators.observations import parse_observations
 from zonecast.relational.keyed import latest, union_all, within_range
 from zonecast.scratch import materialize
@@ -61,7 +61,7 @@ def _weather_at_firings(
     in_time = join_spans(writes, bursts, settings.quiet).where("report_date = forecast_date")
     written = latest(in_time, [*ZONE_DAY, "burst_no"], "seq")
     days = bursts.groupBy(F.col("report_date").alias("forecast_date")).agg(F.max("burst_no").alias("last_no"))
-    stored = latest_per_zone(within_range(forecasts, days, "forecast_date")).withColumn("burst_no", F.lit(0))
+    stored = stored_weather(within_range(forecasts, days, "forecast_date")).selectExpr("*", "stored.*", "0 AS burst_no")
     through_day = Window.partitionBy(ZONE_DAY).orderBy("burst_no")
     # `days` has one row per calendar day. The width is fixed because the narrow rows grow into documents.
     return (

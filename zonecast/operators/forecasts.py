@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from zonecast.relational.keyed import latest, scalar
 from zonecast.relational.numbering import assign_ids
+from zonecast.relational.skew import find_hot_keys
 from zonecast.scratch import materialize
 from zonecast.sources.tables import ZONE_DAY
 
@@ -19,11 +20,20 @@ PLAUSIBLE_C = (-90, 60)
 def latest_per_zone(forecasts: DataFrame, as_of: date | None = None) -> DataFrame:
     """The forecast that counts for each zone and day: the one with the highest id.
 
-    With `as_of` only that day is read; there is no falling back on an earlier one. The result has one
-    row per zone and day however skewed the table is, so a window over one zone is bounded by the calendar.
+    With `as_of` only that day is read; there is no falling back on an earlier one. The rows are shuffled
+    by zone alone, which the windows, aggregates and joins per zone that follow all reuse. A hot zone is
+    first reduced to one row per day, so no task gets more of it than the calendar has days.
     """
-    dated = forecasts.where("zone_id IS NOT NULL AND forecast_date IS NOT NULL")
-    return latest(dated.where(F.col("forecast_date") == as_of) if as_of else dated, ZONE_DAY, "forecast_id")
+    dated = _dated(forecasts if as_of is None else forecasts.where(F.col("forecast_date") == as_of))
+    if hot := find_hot_keys(dated, ["zone_id"], F.col("forecast_id")):
+        dated = dated.where(~hot.is_hot).unionByName(latest(dated.where(hot.is_hot), ZONE_DAY, "forecast_id"))
+    next_date = F.lead("forecast_date").over(Window.partitionBy("zone_id").orderBy("forecast_date", "forecast_id"))
+    return dated.withColumn("next_date", next_date).where("NOT next_date <=> forecast_date").drop("next_date")
+
+
+def _dated(forecasts: DataFrame) -> DataFrame:
+    keyed = forecasts.where("zone_id IS NOT NULL AND forecast_date IS NOT NULL")
+    return keyed.select(*ZONE_DAY, "forecast_id", "conditions", "temp_c")
 
 
 def readings(forecasts: DataFrame) -> DataFrame:
@@ -59,7 +69,8 @@ def stale_overwrites(observations: DataFrame) -> DataFrame:
 
 def stored_weather(forecasts: DataFrame) -> DataFrame:
     """What an upsert finds at each zone and day: the `forecast_id`, and its weather as the struct `stored`."""
-    return latest_per_zone(forecasts).selectExpr(*ZONE_DAY, "forecast_id", "struct(conditions, temp_c) AS stored")
+    current = latest(_dated(forecasts), ZONE_DAY, "forecast_id")
+    return current.selectExpr(*ZONE_DAY, "forecast_id", "struct(conditions, temp_c) AS stored")
 
 
 def upsert_rows(forecasts: DataFrame, winners: DataFrame, last_id: int) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from zonecast.jobs.mailing import MailSettings, current_mailings
 from zonecast.jobs.refresh import RUN_TIME
-from zonecast.operators.forecasts import latest_per_zone
+from zonecast.operators.forecasts import stored_weather
 from zonecast.operators.notifications import subscribe
 from zonecast.operators.outbox import MAILING
 from zonecast.plans.common import REPORT_DATE, trial_warehouse
@@ -30,10 +30,10 @@ def refresh_stream(spark: SparkSession, data_dir: str, warehouse: Warehouse | No
     usable = warehouse.read(forecasts.OBSERVATIONS).where("error_kind IS NULL")
     was_stored = F.col("forecast_id") <= scalar(warehouse.inputs.read(FORECASTS), "max(forecast_id)")
     return (
-        latest_per_zone(within_range(warehouse.read(FORECASTS), usable, "forecast_date"))
+        stored_weather(within_range(warehouse.read(FORECASTS), usable, "forecast_date"))
         .join(usable.groupBy(ZONE_DAY).agg(F.count("*").alias("n_writes")), ZONE_DAY)
         .withColumn("stored_id", F.when(was_stored, F.col("forecast_id")))
-        .select(*ZONE_DAY, "conditions", "temp_c", "stored_id", "n_writes")
+        .select(*ZONE_DAY, "stored.*", "stored_id", "n_writes")
     )
 
 
