@@ -21,17 +21,8 @@ from zonecast.sources.tables import FORECASTS, RESPONSES, load_table
 READINGS = "zone_id bigint, forecast_date date, temp_c int"
 
 
-def over_readings(data_dir, statement):
-    return rows_of(run_sql(data_dir, f"WITH readings AS ({equivalent_sql('readings')}) {statement}"))
-
-
 def test_temperature_is_predicted_for_every_held_out_day_that_follows_a_reading(spark, data_dir):
-    expected = over_readings(
-        data_dir,
-        """SELECT today.zone_id, today.forecast_date, today.temp_c AS actual_c, yesterday.temp_c AS previous_c
-           FROM readings today JOIN readings yesterday USING (zone_id)
-           WHERE today.forecast_date = yesterday.forecast_date + 1 AND today.forecast_date >= '2024-02-15'""",
-    )
+    expected = rows_of(run_sql(data_dir, equivalent_sql("held_out_temperatures")))
 
     predictions = rows_of(weather.next_day_temperature(spark, data_dir))
 
@@ -52,11 +43,7 @@ def test_temperature_beats_no_change_and_never_sees_the_future(spark, data_dirs)
 
 
 def test_every_held_out_call_has_a_risk(spark, data_dir):
-    expected = run_sql(
-        data_dir,
-        f"""SELECT zone_id, run_at, first(error IS NOT NULL ORDER BY seq) FROM ({equivalent_sql("distinct_responses")})
-            WHERE run_at >= '2024-03-15' GROUP BY ALL""",
-    )
+    expected = run_sql(data_dir, equivalent_sql("held_out_calls"))
 
     risks = rows_of(weather.fetch_failure_risk(spark, data_dir))
 
@@ -81,9 +68,7 @@ def test_risk_ranks_failures_first_is_calibrated_and_never_sees_the_future(spark
 
 
 def test_climates_are_a_converged_clustering_of_the_zones(spark, data_dir):
-    expected = over_readings(
-        data_dir, "SELECT zone_id, avg(temp_c), stddev_pop(temp_c) FROM readings GROUP BY ALL HAVING count(*) >= 10"
-    )
+    expected = rows_of(run_sql(data_dir, equivalent_sql("climate_points")))
 
     rows = rows_of(weather.climate_clusters(spark, data_dir))
 

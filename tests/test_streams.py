@@ -24,6 +24,7 @@ FEEDS_OF = {
     "refresh_stream": ["responses"],
     "latest_weather_stream": ["responses"],
     "failure_rate_stream": ["responses"],
+    "outage_alert_stream": ["responses"],
     "forecast_replica_stream": ["forecast_edits"],
     "debounce_stream": ["notifications"],
     "dispatch_stream": ["notifications"],
@@ -67,7 +68,7 @@ def run_with_stops(spark, folder, name):
     return run(Warehouse), Warehouse(spark, folder / "warehouse", inputs)
 
 
-@pytest.mark.parametrize("name", sorted(FEEDS_OF.keys() - {"refresh_stream"}))
+@pytest.mark.parametrize("name", sorted(FEEDS_OF.keys() - {"refresh_stream", "outage_alert_stream"}))
 def test_batches_and_restarts_do_not_change_the_result(spark, data_dirs, tmp_path, name):
     statement = equivalent_sql("debounce" if name == "debounce_stream" else name)
 
@@ -98,6 +99,13 @@ def test_a_resumed_refresh_loses_and_doubles_no_output(spark, data_dirs, tmp_pat
         assert len(ids) == len(set(ids))
 
 
+def test_outage_sketches_survive_restarts(spark, data_dirs, tmp_path):
+    """With this few zones the sketches are exact."""
+    result, _ = run_with_stops(spark, tmp_path, "outage_alert_stream")
+
+    assert rows_of(result) == rows_of(run_sql(data_dirs["awkward"], equivalent_sql("hourly_failing_zones")))
+
+
 def test_a_late_notification_that_joins_two_mailed_bursts_withdraws_the_first(warehouse_of):
     warehouse = warehouse_of(notifications=[(1, "bulletin_mail", at(0), ""), (2, "bulletin_mail", at(3), "{")])
 

@@ -1,5 +1,6 @@
 """Plain DuckDB statements of what the queries return, for checking them against a second engine.
 
+Most are named after their query; the others are steps that several share, or the exact part of an estimate.
 A statement whose first line is `-- uses: a, b` reads the statements `a.sql` and `b.sql` as tables.
 """
 

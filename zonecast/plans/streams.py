@@ -88,6 +88,13 @@ def failure_rate_stream(spark: SparkSession, data_dir: str, warehouse: Warehouse
     return warehouse.read(monitors.FAILURE_RATES)
 
 
+def outage_alert_stream(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Hour by hour, about how many zones the service failed for, with alerts for wide outages."""
+    warehouse = warehouse or trial_warehouse(spark, data_dir, "outage_alerts")
+    monitors.outage_alert_stream(warehouse, warehouse.inputs.stream(RESPONSES)).awaitTermination()
+    return warehouse.read(monitors.OUTAGE_ALERTS)
+
+
 def delivery_progress_stream(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Each mailing's progress, followed as its receipts arrive."""
     warehouse = warehouse or trial_warehouse(spark, data_dir, "delivery_progress")

@@ -1,7 +1,7 @@
 """Applying each micro-batch to a warehouse exactly once.
 
-Rows may land weeks late and must still count, so no watermark could bound a state store. State is
-kept in warehouse tables instead, of which a batch reads only the range that it touches.
+Most jobs must count rows that land weeks late, so no watermark could bound a state store. They keep
+their state in warehouse tables instead, of which a batch reads only the range that it touches.
 """
 
 from __future__ import annotations
@@ -29,15 +29,19 @@ def follow(
     """Start a job that applies each batch in a run of its own.
 
     It looks for new files `every` so often or, without that, works off what has landed and stops.
-    After a stop Spark hands out the last batch again; if its run was committed, it is skipped.
+    After a stop Spark hands out the last batch again; if its run was committed, it is not applied twice.
     """
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         name = f"{job}-{batch_id}"
         if not warehouse.has_run(name):
             warehouse.run_until_committed(name, lambda run: apply(run, batch), queue)
+        else:
+            # A stream that aggregates saves its state only when the batch is computed.
+            batch.write.format("noop").mode("append").save()
 
-    writer = stream.writeStream.foreachBatch(apply_once).option("checkpointLocation", warehouse.checkpoint_path(job))
+    writer = stream.writeStream.outputMode("update").foreachBatch(apply_once)
+    writer = writer.option("checkpointLocation", warehouse.checkpoint_path(job))
     if every is None:
         return writer.trigger(availableNow=True).start()
     return writer.trigger(processingTime=f"{every // timedelta(milliseconds=1)} milliseconds").start()

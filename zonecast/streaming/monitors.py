@@ -1,4 +1,4 @@
-"""Streams that keep small status tables current: weather, error rates and delivery progress."""
+"""Streams that keep small status tables current: weather, error rates, outages and delivery progress."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from zonecast.functions.sketches import distinct_sketch
 from zonecast.operators.observations import read_bodies
 from zonecast.operators.outbox import MAILING
 from zonecast.operators.receipts import delivery_progress, member_results
@@ -35,6 +36,11 @@ FAILURE_RATES = Table(
     "window_start timestamp, n_responses bigint, n_errors bigint, error_rate double, alert boolean",
     key=("window_start",),
 )
+OUTAGE_ALERTS = Table(
+    "outage_alerts",
+    "hour_start timestamp, approx_asked bigint, approx_failing bigint, alert boolean",
+    key=("hour_start",),
+)
 
 # What each batch's receipts said about each mailing and member.
 MEMBER_RESULTS = Table(
@@ -104,6 +110,35 @@ def failure_rate_stream(
     return follow(calls, warehouse, "failure_rate", apply, every, _QUEUE)
 
 
+def outage_alert_stream(
+    warehouse: Warehouse,
+    responses: DataFrame,
+    every: timedelta | None = None,
+    lateness: str = "90 days",
+    alert_above: float = 0.2,
+) -> StreamingQuery:
+    """Keep about how many zones were asked and failed each hour, with an `alert` where the outage is wide.
+
+    Counting zones keeps one much-polled zone from raising or hiding an alert. Sketches ignore copies, so
+    this needs no ledger: Spark's state holds two sketches per hour, until it is `lateness` behind the newest.
+    """
+    failing_zone = F.when(F.isnotnull("error"), F.col("zone_id"))
+    hours = (
+        responses.withWatermark("run_at", lateness)
+        .groupBy(F.window("run_at", "1 hour"))
+        .agg(
+            F.hll_sketch_estimate(distinct_sketch("zone_id")).alias("approx_asked"),
+            F.hll_sketch_estimate(distinct_sketch(failing_zone)).alias("approx_failing"),
+        )
+        .selectExpr("*", "window.start AS hour_start", f"approx_failing > {alert_above} * approx_asked AS alert")
+    )
+
+    def apply(run: Run, changed_hours: DataFrame) -> None:
+        run.merge(OUTAGE_ALERTS, materialize(changed_hours))
+
+    return follow(hours, warehouse, "outage_alerts", apply, every, _QUEUE)
+
+
 def delivery_progress_stream(
     warehouse: Warehouse, receipts: DataFrame, every: timedelta | None = None
 ) -> StreamingQuery:
