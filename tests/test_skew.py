@@ -42,6 +42,12 @@ def test_a_salted_join_spreads_the_hot_key(spark, uncoalesced, setting):
     assert max(task_shares(joined.withColumn("task", F.spark_partition_id()).where("key = 0"))) < 0.6
 
 
+def test_a_salted_join_spreads_the_hot_key_also_when_its_rows_are_broadcast(spark):
+    joined = salted_join(F.broadcast(skewed(spark)), spark.range(900).toDF("key"), "key", "id")
+
+    assert max(task_shares(joined.withColumn("task", F.spark_partition_id()).where("key = 0"))) < 0.6
+
+
 def test_fanning_out_one_item_uses_all_tasks(spark):
     pairs = fan_out(spark.range(1).toDF("item"), spark.range(4000), "id")
 

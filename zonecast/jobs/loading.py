@@ -14,26 +14,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonecast.functions.times import instant
-from zonecast.jobs.edits import write_edits
+from zonecast.jobs.journal import journal_changes
+from zonecast.operators.changes import as_inserts
+from zonecast.operators.edits import judge_inserts
 from zonecast.operators.imports import read_lines
 from zonecast.operators.rules import cut_to_limits, with_zone_check
-from zonecast.relational.keyed import scalar
+from zonecast.relational.days import days_of
+from zonecast.relational.keyed import scalar, union_all
 from zonecast.relational.numbering import assign_ids, number_rows
 from zonecast.scratch import materialize
 from zonecast.session import in_parallel
 from zonecast.sources.dumps import read_dump, write_dump
 from zonecast.sources.outputs import LOAD_REPORT, REFUSED_LINES
-from zonecast.sources.tables import (
-    FORECAST_EDITS,
-    FORECASTS,
-    LOG_LINES,
-    MEMBERS,
-    STORED_TABLES,
-    ZONE_INFO,
-    ZONES,
-    InputFolder,
-    Table,
-)
+from zonecast.sources.tables import FORECASTS, LOG_LINES, MEMBERS, STORED_TABLES, ZONE_INFO, ZONES, InputFolder, Table
 from zonecast.sources.warehouse import Run, Snapshot, Warehouse
 
 SEED_TABLES = (ZONES, ZONE_INFO, MEMBERS)
@@ -62,18 +55,24 @@ def import_log_lines(warehouse: Warehouse, import_lines: DataFrame, run_at: date
 def import_forecasts(warehouse: Warehouse, import_lines: DataFrame, run_at: datetime) -> DataFrame:
     """Insert the lines meant for forecasts, in line order. One that omits its date is for the day of `run_at`.
 
-    Each well-formed line is an edit like any other: it is refused if its zone is unknown or has a
-    forecast for that day, which leaves a gap in the ids, and is audited and announced otherwise.
+    Every well-formed line takes an id, so one that is then refused leaves a gap. The others are audited
+    and announced like any insert.
     """
     with warehouse.run("import_forecasts") as run:
         lines = materialize(read_lines(import_lines, [FORECASTS], run_at))
-        inserts = assign_ids(lines.where("problem IS NULL"), ["line_id"], "forecast_id", run.last_id(FORECASTS))
-        edits = inserts.withColumns({"seq": F.col("line_id"), "run_at": instant(run_at), "is_delete": F.lit(False)})
-        verdicts = write_edits(run, edits.select(FORECAST_EDITS.columns)).selectExpr(
-            "seq AS line_id", "broken_rule", "if(broken_rule IS NULL, forecast_id, NULL) AS new_id"
+        well_formed = assign_ids(lines.where("problem IS NULL"), ["line_id"], "forecast_id", run.last_id(FORECASTS))
+        stored = run.read(FORECASTS, days_of(well_formed, "forecast_date"))
+        judged = materialize(judge_inserts(stored, well_formed.withColumn("seq", F.col("line_id")), run.read(ZONES)))
+        rows = cut_to_limits(judged.where("broken_rule IS NULL"), FORECASTS)
+        verdicts = judged.withColumns(
+            {"problem": F.col("broken_rule"), "new_id": F.expr("if(broken_rule IS NULL, forecast_id, NULL)")}
+        )
+        in_parallel(
+            run.spark,
+            lambda: run.merge(FORECASTS, rows),
+            lambda: journal_changes(run, as_inserts(rows.withColumn("run_at", instant(run_at)))),
+            lambda: _report(run, union_all([verdicts, lines.where("problem IS NOT NULL")])),
         )
-        judged = lines.join(verdicts, "line_id", "left")
-        _report(run, judged.withColumn("problem", F.coalesce("problem", "broken_rule")))
     return warehouse.read(LOAD_REPORT)
 
 

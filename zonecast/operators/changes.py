@@ -76,6 +76,12 @@ def as_upserts(writes: DataFrame) -> DataFrame:
     )
 
 
+def as_inserts(rows: DataFrame) -> DataFrame:
+    """Changes from new rows, each with its `seq` and `run_at`."""
+    images = [f"NULL AS old_{name}" for name in VALUES] + [f"{name} AS new_{name}" for name in VALUES]
+    return rows.selectExpr("seq", "run_at", "'INSERT' AS op", "forecast_id", *images)
+
+
 def final_edits(edits: DataFrame) -> DataFrame:
     """The edit that decides each edited row: the one with the highest `seq`."""
     return latest(edits, ["forecast_id"], "seq")

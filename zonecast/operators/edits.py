@@ -60,6 +60,18 @@ def judge_edits(
     )
 
 
+def judge_inserts(forecasts: DataFrame, rows: DataFrame, zones: DataFrame) -> DataFrame:
+    """New rows with their `broken_rule`: `unknown_zone`, `zone_day_taken` or null.
+
+    Inserts never free a slot, so it simply goes to its stored row or else to the lowest `seq`.
+    """
+    claims = union_all([rows, forecasts.withColumn("seq", F.lit(_STORED))])
+    winners = claims.groupBy(ZONE_DAY).agg(F.min("seq").alias("first_seq"))
+    checked = salted_join(with_zone_check(rows, zones, "seq"), winners, ZONE_DAY, "seq", "left", sample=rows)
+    broken_rule = "CASE WHEN zone_is_unknown THEN 'unknown_zone' WHEN seq > first_seq THEN 'zone_day_taken' END"
+    return checked.select(*rows.columns, F.expr(broken_rule).alias("broken_rule"))
+
+
 def _moves(forecasts: DataFrame, edits: DataFrame) -> DataFrame:
     """The edits' moves, marked where the slot is `never_free`, and the stored rows of the other slots they want."""
     wanted = having_keys(within_range(forecasts, edits, "forecast_date"), edits.where("NOT is_delete"), ZONE_DAY)

@@ -82,4 +82,7 @@ def salted_join(
     salts_of_key = F.when(hot.is_hot, n_salts).otherwise(1)
     scattered = rows.withColumn("_salt", F.pmod(F.xxhash64(row_id), salts_of_key).cast("int"))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts_of_key - 1)))
+    if how == "inner":
+        # Spark may broadcast `rows` instead, and then the task that made a key's salts would get all its matches.
+        repeated = repeated.repartition(shuffle_width(rows.sparkSession), *keys, "_salt")
     return scattered.join(repeated, [*keys, "_salt"], how).drop("_salt")
