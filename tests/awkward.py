@@ -18,10 +18,10 @@ MEMBER_IDS = [-1, *range(2, 40, 2), 2**35]
 
 LABELS = ["UTC-08", "UTC+05:45", "UTC+14", "UTC-00:30", "UTC+15", "UTC+01\n", "UTC+5", "", "UTC+01     ", "ü" * 11]
 COUNTRIES = ["Ana", "Ana/Bel", " Bel / Ana /Bel", "ana", "//", "", "Cé/", "x" * 151]
-CITIES = ["Port Sal", " port sal ", "PORT SAL", "a b/c~d*e+ã%2F", "A & <B>", "São", "São", "🌧", "", "{city}: x"]
+CITIES = ["Port Sal", " port sal ", "PORT SAL", "a b/c~d*e+ã%2F", "A & <B>", "Sa\u0303o", "São", "🌧", "", "{city}: x"]
 PHRASES = ["Sun", " sun", "SUN", "Rain", "Névoa", "It's \"grey\" &amp; wet", "", " ", "é" * 100, "y" * 100 + "   "]
 TOO_LONG = "z" * 101
-TEXTS = ["Plain", "two\nlines\r\n", 'say "hi", \\ then', "<b>bold</b>", "", " padded ", "￿", "😀" * 30, "\\N"]
+TEXTS = ["Plain", "two\nlines\r\n", 'say "hi", \\ then', "<b>bold</b>", "", " padded ", "\uffff", "😀" * 30, "\\N"]
 LINKS = ["https://a.example/1", "HTTP://b.example", "https://", "ftp://c.example", "https://d.example/a b", "", " x"]
 ERRORS = ["timed out", "", "HTTP 503: busy\nretry later"]
 
@@ -208,7 +208,7 @@ def _notifications(random: Random) -> list[tuple]:
 
 
 def _members(random: Random) -> list[tuple]:
-    names = ["Ada", "ada", " Ada", "Émile", "￿", "😀", "", TOO_LONG]
+    names = ["Ada", "ada", " Ada", "Émile", "\uffff", "😀", "", TOO_LONG]
     emails = ["a@one.example", " A@One.example ", "b@two.example", "a@b@c", "@x", "x@", "plain", "", " ", "É@x"]
     return [(member, _sometimes_null(random, names, 0.15), _sometimes_null(random, emails)) for member in MEMBER_IDS]
 

@@ -44,7 +44,7 @@ def test_a_template_must_end_its_pieces_with_a_tag():
 
 
 def test_limits_count_code_points_and_forgive_only_trailing_spaces(spark):
-    expected = {"ééé": False, "😀😀😀": False, "abc  ": False, " abc": True, "abc\t": True, "abé": True, None: None}
+    expected = {"ééé": False, "😀😀😀": False, "abc  ": False, " abc": True, "abc\t": True, "abe\u0301": True, None: None}
 
     assert evaluated(spark, expected, exceeds("text", 3)) == expected
 

@@ -69,7 +69,7 @@ def test_imported_forecasts_and_log_lines_take_defaults(spark, warehouse_of):
 
 def test_dumps_restore_exactly(warehouse_of, tmp_path):
     tables = awkward_tables()
-    texts = ['"', '""', "\\", '\\"', ",", "\r", "\n", "a\r\nb", "#", "\x00", "﻿", "null", " ", "x" * 100_000]
+    texts = ['"', '""', "\\", '\\"', ",", "\r", "\n", "a\r\nb", "#", "\x00", "\ufeff", "null", " ", "x" * 100_000]
     tables["log_lines"] += [(10**6 + no, text, datetime(1, 1, 1, 0, 0, 0, no)) for no, text in enumerate(texts)]
     restored = warehouse_of()
 

@@ -85,6 +85,14 @@ def test_each_zone_is_asked_once_and_a_retry_asks_only_the_missing(warehouse_of,
     }
 
 
+def test_the_default_client_reads_a_url_and_reports_a_missing_one(tmp_path):
+    (tmp_path / "Port Sal").write_text(weather_body())
+    service = WeatherService()
+
+    assert service.ask(f"{tmp_path.as_uri()}/Port%20Sal") == {"body": weather_body(), "error": None}
+    assert "No such file" in service.ask(f"{tmp_path.as_uri()}/Nowhere")["error"]
+
+
 def test_a_stopped_run_leaves_no_trace_and_a_second_run_adds_no_row(warehouse_of, monkeypatch):
     def power_cut(*_):
         raise OSError("power cut")

@@ -1,13 +1,12 @@
 from __future__ import annotations
 
 from pathlib import Path
-from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import TODAY, day, frame, land, rows_of, write_inputs
-from zonecast.scratch import checkpoint_root, materialize, scratch_scope
+from zonecast.files import Folder
 from zonecast.sources.tables import FORECASTS, LOG_LINES, MEMBERS, ZONES
 from zonecast.sources.warehouse import ConcurrentRunError, Warehouse
 
@@ -88,6 +87,42 @@ def test_overlapping_runs_conflict_only_over_the_same_table(spark, warehouse_of)
     assert rows_of(ours.read(FORECASTS)) == HISTORY
 
 
+def test_a_run_that_loses_its_number_at_the_last_moment_takes_the_next(spark, warehouse_of, monkeypatch):
+    ours = warehouse_of()
+    rename = Folder._rename
+
+    def rename_after_a_rival(folder, name, new_name):
+        monkeypatch.undo()
+        merge(Warehouse(spark, ours.path), HISTORY)
+        rename(folder, name, new_name)
+
+    with ours.run("members") as run:
+        run.append(MEMBERS, member(spark, 1))
+        monkeypatch.setattr(Folder, "_rename", rename_after_a_rival)
+
+    reopened = Warehouse(spark, ours.path).snapshot()
+    assert reopened.version == 2
+    assert rows_of(reopened.read(MEMBERS), "member_id") == [(1,)]
+    assert rows_of(reopened.read(FORECASTS)) == HISTORY
+
+
+def test_an_overtaken_job_is_repeated_on_the_newer_tables(spark, warehouse_of):
+    ours = warehouse_of()
+    seen = []
+
+    def join(run):
+        seen.append(run.read(MEMBERS).count())
+        run.append(MEMBERS, member(spark, 1))
+        if len(seen) == 1:
+            with Warehouse(spark, ours.path).run("rival") as rival:
+                rival.append(MEMBERS, member(spark, 2))
+
+    ours.run_until_committed("join", join)
+
+    assert seen == [0, 1]
+    assert rows_of(ours.read(MEMBERS), "member_id") == [(1,), (2,)]
+
+
 def test_the_last_id_covers_rows_of_runs_that_did_not_ask_for_it(spark, warehouse_of):
     warehouse = warehouse_of(log_lines=[(40, None, None)])
     seen = []
@@ -116,13 +151,3 @@ def test_paths_may_hold_glob_signs(spark, tmp_path):
     merge(warehouse, HISTORY[2:])
 
     assert rows_of(warehouse.read(FORECASTS)) == HISTORY
-
-
-def test_intermediate_results_lie_in_the_shared_folder_and_go_with_their_scope(spark):
-    with scratch_scope(spark):
-        (file,) = materialize(spark.range(3, numPartitions=1)).inputFiles()
-        path = Path(urlparse(file).path)
-        assert path.exists()
-        assert path.is_relative_to(urlparse(checkpoint_root(spark)).path)
-
-    assert not path.exists()

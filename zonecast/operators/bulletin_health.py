@@ -71,9 +71,7 @@ def _null_cells(df: DataFrame, table: Table, fields: Sequence[str], *extra: str)
     )
 
 
-def outdated_bulletins(
-    zones: DataFrame, forecasts: DataFrame, zone_info: DataFrame, edits: DataFrame
-) -> DataFrame:
+def outdated_bulletins(zones: DataFrame, forecasts: DataFrame, zone_info: DataFrame, edits: DataFrame) -> DataFrame:
     """The days whose bulletin the edits alter, with how many zones appear, vanish and change."""
     final = final_edits(edits)
     stored = forecasts.join(final.select("forecast_id", "seq"), "forecast_id", "left").selectExpr(

@@ -35,9 +35,7 @@ def conditions_spellings(forecasts: DataFrame) -> DataFrame:
     return variants.select("conditions", "usual_spelling", "n_rows")
 
 
-def duplicate_zone_groups(
-    zones: DataFrame, zone_info: DataFrame, links_per_task: int = LINKS_PER_TASK
-) -> DataFrame:
+def duplicate_zone_groups(zones: DataFrame, zone_info: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """Group zones that share label and city, or an image, directly or through a chain of others.
 
     Each zone is linked only to the lowest zone with the same mark, so that a mark shared by n zones

@@ -41,9 +41,7 @@ def debounce_max_wait(spark: SparkSession, data_dir: str) -> DataFrame:
     return max_wait.debounce_max_wait(load_table(spark, data_dir, NOTIFICATIONS))
 
 
-def quiet_period_sweep(
-    spark: SparkSession, data_dir: str, periods_ms: Sequence[int] = QUIET_PERIODS_MS
-) -> DataFrame:
+def quiet_period_sweep(spark: SparkSession, data_dir: str, periods_ms: Sequence[int] = QUIET_PERIODS_MS) -> DataFrame:
     """Quiet periods compared by the mail they would send and the delay they would cause."""
     return bursts.quiet_period_sweep(*load_tables(spark, data_dir, NOTIFICATIONS, MEMBERS), periods_ms)
 

@@ -62,8 +62,6 @@ def next_day_temperature(spark: SparkSession, data_dir: str, cutoff: date = date
     return temperature.next_day_temperature(_readings(spark, data_dir), cutoff)
 
 
-def fetch_failure_risk(
-    spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2024, 3, 15)
-) -> DataFrame:
+def fetch_failure_risk(spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2024, 3, 15)) -> DataFrame:
     """The risk that each call from `cutoff` on fails, by a model that learned from the runs before it."""
     return failure_risk.fetch_failure_risk(load_table(spark, data_dir, RESPONSES), cutoff)

@@ -38,7 +38,5 @@ def shuffle_width(spark: SparkSession) -> int:
 def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent actions at once and return their results. A failure is raised after all have ended."""
     with ThreadPoolExecutor(len(actions)) as pool:
-        pending = [
-            pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions
-        ]
+        pending = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in pending]

@@ -54,9 +54,7 @@ DELIVERY_PROGRESS = Table(
 )
 
 
-def latest_weather_stream(
-    warehouse: Warehouse, responses: DataFrame, every: timedelta | None = None
-) -> StreamingQuery:
+def latest_weather_stream(warehouse: Warehouse, responses: DataFrame, every: timedelta | None = None) -> StreamingQuery:
     """Keep each known zone's latest usable weather, and the number of unusable responses after it."""
 
     def apply(run: Run, batch: DataFrame) -> None:
