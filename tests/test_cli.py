@@ -6,9 +6,10 @@ import pytest
 
 from tests.support import MORNING, TODAY, rows_of, weather_body, write_inputs
 from zonecast.cli import main
-from zonecast.sources.outputs import LOG, OUTBOX
+from zonecast.sources.outputs import LOG, MAILINGS, OUTBOX, OUTCOMES, REFUSED_EDITS
 from zonecast.sources.tables import FORECASTS, MEMBERS
 from zonecast.sources.warehouse import Warehouse
+from zonecast.streaming.monitors import FAILURE_RATES
 
 # A zone, its description and two members, made up for the test.
 SEED = [
@@ -63,3 +64,34 @@ def test_results_are_shown_or_written(spark, zonecast, tmp_path, capsys):
 
     assert rows_of(spark.read.parquet(str(tmp_path / "out")), "error_kind") == [("unknown_zone",)]
     assert "n_messages" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize(
+    ("command", "table"),
+    [
+        (["ingest"], LOG),
+        (["edit"], REFUSED_EDITS),
+        (["replay"], MAILINGS),
+        (["serve"], LOG),
+        (["mail"], MAILINGS),
+        (["dispatch", "--landed", "--quiet", "0.5"], MAILINGS),
+        (["settle"], OUTCOMES),
+        (["query", "failure_rate_stream", "--resume"], FAILURE_RATES),
+    ],
+)
+def test_a_command_commits_its_jobs_table(spark, zonecast, tmp_path, command, table):
+    assert zonecast(*command) == 0
+    assert Warehouse(spark, tmp_path / "warehouse").snapshot().has(table)
+
+
+def test_folders_are_written_and_read_back(spark, zonecast, tmp_path):
+    for command, folder in [("archive", "archive"), ("dump", "dumps"), ("restore", "dumps")]:
+        assert zonecast(command, tmp_path / folder) == 0
+
+    assert (tmp_path / "archive").is_dir()
+    assert Warehouse(spark, tmp_path / "warehouse").snapshot().has(MEMBERS)
+
+
+def test_delivering_needs_a_mail_server(zonecast):
+    with pytest.raises(SystemExit, match="--smtp-host"):
+        zonecast("deliver")

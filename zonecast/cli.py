@@ -5,10 +5,12 @@ from __future__ import annotations
 import json
 import os
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
 from inspect import signature
 from pathlib import Path
+from signal import SIGINT, SIGTERM, signal
 
 from pyspark.sql import DataFrame
 
@@ -112,13 +114,15 @@ def listen(warehouse: Warehouse, args: Namespace) -> None:
     send = _sender(warehouse, args)
     # A listener that was stopped may have left mail in the outbox.
     send()
-    listener.listen(warehouse, _notifications(warehouse, args), _mail_settings(args), after_firing=send)
+    with _until_signalled() as keep_going:
+        listener.listen(warehouse, _notifications(warehouse, args), _mail_settings(args), keep_going, send)
 
 
 def serve(warehouse: Warehouse, args: Namespace) -> None:
     """Apply landing responses and edits, and listen, in one process."""
     feeds = [warehouse.inputs.stream(table) for table in (RESPONSES, FORECAST_EDITS)]
-    service.serve(warehouse, *feeds, _mail_settings(args), args.every, _sender(warehouse, args))
+    with _until_signalled() as keep_going:
+        service.serve(warehouse, *feeds, _mail_settings(args), args.every, keep_going, _sender(warehouse, args))
 
 
 def deliver(warehouse: Warehouse, args: Namespace) -> None:
@@ -151,8 +155,9 @@ def compact(warehouse: Warehouse, args: Namespace) -> None:
 def query(warehouse: Warehouse, args: Namespace) -> None:
     """Run a ready-made query over the input folder."""
     function = QUERIES[args.name]
-    dates = {name: args.date for name in ("run_date", "report_date") if name in signature(function).parameters}
-    _emit(function(warehouse.spark, warehouse.inputs.path, **dates), args)
+    offered = {"run_date": args.date, "report_date": args.date, "warehouse": warehouse if args.resume else None}
+    taken = {name: value for name, value in offered.items() if name in signature(function).parameters}
+    _emit(function(warehouse.spark, warehouse.inputs.path, **taken), args)
 
 
 def sql(warehouse: Warehouse, args: Namespace) -> None:
@@ -160,6 +165,18 @@ def sql(warehouse: Warehouse, args: Namespace) -> None:
     _emit(_select(warehouse, args), args)
 
 
+@contextmanager
+def _until_signalled() -> Iterator[Callable[[], bool]]:
+    """Turn Ctrl-C and SIGTERM into a request to finish the pending mail and stop."""
+    received = []
+    handlers = {number: signal(number, lambda *_: received.append(True)) for number in (SIGINT, SIGTERM)}
+    try:
+        yield lambda: not received
+    finally:
+        for number, handler in handlers.items():
+            signal(number, handler)
+
+
 def _notifications(warehouse: Warehouse, args: Namespace) -> DataFrame:
     return (warehouse.inputs if args.landed else warehouse).stream(NOTIFICATIONS)
 
@@ -261,7 +278,12 @@ def _parser() -> ArgumentParser:
         dump: [folder],
         restore: [folder],
         compact: [],
-        query: [_option("name", choices=sorted(QUERIES), metavar="name", help="one of %(choices)s"), day, out],
+        query: [
+            _option("name", choices=sorted(QUERIES), metavar="name", help="one of %(choices)s"),
+            _option("--resume", action="store_true", help="run a stream on the warehouse, from where it last stopped"),
+            day,
+            out,
+        ],
         sql: [select, out],
     }
     parser = ArgumentParser(prog="zonecast", description="Weather ingestion and bulletin mailing on Apache Spark.")

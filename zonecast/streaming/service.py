@@ -28,13 +28,14 @@ def serve(
     edits: DataFrame,
     settings: MailSettings,
     every: timedelta | None = None,
+    keep_going: Callable[[], bool] = lambda: True,
     after_firing: Callable[[], None] = lambda: None,
     clock: Clock = wall_clock,
 ) -> None:
     """Apply responses and edits while the listener mails what they announce.
 
     A bulletin shows the forecasts committed when its burst fires. With `every` this runs until a
-    writer fails; without, until all that has landed is applied and mailed.
+    writer fails or `keep_going` turns false; without, until all that has landed is applied and mailed.
     """
     with ExitStack() as running:
         writers = []
@@ -43,6 +44,10 @@ def serve(
             running.callback(writers[-1].stop)
 
         def still_writing() -> bool:
+            if not keep_going():
+                for writer in writers:
+                    writer.processAllAvailable()
+                    writer.stop()
             active = any(writer.isActive for writer in writers)
             for writer in writers:
                 if failure := writer.exception():
