@@ -70,6 +70,7 @@ def test_dates_and_wall_times_are_utc_whatever_the_session_zone(spark):
 
 
 def test_json_is_valid_only_as_exactly_one_standard_value(spark):
+    # The broken texts are made up for the test.
     valid = ["1", " null ", '"a"', "[]", '\n{"a": 1}\t', '{"a": 1, "a": 2}', "1e400"]
     invalid = [None, "", " ", "1 2", "1, 2", "1]", "1],[2", "{} x", "{'a': 1}", '{"a": 1,}', "01", "NaN", '"\t"', '"a']
     parsed = with_json_fields(frame(spark, "text string", zip(valid + invalid)), "text", {})

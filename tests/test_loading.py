@@ -95,6 +95,7 @@ def test_the_profile_of_restored_tables_is_that_of_the_originals(spark, data_dir
 def test_one_malformed_dump_restores_nothing(warehouse_of, tmp_path):
     for table in STORED_TABLES:
         (tmp_path / f"{table.name}.csv").write_text(",".join(table.columns) + "\n")
+    # A corrupted row, made up for the test.
     (tmp_path / "members.csv").write_text("member_id,name,email\nfirst,Ada,\n")
     warehouse = warehouse_of(zones=[(1, None, None, None)])
 

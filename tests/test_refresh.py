@@ -27,6 +27,7 @@ AFTER_ONE_RUN = [(10, 1, None, 20, TODAY), *TABLES["forecasts"][1:], (13, 2, "Fo
 
 
 def answer(url, timeout, headers):
+    """A weather service made up for the tests, with one timeout and one corrupted answer."""
     if "Slow" in url:
         raise TimeoutError("timed out")
     if "Garbled" in url:

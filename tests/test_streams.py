@@ -15,7 +15,7 @@ from zonecast.jobs.mailing import MailSettings, current_mailings
 from zonecast.plans import streams
 from zonecast.plans.sql import equivalent_sql
 from zonecast.sources.outputs import FORECAST_CHANGES, LOG
-from zonecast.sources.tables import FORECAST_EDITS, FORECASTS, NOTIFICATIONS
+from zonecast.sources.tables import FORECAST_EDITS, FORECASTS, LOG_LINES, NOTIFICATIONS
 from zonecast.sources.warehouse import Warehouse
 from zonecast.streaming.forecasts import edit_stream
 from zonecast.streaming.listener import dispatch_stream
@@ -106,6 +106,22 @@ def test_outage_sketches_survive_restarts(spark, data_dirs, tmp_path):
     assert rows_of(result) == rows_of(run_sql(data_dirs["awkward"], equivalent_sql("hourly_failing_zones")))
 
 
+def test_audit_lines_match_at_both_ends_of_the_range_whether_they_land_before_or_after(spark, warehouse_of):
+    def lines(*seconds):
+        return [(round(second * 1e6), "Forecast added for zone 7", at(second)) for second in seconds]
+
+    def matches():
+        return rows_of(streams.audit_match_stream(spark, warehouse.inputs.path, warehouse), "n_lines", "first_log_id")
+
+    warehouse = warehouse_of(log_lines=lines(59.999999, 60))
+    assert matches() == []
+    insert = (1, "bulletin_mail", at(1860), '{"op": "INSERT", "zone_id": 7}')
+    land(Path(warehouse.inputs.path), NOTIFICATIONS, [insert])
+    assert matches() == [(1, 60_000_000)]
+    land(Path(warehouse.inputs.path), LOG_LINES, lines(1860, 1860.000001))
+    assert matches() == [(2, 60_000_000)]
+
+
 def test_a_late_notification_that_joins_two_mailed_bursts_withdraws_the_first(warehouse_of):
     warehouse = warehouse_of(notifications=[(1, "bulletin_mail", at(0), ""), (2, "bulletin_mail", at(3), "{")])
 
