@@ -60,6 +60,7 @@ def test_longest_wait_equals_a_plain_loop(spark, data_dir):
 
 def test_longest_wait_is_the_same_for_traffic_too_steady_for_one_task(spark, data_dirs):
     steady = [(10**6 + no, "steady", at(no * 0.4 + no % 3 * 0.1), None) for no in range(400)]
+    steady += [(10**7 + no, "on the deadline", at(no * 0.5), None) for no in range(70)]
     rows = load_table(spark, data_dirs["awkward"], NOTIFICATIONS).union(frame(spark, NOTIFICATIONS, steady))
 
     bursts = debounce_max_wait(rows, events_per_task=20)

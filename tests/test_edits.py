@@ -136,3 +136,12 @@ def test_the_job_quarantines_audits_and_announces(warehouse_of):
         ("INSERT", 11, 1, "2024-02-29"),
         ("DELETE", 20, 2, "2024-02-28"),
     ]
+
+
+def test_later_edits_remove_rows_from_days_that_they_do_not_name(spark, warehouse_of):
+    warehouse = warehouse_of(zones=ZONE_ROWS)
+
+    for edits in ([write(1, 10, 1, day(-2)), write(2, 20, 1, day(-1))], [write(3, 10, 1, TODAY), delete(4, 20)]):
+        apply_edits(warehouse, frame(spark, FORECAST_EDITS, edits))
+
+    assert rows_of(warehouse.read(FORECASTS)) == [(10, 1, "Sun", 1, TODAY)]

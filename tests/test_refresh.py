@@ -12,6 +12,7 @@ from zonecast.jobs.backlog import weather_to_outbox
 from zonecast.jobs.mailing import MailSettings
 from zonecast.jobs.refresh import daily_refresh, upsert_forecasts
 from zonecast.plans import monitoring
+from zonecast.plans.changes import refresh_changes
 from zonecast.plans.sql import equivalent_sql
 from zonecast.sources.outputs import BODIES, FETCHED, LOG, MAILINGS, OUTBOX
 from zonecast.sources.tables import FORECASTS, LOG_LINES, NOTIFICATIONS, RESPONSES
@@ -122,6 +123,18 @@ def test_merging_a_backlog_again_changes_nothing(warehouse_of):
         assert rows_of(merged, *FORECASTS.columns) == AFTER_ONE_RUN
 
 
+def test_writing_null_conditions_over_null_ones_is_an_unchanged_update(spark, warehouse_of):
+    responses = [(seq, 2, MORNING, weather_body(text), None) for seq, text in enumerate([None, None, "Sun"])]
+
+    changes = refresh_changes(spark, warehouse_of(**TABLES, responses=responses).inputs.path)
+
+    assert rows_of(changes, "seq", "op", "unchanged") == [
+        (0, "INSERT", False),
+        (1, "UPDATE", True),
+        (2, "UPDATE", False),
+    ]
+
+
 def test_the_whole_chain_mails_each_bulletin_as_it_stood(warehouse_of):
     responses = [
         (5, 2, at(0), weather_body("Fog"), None),
