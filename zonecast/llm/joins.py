@@ -1,18 +1,31 @@
-"""Attaching small per-document results to texts without moving the texts, where their size allows it."""
+"""Joins that leave the texts where they are if the other side is small, and samples of bounded size."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from zonecast.relational.skew import salted_join
+
 # Rows of under a hundred bytes, so that a broadcast stays below 50 MB.
 BROADCAST_ROWS = 500_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS, weight: str = "1") -> DataFrame:
-    """Count a stored frame, and mark it for broadcast if it is small. Otherwise its joins shuffle as usual.
+def look_up(
+    rows: DataFrame, lookup: DataFrame, on: str | list[str], row_id: str, how: str = "inner", weight: str = "1"
+) -> DataFrame:
+    """Join `rows` to a stored `lookup`: by broadcast if a count shows it small, else by a shuffle that salts hot keys.
 
-    `weight` is an expression that says for how many narrow rows a row counts, such as the size of its list.
+    `weight` is an expression that says for how many narrow rows a lookup row counts, such as the size of its list.
     """
-    (n_rows,) = df.selectExpr(f"coalesce(sum({weight}), 0)").first()
-    return F.broadcast(df) if n_rows <= max_rows else df
+    (n_rows,) = lookup.selectExpr(f"coalesce(sum({weight}), 0)").first()
+    if n_rows <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(lookup), on, how)
+    return salted_join(rows, lookup, on, row_id, how)
+
+
+def bounded_sample(df: DataFrame, key: str, max_rows: int) -> DataFrame:
+    """At most `max_rows` rows, chosen by the hash of a column, so that the choice is the same in every run."""
+    draw = F.pmod(F.xxhash64(key), F.lit(1 << 48)) / (1 << 48)
+    # The filter leaves the sort little more than the sample, however many partitions there are.
+    return df.where(draw < 2 * max_rows / max(df.count(), 1)).orderBy(draw, key).limit(max_rows)

@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonecast.llm import packing, quality, sentence_pieces, sharding, top_k
-from zonecast.llm.tables import DOCUMENTS, EMBEDDINGS, tokenizer_file
-from zonecast.sources.tables import load_table
+from zonecast.llm.jaccard_join import jaccard_join
+from zonecast.llm.lexicon_training import learn_lexicon
+from zonecast.llm.licenses import scan_licenses
+from zonecast.llm.main_text import main_text, self_labelled, train_extractor
+from zonecast.llm.secret_rules import BASE_RULES
+from zonecast.llm.secret_scan import scan_secrets
+from zonecast.llm.tables import DOCUMENTS, EMBEDDINGS, LABELS, PAGES, tokenizer_file
+from zonecast.llm.toxicity import Lexicon, toxicity_score
+from zonecast.scratch import new_folder
+from zonecast.sources.tables import load_table, load_tables
 
 PIECE_MODEL = "piece_bpe_32k.model"
 PACKING_TOKENIZER = "byte_bpe_50k.json"
@@ -27,6 +35,11 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.apply_policy(ledger.withColumn("base_failed", ~quality.BASE_POLICY.keeps(F.col("failure_bits"))))
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class and number of links, by a Jaccard similarity of five-word shingles of 0.8 or more."""
+    return jaccard_join(load_table(spark, data_dir, DOCUMENTS)).select("doc_id", "class_id", "n_links")
+
+
 def piece_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of SentencePiece ids, and digests of the ids and of the text that they decode to."""
     both_ways = sentence_pieces.round_trip("text", tokenizer_file(PIECE_MODEL))
@@ -59,3 +72,56 @@ def training_pieces(docs: DataFrame) -> DataFrame:
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
     return training_pieces(load_table(spark, data_dir, DOCUMENTS)).drop("tokens")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page, by a model that has also learned from pages whose markup labels them."""
+    pages = load_table(spark, data_dir, PAGES)
+    text = main_text("html", train_extractor(self_labelled(pages)))
+    return pages.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's secrets as `kind:start:end`, with counts and a digest of those that the base rules find."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("findings", lambda finding: finding.kind.isin(*kinds))
+
+    def spelled(findings: Column) -> Column:
+        return F.concat_ws(",", F.transform(findings, lambda found: F.concat_ws(":", found.kind, found.start, found.end)))
+
+    base_kinds = [rule.kind for rule in BASE_RULES]
+    return scan_secrets(load_table(spark, data_dir, DOCUMENTS), new_folder(spark, "secret-ledger")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in base_kinds),
+        F.sha2(spelled(of_kinds(*base_kinds)), 256).alias("base_sha256"),
+        spelled(F.col("findings")).alias("spans"),
+    )
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that each document carries, their best coverage, and the matches as `license:start:end`."""
+    return scan_licenses(load_table(spark, data_dir, DOCUMENTS)).selectExpr(
+        "doc_id",
+        "concat_ws(',', licenses) AS licenses",
+        "coverage",
+        "concat_ws(',', transform(matches, found -> concat_ws(':', found.license, found.start, found.end))) AS spans",
+    )
+
+
+def corpus_lexicon(spark: SparkSession, data_dir: str) -> Lexicon:
+    """The toxicity lexicon learned from the labelled documents, except for the fifth that is held out."""
+    docs, labels = load_tables(spark, data_dir, DOCUMENTS, LABELS)
+    return learn_lexicon(docs, labels.where(~_is_held_out()))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being toxic, and whether its label was held out of the learning."""
+    score = toxicity_score("text", corpus_lexicon(spark, data_dir))
+    docs = load_table(spark, data_dir, DOCUMENTS)
+    scored = docs.select("doc_id", _is_held_out().alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", F.expr("int(score >= 0.5)"))
+
+
+def _is_held_out() -> Column:
+    return F.expr("crc32(string(doc_id)) % 5 = 0")
