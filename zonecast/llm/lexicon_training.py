@@ -18,14 +18,14 @@ from pyspark.sql import functions as F
 
 from zonecast.llm.joins import bounded_sample
 from zonecast.llm.texts import Parts, TextKernel, apply_to_texts, flat_lists, text_slices
-from zonecast.llm.toxicity import COMMON_EXCEPTIONS, Lexicon, TermMatcher, fold, length_scale
+from zonecast.llm.toxicity import COMMON_EXCEPTIONS, Lexicon, TermMatcher, evidence_of, fold
 from zonecast.scratch import materialize
 
 STEM_LENGTHS = range(4, 10)
 # How many standard deviations from chance a term's association with the label must be.
-MIN_ASSOCIATION = 4.5
+MIN_ASSOCIATION = 4.0
 # Standard deviation of the normal prior on a weight.
-_WEIGHT_SCALE = 60.0
+_WEIGHT_SCALE = 30.0
 _CANDIDATES_PER_TERM = 40
 _NEWTON_STEPS = 30
 
@@ -92,13 +92,13 @@ def _term_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in text_slices(batch["text"]):
             toxic, labels = labels[: len(texts)], labels[len(texts) :]
             words = Parts.words(texts)
-            owners, scales = words.owners, np.array([length_scale(n) for n in words.counts])
+            owners = words.owners
             for term_of_word in _term_forms(words.distinct):
                 coded = term_of_word.dictionary_encode()
                 codes = coded.indices.fill_null(-1).to_numpy().astype(np.int64)[words.codes]
                 keys, counts = np.unique((codes * len(texts) + owners)[codes >= 0], return_counts=True)
                 term_nos, text_nos = np.divmod(keys, len(texts))
-                evidence = counts / scales[text_nos]
+                evidence = evidence_of(counts, words.counts[text_nos])
                 sums = {"in_toxic": evidence * toxic[text_nos], "in_all": evidence, "squared": evidence**2}
                 sums = {name: np.bincount(term_nos, values).astype(float) for name, values in sums.items()}
                 yield pa.record_batch({"term": coded.dictionary, **sums})

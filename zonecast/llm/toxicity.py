@@ -2,13 +2,13 @@
 
 Texts and terms are folded to a skeleton in which look-alike letters and digit spellings agree, and one
 Aho-Corasick pass finds all terms and exception phrases at once, however many there are. A term inside an
-exception phrase does not count. The weights of the others are summed and divided by the root of the length:
-one insult weighs less in a long text, yet a long text cannot hide a run of them.
+exception phrase does not count. The weights of the others are summed and normalised by the text's length.
+Both repeats and length count less than in proportion: one word said over and over does not outweigh several
+different insults, and a long text weakens an insult but cannot hide a run of them.
 """
 
 from __future__ import annotations
 
-import math
 import re
 import unicodedata
 from collections import Counter
@@ -16,6 +16,7 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -67,9 +68,11 @@ COMMON_EXCEPTIONS = (
 )
 # Added to every length, so that a text of a few words does not get an extreme score.
 _PRIOR_WORDS = 20
+_REPEAT_POWER, _LENGTH_POWER = 0.5, 0.25
 
 _LATIN = {look_alike: letter for letter, look_alikes in LOOK_ALIKES.items() for look_alike in look_alikes}
 _SIGNS = re.escape("".join(SIGN_LETTERS))
+_ACCENTS = re.compile(r"[\u0300-\u036f]")
 _PUNCTUATION = re.compile(rf"[{_SIGNS}](?<![{_SIGNS}].)[{_SIGNS}]*+(?!\w)|[!|](?<!\S.)")
 
 
@@ -110,7 +113,7 @@ class _Skeletons(dict):
 
     def __missing__(self, code: int) -> str:
         folded = ""
-        for part in unicodedata.normalize("NFKD", chr(code)):
+        for part in unicodedata.normalize("NFKC", chr(code)):
             if part.isalnum() or part in SIGN_LETTERS:
                 folded += _LATIN.get(part) or _LATIN.get(part.lower(), part.lower())
             elif unicodedata.category(part) not in ("Mn", "Mc", "Me", "Cf"):
@@ -123,16 +126,20 @@ _SKELETONS = _Skeletons()
 
 
 def fold(text: str) -> str:
-    """A text's words in lower case, without accents, invisible characters and disguises, joined by single spaces."""
-    text = text.translate(_SKELETONS)
+    """A text's words in lower case, without invisible characters and look-alikes, joined by single spaces."""
+    text = unicodedata.normalize("NFC", text).translate(_SKELETONS)
     if any(sign in text for sign in SIGN_LETTERS):
         text = _PUNCTUATION.sub(" ", text).translate(str.maketrans(SIGN_LETTERS))
     return " ".join(text.split())
 
 
-def length_scale(n_words: int) -> float:
-    """What the matches in a text of so many words are divided by."""
-    return math.sqrt(n_words + _PRIOR_WORDS)
+def _without_accents(text: str) -> str:
+    return _ACCENTS.sub("", unicodedata.normalize("NFD", text))
+
+
+def evidence_of(n_matches: float | np.ndarray, n_words: float | np.ndarray) -> float | np.ndarray:
+    """What a term's weight is multiplied by if it occurs so often in a text of so many words."""
+    return n_matches**_REPEAT_POWER / (n_words + _PRIOR_WORDS) ** _LENGTH_POWER
 
 
 class TermMatcher:
@@ -140,16 +147,28 @@ class TermMatcher:
 
     def __init__(self, terms: Iterable[str], exceptions: Iterable[str]) -> None:
         self._automaton = ahocorasick.Automaton()
-        for phrase, term in [*((term, term) for term in terms), *((phrase, None) for phrase in exceptions)]:
+        harmless = [spelling for phrase in exceptions for spelling in (phrase, _without_accents(phrase))]
+        for phrase, term in [*((term, term) for term in terms), *((phrase, None) for phrase in harmless)]:
             if words := fold(phrase):
                 pattern = f" {words}" if phrase.endswith("*") else f" {words} "
                 self._automaton.add_word(pattern, (len(pattern), term))
         self._automaton.make_automaton()
 
     def evidence(self, folded: str) -> dict[str, float]:
-        """How often each term occurs in a folded text outside exception phrases, scaled by the text's length."""
+        """The evidence of each term in a folded text.
+
+        Accents tell words apart in many languages, so a term that has them needs them. One that has none also
+        matches where they were added as a disguise.
+        """
         if not len(self._automaton):
             return {}
+        counts = self._count(folded)
+        if not folded.isascii():
+            counts |= self._count(_without_accents(folded))
+        n_words = folded.count(" ") + 1
+        return {term: evidence_of(n, n_words) for term, n in counts.items()}
+
+    def _count(self, folded: str) -> Counter[str]:
         padded = f" {folded} "
         matches = [(end - size, term is not None, end, term) for end, (size, term) in self._automaton.iter(padded)]
         counts, excused_until = Counter(), -1
@@ -158,5 +177,4 @@ class TermMatcher:
                 excused_until = max(excused_until, padded.index(" ", end))
             elif end > excused_until:
                 counts[term] += 1
-        scale = length_scale(folded.count(" ") + 1)
-        return {term: n / scale for term, n in counts.items()}
+        return counts
