@@ -97,8 +97,8 @@ class LicenseScanner:
 
     def scan_all(self, texts: pa.Array) -> pa.Array:
         """The matches of each text. Texts without any cue are ruled out in one linear pass."""
-        cued = pc.if_else(pc.match_substring_regex(texts, self._any_cue), texts, None)
-        return pa.array([self.scan(text) if text else [] for text in cued.to_pylist()], _MATCHES)
+        has_cue = pc.match_substring_regex(texts, self._any_cue).to_pylist()
+        return pa.array([self.scan(text.as_py()) if cued else [] for text, cued in zip(texts, has_cue)], _MATCHES)
 
     def scan(self, text: str) -> list[tuple[str, float, int, int]]:
         """License, coverage, start and end of each match, in the order of the text."""
