@@ -15,28 +15,29 @@ from zonecast.functions.text import matches
 
 # The accepted spellings of dates, times and offsets. Whether they name a real moment is left to the cast.
 _DATE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_TIME = "[0-9]{2}:[0-9]{2}:[0-9]{2}"
+_MINUTE = "[0-9]{2}:[0-9]{2}"
+_SECOND = ":[0-9]{2}"
 _OFFSET = "Z|[+-][0-9]{2}(:?[0-9]{2})?"
 _SPELLINGS = {
     "date": _DATE,
-    "timestamp_ntz": f"{_DATE} {_TIME}",
-    "timestamp": rf"{_DATE}T{_TIME}(\.[0-9]+)?({_OFFSET})",
+    "timestamp_ntz": f"{_DATE} {_MINUTE}{_SECOND}",
+    "timestamp": f"{_DATE}T{_MINUTE}({_SECOND}([.,][0-9]+)?)?({_OFFSET})",
 }
 
-# An arbitrary number, too long to follow a text's first value by chance.
-_END_MARK = 731_590_246_813_579_024
-
 
 def with_json_fields(df: DataFrame, text: Column | str, paths: Mapping[str, str]) -> DataFrame:
     """Add `is_json`, `is_object`, and one variant column per path, which is null if the path is absent.
 
     Of repeated keys the last counts; Spark offers that only as a session setting, which this turns on.
     Spark's parser also ignores whatever follows the first value. To catch that, the text is parsed
-    as `[text, end mark]`: the mark comes second only if the text is exactly one value.
+    as `[text, end mark]`: the mark comes second and last only if the text is exactly one value. It is a
+    hash of the text, which the text therefore cannot supply itself.
     """
     df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    marked = F.concat(F.lit("["), text, F.lit(f",{_END_MARK}]"))
-    is_json = F.try_variant_get("_json", "$[1]", "bigint").eqNullSafe(_END_MARK)
+    end_mark = F.xxhash64(text)
+    marked = F.concat(F.lit("["), text, F.lit(","), end_mark.cast("string"), F.lit("]"))
+    is_last = F.try_variant_get("_json", "$[2]", "variant").isNull()
+    is_json = F.try_variant_get("_json", "$[1]", "bigint").eqNullSafe(end_mark) & is_last
     parsed = df.withColumn("_json", F.try_parse_json(marked)).withColumn("is_json", is_json)
     valid = F.col("is_json")
     fields = {
@@ -77,4 +78,8 @@ def as_type(value: Column | str, data_type: str) -> Column:
     text = F.when(schema == "STRING", F.try_variant_get(value, "$", "string"))
     if data_type == "string":
         return text
-    return F.when(matches(text, _SPELLINGS[data_type]), text.try_cast(data_type))
+    is_well_spelled = matches(text, _SPELLINGS[data_type])
+    if data_type == "timestamp":
+        # The cast knows neither the decimal comma nor an offset right after the minutes.
+        text = F.regexp_replace(F.translate(text, ",", "."), f"(T{_MINUTE})(?!:)", "$1:00")
+    return F.when(is_well_spelled, text.try_cast(data_type))

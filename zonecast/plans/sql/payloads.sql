@@ -13,7 +13,8 @@ SELECT seq, channel, ts,
        if(json_type(document, '$.forecast_id') LIKE '%BIGINT', try_cast(document ->> 'forecast_id' AS BIGINT), NULL)
        AS forecast_id,
        if(regexp_full_match(day, '\d{4}-\d\d-\d\d'), try_cast(day AS DATE), NULL) AS forecast_date,
-       if(regexp_full_match(moment, '\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)'),
-          timezone('UTC', try_cast(moment AS TIMESTAMPTZ)), NULL) AS recorded_at,
+       if(regexp_full_match(moment, '\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d([.,]\d+)?)?(Z|[+-]\d\d(:?\d\d)?)'),
+          timezone('UTC', try_cast(regexp_replace(replace(moment, ',', '.'), '(T.{5})([Z+-])', '\1:00\2') AS TIMESTAMPTZ)),
+          NULL) AS recorded_at,
        if(status = 'raw', payload, NULL) AS raw_payload
 FROM documents
