@@ -55,7 +55,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
     """The rows of every input table."""
     random = Random(seed)
     makers = (_zones, _zone_info, _members, _forecasts, _log_lines, _import_lines)
-    feeds = (_responses, _forecast_edits, _notifications, _receipts)
+    feeds = (_responses, _forecast_edits, _notifications, _receipts, _burst_receipts, _upkeep_edits)
     tables = {make.__name__.lstrip("_"): make(random) for make in (*makers, *feeds)}
     for make in feeds:
         rows = tables[make.__name__.lstrip("_")]
@@ -225,3 +225,33 @@ def _receipts(random: Random) -> list[tuple]:
                     sent_at = fire_at + timedelta(seconds=random.choice([0.25, 1, 1, 7]))
                     rows.append((member, channel, fire_at, sent_at, error if random.random() < refusals else None))
     return [*rows, (999, "bulletin_mail", MORNING, MORNING, "550 no such mailbox")]
+
+
+def _burst_receipts(random: Random) -> list[tuple]:
+    starts = [MORNING + timedelta(seconds=seconds) for seconds in (-10**6, -60, 0, 15, 61, 61.5, 200, 61_300)]
+    return [
+        (member, channel, started_at, started_at + timedelta(seconds=random.randint(0, 1)), error)
+        for started_at in starts
+        for member in random.choices([*MEMBER_IDS, 999, *MEMBER_IDS[:1] * 10], k=30)
+        for channel in random.choices(["bulletin_mail", "Bulletin_Mail"], [9, 1])
+        for error in random.choices([None, "", "550 no such mailbox"], [8, 1, 1])
+    ]
+
+
+def _upkeep_edits(random: Random) -> list[tuple]:
+    columns = ["zone_id", "zone_id", "label", "country", "city", "summary", "name", "email", "info_id", "Name", None]
+    values = [LABELS, COUNTRIES, CITIES, TEXTS, TEXTS, LINKS, LINKS, [*PHRASES, TOO_LONG], PHRASES]
+    return [
+        (
+            seq,
+            MORNING,
+            random.random() < 0.1,
+            _sometimes_null(random, ["zones", "zone_info", "members"] * 5 + ["Zones", "forecasts"]),
+            _sometimes_null(random, [_zone(random)]),
+            _sometimes_null(random, range(-1, 40)),
+            _sometimes_null(random, [*MEMBER_IDS, 999]),
+            _sometimes_null(random, [random.choices(columns, k=random.randrange(5))]),
+            *(_sometimes_null(random, choices, 0.2) for choices in values),
+        )
+        for seq in range(-6, 1200, 3)
+    ]

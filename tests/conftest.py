@@ -57,6 +57,12 @@ def uncoalesced(setting):
     setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
 
 
+@pytest.fixture
+def nothing_is_small(setting):
+    """Makes small frames take the paths of those that are too large to broadcast."""
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+
 @pytest.fixture(scope="session")
 def data_dirs(tmp_path_factory):
     """Input folders by name."""

@@ -6,7 +6,7 @@ import pytest
 
 from tests.support import MORNING, TODAY, rows_of, weather_body, write_inputs
 from zonecast.cli import main
-from zonecast.sources.outputs import LOG, MAILINGS, OUTBOX, OUTCOMES, REFUSED_EDITS
+from zonecast.sources.outputs import DELIVERY_FAULTS, LOG, MAILINGS, OUTBOX, OUTCOMES, REFUSED_EDITS
 from zonecast.sources.tables import FORECASTS, MEMBERS
 from zonecast.sources.warehouse import Warehouse
 from zonecast.streaming.monitors import FAILURE_RATES
@@ -73,9 +73,12 @@ def test_results_are_shown_or_written(spark, zonecast, tmp_path, capsys):
         (["edit"], REFUSED_EDITS),
         (["replay"], MAILINGS),
         (["serve"], LOG),
-        (["mail"], MAILINGS),
+        (["mail", "--collation", "UNICODE"], MAILINGS),
         (["dispatch", "--landed", "--quiet", "0.5"], MAILINGS),
         (["settle"], OUTCOMES),
+        (["reconcile"], DELIVERY_FAULTS),
+        (["upkeep"], MEMBERS),
+        (["merge"], FORECASTS),
         (["query", "failure_rate_stream", "--resume"], FAILURE_RATES),
     ],
 )

@@ -8,6 +8,7 @@ import pytest
 
 from tests.support import MORNING, TODAY, at, day, frame, in_order, read_input, rows_of
 from zonecast.jobs.edits import apply_edits
+from zonecast.operators import edits as edit_rules
 from zonecast.operators.edits import judge_edits
 from zonecast.plans import changes
 from zonecast.sources.outputs import LOG, REFUSED_EDITS
@@ -110,6 +111,23 @@ def test_refusals_do_not_depend_on_how_the_work_is_split(spark, scenario, moves_
     assert dict(rows_of(judged.where("broken_rule IS NOT NULL"), "seq", "broken_rule")) == refused
 
 
+def test_no_task_replays_more_moves_than_allowed(spark, monkeypatch):
+    replay = edit_rules._replay
+
+    def bounded_replay(batches):
+        batches = list(batches)
+        if sum(map(len, batches)) > 150:
+            raise OverflowError
+        return replay(batches)
+
+    monkeypatch.setattr(edit_rules, "_replay", bounded_replay)
+    tables = [frame(spark, *pair) for pair in zip((FORECASTS, FORECAST_EDITS, ZONES), (*dominoes(), ZONE_ROWS))]
+
+    refused = judge_edits(*tables, moves_per_task=150).where("broken_rule IS NOT NULL")
+
+    assert dict(rows_of(refused, "seq", "broken_rule")) == apply_one_by_one(*dominoes(), ZONE_ROWS)[2]
+
+
 def test_the_job_quarantines_audits_and_announces(warehouse_of):
     edits = [
         write(1, 11, zone=1),

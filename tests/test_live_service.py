@@ -2,10 +2,13 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, timedelta
+from pathlib import Path
 from threading import Event
 from time import monotonic, sleep
 
-from tests.support import MORNING, TODAY, at, frame, rows_of, weather_body
+import pytest
+
+from tests.support import MORNING, TODAY, at, frame, land, rows_of, weather_body
 from zonecast.functions.html import Template
 from zonecast.jobs.edits import apply_edits
 from zonecast.jobs.mailing import MailSettings
@@ -49,7 +52,6 @@ def test_a_burst_fires_by_the_clock_with_the_forecasts_of_that_moment(spark, war
         listener = pool.submit(
             listen,
             listening,
-            listening.stream(NOTIFICATIONS),
             MailSettings(template=TEMPLATE),
             keep_going=lambda: not finished.is_set(),
             after_firing=fired.set,
@@ -71,6 +73,19 @@ def test_a_burst_fires_by_the_clock_with_the_forecasts_of_that_moment(spark, war
     assert mailed_sections(listening) == [(at(3.5), "<li>Second</li>")]
 
 
+@pytest.mark.parametrize("shuffle_width", ["1", "4"])
+def test_a_backlog_gives_one_mailing_however_many_batches_it_takes(warehouse_of, setting, shuffle_width):
+    setting("spark.sql.shuffle.partitions", shuffle_width)
+    warehouse = warehouse_of(**TABLES)
+    for seq in range(100):
+        land(Path(warehouse.inputs.path), NOTIFICATIONS, [(seq, "bulletin_mail", MORNING, None)])
+
+    landed = warehouse.inputs.stream(NOTIFICATIONS)
+    listen(warehouse, MailSettings(quiet=timedelta(seconds=0.05)), landed, keep_going=lambda: False)
+
+    assert rows_of(warehouse.read(MAILINGS), "n_events", "n_messages") == [(100, 1)]
+
+
 def test_the_service_applies_both_feeds_and_its_last_bulletin_shows_them(warehouse_of):
     warehouse = warehouse_of(
         **TABLES,
@@ -82,7 +97,7 @@ def test_the_service_applies_both_feeds_and_its_last_bulletin_shows_them(warehou
     serve(warehouse, *feeds, MailSettings(quiet=timedelta(seconds=0.2), template=TEMPLATE), clock=clock_from(MORNING))
 
     assert [html for _, html in mailed_sections(warehouse)[-2:]] == ["<li>Edited</li>", "<li>Fetched</li>"]
-    assert sum(n for (n,) in rows_of(warehouse.read(MAILINGS), "n_events")) == 2
+    assert rows_of(warehouse.read(MAILINGS), "n_events") == [(2,)]
 
 
 def test_every_notification_is_mailed_once_to_every_member(spark, data_dirs, tmp_path):

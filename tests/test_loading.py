@@ -10,7 +10,7 @@ from tests.support import MORNING, TODAY, frame, in_order, read_input, rows_of
 from zonecast.jobs.loading import dump_tables, import_forecasts, import_log_lines, restore_tables, seed_load
 from zonecast.jobs.maintenance import compact, delete_rows, update_rows
 from zonecast.plans.tables import restore_table_dumps
-from zonecast.sources.outputs import LOG, REFUSED_LINES
+from zonecast.sources.outputs import LOG, REFUSED_LINES, REFUSED_ROWS
 from zonecast.sources.tables import FORECASTS, IMPORT_LINES, MEMBERS, NOTIFICATIONS, STORED_TABLES, ZONE_INFO, ZONES
 
 
@@ -92,6 +92,18 @@ def test_the_profile_of_restored_tables_is_that_of_the_originals(spark, data_dir
     assert rows_of(restore_table_dumps(spark, data_dir)) == in_order(expected)
 
 
+def test_rows_with_null_or_repeated_ids_are_quarantined_on_restoring(warehouse_of, tmp_path):
+    members = [(1, "Ada", None), (2, "Bo", None), (2, "Bo", None), (2, "Bo", ""), (None, None, None)]
+    restored = warehouse_of()
+    dump_tables(warehouse_of(members=members), str(tmp_path / "dumps"))
+
+    report = restore_tables(restored, str(tmp_path / "dumps"))
+
+    assert rows_of(report) == [("members", None, "null_id", 1, 1), ("members", 2, "repeated_id", 3, 2)]
+    assert rows_of(restored.read(MEMBERS)) == members[:1]
+    assert rows_of(restored.read(REFUSED_ROWS), "row_id", "problem") == [(None, "null_id"), *[(2, "repeated_id")] * 3]
+
+
 def test_one_malformed_dump_restores_nothing(warehouse_of, tmp_path):
     for table in STORED_TABLES:
         (tmp_path / f"{table.name}.csv").write_text(",".join(table.columns) + "\n")

@@ -13,17 +13,18 @@ from uuid import uuid4
 
 import pytest
 
-from tests.support import MORNING, TODAY, at, frame, rows_of, run_sql
+from tests.support import MORNING, TODAY, at, frame, rows_of, run_sql, weather_body
 from zonecast.functions.html import Template
 from zonecast.jobs import delivery
-from zonecast.jobs.delivery import TOO_LARGE, Sending, deliver_outbox, settle_mailings
+from zonecast.jobs.backlog import weather_to_outbox
+from zonecast.jobs.delivery import Sending, deliver_outbox, settle_mailings
 from zonecast.jobs.mailing import MailSettings, mail_bulletin
 from zonecast.operators.outbox import Envelope
 from zonecast.plans import mail as plans
 from zonecast.plans.sql import equivalent_sql
-from zonecast.sources.mail import Mail, SmtpTransport, encode_html
-from zonecast.sources.outputs import ATTEMPTS, LOG, OUTBOX
-from zonecast.sources.tables import RECEIPTS
+from zonecast.sources.mail import Mail, SmtpTransport
+from zonecast.sources.outputs import ATTEMPTS, BODIES, LOG, OUTBOX
+from zonecast.sources.tables import RECEIPTS, RESPONSES
 
 SETTINGS = MailSettings(envelope=Envelope(subject="Manhã"), template=Template("<ul>", "<li>{city}</li>", "</ul>"))
 NAMES = ["Ada", "Bo", "Cy", "Di", "Ed"]
@@ -49,7 +50,7 @@ class Mailbox:
     def accept(self, mail):
         if mail.recipient == f"{self.refuses}@mail.example":
             raise RuntimeError("550 no such mailbox")
-        (self.folder / f"{time_ns()}-{uuid4().hex}.eml").write_bytes(mail.as_bytes())
+        (self.folder / f"{time_ns()}-{uuid4().hex}.eml").write_bytes(b"".join(mail.wire_chunks()))
 
     def messages(self):
         files = sorted(self.folder.glob("*.eml"))
@@ -120,20 +121,48 @@ def test_a_stopped_delivery_carries_on_after_its_last_wave(addressed, tmp_path,
     assert mailbox.names() == NAMES
 
 
-def test_an_oversized_body_fails_the_mailing_unsent(addressed, tmp_path):
-    deliver_outbox(addressed, Mailbox(tmp_path), Sending(max_body_chars=10))
+def test_a_huge_body_reaches_the_transport_whole_and_in_small_chunks(warehouse_of, tmp_path):
+    summaries = [f"{no} é " * 200_000 for no in range(30)]
+    descriptions = [(no, 1, summary, None, None, None) for no, summary in enumerate(summaries)]
+    warehouse = warehouse_of(**TABLES | {"zone_info": descriptions, "members": TABLES["members"][:1]})
+    mail_bulletin(warehouse, MORNING, MailSettings(template=Template("<ul>", "<li>{summary}</li>", "</ul>")))
 
-    assert Mailbox(tmp_path).names() == []
-    assert logged(addressed) == [f"Mailing failed: {TOO_LARGE}"]
+    class SmallChunksOnly(Mailbox):
+        def accept(self, mail):
+            if max(map(len, mail.wire_chunks())) < 2_000_000:
+                Mailbox.accept(self, mail)
 
+    deliver_outbox(warehouse, SmallChunksOnly(tmp_path))
+
+    expected = f"<ul>{''.join(f'<li>{summary}</li>' for summary in summaries)}</ul>"
+    assert len(expected) > 25_000_000
+    assert [message.get_content() == expected for message in Mailbox(tmp_path).messages()] == [True]
+
+
+def test_a_wave_reads_only_its_own_messages(addressed, tmp_path, monkeypatch):
+    stored, send_wave = [], delivery._send_wave
+
+    def spy(messages, *others):
+        stored.append(rows_of(addressed.spark.read.parquet(*messages.inputFiles()), "send_order"))
+        return send_wave(messages, *others)
+
+    monkeypatch.setattr(delivery, "_send_wave", spy)
+    deliver_outbox(addressed, Mailbox(tmp_path), Sending(messages_per_connection=2))
+
+    assert stored == [[(1,), (2,)], [(3,), (4,)], [(5,)]]
 
-def test_an_oversized_body_is_linked_if_the_archive_is_published(addressed, tmp_path):
-    mailbox = Mailbox(tmp_path)
 
-    deliver_outbox(addressed, mailbox, Sending(max_body_chars=10, archive_url="https://bulletin.example"))
+def test_replaying_a_backlog_twice_mails_everybody_once(warehouse_of, tmp_path):
+    warehouse, mailbox = warehouse_of(**TABLES, responses=[(1, 1, MORNING, weather_body(), None)]), Mailbox(tmp_path)
 
+    for _ in range(2):
+        weather_to_outbox(warehouse, warehouse.inputs.read(RESPONSES), SETTINGS)
+    deliver_outbox(warehouse, mailbox)
+
+    assert rows_of(warehouse.read(OUTBOX), "fire_at", "name") == [(at(2), name) for name in NAMES]
+    assert warehouse.read(BODIES).count() == 5
     assert mailbox.names() == NAMES
-    assert '"https://bulletin.example/report_date=2024-02-29/"' in mailbox.messages()[0].get_content()
+    assert logged(warehouse) == ["Mailing done, recipients: 5"]
 
 
 def test_a_null_document_goes_out_blank(warehouse_of, tmp_path):
@@ -186,20 +215,38 @@ def test_outside_receipts_settle_a_mailing_once_all_are_in(spark, warehouse_of):
     assert rows_of(settle_mailings(warehouse_of(), frame(spark, RECEIPTS, receipts)), "status") == [("no_members",)]
 
 
-def test_the_smtp_transport_encrypts_before_it_logs_in(monkeypatch):
+def test_a_late_refusal_is_logged_once(spark, warehouse_of):
+    warehouse = warehouse_of(members=[(1, "Ada", None)])
+    receipts = [(1, "mail", MORNING, at(1), None), (1, "mail", MORNING, at(2), "550 bounced")]
+
+    for landed in (receipts[:1], receipts, receipts):
+        settle_mailings(warehouse, frame(spark, RECEIPTS, landed))
+
+    assert logged(warehouse) == ["Mailing done, recipients: 1", "Mailing failed: 550 bounced"]
+
+
+def test_the_smtp_transport_encrypts_before_it_logs_in_and_passes_on_the_servers_refusal(monkeypatch):
     server = MagicMock()
     monkeypatch.setattr(smtplib, "SMTP", server)
-    mail = Mail("desk@mail.example", "ada@mail.example", "Hi", MORNING.replace(tzinfo=UTC), "<1@x>", encode_html("<p>"))
+    connection = server.return_value.__enter__.return_value
+    connection.mail.return_value = connection.rcpt.return_value = (250, b"ok")
+    connection.docmd.return_value = (354, b"go on")
+    connection.getreply.side_effect = [(250, b"ok"), (552, b"too large")]
+    mail = Mail("desk@mail.example", "ada@mail.example", "Hi", MORNING.replace(tzinfo=UTC), "<1@x>", lambda: [b"<p>"])
 
     with SmtpTransport("mail.example", "desk", "made-up password")() as send:
         send(mail)
+        sent = b"".join(call.args[0] for call in connection.send.call_args_list)
+        with pytest.raises(smtplib.SMTPException, match="552 too large"):
+            send(mail)
 
     server.assert_called_once_with("mail.example", 587, timeout=30)
-    assert [name for name, *_ in server().__enter__().method_calls] == ["starttls", "login", "sendmail"]
+    assert [name for name, *_ in connection.method_calls][:5] == ["starttls", "login", "mail", "rcpt", "docmd"]
+    assert sent.endswith(b"\r\n\r\nPHA+\r\n.\r\n")
 
 
 def test_an_address_cannot_add_headers():
-    mail = Mail("desk@mail.example", "a@mail.example\nBcc: b@mail.example", "Hi", MORNING, "<1@x>", b"")
+    mail = Mail("desk@mail.example", "a@mail.example\nBcc: b@mail.example", "Hi", MORNING, "<1@x>", list)
 
     with pytest.raises(ValueError):
-        mail.as_bytes()
+        mail.wire_chunks()

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from tests.support import frame, in_order, rows_of
 from zonecast.relational.running import highest, lowest, previous, running, total
 
+pytestmark = pytest.mark.usefixtures("nothing_is_small")
+
 SCHEMA = "name string, seq bigint, value bigint"
 
 

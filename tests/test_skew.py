@@ -4,8 +4,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import rows_of
+from zonecast.relational import skew
 from zonecast.relational.keyed import fan_out
 from zonecast.relational.skew import find_hot_keys, salted_join
+from zonecast.scratch import scratch_scope
+
+pytestmark = pytest.mark.usefixtures("nothing_is_small")
 
 
 def skewed(spark):
@@ -34,9 +38,7 @@ def test_a_salted_join_equals_the_plain_one_even_if_the_key_types_differ(spark,
     assert rows_of(salted) == rows_of(skewed(spark).join(lookup, "key", how))
 
 
-def test_a_salted_join_spreads_the_hot_key(spark, uncoalesced, setting):
-    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
-
+def test_a_salted_join_spreads_the_hot_key(spark, uncoalesced):
     joined = salted_join(skewed(spark), spark.range(900).toDF("key"), "key", "id")
 
     assert max(task_shares(joined.withColumn("task", F.spark_partition_id()).where("key = 0"))) < 0.6
@@ -48,6 +50,20 @@ def test_a_salted_join_spreads_the_hot_key_also_when_its_rows_are_broadcast(spar
     assert max(task_shares(joined.withColumn("task", F.spark_partition_id()).where("key = 0"))) < 0.6
 
 
+def test_a_job_samples_an_input_once_and_not_at_all_for_a_small_lookup(spark, setting, monkeypatch):
+    sampled, rows, lookup = [], skewed(spark), spark.range(900).toDF("key")
+    monkeypatch.setattr(skew, "_sample_hot_keys", lambda df, keys: sampled.append(keys))
+
+    with scratch_scope(spark):
+        for how in ("inner", "left"):
+            salted_join(rows, lookup, "key", "id", how)
+    setting("spark.sql.autoBroadcastJoinThreshold", "1m")
+    joined = salted_join(rows, lookup, "key", "id")
+
+    assert sampled == [["key"]]
+    assert rows_of(joined) == rows_of(rows.join(lookup, "key"))
+
+
 def test_fanning_out_one_item_uses_all_tasks(spark):
     pairs = fan_out(spark.range(1).toDF("item"), spark.range(4000), "id")
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from datetime import UTC, timedelta
 from pathlib import Path
 
 import pytest
@@ -10,16 +11,28 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.awkward import awkward_tables
-from tests.support import INPUT_TABLES, MORNING, TODAY, assert_same_rows, at, land, rows_of, run_sql, write_inputs
-from zonecast.jobs.mailing import MailSettings, current_mailings
+from tests.support import (
+    INPUT_TABLES,
+    MORNING,
+    TODAY,
+    assert_same_rows,
+    at,
+    land,
+    rows_of,
+    run_sql,
+    weather_body,
+    write_inputs,
+)
+from zonecast.jobs.mailing import MailSettings
 from zonecast.plans import streams
 from zonecast.plans.sql import equivalent_sql
-from zonecast.sources.outputs import FORECAST_CHANGES, LOG
-from zonecast.sources.tables import FORECAST_EDITS, FORECASTS, LOG_LINES, NOTIFICATIONS
-from zonecast.sources.warehouse import Warehouse
+from zonecast.sources.outputs import FORECAST_CHANGES, LOG, OUTBOX, REFUSED_EDITS, WITHDRAWN
+from zonecast.sources.tables import FORECAST_EDITS, FORECASTS, LOG_LINES, NOTIFICATIONS, RESPONSES
+from zonecast.sources.warehouse import Run, Snapshot, Warehouse
 from zonecast.streaming.forecasts import edit_stream
 from zonecast.streaming.listener import dispatch_stream
 
+ADA = [(1, "Ada", None)]
 FEEDS_OF = {
     "refresh_stream": ["responses"],
     "latest_weather_stream": ["responses"],
@@ -123,15 +136,78 @@ def test_audit_lines_match_at_both_ends_of_the_range_whether_they_land_before_or
 
 
 def test_a_late_notification_that_joins_two_mailed_bursts_withdraws_the_first(warehouse_of):
-    warehouse = warehouse_of(notifications=[(1, "bulletin_mail", at(0), ""), (2, "bulletin_mail", at(3), "{")])
+    landed = [(1, "bulletin_mail", at(0), ""), (2, "bulletin_mail", at(3), "{")]
+    warehouse = warehouse_of(notifications=landed, members=ADA)
 
     def mailed():
         dispatch_stream(warehouse, warehouse.inputs.stream(NOTIFICATIONS), MailSettings())
-        return rows_of(current_mailings(warehouse.snapshot()), "fire_at")
+        return rows_of(warehouse.read(OUTBOX), "fire_at")
 
     assert mailed() == [(at(2),), (at(5),)]
     land(Path(warehouse.inputs.path), NOTIFICATIONS, [(3, "bulletin_mail", at(1.5), None)])
     assert mailed() == [(at(5),)]
+    land(Path(warehouse.inputs.path), NOTIFICATIONS, [(4, "bulletin_mail", at(4), None)])
+    assert mailed() == [(at(6),)]
+    assert rows_of(warehouse.read(WITHDRAWN), "fire_at") == [(at(2),), (at(5),)]
+
+
+def test_a_burst_is_not_dispatched_before_its_time(warehouse_of):
+    warehouse = warehouse_of(notifications=[(1, "bulletin_mail", at(0), "")], members=ADA)
+
+    for times, expected in [([-5], []), ([1, 3], [(at(2),)])]:
+        clock = iter([at(seconds).replace(tzinfo=UTC) for seconds in times]).__next__
+        dispatch_stream(warehouse, warehouse.inputs.stream(NOTIFICATIONS), MailSettings(), clock)
+        assert rows_of(warehouse.read(OUTBOX), "fire_at") == expected
+
+
+def test_outages_count_rows_that_are_a_year_early_or_late(spark, warehouse_of):
+    warehouse = warehouse_of()
+
+    for days in (366, 0, -366, 0):
+        rows = [(days * 100 + zone, zone, MORNING + timedelta(days=days), None, "down") for zone in range(20)]
+        land(Path(warehouse.inputs.path), RESPONSES, rows)
+        reopened = Warehouse(spark, warehouse.path, warehouse.inputs.path)
+        alerts = streams.outage_alert_stream(spark, warehouse.inputs.path, reopened)
+
+    assert rows_of(alerts) == [(MORNING + timedelta(days=days), 20, 20, True) for days in (-366, 0, 366)]
+
+
+@pytest.mark.parametrize(
+    ("name", "row", "partitions"),
+    [
+        ("refresh_stream", lambda seq, no: (seq, 1, at(no * 86_400), weather_body(), None), {"2024-02-29"}),
+        ("failure_rate_stream", lambda seq, no: (seq, 1, at(no * 86_400), None, None), {"2024-02-29"}),
+        ("debounce_stream", lambda seq, no: (seq, "any", at(no * 86_400), None), {"2024-02-29"}),
+        ("forecast_replica_stream", lambda seq, no: (seq, MORNING, False, no << 20, 1, TODAY, "Sun", 1), {"0"}),
+    ],
+)
+def test_a_batch_of_one_old_row_opens_only_its_own_partitions(spark, warehouse_of, monkeypatch, name, row, partitions):
+    (feed,) = FEEDS_OF[name]
+    warehouse = warehouse_of(zones=[(1, None, None, None)], **{feed: [row(no, no) for no in range(4)]})
+    getattr(streams, name)(spark, warehouse.inputs.path, warehouse)
+    opened, scan = set(), Snapshot._scan
+
+    def spy(run, table, folders):
+        folders = list(folders)
+        opened.update(folder.partition("=")[2] for folder in folders if table.partition_by)
+        return scan(run, table, folders)
+
+    monkeypatch.setattr(Run, "_scan", spy)
+    land(Path(warehouse.inputs.path), INPUT_TABLES[feed], [row(99, 0)])
+    getattr(streams, name)(spark, warehouse.inputs.path, warehouse)
+
+    assert opened == partitions
+
+
+def test_a_delete_holds_against_an_earlier_write_in_a_later_batch(warehouse_of):
+    warehouse = warehouse_of(forecasts=[(7, None, "Sun", 1, TODAY)])
+
+    for edit in [(900, MORNING, True, 7, None, None, None, None), (1, MORNING, False, 7, None, TODAY, "Rain", 2)]:
+        land(Path(warehouse.inputs.path), FORECAST_EDITS, [edit])
+        edit_stream(warehouse, warehouse.inputs.stream(FORECAST_EDITS)).awaitTermination()
+
+    assert warehouse.read(FORECASTS).isEmpty()
+    assert rows_of(warehouse.read(REFUSED_EDITS), "seq", "broken_rule") == [(1, "superseded")]
 
 
 def test_a_copy_of_an_edit_in_a_later_batch_is_not_applied_again(warehouse_of):

@@ -5,9 +5,12 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import TODAY, day, frame, land, rows_of, write_inputs
+from tests.support import MORNING, TODAY, day, frame, land, rows_of, write_inputs
 from zonecast.files import Folder
-from zonecast.sources.tables import FORECASTS, LOG_LINES, MEMBERS, ZONES
+from zonecast.jobs.edits import write_edits
+from zonecast.jobs.maintenance import delete_rows
+from zonecast.sources.outputs import REFUSED_EDITS
+from zonecast.sources.tables import FORECAST_EDITS, FORECASTS, LOG_LINES, MEMBERS, ZONES
 from zonecast.sources.warehouse import ConcurrentRunError, Warehouse
 
 HISTORY = [(1, 1, "Sun", 1, day(-2)), (2, 1, "Sun", 2, day(-1)), (3, 1, "Sun", 3, TODAY), (4, 1, "Sun", 4, None)]
@@ -23,7 +26,7 @@ def member(spark, member_id):
 
 
 def days_written(warehouse, run_no):
-    return sorted(path.name for path in Path(warehouse.path, f"{run_no:08d}").glob("forecasts.*/*=*"))
+    return sorted(path.name for path in Path(warehouse.path, f"{run_no:08d}").glob("forecasts/*=*"))
 
 
 def test_a_run_that_stops_publishes_nothing(spark, warehouse_of):
@@ -34,7 +37,7 @@ def test_a_run_that_stops_publishes_nothing(spark, warehouse_of):
         run.append(MEMBERS, member(spark, 1))
         raise KeyboardInterrupt
 
-    assert not warehouse.has_run("stopped")
+    assert warehouse.snapshot().version == 0
     assert rows_of(warehouse.read(FORECASTS)) == HISTORY
     assert rows_of(warehouse.read(MEMBERS)) == []
 
@@ -71,23 +74,46 @@ def test_moving_or_deleting_a_days_last_row_empties_the_day(warehouse_of):
     assert rows_of(warehouse.read(FORECASTS)) == [moves[0], HISTORY[2], moves[1]]
 
 
-def test_overlapping_runs_conflict_only_over_the_same_table(spark, warehouse_of):
+def test_of_two_overlapping_runs_only_the_first_to_end_is_published(spark, warehouse_of):
     ours = warehouse_of()
-    theirs = Warehouse(spark, ours.path)
 
-    with ours.run("members") as run:
-        run.append(MEMBERS, member(spark, 1))
-        merge(theirs, HISTORY)
     with pytest.raises(ConcurrentRunError), ours.run("late") as late:
         late.append(MEMBERS, member(spark, 2))
-        with theirs.run("early") as early:
-            early.append(MEMBERS, member(spark, 3))
+        merge(Warehouse(spark, ours.path), HISTORY)
 
-    assert rows_of(ours.read(MEMBERS), "member_id") == [(1,), (3,)]
+    assert rows_of(ours.read(MEMBERS)) == []
     assert rows_of(ours.read(FORECASTS)) == HISTORY
 
 
-def test_a_run_that_loses_its_number_at_the_last_moment_takes_the_next(spark, warehouse_of, monkeypatch):
+def test_a_zone_delete_that_races_an_insert_leaves_no_orphan(spark, warehouse_of):
+    ours = warehouse_of(zones=[(1, None, None, None)])
+    theirs = Warehouse(spark, ours.path, ours.inputs.path)
+
+    def insert(run):
+        write_edits(run, frame(spark, FORECAST_EDITS, [(1, MORNING, False, 7, 1, TODAY, "Sun", 1)]))
+        if run.version == 0:
+            delete_rows(theirs, ZONES, theirs.read(ZONES))
+
+    ours.run_until_committed("insert", insert)
+
+    assert rows_of(ours.read(ZONES)) == rows_of(ours.read(FORECASTS)) == []
+    assert rows_of(ours.read(REFUSED_EDITS), "broken_rule") == [("unknown_zone",)]
+
+
+def test_opening_and_polling_do_not_visit_past_runs(spark, warehouse_of, monkeypatch):
+    warehouse, visited, child = warehouse_of(), [], Folder._child
+    for number in range(20):
+        with warehouse.run("count") as run:
+            run.note("number", number)
+    monkeypatch.setattr(Folder, "_child", lambda folder, name: visited.append(name) or child(folder, name))
+
+    reopened = Warehouse(spark, warehouse.path)
+
+    assert reopened.snapshot().noted("number") == reopened.snapshot().noted("number") == 19
+    assert visited == [".", ".", "00000020/_contents.json", "00000021", "00000021"]
+
+
+def test_a_run_that_loses_its_number_at_the_last_moment_changes_nothing(spark, warehouse_of, monkeypatch):
     ours = warehouse_of()
     rename = Folder._rename
 
@@ -96,13 +122,13 @@ def test_a_run_that_loses_its_number_at_the_last_moment_takes_the_next(spark, wa
         merge(Warehouse(spark, ours.path), HISTORY)
         rename(folder, name, new_name)
 
-    with ours.run("members") as run:
+    with pytest.raises(ConcurrentRunError), ours.run("members") as run:
         run.append(MEMBERS, member(spark, 1))
         monkeypatch.setattr(Folder, "_rename", rename_after_a_rival)
 
     reopened = Warehouse(spark, ours.path).snapshot()
-    assert reopened.version == 2
-    assert rows_of(reopened.read(MEMBERS), "member_id") == [(1,)]
+    assert reopened.version == 1
+    assert rows_of(reopened.read(MEMBERS)) == []
     assert rows_of(reopened.read(FORECASTS)) == HISTORY
 
 

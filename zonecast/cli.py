@@ -18,6 +18,8 @@ from zonecast.functions.html import Template
 from zonecast.jobs import backlog, delivery, loading, maintenance, publishing
 from zonecast.jobs.mailing import MailSettings, mail_bulletin
 from zonecast.jobs.refresh import daily_refresh
+from zonecast.operators.debounce import debounce
+from zonecast.operators.notifications import subscribe
 from zonecast.operators.outbox import Envelope
 from zonecast.plans.catalog import QUERIES
 from zonecast.session import build_session
@@ -31,7 +33,7 @@ from zonecast.streaming import forecasts, listener, service
 # Kept out of the arguments, which other users of a machine can see.
 PASSWORD_VARIABLE = "ZONECAST_SMTP_PASSWORD"
 
-_EDITABLE = {table.name: table for table in loading.SEED_TABLES}
+_EDITABLE = {table.name: table for table in tables.SEED_TABLES}
 # The tables to which every run adds a few files, and the column by which each is searched.
 _GROWING = {
     outputs.LOG: "log_id",
@@ -87,14 +89,26 @@ def delete(warehouse: Warehouse, args: Namespace) -> None:
     _show_counts(maintenance.delete_rows(warehouse, _EDITABLE[args.table], _select(warehouse, args)), "status")
 
 
+def upkeep(warehouse: Warehouse, args: Namespace) -> None:
+    """Apply the input folder's updates and deletes of zones, descriptions and members in their order."""
+    tally = maintenance.apply_upkeep(warehouse, warehouse.inputs.read(tables.UPKEEP_EDITS))
+    tally.groupBy("table_name").sum("n_applied", "n_refused").show()
+
+
+def merge(warehouse: Warehouse, args: Namespace) -> None:
+    """Merge the zones that were entered more than once, with their forecasts and descriptions."""
+    _show_counts(maintenance.merge_duplicate_zones(warehouse, datetime.now(UTC)), "table_name", "action")
+
+
 def bulletin(warehouse: Warehouse, args: Namespace) -> int:
     """Write a day's HTML bulletin. Fails if a null value makes the document null."""
-    return int(publishing.daily_bulletin(warehouse.snapshot(), args.date, args.folder, _template(args)).is_null)
+    written = publishing.daily_bulletin(warehouse.snapshot(), args.date, args.folder, _template(args), args.collation)
+    return int(written.is_null)
 
 
 def archive(warehouse: Warehouse, args: Namespace) -> None:
     """Write the bulletin of every stored day."""
-    publishing.bulletin_archive(warehouse.snapshot(), args.folder, _template(args))
+    publishing.bulletin_archive(warehouse.snapshot(), args.folder, _template(args), args.collation)
 
 
 def mail(warehouse: Warehouse, args: Namespace) -> None:
@@ -105,7 +119,8 @@ def mail(warehouse: Warehouse, args: Namespace) -> None:
 
 def dispatch(warehouse: Warehouse, args: Namespace) -> None:
     """Mail a bulletin for each burst of the notifications announced since the last call, and stop."""
-    listener.dispatch_stream(warehouse, _notifications(warehouse, args), _mail_settings(args))
+    notifications = (warehouse.inputs if args.landed else warehouse).stream(NOTIFICATIONS)
+    listener.dispatch_stream(warehouse, notifications, _mail_settings(args))
     _sender(warehouse, args)()
 
 
@@ -114,8 +129,9 @@ def listen(warehouse: Warehouse, args: Namespace) -> None:
     send = _sender(warehouse, args)
     # A listener that was stopped may have left mail in the outbox.
     send()
+    landed = warehouse.inputs.stream(NOTIFICATIONS) if args.landed else None
     with _until_signalled() as keep_going:
-        listener.listen(warehouse, _notifications(warehouse, args), _mail_settings(args), keep_going, send)
+        listener.listen(warehouse, _mail_settings(args), landed, keep_going, after_firing=send)
 
 
 def serve(warehouse: Warehouse, args: Namespace) -> None:
@@ -137,14 +153,21 @@ def settle(warehouse: Warehouse, args: Namespace) -> None:
     _show_counts(delivery.settle_mailings(warehouse, warehouse.inputs.read(RECEIPTS)), "status")
 
 
+def reconcile(warehouse: Warehouse, args: Namespace) -> None:
+    """Compare the mail that the landed notifications owed with an outside mailer's receipts and with the log."""
+    bursts = debounce(subscribe(warehouse.inputs.read(NOTIFICATIONS)))
+    receipts = subscribe(warehouse.inputs.read(tables.BURST_RECEIPTS))
+    _show_counts(delivery.reconcile_deliveries(warehouse, bursts, receipts), "verdict")
+
+
 def dump(warehouse: Warehouse, args: Namespace) -> None:
     """Dump the five stored tables as CSV."""
     loading.dump_tables(warehouse, args.folder)
 
 
 def restore(warehouse: Warehouse, args: Namespace) -> None:
-    """Replace the five stored tables by CSV dumps."""
-    loading.restore_tables(warehouse, args.folder)
+    """Replace the five stored tables by CSV dumps, and quarantine rows whose id is null or repeated."""
+    _show_counts(loading.restore_tables(warehouse, args.folder), "table_name", "problem")
 
 
 def compact(warehouse: Warehouse, args: Namespace) -> None:
@@ -177,10 +200,6 @@ def _until_signalled() -> Iterator[Callable[[], bool]]:
             signal(number, handler)
 
 
-def _notifications(warehouse: Warehouse, args: Namespace) -> DataFrame:
-    return (warehouse.inputs if args.landed else warehouse).stream(NOTIFICATIONS)
-
-
 def _select(warehouse: Warehouse, args: Namespace) -> DataFrame:
     snapshot = warehouse.snapshot()
     for table in (*tables.STORED_TABLES, NOTIFICATIONS, *outputs.PUBLISHED):
@@ -205,7 +224,8 @@ def _template(args: Namespace) -> Template:
 
 
 def _mail_settings(args: Namespace) -> MailSettings:
-    return MailSettings(args.channel, args.quiet, Envelope(args.subject, args.sender, args.account), _template(args))
+    envelope = Envelope(args.subject, args.sender, args.account)
+    return MailSettings(args.channel, args.quiet, envelope, _template(args), args.collation)
 
 
 def _sender(warehouse: Warehouse, args: Namespace) -> Callable[[], None]:
@@ -213,7 +233,7 @@ def _sender(warehouse: Warehouse, args: Namespace) -> Callable[[], None]:
     if not args.smtp_host:
         return lambda: None
     transport = SmtpTransport(args.smtp_host, args.account, os.environ.get(PASSWORD_VARIABLE, ""), args.smtp_port)
-    sending = delivery.Sending(args.connections, archive_url=args.archive_url)
+    sending = delivery.Sending(args.connections)
     return lambda: delivery.deliver_outbox(warehouse, transport, sending)
 
 
@@ -240,13 +260,13 @@ def _parser() -> ArgumentParser:
     rendering = [
         _option("--safe", action="store_true", help="escape values, and leave nulls blank"),
         _option("--template", type=Path, metavar="FILE", help="JSON with your own header, section and footer"),
+        _option("--collation", help="how labels and names sort, such as UNICODE or de; default: by code points"),
     ]
     sending = [
         _option("--account", default=Envelope.account, help=f"the mail login; its password is ${PASSWORD_VARIABLE}"),
         _option("--smtp-host", help="the mail server; without one, messages stay in the outbox"),
         _option("--smtp-port", type=int, default=SmtpTransport.port),
         _option("--connections", type=int, default=delivery.Sending.connections, help="how many per mailing at once"),
-        _option("--archive-url", help="where the archive is published; bulletins too large to mail are linked there"),
     ]
     mailing = [
         *rendering,
@@ -267,6 +287,8 @@ def _parser() -> ArgumentParser:
         load: [],
         update: [table, select],
         delete: [table, select],
+        upkeep: [],
+        merge: [],
         bulletin: [folder, day, *rendering],
         archive: [folder, *rendering],
         mail: [*mailing, *sending],
@@ -275,6 +297,7 @@ def _parser() -> ArgumentParser:
         serve: [every, *mailing, *sending],
         deliver: sending,
         settle: [],
+        reconcile: [],
         dump: [folder],
         restore: [folder],
         compact: [],
@@ -287,7 +310,7 @@ def _parser() -> ArgumentParser:
         sql: [select, out],
     }
     parser = ArgumentParser(prog="zonecast", description="Weather ingestion and bulletin mailing on Apache Spark.")
-    parser.add_argument("--warehouse", default="warehouse", help="the folder of the tables that jobs write")
+    parser.add_argument("--warehouse", required=True, help="the folder of the tables that jobs write")
     parser.add_argument("--inputs", help="the folder of landed feeds, and of the tables to start from")
     parser.add_argument("--master", help="default: the one given to spark-submit")
     subparsers = parser.add_subparsers(required=True, metavar="command")

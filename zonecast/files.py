@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -37,6 +37,16 @@ class Folder:
         """Create a subfolder and its parents."""
         self._files.mkdirs(self._child(name))
 
+    def read_text(self, name: str) -> str:
+        """The content of a small file."""
+        with closing(self._files.open(self._child(name))) as file:
+            return file.readAllBytes().decode()
+
+    def write_text(self, name: str, text: str) -> None:
+        """Create a small file and its parents."""
+        with closing(self._files.create(self._child(name), False)) as file:
+            file.write(text.encode())
+
     def rename_if_absent(self, name: str, new_name: str) -> bool:
         """Rename a subfolder, unless somebody else has taken the new name. Tells whether it was renamed."""
         if self.exists(new_name):
@@ -57,6 +67,13 @@ class Folder:
         finally:
             self._files.delete(self._child(name), True)
 
+    def subfolder_until_exit(self) -> str:
+        """The path for a new, uniquely named subfolder, which is removed when the application ends."""
+        name = f"temporary-{uuid4().hex}"
+        self.make(name)
+        self._files.deleteOnExit(self._child(name))
+        return f"{self.path}/{name}"
+
     def _rename(self, name: str, new_name: str) -> None:
         if not self._files.rename(self._child(name), self._child(new_name)):
             raise OSError(f"could not rename {name} to {new_name} in {self.path}")

@@ -21,6 +21,11 @@ def micros(period: timedelta) -> int:
     return period // timedelta(microseconds=1)
 
 
+def epoch_micros(moment: datetime) -> int:
+    """The microseconds from 1970 to a moment that has a time zone."""
+    return micros(moment - datetime.fromtimestamp(0, UTC))
+
+
 def floor_div(number: Column, divisor: int) -> Column:
     """Exact integer division toward minus infinity, so that times before 1970 bucket like later ones."""
     return F.call_function("div", number - F.pmod(number, F.lit(divisor)), F.lit(divisor))

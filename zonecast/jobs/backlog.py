@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonecast.functions.times import micros, utc_date
-from zonecast.jobs.mailing import MailSettings, issue_mailings, memberless_log, new_body_id
+from zonecast.jobs.mailing import MailSettings, issue_mailings, memberless_log, new_body_id, unissued
 from zonecast.jobs.refresh import apply_observations
 from zonecast.operators.debounce import cell_spans, join_spans, merge_spans
 from zonecast.operators.forecasts import stored_weather
 from zonecast.operators.observations import parse_observations
 from zonecast.relational.keyed import latest, union_all, within_range
+from zonecast.relational.skew import salted_join
 from zonecast.scratch import materialize
 from zonecast.session import in_parallel, shuffle_width
+from zonecast.sources.outputs import MAILINGS
 from zonecast.sources.tables import FORECASTS, MEMBERS, ZONE_DAY, ZONES
 from zonecast.sources.warehouse import Warehouse
 
@@ -21,7 +23,7 @@ from zonecast.sources.warehouse import Warehouse
 def weather_to_outbox(warehouse: Warehouse, responses: DataFrame, settings: MailSettings) -> None:
     """Apply a backlog and issue the mailings it would have caused, each with the bulletin of its moment.
 
-    Every usable response is a write, announced at its `run_at`.
+    Every usable response is a write, announced at its `run_at`. A burst that already has a mailing gets no second.
     """
     with warehouse.run("weather_to_outbox") as run:
         observations = materialize(parse_observations(responses, run.read(ZONES)))
@@ -30,8 +32,10 @@ def weather_to_outbox(warehouse: Warehouse, responses: DataFrame, settings: Mail
         )
         bursts = materialize(_numbered_bursts(writes, settings))
         body_id = new_body_id(run, "report_date", "burst_no")
-        mailings = bursts.withColumn("body_id", body_id)
+        mailings = unissued(run, bursts).withColumn("body_id", body_id)
         weather = _weather_at_firings(run.read(FORECASTS), writes, bursts, settings).withColumn("body_id", body_id)
+        if run.has(MAILINGS):
+            weather = salted_join(weather, mailings.select("body_id"), "body_id", "zone_id", "left_semi")
         in_parallel(
             run.spark,
             lambda: apply_observations(run, observations, *memberless_log(mailings, run.read(MEMBERS))),

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,17 +14,18 @@ from zonecast.jobs.mailing import current_mailings
 from zonecast.operators.logs import outcome_log
 from zonecast.operators.outbox import MAILING
 from zonecast.operators.receipts import delivery_outcomes
-from zonecast.relational.keyed import bounds, having_keys, union_all, within_range
-from zonecast.scratch import materialize, scratch_scope
+from zonecast.operators.reconcile import attempts_by_burst, delivery_faults, delivery_reconcile
+from zonecast.relational.keyed import within_range
+from zonecast.relational.partitions import partitions_of
+from zonecast.relational.skew import salted_join
+from zonecast.scratch import materialize, materialize_in_steps, scratch_path, scratch_scope
 from zonecast.session import in_parallel
+from zonecast.sources.documents import document_files, write_documents
 from zonecast.sources.mail import Transport, send_messages
-from zonecast.sources.outputs import ATTEMPTS, BODIES, OUTBOX, OUTCOMES
-from zonecast.sources.tables import MEMBERS
+from zonecast.sources.outputs import ATTEMPTS, BODIES, DELIVERY_FAULTS, DELIVERY_REPORT, OUTBOX, OUTCOMES
+from zonecast.sources.tables import LOG_LINES, MEMBERS
 from zonecast.sources.warehouse import Run, Snapshot, Warehouse
 
-TOO_LARGE = "552 message too large"
-_LINK = '<p>This bulletin is too large to mail. <a href="%s/report_date=%s/">Read it online.</a></p>'
-
 
 @dataclass(frozen=True)
 class Sending:
@@ -30,80 +33,76 @@ class Sending:
 
     With one connection, nobody after the first refused member is mailed. With more, each takes its own
     stretch of the send order and stops at its own first error, and no further wave begins.
-
-    No mail server accepts a body above `max_body_chars`. In its place members get a link to that day's
-    document under `archive_url`, where you publish the archive; without one the mailing fails.
     """
 
     connections: int = 1
     messages_per_connection: int = 100_000
-    max_body_chars: int = 25_000_000
-    archive_url: str | None = None
 
 
 def deliver_outbox(warehouse: Warehouse, transport: Transport, sending: Sending = Sending()) -> None:
     """Send each mailing's messages in name order until its first error, record the receipts and log the outcome.
 
-    Mailings go out side by side. Receipts are committed after every wave, so a later call carries on
-    where this one stopped, and a lost executor repeats at most its share of one wave.
+    Mailings go out side by side, and the transport gets every body whole, as a stream; only it can refuse a
+    message. Receipts are committed after every wave, so a later call carries on where this one stopped, and a
+    lost executor repeats at most its share of one wave.
     """
     with scratch_scope(warehouse.spark):
-        while True:
-            standings = materialize(_standings(warehouse.snapshot()))
-            pending = standings.where("status = 'pending'")
-            if pending.isEmpty():
+        tables = warehouse.snapshot()
+        unsettled = materialize(_standings(tables))
+        if unsettled.isEmpty():
+            return
+        going = unsettled.where("status = 'pending'")
+        going = going.join(_body_files(tables, going), F.md5("body_id") == F.col("document"), "left")
+        for wave in _unsent_waves(tables, unsettled.where("status = 'pending'"), sending):
+            if going.isEmpty():
                 break
-            # A wave writes nothing but receipts, so no other writer can make it fail after it has sent.
-            with warehouse.run("deliver_outbox", queue="delivery") as run:
-                run.append(ATTEMPTS, _send_wave(run, pending, transport, sending))
-        if not standings.isEmpty():
-            warehouse.run_until_committed("settle_mailings", lambda run: _settle(run, standings))
+            receipts = _send_wave(wave, going, transport)
+            warehouse.run_until_committed("deliver_outbox", partial(Run.append, table=ATTEMPTS, rows=receipts))
+            going = materialize(going.join(receipts.where("error IS NOT NULL"), MAILING, "left_anti"))
+        warehouse.run_until_committed("settle_mailings", lambda run: _settle(run, materialize(_standings(run))))
 
 
 def _standings(tables: Snapshot) -> DataFrame:
     """The mailings that are not settled yet, each with the outcome that its attempts give so far."""
     settled = tables.read(OUTCOMES).where("status <> 'pending'")
     mailings = current_mailings(tables).where("n_messages > 0").join(settled, MAILING, "left_anti")
-    progress = (
-        within_range(tables.read(ATTEMPTS), mailings, "fire_at")
-        .groupBy(MAILING)
-        .agg(
-            F.expr("count_if(error IS NULL) AS n_sent"),
-            F.expr("min(send_order) FILTER (WHERE error IS NOT NULL) AS failed_order"),
-            F.expr("min_by(error, send_order) FILTER (WHERE error IS NOT NULL) AS first_error"),
-        )
+    attempts = tables.read(ATTEMPTS)
+    if tables.has(OUTCOMES):
+        attempts = within_range(attempts, mailings, "fire_at")
+    progress = attempts.groupBy(MAILING).agg(
+        F.expr("count_if(error IS NULL) AS n_sent"),
+        F.expr("min(send_order) FILTER (WHERE error IS NOT NULL) AS failed_order"),
+        F.expr("min_by(error, send_order) FILTER (WHERE error IS NOT NULL) AS first_error"),
     )
-    status = "CASE WHEN failed_order IS NOT NULL THEN 'failed' WHEN n_sent = n_messages THEN 'sent' ELSE 'pending' END"
+    status = "CASE WHEN failed_order IS NOT NULL THEN 'failed' WHEN n_sent < n_messages THEN 'pending' ELSE 'sent' END"
     return mailings.join(progress, MAILING, "left").fillna(0, "n_sent").withColumn("status", F.expr(status))
 
 
-def _send_wave(tables: Snapshot, mailings: DataFrame, transport: Transport, sending: Sending) -> DataFrame:
-    size = sending.connections * sending.messages_per_connection
-    fewest_sent, most_sent = bounds(mailings, "n_sent")
-    mailings = mailings.withColumn("is_too_large", F.expr(f"coalesce(body_chars, 0) > {sending.max_body_chars}"))
-    wave = materialize(
-        within_range(tables.read(OUTBOX), mailings, "fire_at")
-        .where(F.col("send_order").between(fewest_sent + 1, most_sent + size))
-        .join(mailings.select(*MAILING, "n_sent", "is_too_large"), MAILING)
-        .where(f"send_order - n_sent BETWEEN 1 AND {size}")
-        .withColumn("connection", F.expr(f"(send_order - n_sent - 1) div {sending.messages_per_connection}"))
-    )
-    is_sendable = F.lit(True) if sending.archive_url else ~F.col("is_too_large")
-    messages = wave.where(is_sendable)
-    connections = materialize(messages.select(*MAILING, "connection", "body_id").distinct())
-    sent = send_messages(messages, _mailed_bodies(tables, mailings, sending).join(connections, "body_id"), transport)
-    refused = wave.where(~is_sendable & F.expr("send_order = n_sent + 1")).withColumns(
-        {"sent_at": F.current_timestamp(), "error": F.lit(TOO_LARGE)}
-    )
-    return sent.unionByName(refused.select(sent.columns))
+def _body_files(tables: Snapshot, mailings: DataFrame) -> DataFrame:
+    """Write the mailings' bodies to the shared folder, and list the `files` of each `document`. A null one has none."""
+    whole = mailings.where("body_chars IS NOT NULL").select("body_id")
+    pieces = salted_join(within_range(tables.read(BODIES), whole, "body_id"), whole, "body_id", "place", "left_semi")
+    folder = scratch_path(tables.spark)
+    write_documents(pieces.withColumn("document", F.md5("body_id")), ["part", "place"], folder, "document")
+    return document_files(tables.spark, folder, "document")
+
+
+def _unsent_waves(tables: Snapshot, mailings: DataFrame, sending: Sending) -> Iterator[DataFrame]:
+    """The messages that have not been tried, wave by wave. The outbox is read once, and a wave reads only its own."""
+    outbox = tables.read(OUTBOX, partitions_of(mailings, "report_date"))
+    if tables.has(ATTEMPTS):
+        tried = within_range(tables.read(ATTEMPTS), mailings, "fire_at")
+        outbox = outbox.join(tried, [*MAILING, "send_order"], "left_anti")
+    unsent = salted_join(outbox, mailings.select(*MAILING, "n_sent"), MAILING, "send_order")
+    connection = f"((send_order - n_sent - 1) div {sending.messages_per_connection})"
+    placed = unsent.selectExpr("*", f"{connection} AS connection", f"{connection} div {sending.connections} AS wave")
+    return materialize_in_steps(placed, "wave")
 
 
-def _mailed_bodies(tables: Snapshot, mailings: DataFrame, sending: Sending) -> DataFrame:
-    """The pieces that go into the mail for each body: its own, a link if it is too large, or none if it is null."""
-    mailable = mailings.where("body_chars IS NOT NULL AND NOT is_too_large")
-    own = having_keys(within_range(tables.read(BODIES), mailable, "body_id"), mailable, ["body_id"])
-    link = F.format_string(_LINK, F.lit(sending.archive_url), F.col("report_date").cast("string"))
-    return union_all([own, mailings.where("is_too_large").select("body_id", link.alias("html")).distinct()])
+def _send_wave(messages: DataFrame, mailings: DataFrame, transport: Transport) -> DataFrame:
+    """Send the messages of those mailings that are still going, and store the receipts."""
+    connections = messages.select(*MAILING, "connection").distinct().join(mailings.select(*MAILING, "files"), MAILING)
+    return materialize(send_messages(messages, connections, transport))
 
 
 def settle_mailings(warehouse: Warehouse, receipts: DataFrame) -> DataFrame:
@@ -113,11 +112,23 @@ def settle_mailings(warehouse: Warehouse, receipts: DataFrame) -> DataFrame:
     return warehouse.read(OUTCOMES)
 
 
+def reconcile_deliveries(warehouse: Warehouse, bursts: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Compare what one channel's bursts owed with an outside mailer's receipts for its passes, and with the log.
+
+    Stores the members who were missed or mailed twice, and returns each burst's counts and verdict.
+    """
+    with warehouse.run("reconcile_deliveries") as run:
+        bursts, members = materialize(bursts), run.read(MEMBERS)
+        attempts = materialize(attempts_by_burst(bursts, receipts))
+        in_parallel(
+            run.spark,
+            lambda: run.replace(DELIVERY_FAULTS, delivery_faults(bursts, attempts, members)),
+            lambda: run.replace(DELIVERY_REPORT, delivery_reconcile(bursts, attempts, members, run.read(LOG_LINES))),
+        )
+    return warehouse.read(DELIVERY_REPORT)
+
+
 def _settle(run: Run, outcomes: DataFrame) -> None:
-    """Store outcomes, and log those that are final and were not logged before."""
-    logged = run.read(OUTCOMES).where("status <> 'pending'")
-    in_parallel(
-        run.spark,
-        lambda: append_log(run, outcome_log(outcomes.join(logged, MAILING, "left_anti"))),
-        lambda: run.merge(OUTCOMES, outcomes),
-    )
+    """Store outcomes, and log each final status that is new, as when a late refusal turns `sent` into `failed`."""
+    changed = outcomes.join(run.read(OUTCOMES), [*MAILING, "status"], "left_anti")
+    in_parallel(run.spark, lambda: append_log(run, outcome_log(changed)), lambda: run.merge(OUTCOMES, outcomes))

@@ -9,6 +9,7 @@ from zonecast.jobs.journal import journal_changes
 from zonecast.operators.changes import capture_changes, final_edits
 from zonecast.operators.edits import judge_edits
 from zonecast.operators.rules import cut_to_limits
+from zonecast.relational.keyed import union_all
 from zonecast.scratch import materialize
 from zonecast.session import in_parallel
 from zonecast.sources.outputs import REFUSED_EDITS
@@ -22,14 +23,18 @@ def apply_edits(warehouse: Warehouse, edits: DataFrame) -> None:
         write_edits(run, edits)
 
 
-def write_edits(run: Run, edits: DataFrame) -> None:
-    """Write the edited forecasts, the quarantine, and the changes with their audit lines and notifications."""
+def write_edits(run: Run, edits: DataFrame, *refused_before: DataFrame) -> DataFrame:
+    """Write the edited forecasts, the quarantine, and the changes with their audit lines and notifications.
+
+    Returns the accepted edits. Those that the caller has already refused only join the quarantine.
+    """
     forecasts = run.read(FORECASTS)
     judged = materialize(judge_edits(forecasts, edits, run.read(ZONES)))
     accepted = cut_to_limits(judged.where("broken_rule IS NULL"), FORECASTS).drop("broken_rule")
     in_parallel(
         run.spark,
         lambda: run.merge(FORECASTS, final_edits(accepted), deleted=F.col("is_delete"), may_move=True),
-        lambda: run.append(REFUSED_EDITS, judged.where("broken_rule IS NOT NULL")),
+        lambda: run.append(REFUSED_EDITS, union_all([judged.where("broken_rule IS NOT NULL"), *refused_before])),
         lambda: journal_changes(run, capture_changes(forecasts, accepted)),
     )
+    return accepted

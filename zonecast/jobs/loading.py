@@ -18,19 +18,26 @@ from zonecast.jobs.journal import journal_changes
 from zonecast.operators.changes import as_inserts
 from zonecast.operators.edits import judge_inserts
 from zonecast.operators.imports import read_lines
-from zonecast.operators.rules import cut_to_limits, with_zone_check
-from zonecast.relational.days import days_of
+from zonecast.operators.rules import cut_to_limits, with_key_problem, with_zone_check
+from zonecast.relational.partitions import partitions_of
 from zonecast.relational.keyed import scalar, union_all
 from zonecast.relational.numbering import assign_ids, number_rows
 from zonecast.scratch import materialize
 from zonecast.session import in_parallel
 from zonecast.sources.dumps import read_dump, write_dump
-from zonecast.sources.outputs import LOAD_REPORT, REFUSED_LINES
-from zonecast.sources.tables import FORECASTS, LOG_LINES, MEMBERS, STORED_TABLES, ZONE_INFO, ZONES, InputFolder, Table
+from zonecast.sources.outputs import LOAD_REPORT, REFUSED_LINES, REFUSED_ROWS
+from zonecast.sources.tables import (
+    FORECASTS,
+    LOG_LINES,
+    SEED_TABLES,
+    STORED_TABLES,
+    ZONE_INFO,
+    ZONES,
+    InputFolder,
+    Table,
+)
 from zonecast.sources.warehouse import Run, Snapshot, Warehouse
 
-SEED_TABLES = (ZONES, ZONE_INFO, MEMBERS)
-
 
 def seed_load(warehouse: Warehouse, import_lines: DataFrame) -> DataFrame:
     """Load the lines meant for zones, descriptions and members. A description may name a zone of the same load."""
@@ -61,7 +68,7 @@ def import_forecasts(warehouse: Warehouse, import_lines: DataFrame, run_at: date
     with warehouse.run("import_forecasts") as run:
         lines = materialize(read_lines(import_lines, [FORECASTS], run_at))
         well_formed = assign_ids(lines.where("problem IS NULL"), ["line_id"], "forecast_id", run.last_id(FORECASTS))
-        stored = run.read(FORECASTS, days_of(well_formed, "forecast_date"))
+        stored = run.read(FORECASTS, partitions_of(well_formed, "forecast_date"))
         judged = materialize(judge_inserts(stored, well_formed.withColumn("seq", F.col("line_id")), run.read(ZONES)))
         rows = cut_to_limits(judged.where("broken_rule IS NULL"), FORECASTS)
         verdicts = judged.withColumns(
@@ -113,9 +120,29 @@ def dump_tables(warehouse: Warehouse, folder: str) -> None:
     in_parallel(tables.spark, *(partial(write_dump, tables.read(table), folder, table) for table in STORED_TABLES))
 
 
-def restore_tables(warehouse: Warehouse, folder: str) -> None:
-    """Replace the five stored tables by their dumps: all of them or, if one is malformed, none."""
-    with warehouse.run("restore_tables") as run:
-        in_parallel(
-            run.spark, *(partial(run.replace, table, read_dump(run.spark, folder, table)) for table in STORED_TABLES)
+def restore_tables(warehouse: Warehouse, folder: str) -> DataFrame:
+    """Replace the five stored tables by their dumps: all of them or, if one is malformed, none.
+
+    Every row whose id is null or repeated is quarantined instead. Returns, per table and such id, the `problem`,
+    `n_rows`, and `n_versions`: how many of those rows differ.
+    """
+
+    def restore(table: Table) -> DataFrame:
+        judged = with_key_problem(materialize(read_dump(run.spark, folder, table)), table)
+        run.replace(table, judged.where("problem IS NULL"))
+        return judged.where("problem IS NOT NULL").select(
+            F.lit(table.name).alias("table_name"),
+            F.col(table.id_column).alias("row_id"),
+            "problem",
+            F.to_json(F.struct(*table.columns), {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}).alias("row_json"),
         )
+
+    with warehouse.run("restore_tables") as run:
+        refused = in_parallel(run.spark, *(partial(restore, table) for table in STORED_TABLES))
+        run.append(REFUSED_ROWS, union_all(refused))
+    return (
+        warehouse.snapshot()
+        .written_since(REFUSED_ROWS, run.version)
+        .groupBy("table_name", "row_id", "problem")
+        .agg(F.count("*").alias("n_rows"), F.count_distinct("row_json").alias("n_versions"))
+    )

@@ -11,30 +11,33 @@ from pyspark.sql import functions as F
 from zonecast.functions.html import PLAIN, Template
 from zonecast.functions.times import instant, utc_date
 from zonecast.jobs.journal import append_log
-from zonecast.operators.bulletin import assemble_bulletin, join_sections, measure_documents
+from zonecast.operators.bulletin import assemble_bulletin, measure_documents, placed_descriptions
 from zonecast.operators.debounce import QUIET
 from zonecast.operators.forecasts import latest_per_zone
 from zonecast.operators.logs import outcome_log
 from zonecast.operators.notifications import MAIL_CHANNEL
 from zonecast.operators.outbox import MAILING, Envelope, build_outbox, ordered_recipients
-from zonecast.relational.days import days_of
+from zonecast.relational.partitions import partitions_of
+from zonecast.relational.skew import salted_join
+from zonecast.scratch import materialize
 from zonecast.session import in_parallel
 from zonecast.sources.outputs import BODIES, MAILINGS, OUTBOX, WITHDRAWN
 from zonecast.sources.tables import FORECASTS, MEMBERS, ZONE_INFO, ZONES
 from zonecast.sources.warehouse import Run, Snapshot, Warehouse
 
-# Runs that write mail take turns with each other, but need not wait for those that write forecasts.
-MAIL_QUEUE = "mail"
-
 
 @dataclass(frozen=True)
 class MailSettings:
-    """Which channel causes mail, after how much silence, and what the mail looks like."""
+    """Which channel causes mail, after how much silence, and what the mail looks like.
+
+    `collation` orders labels and names, such as Spark's `UNICODE` or `de`. Without one they go by code points.
+    """
 
     channel: str = MAIL_CHANNEL
     quiet: timedelta = QUIET
     envelope: Envelope = Envelope()
     template: Template = PLAIN
+    collation: str | None = None
 
 
 def current_mailings(tables: Snapshot) -> DataFrame:
@@ -42,16 +45,37 @@ def current_mailings(tables: Snapshot) -> DataFrame:
     return tables.read(MAILINGS).join(tables.read(WITHDRAWN), MAILING, "left_anti")
 
 
+def unissued(tables: Snapshot, bursts: DataFrame) -> DataFrame:
+    """The bursts that have no mailing yet."""
+    return materialize(bursts.join(tables.read(MAILINGS), MAILING, "left_anti")) if tables.has(MAILINGS) else bursts
+
+
+def withdraw_mailings(run: Run, bursts: DataFrame) -> None:
+    """Record the mailings of these bursts, if any were issued, as withdrawn, and take their messages out."""
+    if not run.has(MAILINGS):
+        return
+    issued = materialize(run.read(MAILINGS).join(bursts, MAILING, "left_semi"))
+    if days := partitions_of(issued, "report_date"):
+        run.append(WITHDRAWN, issued)
+        run.replace(OUTBOX, salted_join(run.read(OUTBOX, days), issued, MAILING, "member_id", "left_anti"), days)
+
+
+def outbox_with_bodies(tables: Snapshot) -> DataFrame:
+    """Every message of the outbox, with the `n_sections` and `body_chars` of its body."""
+    sizes = tables.read(MAILINGS).select(*MAILING, "n_sections", "body_chars")
+    return salted_join(tables.read(OUTBOX), sizes, MAILING, "member_id", "left")
+
+
+def single_burst(tables: Snapshot, settings: MailSettings, fire_at: Column, n_events: int) -> DataFrame:
+    """One burst of the mail channel."""
+    values = {"channel": F.lit(settings.channel), "fire_at": fire_at, "n_events": F.lit(n_events)}
+    return tables.spark.range(1, numPartitions=1).withColumns(values).drop("id")
+
+
 def mail_bulletin(warehouse: Warehouse, fire_at: datetime, settings: MailSettings) -> None:
     """Address the bulletin of `fire_at`'s day to all members. Repeating the call adds nothing."""
-    name = f"mail_bulletin-{settings.channel}-{fire_at.isoformat()}"
-    if warehouse.has_run(name):
-        return
-    burst = warehouse.spark.range(1, numPartitions=1).select(
-        F.lit(settings.channel).alias("channel"), instant(fire_at).alias("fire_at"), F.expr("0L AS n_events")
-    )
-    with warehouse.run(name, MAIL_QUEUE) as run:
-        mail_bursts(run, burst, settings)
+    with warehouse.run("mail_bulletin") as run:
+        mail_bursts(run, single_burst(run, settings, instant(fire_at), n_events=0), settings)
 
 
 def new_body_id(run: Run, *columns: str) -> Column:
@@ -60,10 +84,10 @@ def new_body_id(run: Run, *columns: str) -> Column:
 
 
 def mail_bursts(run: Run, bursts: DataFrame, settings: MailSettings) -> None:
-    """Issue a mailing per burst, with its day's bulletin as it is now. Bursts of one day share the body."""
+    """Issue a mailing per burst that has none, with its day's bulletin as it is now. A day's bursts share the body."""
     body_id = new_body_id(run, "report_date")
-    mailings = bursts.withColumn("report_date", utc_date("fire_at")).withColumn("body_id", body_id)
-    forecasts = latest_per_zone(run.read(FORECASTS, days_of(mailings, "report_date")))
+    mailings = unissued(run, bursts).withColumn("report_date", utc_date("fire_at")).withColumn("body_id", body_id)
+    forecasts = latest_per_zone(run.read(FORECASTS, partitions_of(mailings, "report_date")))
     weather = forecasts.withColumnRenamed("forecast_date", "report_date").withColumn("body_id", body_id)
     issue_mailings(run, mailings, weather, settings)
     if failures := memberless_log(mailings, run.read(MEMBERS)):
@@ -72,11 +96,19 @@ def mail_bursts(run: Run, bursts: DataFrame, settings: MailSettings) -> None:
 
 def issue_mailings(run: Run, mailings: DataFrame, weather: DataFrame, settings: MailSettings) -> None:
     """Write mailings with their bodies and messages. `weather` has each `body_id`'s forecast per zone."""
-    sections = join_sections(run.read(ZONES), weather, run.read(ZONE_INFO))
-    pieces = assemble_bulletin(sections, mailings.select("body_id").distinct(), settings.template)
-    recipients = ordered_recipients(run.read(MEMBERS))
-    messages = build_outbox(mailings.select(*MAILING, "body_id"), recipients, settings.envelope)
-    bodies, outbox = in_parallel(run.spark, lambda: run.record(BODIES, pieces), lambda: run.record(OUTBOX, messages))
+
+    def write_bodies() -> DataFrame:
+        descriptions = placed_descriptions(run.read(ZONES), run.read(ZONE_INFO), settings.collation)
+        sections = salted_join(descriptions, weather, "zone_id", "info_id")
+        documents = mailings.select("body_id").distinct()
+        return run.record(BODIES, assemble_bulletin(sections, documents, settings.template, kept=["place"]))
+
+    def write_outbox() -> DataFrame:
+        recipients = ordered_recipients(run.read(MEMBERS), settings.collation)
+        addressed = mailings.select(*MAILING, "body_id", "report_date")
+        return run.record(OUTBOX, build_outbox(addressed, recipients, settings.envelope))
+
+    bodies, outbox = in_parallel(run.spark, write_bodies, write_outbox)
     counts = outbox.groupBy(MAILING).agg(F.count("*").alias("n_messages"))
     measured = mailings.join(measure_documents(bodies, "body_id"), "body_id")
     run.append(MAILINGS, measured.join(counts, MAILING, "left").fillna(0, "n_messages"))

@@ -3,19 +3,86 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonecast.jobs.loading import SEED_TABLES
+from zonecast.functions.times import instant
+from zonecast.jobs.journal import announce
+from zonecast.operators.changes import as_zone_moves
+from zonecast.operators.duplicates import merged_forecasts, zone_survivors
 from zonecast.operators.rules import breaks_limit, check_unique, cut_to_limits, with_zone_check, zone_usage
-from zonecast.relational.keyed import having_keys
+from zonecast.operators.upkeep import edited_rows, judge_upkeep
+from zonecast.relational.keyed import having_keys, union_all
+from zonecast.relational.skew import salted_join
 from zonecast.scratch import materialize
-from zonecast.sources.outputs import UPKEEP_REPORT
-from zonecast.sources.tables import FORECASTS, ZONE_INFO, ZONES, Table
+from zonecast.session import in_parallel
+from zonecast.sources.outputs import FORECAST_CHANGES, MERGE_REPORT, REFUSED_UPKEEP, UPKEEP_REPORT, UPKEEP_TALLY
+from zonecast.sources.tables import FORECASTS, SEED_TABLES, ZONE_INFO, ZONES, Table
 from zonecast.sources.warehouse import Run, Warehouse
 
 
+def apply_upkeep(warehouse: Warehouse, edits: DataFrame) -> DataFrame:
+    """Apply updates and deletes of zones, descriptions and members as if one by one in `seq` order.
+
+    An edit that breaks a rule is quarantined whole, and one whose row is not there is ignored. Returns, per
+    edited row, how many edits it accepted and refused.
+    """
+
+    def rewrite(table: Table) -> None:
+        run.replace(table, edited_rows(run.read(table), judged.where("broken_rule IS NULL"), table))
+
+    with warehouse.run("apply_upkeep") as run:
+        judged = materialize(judge_upkeep(edits, *map(run.read, SEED_TABLES), run.read(FORECASTS)))
+        tally = judged.groupBy(F.col("dest").alias("table_name"), "row_id").agg(
+            F.expr("count_if(broken_rule IS NULL) AS n_applied"), F.expr("count(broken_rule) AS n_refused")
+        )
+        in_parallel(
+            run.spark,
+            *(partial(rewrite, table) for table in SEED_TABLES),
+            lambda: run.append(REFUSED_UPKEEP, judged.where("broken_rule IS NOT NULL")),
+            lambda: run.replace(UPKEEP_TALLY, tally),
+        )
+    return warehouse.read(UPKEEP_TALLY)
+
+
+def merge_duplicate_zones(warehouse: Warehouse, run_at: datetime) -> DataFrame:
+    """Merge each group of zones that were entered more than once into the one with the lowest id.
+
+    Descriptions move to it, and so do forecasts, of which the newest of a day stays. Changes to forecasts are
+    announced. Returns every row that was `deleted` or `moved`.
+    """
+    with warehouse.run("merge_duplicate_zones") as run:
+        survivors = materialize(zone_survivors(run.read(ZONES), run.read(ZONE_INFO)))
+        merged_away = survivors.where("zone_id <> survivor_id")
+        descriptions = salted_join(run.read(ZONE_INFO), merged_away, "zone_id", "info_id")
+        affected = {
+            ZONES: run.read(ZONES).join(merged_away, "zone_id").withColumn("action", F.lit("deleted")),
+            ZONE_INFO: descriptions.withColumn("action", F.lit("moved")),
+            FORECASTS: materialize(merged_forecasts(run.read(FORECASTS), survivors)),
+        }
+        is_deleted = F.col("action") == "deleted"
+
+        def rewrite(table: Table) -> None:
+            zone_id = F.when(is_deleted, F.col("zone_id")).otherwise(F.col("survivor_id"))
+            run.merge(table, affected[table].withColumn("zone_id", zone_id), is_deleted)
+
+        changes = as_zone_moves(affected[FORECASTS].withColumn("run_at", instant(run_at)))
+        report = union_all(
+            rows.withColumns({"table_name": F.lit(table.name), "row_id": F.col(table.id_column)})
+            for table, rows in affected.items()
+        )
+        in_parallel(
+            run.spark,
+            *(partial(rewrite, table) for table in affected),
+            lambda: announce(run, run.record(FORECAST_CHANGES, changes)),
+            lambda: run.replace(MERGE_REPORT, report.withColumnRenamed("zone_id", "old_zone_id")),
+        )
+    return warehouse.read(MERGE_REPORT)
+
+
 def update_rows(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
     """Replace stored rows by those with the same id.
 

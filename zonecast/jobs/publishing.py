@@ -36,11 +36,15 @@ class Bulletin:
 
 
 def daily_bulletin(
-    tables: Snapshot | InputFolder, report_date: date, folder: str, template: Template = PLAIN
+    tables: Snapshot | InputFolder,
+    report_date: date,
+    folder: str,
+    template: Template = PLAIN,
+    collation: str | None = None,
 ) -> Bulletin:
     """Write a day's bulletin to a new folder, or warn that it is null."""
     weather = latest_per_zone(tables.read(FORECASTS), report_date)
-    rows = bulletin_rows(tables.read(ZONES), weather, tables.read(ZONE_INFO))
+    rows = bulletin_rows(tables.read(ZONES), weather, tables.read(ZONE_INFO), collation)
     pieces = materialize(numbered_pieces(rows, tables.spark.sql("SELECT ? AS report_date", [report_date]), template))
     is_null = not pieces.where("html IS NULL").isEmpty()
     if is_null:
@@ -50,7 +54,9 @@ def daily_bulletin(
     return Bulletin(pieces, is_null)
 
 
-def bulletin_archive(tables: Snapshot | InputFolder, folder: str, template: Template = PLAIN) -> DataFrame:
+def bulletin_archive(
+    tables: Snapshot | InputFolder, folder: str, template: Template = PLAIN, collation: str | None = None
+) -> DataFrame:
     """Write every day's bulletin that is not null to a new folder. Returns each day's size and digest."""
     forecasts = tables.read(FORECASTS)
     # Only the narrow weather is kept between the steps; rendering again costs less than storing the HTML twice.
@@ -60,5 +66,5 @@ def bulletin_archive(tables: Snapshot | InputFolder, folder: str, template: Temp
     # There is at most one row per calendar day to broadcast.
     whole_days = sizes.where("body_chars IS NOT NULL").select("report_date")
     pieces = assemble_bulletin(sections.join(F.broadcast(whole_days), "report_date"), whole_days, template)
-    write_documents(pieces, reading_order(), folder)
+    write_documents(pieces, reading_order(collation), folder)
     return sizes.join(document_digests(tables.spark, folder), "report_date", "left")

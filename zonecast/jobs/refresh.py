@@ -13,7 +13,7 @@ from zonecast.operators.changes import as_upserts, refresh_changes
 from zonecast.operators.forecasts import last_observations, stored_weather, upsert_rows
 from zonecast.operators.logs import failure_log
 from zonecast.operators.observations import observation_per_zone, read_bodies
-from zonecast.relational.days import days_of
+from zonecast.relational.partitions import partitions_of
 from zonecast.scratch import materialize
 from zonecast.session import in_parallel
 from zonecast.sources.outputs import FETCHED, REFRESH_REPORT, UPSERT_REPORT
@@ -85,7 +85,7 @@ def upsert_forecasts(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
     Returns the merged table, with each row's former id as `stored_id` and the `action` taken on it.
     """
     with warehouse.run("upsert_forecasts") as run:
-        stored = run.read(FORECASTS, days_of(responses, utc_date("run_at")))
+        stored = run.read(FORECASTS, partitions_of(responses, utc_date("run_at")))
         winners = last_observations(read_bodies(responses)).join(run.read(ZONES), "zone_id", "left_semi")
         rows = upsert_rows(stored, winners, run.last_id(FORECASTS))
         in_parallel(
@@ -111,7 +111,7 @@ def upsert_forecasts(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
 def apply_observations(run: Run, observations: DataFrame, *other_entries: DataFrame) -> None:
     """Upsert materialized observations in `seq` order, with a change per write and a log line per failure."""
     usable = observations.where("error_kind IS NULL")
-    stored = run.read(FORECASTS, days_of(usable, "forecast_date"))
+    stored = run.read(FORECASTS, partitions_of(usable, "forecast_date"))
     rows = upsert_rows(stored, last_observations(usable), run.last_id(FORECASTS))
     failures = failure_log(observations, run.read(ZONES))
     in_parallel(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from zonecast.functions.text import folded
 from zonecast.operators.forecasts import latest_per_zone
 from zonecast.relational.keyed import union_all
+from zonecast.relational.skew import salted_join
 from zonecast.scratch import materialize
 
 
@@ -24,7 +25,7 @@ def transition_matrix(forecasts: DataFrame) -> DataFrame:
     )
     totals = counts.groupBy("from_state").agg(F.sum("n").alias("total"))
     return (
-        counts.join(totals, "from_state")
+        salted_join(_with_pair_id(counts), totals, "from_state", "pair_id")
         .where("n > 0 OR total = 0")
         .selectExpr(
             "from_state",
@@ -40,13 +41,14 @@ def conditions_outlook(forecasts: DataFrame, days: int = 7) -> DataFrame:
     step = ahead.selectExpr("from_state AS to_state", "to_state AS next_state", "probability AS chance")
     horizons = [ahead]
     for _ in range(days - 1):
-        horizons.append(
-            horizons[-1]
-            .join(step, "to_state")
-            .groupBy("from_state", F.col("next_state").alias("to_state"))
-            .agg(F.expr("sum(probability * chance) AS probability"))
-        )
+        paths = salted_join(_with_pair_id(horizons[-1]), step, "to_state", "pair_id")
+        ends = paths.groupBy("from_state", F.col("next_state").alias("to_state"))
+        horizons.append(materialize(ends.agg(F.expr("sum(probability * chance) AS probability"))))
     return union_all(
         horizon.select("from_state", F.lit(day).alias("days_ahead"), "to_state", "probability")
         for day, horizon in enumerate(horizons, 1)
     )
+
+
+def _with_pair_id(pairs: DataFrame) -> DataFrame:
+    return pairs.withColumn("pair_id", F.xxhash64("from_state", "to_state"))

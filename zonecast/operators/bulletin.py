@@ -6,6 +6,8 @@ A bulletin grows with the number of zones, so it is never folded into one string
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from zonecast.functions.html import PLAIN, Template
 from zonecast.relational.keyed import union_all
 from zonecast.relational.numbering import nulls_last, number_rows
 from zonecast.relational.skew import salted_join
+from zonecast.scratch import materialize
 
 ZONE_FIELDS = ["label", "country", "city"]
 WEATHER_FIELDS = ["conditions", "temp_c"]
@@ -27,9 +30,9 @@ def section_order(collation: str | None = None) -> list[Column | str]:
     return [nulls_last("label", collation), "zone_id", "info_id"]
 
 
-def reading_order() -> list[Column | str]:
+def reading_order(collation: str | None = None) -> list[Column | str]:
     """The order of a document's pieces."""
-    return ["part", *section_order()]
+    return ["part", *section_order(collation)]
 
 
 def join_sections(zones: DataFrame, weather: DataFrame, zone_info: DataFrame) -> DataFrame:
@@ -37,6 +40,12 @@ def join_sections(zones: DataFrame, weather: DataFrame, zone_info: DataFrame) ->
     return salted_join(zone_info, weather.join(zones, "zone_id"), "zone_id", "info_id")
 
 
+def placed_descriptions(zones: DataFrame, zone_info: DataFrame, collation: str | None = None) -> DataFrame:
+    """Each description with its zone, and a `place` that rises in the order of sections, which all days share."""
+    ordered = salted_join(zone_info, zones, "zone_id", "info_id").orderBy(section_order(collation))
+    return materialize(ordered.withColumn("place", F.monotonically_increasing_id()))
+
+
 def bulletin_rows(
     zones: DataFrame, weather: DataFrame, zone_info: DataFrame, collation: str | None = None
 ) -> DataFrame:
@@ -58,16 +67,19 @@ def render_sections(sections: DataFrame, template: Template = PLAIN) -> DataFram
     return sections.withColumns({"html": template.render(), "n_blank": n_blank})
 
 
-def assemble_bulletin(sections: DataFrame, documents: DataFrame, template: Template = PLAIN) -> DataFrame:
+def assemble_bulletin(
+    sections: DataFrame, documents: DataFrame, template: Template = PLAIN, kept: Sequence[str] = ()
+) -> DataFrame:
     """The pieces of each document, with their length `n_chars`. One without sections still has its header and footer.
 
     `documents` has one row per document, and its columns tell which sections belong to which.
+    `kept` names further columns of the sections to pass on.
     """
     frame = F.create_map(F.lit(HEADER), F.lit(template.header), F.lit(FOOTER), F.lit(template.footer))
     rendered = render_sections(sections, template).withColumn("part", F.lit(SECTION))
     return union_all(
         [
-            rendered.select(*documents.columns, "part", "label", "zone_id", "info_id", "html"),
+            rendered.select(*documents.columns, "part", "label", "zone_id", "info_id", "html", *kept),
             documents.select("*", F.explode(frame).alias("part", "html")),
         ]
     ).withColumn("n_chars", F.length("html"))

@@ -82,6 +82,19 @@ def as_inserts(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("seq", "run_at", "'INSERT' AS op", "forecast_id", *images)
 
 
+def as_zone_moves(rows: DataFrame) -> DataFrame:
+    """Changes from stored rows, each with its `run_at`, whose `action` is `moved` to `survivor_id`, or `deleted`."""
+    new_values = {name: name for name in VALUES} | {"zone_id": "survivor_id"}
+    return rows.selectExpr(
+        "forecast_id AS seq",
+        "run_at",
+        "if(action = 'moved', 'UPDATE', 'DELETE') AS op",
+        "forecast_id",
+        *(f"{name} AS old_{name}" for name in VALUES),
+        *(f"if(action = 'moved', {value}, NULL) AS new_{name}" for name, value in new_values.items()),
+    )
+
+
 def final_edits(edits: DataFrame) -> DataFrame:
     """The edit that decides each edited row: the one with the highest `seq`."""
     return latest(edits, ["forecast_id"], "seq")

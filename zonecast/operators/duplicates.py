@@ -50,3 +50,22 @@ def duplicate_zone_groups(zones: DataFrame, zone_info: DataFrame, links_per_task
     return zones.join(linked, F.expr("zone_id = node"), "left").selectExpr(
         "zone_id", "coalesce(lowest_id, zone_id) AS group_id", "coalesce(n_sharing, 1) AS group_size"
     )
+
+
+def zone_survivors(zones: DataFrame, zone_info: DataFrame) -> DataFrame:
+    """Every zone of a group of duplicates, with the group's lowest zone as `survivor_id`."""
+    groups = duplicate_zone_groups(zones, zone_info)
+    return groups.where("group_size > 1").selectExpr("zone_id", "group_id AS survivor_id")
+
+
+def merged_forecasts(forecasts: DataFrame, survivors: DataFrame) -> DataFrame:
+    """The forecasts that merging zones affects, with their `survivor_id` and an `action`, `deleted` or `moved`.
+
+    Of a group's forecasts for one day, the highest id stays. Those without a date all stay.
+    """
+    group_day = ["survivor_id", "forecast_date"]
+    grouped = materialize(salted_join(forecasts, survivors, "zone_id", "forecast_id"))
+    newest = grouped.groupBy(group_day).agg(F.max("forecast_id").alias("newest_id"))
+    action = "CASE WHEN forecast_id < newest_id THEN 'deleted' WHEN zone_id <> survivor_id THEN 'moved' END"
+    judged = salted_join(grouped, newest, group_day, "forecast_id", "left").withColumn("action", F.expr(action))
+    return judged.where("action IS NOT NULL").drop("newest_id")

@@ -9,6 +9,7 @@ To decide it, edits are reduced to *moves*: a row claims a slot or, with a null
 2. While many moves remain, parallel passes settle all claims that fall in the stay of a slot's
    first holders. That disposes of a much-wanted slot or a much-edited row in bulk.
 3. The chains of dependent moves that are left are replayed in order, unrelated chains in parallel.
+   A long chain is cut into steps of bounded size, between which a table carries who holds which slot.
 """
 
 from __future__ import annotations
@@ -22,10 +23,11 @@ from pyspark.sql import functions as F
 
 from zonecast.operators.rules import breaks_limit, with_zone_check
 from zonecast.relational.components import connected_components
-from zonecast.relational.keyed import having_keys, union_all, within_range
+from zonecast.relational.keyed import having_keys, latest, union_all, upsert, within_range
+from zonecast.relational.numbering import number_rows
 from zonecast.relational.running import lowest, previous, running
 from zonecast.relational.skew import salted_join
-from zonecast.scratch import materialize
+from zonecast.scratch import materialize, materialize_in_steps
 from zonecast.sources.tables import FORECASTS, ZONE_DAY
 
 # Up to this many moves, one task replays them sooner than they could be split up.
@@ -90,6 +92,8 @@ def _moves(forecasts: DataFrame, edits: DataFrame) -> DataFrame:
 
 def _refused_claims(moves: DataFrame, moves_per_task: int) -> DataFrame:
     """The `seq` of every move that finds its slot taken."""
+    if moves.count() <= moves_per_task:
+        return _replayed(moves.selectExpr("*", "0L AS chain"))
     refused = []
     moves = _contested(moves)
     n_moves, n_stalled = moves.count(), 0
@@ -100,9 +104,28 @@ def _refused_claims(moves: DataFrame, moves_per_task: int) -> DataFrame:
         moves = _contested(judged.where("verdict IS NULL").drop("verdict"))
         n_moves, n_before = moves.count(), n_moves
         n_stalled = n_stalled + 1 if n_moves > _STALLED * n_before else 0
-    chains = _with_chain(moves, moves_per_task) if n_moves > moves_per_task else moves.selectExpr("*", "0L AS chain")
-    replayed = chains.repartition("chain").sortWithinPartitions("chain", "seq").mapInArrow(_replay, "seq bigint")
-    return union_all([*refused, replayed])
+    if n_moves <= moves_per_task:
+        return union_all([*refused, _replayed(moves.selectExpr("*", "0L AS chain"))])
+    return union_all([*refused, *_replayed_in_steps(_with_chain(moves, moves_per_task), moves_per_task)])
+
+
+def _replayed(chains: DataFrame) -> DataFrame:
+    return chains.repartition("chain").sortWithinPartitions("chain", "seq").mapInArrow(_replay, "seq bigint")
+
+
+def _replayed_in_steps(chains: DataFrame, moves_per_task: int) -> Iterator[DataFrame]:
+    """The refusals among the first moves of every chain, then among the next, and so on."""
+    chains = materialize(chains.select("chain", *_MOVE))
+    holders = chains.where(f"seq = {_STORED} AND slot IS NOT NULL")
+    numbered = number_rows(chains.where(f"seq > {_STORED}"), ["seq"], "place", by=["chain"])
+    # A move brings along two holders at most: its own row, and one that stands for all who stay in its slot.
+    step_no = F.expr(f"(place - 1) div {max(moves_per_task // 3, 1)}")
+    for step in materialize_in_steps(numbered.withColumn("step", step_no).drop("place"), "step"):
+        staying = having_keys(holders, step, ["slot"]).join(step, "forecast_id", "left_anti").dropDuplicates(["slot"])
+        refused = materialize(_replayed(union_all([step, having_keys(holders, step, ["forecast_id"]), staying])))
+        yield refused
+        moved = latest(step.join(refused, "seq", "left_anti"), ["forecast_id"], "seq").withColumn("seq", F.lit(_STORED))
+        holders = materialize(upsert(holders, moved, ["forecast_id"], deleted=F.isnull("slot")))
 
 
 def _contested(moves: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from zonecast.functions.sketches import quantiles
 from zonecast.functions.times import floor_div, micros, utc_date, wall_micros
 from zonecast.operators.logs import INSERT_AUDIT, audited_zone, classify_lines
 from zonecast.operators.notifications import payload_fields
-from zonecast.relational.keyed import union_all, within_range
+from zonecast.relational.keyed import fan_out, scalar, union_all, within_range
 from zonecast.relational.running import highest, lowest, running, total
 from zonecast.relational.skew import salted_join
 from zonecast.scratch import materialize
@@ -55,16 +55,8 @@ def mailing_log_reconcile(bursts: DataFrame, log_lines: DataFrame) -> DataFrame:
     There should be one. The `finding` `unlogged` points to a listener that was down, and `repeated` to
     a second listener mailing everybody again.
     """
-    lines = classify_lines(log_lines).where("kind IN ('send_success', 'send_failure') AND logged_at IS NOT NULL")
-    timeline = union_all(
-        [
-            bursts.select("fire_at", "n_events", F.unix_micros("fire_at").alias("at_us")),
-            lines.select("kind", "logged_at", wall_micros("logged_at").alias("at_us")),
-        ]
-    )
     return (
-        running(materialize(timeline), [], ["at_us", "kind"], fire_at=highest("fire_at"))
-        .where("fire_at IS NOT NULL")
+        _by_burst(bursts, _outcome_lines(log_lines))
         .groupBy("fire_at")
         .agg(
             F.expr("max(n_events) AS n_events"),
@@ -76,6 +68,74 @@ def mailing_log_reconcile(bursts: DataFrame, log_lines: DataFrame) -> DataFrame:
     )
 
 
+def _outcome_lines(log_lines: DataFrame) -> DataFrame:
+    lines = classify_lines(log_lines).where("kind IN ('send_success', 'send_failure') AND logged_at IS NOT NULL")
+    return lines.select("kind", "recipients", "logged_at", wall_micros("logged_at").alias("at_us"))
+
+
+def _by_burst(bursts: DataFrame, events: DataFrame) -> DataFrame:
+    """A row per burst, and the events (`kind`, `at_us`) with the `fire_at` of the last burst up to their time."""
+    timeline = union_all([bursts.select("fire_at", "n_events", F.unix_micros("fire_at").alias("at_us")), events])
+    dated = running(materialize(timeline), [], ["at_us", "kind"], fire_at=highest("fire_at"))
+    return dated.where("fire_at IS NOT NULL")
+
+
+def attempts_by_burst(bursts: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Per burst and member tried, `n_accepted` and `n_errors`. A pass belongs to the last burst up to its start."""
+    receipts = receipts.withColumn("at_us", F.unix_micros("started_at"))
+    passes = _by_burst(bursts, receipts.selectExpr("at_us", "'pass' AS kind").distinct()).where("kind IS NOT NULL")
+    passes = materialize(passes.select("at_us", "fire_at"))
+    return (
+        salted_join(receipts.distinct(), passes, "at_us", "member_id", sample=receipts)
+        .groupBy("fire_at", "member_id")
+        .agg(F.expr("count_if(error IS NULL) AS n_accepted"), F.expr("count(error) AS n_errors"))
+    )
+
+
+def delivery_faults(bursts: DataFrame, attempts: DataFrame, members: DataFrame) -> DataFrame:
+    """The members whom a burst's mail did not reach exactly once, as `untried`, `refused` or `doubled`."""
+    owed = fan_out(bursts.select("fire_at"), members.select("member_id"), "member_id")
+    fault = "CASE WHEN n_accepted IS NULL THEN 'untried' WHEN n_accepted = 0 THEN 'refused' ELSE 'doubled' END AS fault"
+    faulty = owed.join(attempts, ["fire_at", "member_id"], "left").where("NOT n_accepted <=> 1")
+    return faulty.selectExpr("fire_at", "member_id", fault)
+
+
+def delivery_reconcile(bursts: DataFrame, attempts: DataFrame, members: DataFrame, log_lines: DataFrame) -> DataFrame:
+    """Per burst, how often the members were reached, and a `verdict` on whether the log says the same."""
+    tried = attempts.join(members.selectExpr("member_id", "true AS is_member"), "member_id", "left")
+    return (
+        union_all([_by_burst(bursts, _outcome_lines(log_lines)), tried])
+        .groupBy("fire_at")
+        .agg(
+            F.expr("count_if(is_member AND n_accepted = 1) AS n_once"),
+            F.expr("count_if(is_member AND n_accepted > 1) AS n_doubled"),
+            F.expr("count_if(is_member AND n_accepted = 0) AS n_refused"),
+            F.expr("count(is_member) AS n_tried"),
+            F.expr("count(member_id) - count(is_member) AS n_strangers"),
+            F.expr("coalesce(sum(n_accepted), 0) AS n_accepted"),
+            F.expr("coalesce(sum(n_errors), 0) AS n_errors"),
+            F.expr("coalesce(sum(recipients), 0) AS logged_recipients"),
+            F.expr("bool_or(kind = 'send_failure') AS logged_failure"),
+        )
+        .withColumn("n_members", scalar(members, "count(*)"))
+        .selectExpr(
+            "fire_at",
+            "n_once",
+            "n_doubled",
+            "n_refused",
+            "n_members - n_tried AS n_untried",
+            "n_strangers",
+            "n_accepted",
+            "n_errors",
+            "logged_recipients",
+            """CASE WHEN logged_failure IS NULL THEN if(n_accepted + n_errors = 0, 'silent', 'unlogged')
+                    WHEN n_accepted + n_errors = 0 THEN 'no_receipts'
+                    WHEN if(logged_failure, n_errors > 0, n_errors = 0 AND logged_recipients = n_accepted) THEN 'agrees'
+                    ELSE 'differs' END AS verdict""",
+        )
+    )
+
+
 def approx_notification_lag(notifications: DataFrame) -> DataFrame:
     """Per channel and day, the median, 99th percentile and greatest delay from change to arrival."""
     return (

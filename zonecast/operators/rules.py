@@ -67,6 +67,16 @@ def check_unique(df: DataFrame, keys: Sequence[str], primary: bool = False) -> D
     return counted.where(f"n_rows > 1 OR {has_null}" if primary else f"n_rows > 1 AND NOT ({has_null})")
 
 
+def with_key_problem(rows: DataFrame, table: Table) -> DataFrame:
+    """Add the `problem` of each row that breaks the table's primary key: `null_id` or `repeated_id`."""
+    key = table.id_column
+    offending = check_unique(rows, [key], primary=True)
+    # Rows may be equal in every column, so only their place in the files can spread those of one id.
+    counted = salted_join(rows.withColumn("_row", F.monotonically_increasing_id()), offending, key, "_row", "left")
+    problem = F.when(F.isnull(key), "null_id").when(F.isnotnull("n_rows"), "repeated_id")
+    return counted.select(*rows.columns, problem.alias("problem"))
+
+
 def check_references(child: DataFrame, parent: DataFrame, on: str, row_id: str) -> DataFrame:
     """Child rows that name a parent that does not exist. A null names none and passes."""
     return salted_join(child.where(F.isnotnull(on)), parent.select(on), on, row_id, "left_anti")

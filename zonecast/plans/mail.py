@@ -8,16 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonecast.jobs import backlog, delivery
-from zonecast.jobs.mailing import MailSettings, current_mailings, mail_bulletin, mail_bursts
+from zonecast.jobs.mailing import MailSettings, current_mailings, mail_bulletin, mail_bursts, outbox_with_bodies
 from zonecast.jobs.refresh import RUN_TIME
 from zonecast.operators import outbox, receipts
+from zonecast.operators.bulletin import SECTION
 from zonecast.operators.debounce import debounce
 from zonecast.operators.notifications import subscribe
 from zonecast.plans.common import REPORT_DATE, trial_warehouse
+from zonecast.relational.numbering import number_rows
 from zonecast.scratch import materialize
 from zonecast.sources.mail import Transport, dry_run_transport
-from zonecast.sources.outputs import ATTEMPTS, MAILINGS, OUTBOX
-from zonecast.sources.tables import MEMBERS, NOTIFICATIONS, RECEIPTS, RESPONSES, load_table, load_tables
+from zonecast.sources.outputs import ATTEMPTS, BODIES, OUTBOX
+from zonecast.sources.tables import BURST_RECEIPTS, MEMBERS, NOTIFICATIONS, RECEIPTS, RESPONSES, load_table, load_tables
 
 
 def ordered_recipients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,11 +36,20 @@ def build_outbox(spark: SparkSession, data_dir: str, report_date: date = REPORT_
     """Address a day's bulletin to every member, and list the outbox."""
     warehouse = trial_warehouse(spark, data_dir, "build_outbox")
     mail_bulletin(warehouse, datetime.combine(report_date, RUN_TIME), MailSettings())
-    return (
-        warehouse.read(OUTBOX)
-        .join(warehouse.read(MAILINGS), outbox.MAILING)
-        .select("member_id", "send_order", "name", "recipient", "sender", "subject", "body_chars")
-    )
+    messages = outbox_with_bodies(warehouse.snapshot())
+    return messages.select("member_id", "send_order", "name", "recipient", "sender", "subject", "body_chars")
+
+
+def collated_mailing(
+    spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE, collation: str | None = "UNICODE"
+) -> DataFrame:
+    """Issue a day's bulletin in a collation's order, and list where each section and recipient ended up."""
+    warehouse = trial_warehouse(spark, data_dir, "collated_mailing")
+    mail_bulletin(warehouse, datetime.combine(report_date, RUN_TIME), MailSettings(collation=collation))
+    stored = warehouse.read(BODIES).where(F.col("part") == SECTION).select("info_id", "label", "place")
+    sections = number_rows(stored, ["place"], "position").selectExpr("'section'", "info_id", "label", "position")
+    recipients = warehouse.read(OUTBOX).selectExpr("'recipient'", "member_id", "name", "send_order")
+    return sections.union(recipients).toDF("kind", "row_id", "sort_text", "position")
 
 
 def weather_to_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +65,7 @@ def deliver_outbox(
     spark: SparkSession,
     data_dir: str,
     transport: Transport = dry_run_transport,
-    sending: delivery.Sending = delivery.Sending(archive_url="https://bulletin.example"),
+    sending: delivery.Sending = delivery.Sending(),
 ) -> DataFrame:
     """Mail every burst, by default as a dry run, and list each message as `sent`, `refused` or `skipped`."""
     warehouse = trial_warehouse(spark, data_dir, "deliver_outbox")
@@ -74,6 +85,13 @@ def delivery_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.settle_mailings(warehouse, warehouse.inputs.read(RECEIPTS))
 
 
+def delivery_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each burst of the mail channel: who was reached once, twice or not at all, and whether the log agrees."""
+    warehouse = trial_warehouse(spark, data_dir, "delivery_reconcile")
+    notifications, reports = load_tables(spark, data_dir, NOTIFICATIONS, BURST_RECEIPTS)
+    return delivery.reconcile_deliveries(warehouse, debounce(subscribe(notifications)), subscribe(reports))
+
+
 def resend_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members whom each bulletin mailing missed, so that it can be completed without repeats."""
     all_receipts, members = load_tables(spark, data_dir, RECEIPTS, MEMBERS)

@@ -10,14 +10,12 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonecast.jobs.mailing import MailSettings, current_mailings
+from zonecast.jobs.mailing import MailSettings, current_mailings, outbox_with_bodies
 from zonecast.jobs.refresh import RUN_TIME
 from zonecast.operators.forecasts import stored_weather
 from zonecast.operators.notifications import subscribe
-from zonecast.operators.outbox import MAILING
 from zonecast.plans.common import REPORT_DATE, trial_warehouse
 from zonecast.relational.keyed import scalar, within_range
-from zonecast.sources.outputs import OUTBOX
 from zonecast.sources.tables import FORECAST_EDITS, FORECASTS, LOG_LINES, NOTIFICATIONS, RECEIPTS, RESPONSES, ZONE_DAY
 from zonecast.sources.warehouse import Warehouse
 from zonecast.streaming import audit, forecasts, listener, monitors, service
@@ -49,19 +47,15 @@ def debounce_stream(spark: SparkSession, data_dir: str, warehouse: Warehouse | N
     """Every channel's bursts, debounced continuously."""
     warehouse = warehouse or trial_warehouse(spark, data_dir, "debounce_stream")
     listener.debounce_stream(warehouse, warehouse.inputs.stream(NOTIFICATIONS)).awaitTermination()
-    return warehouse.read(listener.BURSTS).drop("fire_date")
+    return warehouse.read(listener.BURSTS).drop("day")
 
 
 def dispatch_stream(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Listen on the mail channel, and list the message that each burst sends to each member."""
     warehouse = warehouse or trial_warehouse(spark, data_dir, "dispatch_stream")
     listener.dispatch_stream(warehouse, warehouse.inputs.stream(NOTIFICATIONS), MailSettings())
-    tables = warehouse.snapshot()
-    return (
-        tables.read(OUTBOX)
-        .join(current_mailings(tables), MAILING)
-        .select("fire_at", "member_id", "send_order", "recipient", "report_date", "n_sections", "body_chars")
-    )
+    messages = outbox_with_bodies(warehouse.snapshot())
+    return messages.select("fire_at", "member_id", "send_order", "recipient", "report_date", "n_sections", "body_chars")
 
 
 def live_bulletin_service(
@@ -92,7 +86,7 @@ def outage_alert_stream(spark: SparkSession, data_dir: str, warehouse: Warehouse
     """Hour by hour, about how many zones the service failed for, with alerts for wide outages."""
     warehouse = warehouse or trial_warehouse(spark, data_dir, "outage_alerts")
     monitors.outage_alert_stream(warehouse, warehouse.inputs.stream(RESPONSES)).awaitTermination()
-    return warehouse.read(monitors.OUTAGE_ALERTS)
+    return warehouse.read(monitors.OUTAGE_ALERTS).select("hour_start", "approx_asked", "approx_failing", "alert")
 
 
 def delivery_progress_stream(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:

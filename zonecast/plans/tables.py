@@ -23,7 +23,9 @@ from zonecast.sources.tables import (
     MEMBERS,
     NOTIFICATIONS,
     RESPONSES,
+    SEED_TABLES,
     STORED_TABLES,
+    UPKEEP_EDITS,
     ZONE_DAY,
     ZONE_INFO,
     ZONES,
@@ -122,6 +124,19 @@ def prune_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(ZONES)
 
 
+def apply_upkeep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the edits of zones, descriptions and members, and list the remaining rows with their edits' tally."""
+    warehouse = trial_warehouse(spark, data_dir, "apply_upkeep")
+    tally = maintenance.apply_upkeep(warehouse, warehouse.inputs.read(UPKEEP_EDITS))
+    rows = union_all(
+        warehouse.read(table).select(
+            F.lit(table.name).alias("table_name"), F.col(table.id_column).alias("row_id"), *table.value_types
+        )
+        for table in SEED_TABLES
+    )
+    return rows.join(tally, ["table_name", "row_id"], "left").fillna(0, ["n_applied", "n_refused"])
+
+
 def check_media_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Image and video links that would break the bulletin or lead nowhere."""
     return rules.check_media_links(InputFolder(spark, data_dir).read(ZONE_INFO))
@@ -140,3 +155,9 @@ def conditions_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_zone_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of zones that were entered more than once, and so are fetched and printed repeatedly."""
     return duplicates.duplicate_zone_groups(*load_tables(spark, data_dir, ZONES, ZONE_INFO))
+
+
+def merge_duplicate_zones(spark: SparkSession, data_dir: str, run_date: date = REPORT_DATE) -> DataFrame:
+    """Merge the zones that were entered more than once, and list each row that this deletes or moves."""
+    warehouse = trial_warehouse(spark, data_dir, "merge_duplicate_zones")
+    return maintenance.merge_duplicate_zones(warehouse, datetime.combine(run_date, RUN_TIME))

@@ -6,8 +6,8 @@ A plain window sends a whole group to one task. `running` gives the same answers
 2. Each slice of a hot group gets one extra row that sums up the slices before it.
 3. An ordinary window runs per group and slice, and the extra rows are dropped.
 
-Without hot groups this is just the plain window. The input is read once per step, so it must be
-deterministic, and should be materialized if it is costly.
+Without hot groups, or for a frame small enough to broadcast, this is just the plain window. The input is
+read once per step, so it must be deterministic, and should be materialized if it is costly.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from zonecast.relational.keyed import union_all
 from zonecast.relational.numbering import Order
-from zonecast.relational.skew import find_hot_keys
+from zonecast.relational.skew import find_hot_keys, is_small
 
 
 @dataclass(frozen=True)
@@ -71,7 +71,7 @@ def running(
     """
     rows = df.withColumns({name: _as_column(column.value) for name, column in columns.items()})
     place = _as_column(order[0])
-    hot = find_hot_keys(df if sample is None else sample, by, place)
+    hot = None if is_small(df) else find_hot_keys(df if sample is None else sample, by, place)
     if hot is None:
         return _over(rows, Window.partitionBy(*by).orderBy(*order), columns)
 

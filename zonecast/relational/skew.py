@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from zonecast.scratch import once_per_scope
 from zonecast.session import shuffle_width
 
 # A key is hot if it has about a quarter of a shuffle partition's rows. One that would fill a
@@ -36,18 +37,30 @@ class HotKeys:
     most_draws: int
 
 
+def is_small(df: DataFrame) -> bool:
+    """Whether Spark, going by the size of the files behind a frame, would broadcast it. This runs no job."""
+    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return limit >= 0 and df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
 def find_hot_keys(df: DataFrame, keys: Sequence[str], place: Column) -> HotKeys | None:
     """Sample a frame for hot keys, null among them. `place` is a number that tells a key's rows apart.
 
     Taking the lowest hash in each of a fixed number of buckets draws evenly in one pass, without knowing
     the row count. Keys are known by their hash: one that collides with a hot key is merely treated alike.
+    A job samples each frame once for the same keys.
     """
+    probed = df.select(*keys, place.alias("_place"))
+    return once_per_scope((*keys, probed.semanticHash()), lambda: _sample_hot_keys(probed, keys))
+
+
+def _sample_hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     n_draws = min(shuffle_width(df.sparkSession) * _DRAWS_PER_PARTITION, _MAX_DRAWS)
     # Equal values of different types hash differently, and the test must agree on both sides of a join.
     typed_keys = (f"try_cast({name} AS {data_type})" for name, data_type in df.select(*keys).dtypes)
     key_hash = f"xxhash64({', '.join(typed_keys) or 0})"
     drawn = (
-        df.select(F.expr(key_hash).alias("key"), place.alias("place"))
+        df.select(F.expr(key_hash).alias("key"), F.col("_place").alias("place"))
         .where("place IS NOT NULL")
         .selectExpr("key", "double(place) AS place", "xxhash64(key, place) AS draw")
         .groupBy(F.expr(f"pmod(draw, {n_draws})"))
@@ -71,10 +84,13 @@ def salted_join(
 ) -> DataFrame:
     """An inner, left, semi or anti join of `rows` to a `lookup` that has few rows per key.
 
-    The rows of a hot key are scattered by their `row_id`, and only that key's lookup rows are repeated.
+    A small lookup is broadcast, which leaves the rows where they are. Otherwise the rows of a hot key are
+    scattered by their `row_id`, and only that key's lookup rows are repeated.
     `sample` is a cheaper frame to look for hot keys in: it affects the spread of work, never the result.
     """
     keys = [on] if isinstance(on, str) else list(on)
+    if is_small(lookup):
+        return rows.join(F.broadcast(lookup), keys, how)
     hot = find_hot_keys(rows if sample is None else sample, keys, F.col(row_id))
     if hot is None:
         return rows.join(lookup, keys, how)

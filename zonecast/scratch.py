@@ -4,16 +4,26 @@ from __future__ import annotations
 
 import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Hashable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from dataclasses import dataclass, field
+from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from zonecast.files import Folder, glob_literal
 
-_scope: ContextVar[tuple[SparkSession, str] | None] = ContextVar("scratch_scope", default=None)
+
+@dataclass(frozen=True)
+class _Scope:
+    spark: SparkSession
+    path: str
+    memo: dict[Hashable, Any] = field(default_factory=dict)
+
+
+_scope: ContextVar[_Scope | None] = ContextVar("scratch_scope", default=None)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -33,23 +43,51 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}-{uuid4().hex}"
 
 
+def scratch_path(spark: SparkSession) -> str:
+    """An unused shared path. What is written there lasts as long as the `scratch_scope`, or else the application."""
+    scope = _scope.get()
+    parent = scope.path if scope else Folder(spark, checkpoint_root(spark)).subfolder_until_exit()
+    return f"{parent}/step-{uuid4().hex}"
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute a frame once, write it and read it back.
 
     This cuts the lineage as a checkpoint does, but readers also get column pruning and a true size
     from which to choose their joins.
     """
-    spark, root = _scope.get() or (df.sparkSession, checkpoint_root(df.sparkSession))
-    path = f"{root}/step-{uuid4().hex}"
+    path = scratch_path(df.sparkSession)
     df.write.parquet(path)
+    return _read_back(df, path)
+
+
+def materialize_in_steps(df: DataFrame, step: str) -> Iterator[DataFrame]:
+    """Compute a frame once, and give its rows for each value of an integer column in turn, each from its own files."""
+    path = scratch_path(df.sparkSession)
+    df.hint("rebalance", step).write.partitionBy(step).parquet(path)
+    values = sorted(int(name.partition("=")[2]) for name in Folder(df.sparkSession, path).names_in(".") if "=" in name)
+    return (_read_back(df.drop(step), f"{path}/{step}={value}") for value in values)
+
+
+def _read_back(df: DataFrame, path: str) -> DataFrame:
+    # A micro-batch comes with a session of its own; what follows should run under the job's settings.
+    spark = scope.spark if (scope := _scope.get()) else df.sparkSession
     return spark.read.schema(df.schema).parquet(glob_literal(path))
 
 
+def once_per_scope(key: Hashable, compute: Callable[[], Any]) -> Any:
+    """A small result that is computed only the first time that it is asked for within a `scratch_scope`."""
+    memo = scope.memo if (scope := _scope.get()) else {}
+    if key not in memo:
+        memo[key] = compute()
+    return memo[key]
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Free all that is materialized inside the block when it ends, so that streams don't fill the disk."""
     with Folder(spark, checkpoint_root(spark)).temporary_subfolder() as path:
-        outer = _scope.set((spark, path))
+        outer = _scope.set(_Scope(spark, path))
         try:
             yield
         finally:

@@ -1,58 +1,76 @@
-"""HTML documents as files: a folder per `report_date`, whose parts, joined in name order, are the document."""
+"""HTML documents as files: a folder per document, whose parts, joined in name order, are the document."""
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
-from itertools import groupby
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from zonecast.files import glob_literal
 from zonecast.relational.numbering import Order
 from zonecast.session import shuffle_width
 
-# Keeps a part small enough to be read back as one value.
-_PIECES_PER_FILE = 20_000
+_PIECES_PER_FILE = 200_000
+_CHUNK_BYTES = 1 << 20
 
 
-def write_documents(pieces: DataFrame, order: Order, folder: str) -> None:
-    """Write documents that have no null piece. Ranges of one document are written by many tasks at once."""
+def write_documents(pieces: DataFrame, order: Order, folder: str, key: str = "report_date") -> None:
+    """Write the documents, told apart by `key`, that have no null piece. Many tasks write ranges of one at once."""
     # A text file needs a separator after each row. Every piece ends in ">", so that serves as the separator.
     (
-        pieces.orderBy("report_date", *order)
-        .selectExpr("report_date", "left(html, length(html) - 1)")
-        .write.partitionBy("report_date")
+        pieces.orderBy(key, *order)
+        .selectExpr(key, "left(html, length(html) - 1)")
+        .write.partitionBy(key)
         .option("maxRecordsPerFile", _PIECES_PER_FILE)
         .text(folder, lineSep=">")
     )
 
 
-def document_digests(spark: SparkSession, folder: str) -> DataFrame:
-    """The `body_md5` of each stored document.
-
-    MD5 cannot be computed in parts and combined, so one task streams a document's files through it,
-    holding one batch at a time. Different documents are digested in parallel.
-    """
-    parts = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(glob_literal(folder))
+def document_files(spark: SparkSession, folder: str, key: str = "report_date") -> DataFrame:
+    """Per stored document, its `key` as text and the URIs of its `files` in order. No file is opened."""
     return (
-        parts.selectExpr(
-            r"date(regexp_extract(path, 'report_date=([^/]+)/[^/]+$')) AS report_date",
-            r"int(regexp_extract(path, '/part-([0-9]+)-[^/]+$')) AS task_no",
-            r"int(regexp_extract(path, 'c([0-9]+)[.]txt$')) AS file_no",
-            "content",
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", True)
+        .load(glob_literal(folder))
+        .selectExpr(
+            f"regexp_extract(path, '{key}=([^/]+)/[^/]+$') AS {key}",
+            "int(regexp_extract(path, '/part-([0-9]+)-[^/]+$')) AS task_no",
+            "int(regexp_extract(path, 'c([0-9]+)[.]txt$')) AS file_no",
+            "_metadata.file_path AS uri",
         )
-        .repartition(shuffle_width(spark), "report_date")
-        .sortWithinPartitions("report_date", "task_no", "file_no")
-        .mapInArrow(_digest, "report_date date, body_md5 string")
+        .groupBy(key)
+        .agg(F.expr("sort_array(collect_list(struct(task_no, file_no, uri))).uri AS files"))
     )
 
 
-def _digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parts = (part for batch in batches for part in zip(batch["report_date"], batch["content"]))
-    for day, document in groupby(parts, key=lambda part: part[0].value):
-        digest = hashlib.md5(usedforsecurity=False)
-        for _, content in document:
-            digest.update(content.as_buffer())
-        yield pa.record_batch({"report_date": pa.array([day], pa.date32()), "body_md5": [digest.hexdigest()]})
+def read_chunks(files: Iterable[str]) -> Iterator[bytes]:
+    """A document's bytes in order, a megabyte at a time. Tasks call this, so PyArrow must reach the store."""
+    for uri in files:
+        store, path = FileSystem.from_uri(uri)
+        with store.open_input_stream(path) as part:
+            while chunk := part.read(_CHUNK_BYTES):
+                yield chunk
+
+
+def document_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """The `body_md5` of each day's stored document.
+
+    MD5 cannot be computed in parts and combined, so one task streams a document's files through it.
+    Only their names are shuffled, and different documents are digested in parallel.
+    """
+    documents = document_files(spark, folder).repartition(shuffle_width(spark))
+    digest = F.arrow_udf(_digests, "string")("files")
+    return documents.select(F.col("report_date").cast("date"), digest.alias("body_md5"))
+
+
+def _digests(documents: pa.Array) -> pa.Array:
+    digests = []
+    for files in documents.to_pylist():
+        digests.append(hashlib.md5(usedforsecurity=False))
+        for chunk in read_chunks(files):
+            digests[-1].update(chunk)
+    return pa.array([digest.hexdigest() for digest in digests], pa.string())

@@ -5,12 +5,14 @@ from __future__ import annotations
 import re
 import smtplib
 import ssl
-from collections.abc import Callable, Iterator
+from base64 import encodebytes
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import AbstractContextManager, ExitStack, contextmanager, suppress
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
-from email.message import EmailMessage
 from email.policy import SMTP
+from functools import partial
+from itertools import chain
 from time import time_ns
 from uuid import NAMESPACE_URL, uuid5
 
@@ -19,38 +21,53 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonecast.session import shuffle_width
+from zonecast.sources.documents import read_chunks
 
 # The least that any mail server demands of an address: one @, with text but no blanks on both sides.
 ADDRESS_PATTERN = r" *[^@\x00-\x20]+@[^@\x00-\x20]+ *"
 
 _CONNECTION = ["channel", "fire_us", "connection"]
-# A document's reading order. Arrow, too, sorts text by code points, and it puts nulls last.
-_PIECE_ORDER = ["part", "label", "zone_id", "info_id"]
+_BYTES_PER_BASE64_LINE = 57
 _RECEIPT_SCHEMA = "member_id bigint, channel string, fire_us bigint, send_order bigint, sent_us bigint, error string"
 
+Body = Callable[[], Iterable[bytes]]
+
 
 @dataclass(frozen=True)
 class Mail:
-    """One message. `content` is the encoded HTML part, which all messages of a mailing share."""
+    """One message. `body` gives its HTML as chunks of UTF-8, anew on each call, so no size is too large to hold."""
 
     sender: str
     recipient: str
     subject: str
     date: datetime
     message_id: str
-    content: bytes
+    body: Body
 
-    def as_bytes(self) -> bytes:
-        """The message as it goes over the wire. A line break in a header raises `ValueError`."""
+    def wire_chunks(self) -> Iterator[bytes]:
+        """The message as it goes over the wire, in whole lines. A line break in a header raises `ValueError`."""
         headers = {
             "From": self.sender,
             "To": self.recipient,
             "Subject": self.subject,
             "Date": self.date,
             "Message-ID": self.message_id,
+            "MIME-Version": "1.0",
+            "Content-Type": "text/html; charset=utf-8",
+            "Content-Transfer-Encoding": "base64",
         }
         lines = (SMTP.fold_binary(*SMTP.header_store_parse(name, value)) for name, value in headers.items())
-        return b"".join([*lines, self.content])
+        return chain([b"".join([*lines, b"\r\n"])], _base64_lines(self.body()))
+
+
+def _base64_lines(chunks: Iterable[bytes]) -> Iterator[bytes]:
+    rest = b""
+    for chunk in chunks:
+        rest += chunk
+        whole = len(rest) - len(rest) % _BYTES_PER_BASE64_LINE
+        yield encodebytes(rest[:whole]).replace(b"\n", b"\r\n")
+        rest = rest[whole:]
+    yield encodebytes(rest).replace(b"\n", b"\r\n")
 
 
 # Opened once per connection; it gives a function that sends one mail, and raises if that is refused.
@@ -74,7 +91,23 @@ class SmtpTransport:
         with smtplib.SMTP(self.host, self.port, timeout=self.timeout_seconds) as connection:
             connection.starttls(context=ssl.create_default_context())
             connection.login(self.user, self.password)
-            yield lambda mail: connection.sendmail(mail.sender, [mail.recipient], mail.as_bytes())
+            yield partial(_send_streamed, connection)
+
+
+def _send_streamed(connection: smtplib.SMTP, mail: Mail) -> None:
+    """What `sendmail` does, but chunk by chunk. No line of a message starts with a dot, so none needs doubling."""
+
+    def expect(reply: tuple[int, bytes], *codes: int) -> None:
+        if reply[0] not in codes:
+            raise smtplib.SMTPException(f"{reply[0]} {reply[1].decode(errors='replace')}")
+
+    chunks = mail.wire_chunks()
+    expect(connection.mail(mail.sender), 250)
+    expect(connection.rcpt(mail.recipient), 250, 251)
+    expect(connection.docmd("DATA"), 354)
+    for chunk in chain(chunks, [b".\r\n"]):
+        connection.send(chunk)
+    expect(connection.getreply(), 250)
 
 
 @contextmanager
@@ -88,25 +121,18 @@ def dry_run_transport() -> Iterator[Callable[[Mail], object]]:
     yield check
 
 
-def encode_html(html: str) -> bytes:
-    """A document as a UTF-8 MIME part."""
-    part = EmailMessage(policy=SMTP)
-    part.set_content(html.encode(), "text", "html", params={"charset": "utf-8"})
-    return part.as_bytes()
-
-
-def send_messages(messages: DataFrame, pieces: DataFrame, transport: Transport) -> DataFrame:
+def send_messages(messages: DataFrame, connections: DataFrame, transport: Transport) -> DataFrame:
     """Send the messages of each mailing and `connection` in order up to the first error, with a receipt per attempt.
 
-    `pieces` holds the body for each of them; without any, as for a null document, the mail goes out blank.
-    One task holds a connection's messages and body, so the caller must bound both. Every action on the
-    result sends again, so it should be written once and read back.
+    `connections` lists those to open, each with the `files` of its body; without any, as for a null document,
+    the mail goes out blank. One task holds a connection's messages, so the caller must bound them. Every action
+    on the result sends again, so it should be written once and read back.
     """
 
-    def send_all(outbox: pa.Table, body: pa.Table) -> pa.Table:
-        html = "".join(body.sort_by([(name, "ascending") for name in _PIECE_ORDER])["html"].to_pylist())
-        outbox = outbox.sort_by("send_order")
-        attempts = _attempts(outbox, encode_html(html), transport)
+    def send_all(outbox: pa.Table, connection: pa.Table) -> pa.Table:
+        outbox, attempts = outbox.sort_by("send_order"), []
+        if len(connection):
+            attempts = _attempts(outbox, partial(read_chunks, connection["files"][0].as_py() or []), transport)
         return (
             outbox.slice(0, len(attempts))
             .select(["member_id", "channel", "fire_us", "send_order"])
@@ -117,7 +143,7 @@ def send_messages(messages: DataFrame, pieces: DataFrame, transport: Transport)
     # Instants cross into Python as epoch microseconds, which no session time zone can shift.
     keys = ["channel", F.unix_micros("fire_at").alias("fire_us"), "connection"]
     outboxes = messages.select(*keys, "member_id", "send_order", "recipient", "sender", "subject")
-    bodies = pieces.select(*keys, *_PIECE_ORDER, "html")
+    bodies = connections.select(*keys, "files").toDF(*_CONNECTION, "files")
     # The width is fixed, or Spark would put all connections into one task because their rows are small.
     width = shuffle_width(messages.sparkSession)
     return (
@@ -130,7 +156,7 @@ def send_messages(messages: DataFrame, pieces: DataFrame, transport: Transport)
     )
 
 
-def _attempts(outbox: pa.Table, content: bytes, transport: Transport) -> list[tuple[int, str | None]]:
+def _attempts(outbox: pa.Table, body: Body, transport: Transport) -> list[tuple[int, str | None]]:
     """The time and error of each attempt. Failing to connect counts against the first message."""
     attempts = []
     # A failure to hang up concerns no message, and must not fail the task and so send everything again.
@@ -139,17 +165,17 @@ def _attempts(outbox: pa.Table, content: bytes, transport: Transport) -> list[tu
             send = connection.enter_context(transport())
             for batch in outbox.to_batches(max_chunksize=256):
                 for message in batch.to_pylist():
-                    send(_compose(message, content))
+                    send(_compose(message, body))
                     attempts.append((time_ns() // 1000, None))
         except Exception as error:
             attempts.append((time_ns() // 1000, str(error) or type(error).__name__))
     return attempts
 
 
-def _compose(message: dict, content: bytes) -> Mail:
+def _compose(message: dict, body: Body) -> Mail:
     if not message["recipient"]:
         raise ValueError("member has no address")
     fire_at = datetime.fromtimestamp(message["fire_us"] // 1_000_000, UTC)
     # The same message always has the same id, so that receivers can drop what a retried task sends again.
     identity = uuid5(NAMESPACE_URL, f"{message['channel']}/{message['fire_us']}/{message['member_id']}")
-    return Mail(message["sender"], message["recipient"], message["subject"], fire_at, f"<{identity}@zonecast>", content)
+    return Mail(message["sender"], message["recipient"], message["subject"], fire_at, f"<{identity}@zonecast>", body)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from zonecast.sources.tables import FORECAST_EDITS, FORECASTS, IMPORT_LINES, LOG_LINES, RECEIPTS, RESPONSES, Table
+from zonecast.sources.tables import FORECAST_EDITS, IMPORT_LINES, LOG_LINES, RECEIPTS, RESPONSES, UPKEEP_EDITS, Table
 
 # The log as jobs write it: `kind` names the producer, and is null for lines that were there before.
 LOG = Table(LOG_LINES.name, f"{LOG_LINES.schema}, kind string", key=LOG_LINES.key)
@@ -13,9 +13,20 @@ FETCHED = Table("fetched", f"{RESPONSES.schema}, url string, error_kind string")
 # Quarantines.
 REFUSED_LINES = Table("refused_lines", f"{IMPORT_LINES.schema}, status string")
 REFUSED_EDITS = Table("refused_edits", f"{FORECAST_EDITS.schema}, broken_rule string")
+REFUSED_UPKEEP = Table("refused_upkeep", f"{UPKEEP_EDITS.schema}, broken_rule string")
+REFUSED_ROWS = Table("refused_rows", "table_name string, row_id bigint, problem string, row_json string")
 
 # What the last job of each kind did with each row, line or zone.
 UPKEEP_REPORT = Table("upkeep_report", "row_id bigint, status string")
+UPKEEP_TALLY = Table("upkeep_tally", "table_name string, row_id bigint, n_applied bigint, n_refused bigint")
+MERGE_REPORT = Table(
+    "merge_report", "table_name string, row_id bigint, action string, old_zone_id bigint, survivor_id bigint"
+)
+DELIVERY_REPORT = Table(
+    "delivery_report",
+    "fire_at timestamp, n_once bigint, n_doubled bigint, n_refused bigint, n_untried bigint, n_strangers bigint, "
+    "n_accepted bigint, n_errors bigint, logged_recipients bigint, verdict string",
+)
 UPSERT_REPORT = Table("upsert_report", "forecast_id bigint, is_new boolean")
 LOAD_REPORT = Table("load_report", "line_id bigint, dest string, status string, new_id bigint")
 REFRESH_REPORT = Table(
@@ -34,9 +45,6 @@ FORECAST_VERSIONS = Table(
     "forecast_id bigint, version_no bigint, zone_id bigint, forecast_date date, conditions string, "
     "temp_c int, from_seq bigint, valid_from timestamp, to_seq bigint, valid_to timestamp",
 )
-FORECAST_REPLICA = Table(
-    "forecast_replica", f"{FORECASTS.schema}, last_seq bigint", key=FORECASTS.key, partition_by="forecast_date"
-)
 
 # A mailing has one message per member. Both name their body, which is stored once, piece by piece.
 MAILINGS = Table(
@@ -47,12 +55,15 @@ MAILINGS = Table(
 OUTBOX = Table(
     "outbox",
     "channel string, fire_at timestamp, member_id bigint, send_order bigint, name string, "
-    "recipient string, sender string, subject string, body_id string",
+    "recipient string, sender string, subject string, body_id string, report_date date",
+    partition_by="report_date",
 )
+# A body reads in the order of `part` and then `place`, which rises with gaps.
 BODIES = Table(
-    "bodies", "body_id string, part int, label string, zone_id bigint, info_id bigint, html string, n_chars int"
+    "bodies",
+    "body_id string, part int, place bigint, label string, zone_id bigint, info_id bigint, html string, n_chars int",
 )
-# Bursts that a later notification extended. If one was already mailed, the longer burst's mailing replaces it.
+# Mailings whose burst a late notification extended. Their messages have left the outbox.
 WITHDRAWN = Table("withdrawn", "channel string, fire_at timestamp")
 # A receipt per attempt, and where each mailing stands.
 ATTEMPTS = Table(RECEIPTS.name, f"{RECEIPTS.schema}, send_order bigint")
@@ -61,6 +72,8 @@ OUTCOMES = Table(
     "channel string, fire_at timestamp, status string, n_sent bigint, failed_order bigint, first_error string",
     key=("channel", "fire_at"),
 )
+# The members whom a burst's mail did not reach exactly once.
+DELIVERY_FAULTS = Table("delivery_faults", "fire_at timestamp, member_id bigint, fault string")
 
 # The tables that are meant to be read by people and other systems.
 PUBLISHED = (
@@ -68,6 +81,8 @@ PUBLISHED = (
     FETCHED,
     REFUSED_LINES,
     REFUSED_EDITS,
+    REFUSED_UPKEEP,
+    REFUSED_ROWS,
     FORECAST_CHANGES,
     MAILINGS,
     OUTBOX,
@@ -75,4 +90,5 @@ PUBLISHED = (
     WITHDRAWN,
     ATTEMPTS,
     OUTCOMES,
+    DELIVERY_FAULTS,
 )

@@ -85,7 +85,9 @@ LOG_LINES = Table(
     key=("log_id",),
     defaults_to_now="logged_at",
 )
-STORED_TABLES = (ZONES, ZONE_INFO, MEMBERS, FORECASTS, LOG_LINES)
+# The tables that people maintain, and all that the warehouse starts from.
+SEED_TABLES = (ZONES, ZONE_INFO, MEMBERS)
+STORED_TABLES = (*SEED_TABLES, FORECASTS, LOG_LINES)
 
 # Feeds: rows that land from outside. Where there is a `seq`, rows that share it are copies.
 IMPORT_LINES = Table("import_lines", "line_id bigint, dest string, fields_json string")
@@ -99,7 +101,16 @@ NOTIFICATIONS = Table("notifications", "seq bigint, channel string, ts timestamp
 RECEIPTS = Table(
     "receipts", "member_id bigint, channel string, fire_at timestamp, sent_at timestamp, error string"
 )
-FEEDS = (IMPORT_LINES, RESPONSES, FORECAST_EDITS, NOTIFICATIONS, RECEIPTS)
+BURST_RECEIPTS = Table(
+    "burst_receipts", "member_id bigint, channel string, started_at timestamp, sent_at timestamp, error string"
+)
+UPKEEP_EDITS = Table(
+    "upkeep_edits",
+    "seq bigint, run_at timestamp, is_delete boolean, dest string, zone_id bigint, info_id bigint, member_id bigint, "
+    "set_columns array<string>, label string, country string, city string, summary string, trivia string, "
+    "image_url string, video_url string, name string, email string",
+)
+FEEDS = (IMPORT_LINES, RESPONSES, FORECAST_EDITS, NOTIFICATIONS, RECEIPTS, BURST_RECEIPTS, UPKEEP_EDITS)
 
 # A zone has at most one forecast a day.
 ZONE_DAY = ["zone_id", "forecast_date"]

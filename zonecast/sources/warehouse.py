@@ -3,20 +3,22 @@
 Plain Parquet has no transactions, yet forecasts, log and notifications must agree wherever a job stops.
 So a job writes all of its outputs into a pending folder, and publishes them with one rename::
 
-    00000001/forecasts.full/forecast_date=.../   the whole table
-    00000002/forecasts.days/forecast_date=.../   days that take the place of earlier ones
-    00000002/notifications.added/                rows appended to a table
+    00000002/forecasts/forecast_date=.../   what this run wrote
+    00000002/notifications/
+    00000002/_contents.json                 the folders, of this run and earlier ones, that now make up each table
 
-Nothing is ever overwritten, and a daily run writes one day of forecasts, however long the history is.
+There is one writer at a time: a run can only be published as the direct successor of the run that it read.
 The file system must rename folders atomically, as HDFS and stores with a hierarchical namespace do.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator, Sequence
+import json
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager, suppress
-from dataclasses import dataclass
+from copy import deepcopy
+from dataclasses import dataclass, field
+from itertools import chain, takewhile
 from threading import Lock
 from urllib.parse import quote
 from uuid import uuid4
@@ -24,160 +26,146 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from zonecast.files import Folder, glob_literal
-from zonecast.relational.days import Days, days_of, on_days
 from zonecast.relational.keyed import having_keys, union_all, upsert
+from zonecast.relational.partitions import Partitions, in_partitions, partitions_of
 from zonecast.scratch import scratch_scope
 from zonecast.sources.tables import STORED_TABLES, InputFolder, Table, stream_files
 
-# Runs that change forecasts or the log take turns in this queue.
-WRITER_QUEUE = "writers"
-
-_FULL, _DAYS, _ADDED = "full", "days", "added"
-# What Spark names the partition of rows without a value.
+_CONTENTS = "_contents.json"
+# What Spark names the partition of rows without a value. It also stands for all of a table that has no partitions.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class ConcurrentRunError(RuntimeError):
-    """Another run changed one of the same tables first. This one changed nothing and can be repeated."""
+    """Another process published a run first. This one changed nothing and can be repeated."""
 
 
-@dataclass(frozen=True)
-class _Part:
-    """What one run wrote to one table."""
+@dataclass
+class _Contents:
+    """After so many runs: per table and partition its folders, oldest first, and the numbers that jobs have noted."""
 
-    run_no: int
-    kind: str
-    folder: str
+    version: int = 0
+    tables: dict[str, dict[str, list[str]]] = field(default_factory=dict)
+    notes: dict[str, int] = field(default_factory=dict)
 
 
 def _run_folder(run_no: int) -> str:
     return f"{run_no:08d}"
 
 
-def _day_folder(table: Table, day: str | None) -> str:
-    return f"{table.partition_by}={day or _NULL_PARTITION}"
-
-
-def _name_marker(name: str) -> str:
-    return f"_run-{quote(name, safe='')}"
-
-
 class Snapshot:
     """The tables as they stood after `version` runs. Later runs don't change what it reads."""
 
-    def __init__(self, folder: Folder, inputs: InputFolder | None, runs: Sequence[frozenset[str]]) -> None:
+    def __init__(self, folder: Folder, inputs: InputFolder | None, contents: _Contents) -> None:
         self.spark = folder.spark
-        self.version = len(runs)
+        self.version = contents.version
         self._folder = folder
         self._inputs = inputs
-        self._runs = runs
+        self._contents = contents
 
     def has(self, table: Table) -> bool:
         """Whether some run has written to the table."""
-        return bool(self._parts(table))
+        return table.name in self._contents.tables
+
+    def noted(self, name: str) -> int:
+        """The number that a job last noted under this name, or 0."""
+        return self._contents.notes.get(name, 0)
 
-    def read(self, table: Table, days: Days | None = None) -> DataFrame:
-        """The table's rows, or those of some days. Until a run changes it, a stored table is read from the inputs."""
-        if not self._is_borrowed(table):
-            return self._scan(table, self._parts(table), days)
-        rows = self._inputs.read(table)
-        return rows if days is None else rows.where(on_days(table.partition_by, days))
+    def read(self, table: Table, partitions: Partitions | None = None) -> DataFrame:
+        """The table's rows, or some partitions'. Until a run changes it, a stored table is read from the inputs."""
+        if self._is_borrowed(table):
+            rows = self._inputs.read(table)
+            return rows if partitions is None else rows.where(in_partitions(table, partitions))
+        stored = self._contents.tables.get(table.name, {})
+        wanted = stored if partitions is None else {value or _NULL_PARTITION for value in partitions}
+        return self._scan(table, chain.from_iterable(stored.get(value, []) for value in sorted(wanted)))
+
+    def written_since(self, table: Table, version: int) -> DataFrame | None:
+        """The table's rows that later runs than `version` wrote, or None if there was no such write."""
+        folders = [
+            folder
+            for of_partition in self._contents.tables.get(table.name, {}).values()
+            for folder in takewhile(lambda name: name > _run_folder(version + 1), reversed(of_partition))
+        ]
+        return self._scan(table, folders) if folders else None
 
     def _is_borrowed(self, table: Table) -> bool:
         is_stored = any(table.name == stored.name for stored in STORED_TABLES)
         return is_stored and not self.has(table) and self._inputs is not None and self._inputs.has(table)
 
-    def _parts(self, table: Table) -> list[_Part]:
-        """The table's last full copy and all that followed it, oldest first."""
-        parts = []
-        for run_no, entries in enumerate(self._runs, 1):
-            for kind in (_FULL, _DAYS, _ADDED):
-                if (entry := f"{table.name}.{kind}") in entries:
-                    if kind == _FULL:
-                        parts.clear()
-                    parts.append(_Part(run_no, kind, f"{_run_folder(run_no)}/{entry}"))
-        return parts
-
-    def _scan(self, table: Table, parts: Sequence[_Part], days: Days | None = None) -> DataFrame:
+    def _scan(self, table: Table, folders: Iterable[str]) -> DataFrame:
+        paths = [glob_literal(f"{self._folder.path}/{folder}") for folder in folders]
+        if not paths:
+            return table.empty(self.spark)
         reader = self.spark.read.schema(table.schema)
-        folders = [part.folder for part in parts]
         if table.partition_by:
-            newest = {day: folder for folder in folders for day in self._folder.names_in(folder) if "=" in day}
-            wanted = newest.keys() if days is None else newest.keys() & {_day_folder(table, day) for day in days}
-            folders = [f"{newest[day]}/{day}" for day in sorted(wanted)]
-            # The days come from different runs, which Spark would otherwise take for different tables.
+            # The partitions come from different runs, which Spark would otherwise take for different tables.
             reader = reader.options(basePath=self._folder.path, ignoreInvalidPartitionPaths=True)
-        if not folders:
-            return table.empty(self.spark)
-        root = glob_literal(self._folder.path)
-        return reader.parquet(*(f"{root}/{folder}" for folder in folders)).select(table.columns)
+        return reader.parquet(*paths).select(table.columns)
 
 
 class Run(Snapshot):
     """One job's writes, at most one per table. It reads the tables as they were when it began."""
 
-    def __init__(self, folder: Folder, inputs: InputFolder | None, runs: Sequence[frozenset[str]]) -> None:
-        super().__init__(folder, inputs, runs)
+    def __init__(self, folder: Folder, inputs: InputFolder | None, contents: _Contents) -> None:
+        super().__init__(folder, inputs, contents)
         self.pending = f"pending-{uuid4().hex}"
+        self.outcome = _Contents(contents.version + 1, deepcopy(contents.tables), dict(contents.notes))
 
-    def replace(self, table: Table, rows: DataFrame) -> None:
-        """Make `rows` the whole table."""
-        self._write(table, _FULL, rows)
+    def note(self, name: str, number: int) -> None:
+        """Keep a number, such as how far a job has come, together with this run's writes."""
+        self.outcome.notes[name] = number
+
+    def replace(self, table: Table, rows: DataFrame, partitions: Partitions | None = None) -> DataFrame:
+        """Make `rows` the whole table, or all that some partitions hold. Returns the rows as written."""
+        stored = self.outcome.tables.get(table.name, {})
+        for value in list(stored) if partitions is None else partitions:
+            stored.pop(value or _NULL_PARTITION, None)
+        return self.record(table, rows)
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows to a table that is not kept by day. The first change to an input table also copies it."""
-        if self._is_borrowed(table):
-            self.replace(table, union_all([self.read(table), rows]))
-        else:
-            self._write(table, _ADDED, rows)
+        """Add rows to a table. The first change to an input table also copies it."""
+        self.record(table, union_all([self.read(table), rows]) if self._is_borrowed(table) else rows)
 
     def record(self, table: Table, rows: DataFrame) -> DataFrame:
         """Append to a table of the warehouse's own, and return the new rows as written."""
-        return self._scan(table, [self._write(table, _ADDED, rows)])
+        rows = rows.selectExpr(*(f"CAST({name} AS {data_type}) AS {name}" for name, data_type in table.types.items()))
+        staged = f"{self.pending}/{table.name}"
+        if table.partition_by:
+            # Rebalancing gives a small partition one file, and spreads a large one over many tasks.
+            writer = rows.hint("rebalance", table.partition_by).write.partitionBy(table.partition_by)
+            writer.parquet(f"{self._folder.path}/{staged}")
+            written = {name.partition("=")[2]: f"/{name}" for name in self._folder.names_in(staged) if "=" in name}
+        else:
+            rows.write.parquet(f"{self._folder.path}/{staged}")
+            written = {_NULL_PARTITION: ""}
+        stored = self.outcome.tables.setdefault(table.name, {})
+        for value, subfolder in written.items():
+            stored.setdefault(value, []).append(f"{_run_folder(self.outcome.version)}/{table.name}{subfolder}")
+        return self._scan(table, (staged + subfolder for subfolder in written.values()))
 
     def merge(self, table: Table, rows: DataFrame, deleted: Column | None = None, may_move: bool = False) -> None:
         """Insert or replace rows by key, or remove the key where `deleted` holds. Keys must not repeat.
 
-        Of a table kept by day, only the rows' days are rewritten and, if a key `may_move` to another
-        day, those on which the keys are stored now. `rows` is read several times, so it should be cheap.
+        Only the rows' partitions are rewritten and, if a key `may_move` to another one, those in which the
+        keys are stored now. `rows` is read several times, so it should be cheap.
         """
-        if not (table.partition_by and self.has(table)):
-            self.replace(table, upsert(self.read(table), rows, table.key, deleted))
-            return
-        touched = union_all([rows, having_keys(self.read(table), rows, table.key)]) if may_move else rows
-        days = days_of(touched, table.partition_by)
-        part = self._write(table, _DAYS, upsert(self.read(table, days), rows, table.key, deleted))
-        # A day whose last row is gone still needs its folder, to hide the earlier one.
-        for day in days:
-            self._folder.make(f"{part.folder}/{_day_folder(table, day)}")
+        partitions = None
+        if table.partition_by and self.has(table):
+            touched = union_all([rows, having_keys(self.read(table), rows, table.key)]) if may_move else rows
+            partitions = partitions_of(touched, table.partition_by)
+        self.replace(table, upsert(self.read(table, partitions), rows, table.key, deleted), partitions)
 
     def last_id(self, table: Table) -> int:
         """An id that no stored row exceeds. It is noted, so the next run scans only what was written since."""
-        marker = f"_last_id-{table.name}="
-        parts = self._parts(table)
-        noted = {
-            part.run_no: int(entry.removeprefix(marker))
-            for part in parts
-            for entry in self._runs[part.run_no - 1]
-            if entry.startswith(marker)
-        }
-        since = max(noted, default=0)
-        rows = self._scan(table, [part for part in parts if part.run_no >= since]) if noted else self.read(table)
-        (last_id,) = rows.selectExpr(f"greatest(max({table.id_column}), {noted.get(since, 0)})").first()
-        self._folder.make(f"{self.pending}/{marker}{last_id}")
+        last_id, since = self.noted(f"last_id/{table.name}"), self.noted(f"last_id_version/{table.name}")
+        rows = self.written_since(table, since) if self.has(table) else self.read(table)
+        if rows is not None:
+            (last_id,) = rows.selectExpr(f"greatest(max({table.id_column}), {last_id})").first()
+        self.note(f"last_id/{table.name}", last_id)
+        self.note(f"last_id_version/{table.name}", self.version)
         return last_id
 
-    def _write(self, table: Table, kind: str, rows: DataFrame) -> _Part:
-        part = _Part(self.version + 1, kind, f"{self.pending}/{table.name}.{kind}")
-        rows = rows.selectExpr(*(f"CAST({name} AS {data_type}) AS {name}" for name, data_type in table.types.items()))
-        if table.partition_by:
-            # Rebalancing gives a small day one file, and spreads a large one over many tasks.
-            writer = rows.hint("rebalance", table.partition_by).write.partitionBy(table.partition_by)
-        else:
-            writer = rows.write
-        writer.parquet(f"{self._folder.path}/{part.folder}")
-        return part
-
 
 class Warehouse:
     """Written tables under `path`, starting from the stored tables in `inputs`, or else from nothing."""
@@ -187,9 +175,9 @@ class Warehouse:
         self._inputs = InputFolder(spark, inputs) if inputs else None
         self._folder = Folder(spark, path)
         self.path = self._folder.path
-        self._runs: list[frozenset[str]] = []
-        self._listing = Lock()
-        self._queues: dict[str, Lock] = defaultdict(Lock)
+        self._writing = Lock()
+        runs = filter(str.isdigit, self._folder.names_in(".") if self._folder.exists(".") else [])
+        self._contents = self._contents_after(max(map(int, runs), default=0))
 
     @property
     def inputs(self) -> InputFolder:
@@ -199,63 +187,55 @@ class Warehouse:
         return self._inputs
 
     def snapshot(self) -> Snapshot:
-        """All tables as they are now."""
-        return Snapshot(self._folder, self._inputs, self._committed())
+        """All tables as they are now. If no run was published since the last call, this tests for one folder."""
+        return Snapshot(self._folder, self._inputs, self._current())
 
     def read(self, table: Table) -> DataFrame:
         """One table as it is now."""
         return self.snapshot().read(table)
 
     def stream(self, table: Table) -> DataFrame:
-        """Follow the rows that committed runs append to a table of the warehouse's own."""
-        glob = f"{glob_literal(self.path)}/[0-9]*/{table.name}.{_ADDED}"
-        return stream_files(self.spark, glob, table)
-
-    def has_run(self, name: str) -> bool:
-        """Whether a run of that name was committed."""
-        return any(_name_marker(name) in entries for entries in self._committed())
+        """Follow a table of the warehouse's own that is only ever appended to."""
+        return stream_files(self.spark, f"{glob_literal(self.path)}/[0-9]*/{table.name}", table)
 
     def checkpoint_path(self, job: str) -> str:
         """Where a streaming job keeps its progress: beside the tables that reflect it."""
         return f"{self.path}/checkpoints/{quote(job, safe='')}"
 
     @contextmanager
-    def run(self, name: str, queue: str = WRITER_QUEUE) -> Iterator[Run]:
+    def run(self, name: str) -> Iterator[Run]:
         """Publish the block's writes together if it ends normally, and none of them otherwise.
 
-        Runs of one process that name the same `queue` take turns. Others may overlap, also from other
-        processes, unless they write the same table: then the later raises `ConcurrentRunError`.
+        Runs of one process take turns. If another process publishes meanwhile, this raises `ConcurrentRunError`.
         """
-        with self._queues[queue], scratch_scope(self.spark):
-            run = Run(self._folder, self._inputs, self._committed())
-            self._folder.make(f"{run.pending}/{_name_marker(name)}")
+        with self._writing, scratch_scope(self.spark):
+            run = Run(self._folder, self._inputs, self._current())
             yield run
-            self._publish(run)
+            if not self._publish(run):
+                raise ConcurrentRunError(f"the tables changed during {name}")
 
-    def run_until_committed(self, name: str, job: Callable[[Run], None], queue: str = WRITER_QUEUE) -> None:
-        """Do a job in a run and, whenever another writer overtakes it, again on the tables that this one left."""
+    def run_until_committed(self, name: str, job: Callable[[Run], object]) -> None:
+        """Do a job in a run and, whenever another process gets in first, again on the tables that it left."""
         while True:
             with suppress(ConcurrentRunError):
-                with self.run(name, queue) as run:
+                with self.run(name) as run:
                     job(run)
                 return
 
-    def _publish(self, run: Run) -> None:
-        written = _tables_in(self._folder.names_in(run.pending))
-        while True:
-            committed = self._committed()
-            if shared := written & _tables_in(set().union(*committed[run.version :])):
-                raise ConcurrentRunError(f"{', '.join(sorted(shared))} changed during the run")
-            if self._folder.rename_if_absent(run.pending, _run_folder(len(committed) + 1)):
-                return
-
-    def _committed(self) -> tuple[frozenset[str], ...]:
-        """The entries of every committed run. Each run is listed once, as it never changes."""
-        with self._listing:
-            while self._folder.exists(name := _run_folder(len(self._runs) + 1)):
-                self._runs.append(frozenset(self._folder.names_in(name)))
-            return tuple(self._runs)
-
-
-def _tables_in(entries: Iterable[str]) -> set[str]:
-    return {entry.partition(".")[0] for entry in entries if not entry.startswith("_")}
+    def _publish(self, run: Run) -> bool:
+        self._folder.write_text(f"{run.pending}/{_CONTENTS}", json.dumps(vars(run.outcome)))
+        return self._folder.rename_if_absent(run.pending, _run_folder(run.outcome.version))
+
+    def _current(self) -> _Contents:
+        contents = self._contents
+        version = contents.version
+        while self._folder.exists(_run_folder(version + 1)):
+            version += 1
+        if version > contents.version:
+            contents = self._contents = self._contents_after(version)
+        return contents
+
+    def _contents_after(self, version: int) -> _Contents:
+        if not version:
+            return _Contents()
+        return _Contents(**json.loads(self._folder.read_text(f"{_run_folder(version)}/{_CONTENTS}")))

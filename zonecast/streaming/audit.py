@@ -8,18 +8,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from zonecast.functions.times import micros, utc_date
+from zonecast.functions.times import date_of_micros, micros, utc_date
 from zonecast.operators.notifications import decode_notifications
 from zonecast.operators.reconcile import AUDIT_LEAD, audit_lines, match_audit_lines
-from zonecast.relational.keyed import bounds, having_keys, union_all
+from zonecast.relational.keyed import having_keys, union_all
+from zonecast.relational.partitions import partitions_of
 from zonecast.scratch import materialize
 from zonecast.session import in_parallel
 from zonecast.sources.tables import Table
 from zonecast.sources.warehouse import Run, Warehouse
 from zonecast.streaming.batches import follow, take_unseen
 
-ANNOUNCED_INSERTS = Table("announced_inserts", "seq bigint, zone_id bigint, at_us bigint")
-AUDIT_LINES = Table("audit_lines", "log_id bigint, zone_id bigint, at_us bigint")
+ANNOUNCED_INSERTS = Table("announced_inserts", "seq bigint, zone_id bigint, at_us bigint, day date", partition_by="day")
+AUDIT_LINES = Table("audit_lines", "log_id bigint, zone_id bigint, at_us bigint, day date", partition_by="day")
 AUDIT_MATCHES = Table(
     "audit_matches",
     "seq bigint, zone_id bigint, ts timestamp, n_lines bigint, first_log_id bigint, arrival_date date",
@@ -43,15 +44,15 @@ def audit_match_stream(
     lead_us = micros(lead)
 
     def apply(run: Run, batch: DataFrame) -> None:
-        batch = materialize(batch)
+        batch = materialize(batch.withColumn("day", date_of_micros(F.col("at_us"))))
         inserts, lines = in_parallel(
             run.spark,
             lambda: take_unseen(run, ANNOUNCED_INSERTS, batch.where("seq IS NOT NULL").distinct()),
             lambda: run.record(AUDIT_LINES, batch.where("log_id IS NOT NULL")),
         )
         if run.has(AUDIT_MATCHES):
-            inserts = materialize(inserts.unionByName(_near(run.read(ANNOUNCED_INSERTS), lines, 0, lead_us)))
-            lines = materialize(lines.unionByName(_near(run.read(AUDIT_LINES), inserts, lead_us, 0)))
+            inserts = materialize(inserts.unionByName(_near(run, ANNOUNCED_INSERTS, lines, 0, lead_us)))
+            lines = materialize(lines.unionByName(_near(run, AUDIT_LINES, inserts, lead_us, 0)))
             run.merge(AUDIT_MATCHES, materialize(_matches(inserts, lines, lead)))
         else:
             run.replace(AUDIT_MATCHES, _matches(inserts, lines, lead))
@@ -61,7 +62,7 @@ def audit_match_stream(
         .where("op = 'INSERT' AND zone_id IS NOT NULL")
         .selectExpr("seq", "zone_id", "unix_micros(ts) AS at_us")
     )
-    return follow(union_all([announced, audit_lines(log_lines)]), warehouse, "audit_match", apply, every, queue="audit")
+    return follow(union_all([announced, audit_lines(log_lines)]), warehouse, "audit_match", apply, every)
 
 
 def _matches(inserts: DataFrame, lines: DataFrame, lead: timedelta) -> DataFrame:
@@ -69,7 +70,7 @@ def _matches(inserts: DataFrame, lines: DataFrame, lead: timedelta) -> DataFrame
     return match_audit_lines(inserts, lines, lead).withColumns({"ts": ts, "arrival_date": utc_date(ts)})
 
 
-def _near(stored: DataFrame, new: DataFrame, before_us: int, after_us: int) -> DataFrame:
-    """The stored rows of the new rows' zones, from shortly before those to shortly after."""
-    earliest, latest = bounds(new, "at_us")
-    return having_keys(stored.where(F.col("at_us").between(earliest - before_us, latest + after_us)), new, ["zone_id"])
+def _near(run: Run, table: Table, new: DataFrame, before_us: int, after_us: int) -> DataFrame:
+    """The stored rows of the new rows' zones, on the days from shortly before each of those to shortly after."""
+    days = F.sequence(date_of_micros(F.col("at_us") - before_us), date_of_micros(F.col("at_us") + after_us))
+    return having_keys(run.read(table, partitions_of(new, F.explode(days))), new, ["zone_id"])

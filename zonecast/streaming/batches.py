@@ -1,7 +1,7 @@
 """Applying each micro-batch to a warehouse exactly once.
 
 Most jobs must count rows that land weeks late, so no watermark could bound a state store. They keep
-their state in warehouse tables instead, of which a batch reads only the range that it touches.
+their state in warehouse tables instead, of which a batch reads only the partitions that it touches.
 """
 
 from __future__ import annotations
@@ -12,10 +12,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from zonecast.relational.keyed import within_range
+from zonecast.relational.partitions import partitions_of
 from zonecast.scratch import materialize
 from zonecast.sources.tables import Table
-from zonecast.sources.warehouse import WRITER_QUEUE, Run, Warehouse
+from zonecast.sources.warehouse import Run, Warehouse
 
 
 def follow(
@@ -24,7 +24,6 @@ def follow(
     job: str,
     apply: Callable[[Run, DataFrame], None],
     every: timedelta | None = None,
-    queue: str = WRITER_QUEUE,
 ) -> StreamingQuery:
     """Start a job that applies each batch in a run of its own.
 
@@ -33,24 +32,25 @@ def follow(
     """
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
-        name = f"{job}-{batch_id}"
-        if not warehouse.has_run(name):
-            warehouse.run_until_committed(name, lambda run: apply(run, batch), queue)
-        else:
-            # A stream that aggregates saves its state only when the batch is computed.
-            batch.write.format("noop").mode("append").save()
-
-    writer = stream.writeStream.outputMode("update").foreachBatch(apply_once)
-    writer = writer.option("checkpointLocation", warehouse.checkpoint_path(job))
+        def apply_and_note(run: Run) -> None:
+            apply(run, batch)
+            run.note(f"{job}/n_batches", batch_id + 1)
+
+        if warehouse.snapshot().noted(f"{job}/n_batches") <= batch_id:
+            warehouse.run_until_committed(job, apply_and_note)
+
+    writer = stream.writeStream.foreachBatch(apply_once).option("checkpointLocation", warehouse.checkpoint_path(job))
     if every is None:
         return writer.trigger(availableNow=True).start()
     return writer.trigger(processingTime=f"{every // timedelta(milliseconds=1)} milliseconds").start()
 
 
 def take_unseen(run: Run, ledger: Table, rows: DataFrame) -> DataFrame:
-    """Append to a ledger those of a batch's distinct rows whose `seq` it lacks, and return them."""
+    """Append to a ledger those of a batch's distinct rows whose `seq` it lacks, and return them.
+
+    A ledger is kept by the rows' own date, which copies share, so a batch reads the ledger only for its dates.
+    """
     if run.has(ledger):
         rows = materialize(rows)
-        rows = rows.join(within_range(run.read(ledger), rows, "seq"), "seq", "left_anti")
-    # Sorted files let a later batch skip all that lies outside its range of `seq`.
-    return run.record(ledger, rows.sortWithinPartitions("seq"))
+        rows = rows.join(run.read(ledger, partitions_of(rows, ledger.partition_by)), "seq", "left_anti")
+    return run.record(ledger, rows)

@@ -8,15 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from zonecast.functions.times import utc_date
 from zonecast.jobs.edits import write_edits
 from zonecast.jobs.refresh import apply_observations
 from zonecast.operators.changes import final_edits
 from zonecast.operators.forecasts import last_observations
 from zonecast.operators.observations import as_observations, read_bodies
-from zonecast.relational.keyed import having_keys, union_all, upsert, within_range
+from zonecast.relational.keyed import upsert
+from zonecast.relational.partitions import Partitions, id_block, partitions_of
 from zonecast.relational.skew import salted_join
 from zonecast.scratch import materialize
-from zonecast.sources.outputs import FORECAST_REPLICA
 from zonecast.sources.tables import FORECAST_EDITS, FORECASTS, ZONE_DAY, ZONES, Table
 from zonecast.sources.warehouse import Run, Snapshot, Warehouse
 from zonecast.streaming.batches import follow, take_unseen
@@ -26,10 +27,19 @@ OBSERVATIONS = Table(
     "observations",
     "seq bigint, zone_id bigint, run_at timestamp, forecast_date date, conditions string, "
     "temp_c int, error string, error_kind string",
+    partition_by="forecast_date",
+)
+TAKEN_EDITS = Table("taken_edits", f"{FORECAST_EDITS.schema}, day date", partition_by="day")
+# The last edit that each row has accepted. Deleted rows stay in both tables, so that a late edit can't revive them.
+LAST_EDITS = Table(
+    "last_edits", "forecast_id bigint, last_seq bigint, id_block int", key=FORECASTS.key, partition_by="id_block"
+)
+REPLICA = Table(
+    "forecast_replica",
+    f"{FORECASTS.schema}, last_seq bigint, is_delete boolean, id_block int",
+    key=FORECASTS.key,
+    partition_by="id_block",
 )
-TAKEN_EDITS = Table("taken_edits", FORECAST_EDITS.schema)
-# The deletes that the replica has applied, so that a late edit can't revive their rows.
-TOMBSTONES = Table("tombstones", "forecast_id bigint, last_seq bigint")
 
 
 def refresh_stream(warehouse: Warehouse, responses: DataFrame, every: timedelta | None = None) -> StreamingQuery:
@@ -38,7 +48,8 @@ def refresh_stream(warehouse: Warehouse, responses: DataFrame, every: timedelta
     def apply(run: Run, batch: DataFrame) -> None:
         observations = take_unseen(run, OBSERVATIONS, as_observations(materialize(batch.distinct()), run.read(ZONES)))
         if run.has(OBSERVATIONS):
-            observations = materialize(_overruled(observations, run.read(OBSERVATIONS)))
+            earlier = run.read(OBSERVATIONS, partitions_of(observations, "forecast_date"))
+            observations = materialize(_overruled(observations, earlier))
         apply_observations(run, observations)
 
     return follow(read_bodies(responses), warehouse, "refresh", apply, every)
@@ -46,45 +57,61 @@ def refresh_stream(warehouse: Warehouse, responses: DataFrame, every: timedelta
 
 def _overruled(observations: DataFrame, earlier: DataFrame) -> DataFrame:
     """Give a late observation the values of the higher `seq` that came first: it writes, but changes nothing."""
-    winners = last_observations(within_range(earlier, observations, "forecast_date"))
-    winners = winners.selectExpr(*ZONE_DAY, "struct(seq, conditions, temp_c) AS winner")
+    winners = last_observations(earlier).selectExpr(*ZONE_DAY, "struct(seq, conditions, temp_c) AS winner")
     values = {name: F.expr(f"if(winner.seq > seq, winner.{name}, {name})") for name in ("conditions", "temp_c")}
     return salted_join(observations, winners, ZONE_DAY, "seq", "left").withColumns(values).drop("winner")
 
 
 def edit_stream(warehouse: Warehouse, edits: DataFrame, every: timedelta | None = None) -> StreamingQuery:
-    """Apply edits under the table's rules as they land. A late edit is judged against the table it finds."""
+    """Apply edits under the table's rules as they land.
+
+    An edit that lands after its row has accepted a higher `seq`, be that a delete, is quarantined as `superseded`.
+    """
 
     def apply(run: Run, batch: DataFrame) -> None:
-        write_edits(run, take_unseen(run, TAKEN_EDITS, batch.distinct()))
+        unseen = take_unseen(run, TAKEN_EDITS, batch.distinct().withColumn("day", utc_date("run_at"))).drop("day")
+        blocks = partitions_of(unseen, id_block("forecast_id")) if run.has(LAST_EDITS) else None
+        last_edits = run.read(LAST_EDITS, blocks)
+        dated = salted_join(unseen, last_edits.drop("id_block"), "forecast_id", "seq", "left")
+        is_late = F.expr("(seq < last_seq) IS TRUE")
+        superseded = dated.where(is_late).withColumn("broken_rule", F.lit("superseded"))
+        accepted = write_edits(run, dated.where(~is_late).select(unseen.columns), superseded)
+        newest = accepted.groupBy("forecast_id").agg(F.max("seq").alias("last_seq"))
+        run.replace(LAST_EDITS, upsert(last_edits, _with_block(newest), LAST_EDITS.key), blocks)
 
     return follow(edits, warehouse, "edits", apply, every)
 
 
 def forecast_replica(tables: Snapshot) -> DataFrame:
     """The replica, which before its first batch is just the forecasts table."""
-    if tables.has(FORECAST_REPLICA):
-        return tables.read(FORECAST_REPLICA)
-    return tables.read(FORECASTS).withColumn("last_seq", F.expr("bigint(NULL)"))
+    return _replica_rows(tables, None).where("NOT is_delete").drop("is_delete", "id_block")
 
 
 def forecast_replica_stream(warehouse: Warehouse, edits: DataFrame, every: timedelta | None = None) -> StreamingQuery:
-    """Keep an unvalidated copy of forecasts in which each row's highest `seq` decides, whenever it lands."""
-    deleted = F.col("is_delete")
+    """Keep an unvalidated copy of forecasts in which each row's highest `seq` decides, whenever it lands.
+
+    The copy is kept by blocks of ids, and a batch reads and rewrites only the blocks of its own edits.
+    """
 
     def apply(run: Run, batch: DataFrame) -> None:
-        applied = union_all([run.read(FORECAST_REPLICA), run.read(TOMBSTONES)]).where("last_seq IS NOT NULL")
-        marks = having_keys(applied, batch, ["forecast_id"]).groupBy("forecast_id").agg(F.max("last_seq").alias("mark"))
-        deciding = materialize(
-            final_edits(batch)
-            .join(marks, "forecast_id", "left")
-            .where("mark IS NULL OR seq > mark")
-            .withColumnRenamed("seq", "last_seq")
+        final = materialize(_with_block(final_edits(batch)))
+        blocks = partitions_of(final, "id_block") if run.has(REPLICA) else None
+        stored = _replica_rows(run, blocks)
+        deciding = (
+            final.join(stored.select("forecast_id", "last_seq").where("last_seq IS NOT NULL"), "forecast_id", "left")
+            .where("last_seq IS NULL OR seq > last_seq")
+            .withColumn("last_seq", F.col("seq"))
         )
-        run.append(TOMBSTONES, deciding.where(deleted))
-        if run.has(FORECAST_REPLICA):
-            run.merge(FORECAST_REPLICA, deciding, deleted, may_move=True)
-        else:
-            run.replace(FORECAST_REPLICA, upsert(forecast_replica(run), deciding, FORECASTS.key, deleted))
+        run.replace(REPLICA, upsert(stored, deciding, REPLICA.key), blocks)
+
+    return follow(edits, warehouse, "replica", apply, every)
+
+
+def _replica_rows(tables: Snapshot, blocks: Partitions | None) -> DataFrame:
+    if tables.has(REPLICA):
+        return tables.read(REPLICA, blocks)
+    return _with_block(tables.read(FORECASTS).selectExpr("*", "bigint(NULL) AS last_seq", "false AS is_delete"))
+
 
-    return follow(edits, warehouse, "replica", apply, every, queue="replica")
+def _with_block(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("id_block", id_block("forecast_id"))

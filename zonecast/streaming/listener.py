@@ -1,12 +1,14 @@
-"""The listener: debounce notifications as they land, and mail each burst once it has fallen silent.
+"""Debouncing notifications as they land, and mailing each burst once it has fallen silent.
 
-Collecting and firing are separate steps. A stream only runs when rows arrive, so on its own it could
-never fire a channel's last burst; firing is driven by the clock, or by the end of a backlog.
+`dispatch_stream` goes by the notifications' own times, so its mailings never depend on how the rows landed.
+`listen` goes by the clock: all that it has heard since the last mailing is one burst. In both, firing is a step
+of its own, because a stream only runs when rows arrive and could never fire the last burst.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from time import sleep
 
@@ -14,27 +16,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from zonecast.functions.times import instant, micros, utc_date
-from zonecast.jobs.mailing import MAIL_QUEUE, MailSettings, mail_bursts
-from zonecast.operators.debounce import QUIET, as_bursts, as_spans, cell_spans, merge_spans
+from zonecast.functions.times import date_of_micros, epoch_micros, instant, micros, utc_date
+from zonecast.jobs.mailing import MailSettings, mail_bursts, single_burst, withdraw_mailings
+from zonecast.operators.debounce import QUIET, arrivals, as_bursts, as_spans, cell_spans, merge_spans
 from zonecast.operators.notifications import subscribe
 from zonecast.operators.outbox import MAILING
-from zonecast.relational.keyed import bounds, union_all
-from zonecast.scratch import materialize
-from zonecast.sources.outputs import MAILINGS, WITHDRAWN
-from zonecast.sources.tables import Table
+from zonecast.relational.partitions import partitions_of
+from zonecast.sources.tables import NOTIFICATIONS, Table
 from zonecast.sources.warehouse import Run, Snapshot, Warehouse
 from zonecast.streaming.batches import follow, take_unseen
 
-ARRIVALS = Table("arrivals", "seq bigint, channel string, at_us bigint")
+ARRIVALS = Table("arrivals", "seq bigint, channel string, at_us bigint, day date", partition_by="day")
+# A burst's `day` is null if a notification of another day could join it, so a batch reads its own days and null.
 BURSTS = Table(
     "bursts",
-    "channel string, fire_at timestamp, first_at timestamp, last_at timestamp, n_events bigint, fire_date date",
-    key=("channel", "fire_at"),
-    partition_by="fire_date",
+    "channel string, fire_at timestamp, first_at timestamp, last_at timestamp, n_events bigint, day date",
+    partition_by="day",
 )
 
-# How often the listener looks for new notifications and due bursts.
+# How often the listener looks for new notifications and a due burst.
 POLL = timedelta(milliseconds=500)
 
 Clock = Callable[[], datetime]
@@ -50,117 +50,132 @@ def debounce_stream(
     notifications: DataFrame,
     quiet: timedelta = QUIET,
     every: timedelta | None = None,
-    clock: Clock | None = None,
     job: str = "debounce",
 ) -> StreamingQuery:
-    """Keep the table of bursts current, pending ones included.
-
-    A notification counts where its `ts` puts it, however late, or with a `clock`, when it is read.
-    """
+    """Keep the table of bursts current, pending ones included. A notification counts at its `ts`, however late."""
 
     def apply(run: Run, batch: DataFrame) -> None:
-        at_us = F.unix_micros(instant(clock()) if clock else "ts")
-        events = take_unseen(run, ARRIVALS, batch.select("seq", "channel", at_us.alias("at_us")).distinct())
-        _absorb(run, events, quiet)
-
-    return follow(notifications.select("seq", "channel", "ts"), warehouse, job, apply, every, MAIL_QUEUE)
-
-
-def _absorb(run: Run, events: DataFrame, quiet: timedelta) -> None:
-    """Merge events into the stored bursts within their reach. A burst that grows at its end is replaced."""
-    quiet_us = micros(quiet)
-
-    def merged(spans: DataFrame) -> DataFrame:
-        return as_bursts(merge_spans(spans, quiet_us), quiet).withColumn("fire_date", utc_date("fire_at"))
-
-    if not run.has(BURSTS):
-        run.replace(BURSTS, merged(cell_spans(events, quiet)))
-        return
-    earliest, latest = bounds(events, "at_us")
-    near = run.read(BURSTS).where(
-        (F.col("fire_at") > F.timestamp_micros(earliest)) & (F.col("first_at") < F.timestamp_micros(latest + quiet_us))
-    )
-    bursts = materialize(merged(cell_spans(events, quiet).unionByName(as_spans(near))))
-    outgrown = near.join(bursts, MAILING, "left_anti").drop("n_events")
-    run.append(WITHDRAWN, outgrown)
-    run.merge(BURSTS, union_all([bursts, outgrown]), deleted=F.isnull("n_events"))
-
-
-def pending_bursts(tables: Snapshot, channel: str) -> DataFrame:
-    """The channel's bursts that have not been mailed."""
-    return subscribe(tables.read(BURSTS), channel).join(tables.read(MAILINGS), MAILING, "left_anti")
+        events = _take_arrivals(run, batch)
+        days = partitions_of(events, "day") | {None} if run.has(BURSTS) else None
+        stored = run.read(BURSTS, days)
+        merged = as_bursts(merge_spans(cell_spans(events, quiet).unionByName(as_spans(stored)), micros(quiet)), quiet)
+        first_day = date_of_micros(F.unix_micros("first_at") - micros(quiet))
+        day = F.when(first_day == utc_date("fire_at"), first_day)
+        bursts = run.replace(BURSTS, merged.withColumn("day", day), days)
+        withdraw_mailings(run, stored.join(bursts, MAILING, "left_anti"))
 
+    return follow(notifications.drop("payload"), warehouse, job, apply, every)
 
-def next_firing(tables: Snapshot, channel: str) -> datetime | None:
-    """When the channel's earliest pending burst is due, if there is one."""
-    (due_us,) = pending_bursts(tables, channel).selectExpr("unix_micros(min(fire_at))").first()
-    return None if due_us is None else datetime.fromtimestamp(0, UTC) + timedelta(microseconds=due_us)
 
+def _take_arrivals(run: Run, notifications: DataFrame) -> DataFrame:
+    return take_unseen(run, ARRIVALS, arrivals(notifications).withColumn("day", date_of_micros(F.col("at_us"))))
 
-def fire_bursts(warehouse: Warehouse, settings: MailSettings, until: datetime | None = None) -> None:
-    """Mail the pending bursts that are due by `until`, or all of them, from the tables as they are now."""
 
-    def fire(run: Run) -> None:
-        due = pending_bursts(run, settings.channel)
-        mail_bursts(run, materialize(due.where(F.col("fire_at") <= instant(until)) if until else due), settings)
+def dispatch_stream(
+    warehouse: Warehouse, notifications: DataFrame, settings: MailSettings, clock: Clock = wall_clock
+) -> None:
+    """Work off the notifications that have landed, and mail every burst whose time has come.
 
-    warehouse.run_until_committed("fire_bursts", fire, MAIL_QUEUE)
+    A burst that is due within the quiet period is waited for once; a later one is left to a later call. If a late
+    notification extends a burst that an earlier call mailed, that mailing is withdrawn in favour of the longer
+    burst's. Payloads are never read, so a broken one counts like any other.
+    """
 
+    def hear_all() -> datetime:
+        began, heard = clock(), subscribe(notifications, settings.channel)
+        debounce_stream(warehouse, heard, settings.quiet, job=f"dispatch-{settings.channel}").awaitTermination()
+        return began
 
-def start_listening(
-    warehouse: Warehouse,
-    notifications: DataFrame,
-    settings: MailSettings,
-    every: timedelta | None = None,
-    clock: Clock | None = None,
-) -> StreamingQuery:
-    """Debounce the mail channel. Payloads are never read, so a broken one counts like any other."""
-    heard = subscribe(notifications, settings.channel)
-    return debounce_stream(warehouse, heard, settings.quiet, every, clock, job=f"listen-{settings.channel}")
+    def due(tables: Snapshot, moment: datetime) -> DataFrame:
+        return subscribe(tables.read(BURSTS), settings.channel).where(F.col("fire_at") <= instant(moment))
 
-
-def dispatch_stream(warehouse: Warehouse, notifications: DataFrame, settings: MailSettings) -> None:
-    """Work off the notifications that have landed, and mail every burst, the last one too.
-
-    If a late notification extends a burst that an earlier call mailed, that mailing is withdrawn in
-    favour of the longer burst's, so the current mailings never depend on how the rows landed.
-    """
-    start_listening(warehouse, notifications, settings).awaitTermination()
-    fire_bursts(warehouse, settings)
+    now = hear_all()
+    if not due(warehouse.snapshot(), now + settings.quiet).where(F.col("fire_at") > instant(now)).isEmpty():
+        sleep(settings.quiet.total_seconds())
+        now = hear_all()
+    warehouse.run_until_committed("dispatch", lambda run: mail_bursts(run, due(run, now), settings))
 
 
 def listen(
     warehouse: Warehouse,
-    notifications: DataFrame,
     settings: MailSettings,
+    landed: DataFrame | None = None,
     keep_going: Callable[[], bool] = lambda: True,
+    before_firing: Callable[[], None] = lambda: None,
     after_firing: Callable[[], None] = lambda: None,
     clock: Clock = wall_clock,
 ) -> None:
-    """Time notifications by their arrival, and mail each burst when the clock says that it is due.
+    """Mail a bulletin whenever the notifications have been silent for the quiet period, by the clock.
 
-    `after_firing` is the place to deliver the new mail. Once `keep_going` turns false, what has landed
-    is still heard and mailed before this returns.
+    It follows what the warehouse's own writers announce, or else the stream of `landed` files. Time spent on a backlog
+    is no silence: `before_firing` can let writers finish, and all that is waiting is heard before a burst fires.
+    `after_firing` is the place to deliver the mail. Once `keep_going` turns false, the last burst is still mailed.
     """
-    query = start_listening(warehouse, notifications, settings, POLL, clock)
-    version, due_at = None, None
-    try:
+    burst = _OpenBurst(settings, clock)
+    with _hearing(warehouse, burst, landed) as hear_all:
         while True:
-            if query.isActive and not keep_going():
-                query.processAllAvailable()
-                query.stop()
-            has_ended = not query.isActive
-            if failure := query.exception():
-                raise failure
-            # An idle listener runs no Spark job: the tables are looked at only after a run was committed.
-            if (tables := warehouse.snapshot()).version != version:
-                version, due_at = tables.version, next_firing(tables, settings.channel)
-            if due_at and due_at <= clock():
-                fire_bursts(warehouse, settings, clock())
+            is_ending = not keep_going()
+            was_due = burst.is_due(warehouse.snapshot())
+            if was_due:
+                before_firing()
+            hear_all()
+            tables = warehouse.snapshot()
+            if was_due and burst.is_due(tables):
+                warehouse.run_until_committed("fire_burst", burst.fire)
                 after_firing()
-            elif has_ended and not due_at:
+            elif is_ending and not burst.n_events(tables):
                 return
             else:
                 sleep(POLL.total_seconds())
+
+
+class _OpenBurst:
+    """What a listener has heard and not yet mailed: two numbers that the warehouse notes, so a poll runs no job."""
+
+    def __init__(self, settings: MailSettings, clock: Clock) -> None:
+        self.job = f"listen-{settings.channel}"
+        self._settings = settings
+        self._clock = clock
+
+    def n_events(self, tables: Snapshot) -> int:
+        return tables.noted(f"{self.job}/n_events")
+
+    def is_due(self, tables: Snapshot) -> bool:
+        return self.n_events(tables) > 0 and tables.noted(f"{self.job}/fire_us") <= epoch_micros(self._clock())
+
+    def hear(self, run: Run, notifications: DataFrame) -> None:
+        if n_heard := _take_arrivals(run, subscribe(notifications, self._settings.channel)).count():
+            run.note(f"{self.job}/n_events", self.n_events(run) + n_heard)
+            run.note(f"{self.job}/fire_us", epoch_micros(self._clock() + self._settings.quiet))
+
+    def fire(self, run: Run) -> None:
+        if self.is_due(run):
+            fire_at = F.timestamp_micros(F.lit(run.noted(f"{self.job}/fire_us")))
+            mail_bursts(run, single_burst(run, self._settings, fire_at, self.n_events(run)), self._settings)
+            run.note(f"{self.job}/n_events", 0)
+
+
+@contextmanager
+def _hearing(warehouse: Warehouse, burst: _OpenBurst, landed: DataFrame | None) -> Iterator[Callable[[], None]]:
+    """Give a function that returns once all waiting notifications are part of the burst."""
+
+    def announced(tables: Snapshot) -> DataFrame | None:
+        return tables.written_since(NOTIFICATIONS, tables.noted(f"{burst.job}/version"))
+
+    def hear_announced(run: Run) -> None:
+        if (news := announced(run)) is not None:
+            burst.hear(run, news)
+        run.note(f"{burst.job}/version", run.version)
+
+    def poll() -> None:
+        if announced(warehouse.snapshot()) is not None:
+            warehouse.run_until_committed(burst.job, hear_announced)
+
+    if landed is None:
+        yield poll
+        return
+    query = follow(landed.drop("payload"), warehouse, burst.job, burst.hear, POLL)
+    try:
+        yield query.processAllAvailable
     finally:
         query.stop()

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from zonecast.functions.sketches import distinct_sketch
+from zonecast.functions.times import MINUTE_MICROS, floor_div, utc_date
 from zonecast.operators.observations import read_bodies
 from zonecast.operators.outbox import MAILING
 from zonecast.operators.receipts import delivery_progress, member_results
 from zonecast.relational.keyed import having_keys, union_all, within_range
+from zonecast.relational.partitions import partitions_of
 from zonecast.relational.skew import salted_join
 from zonecast.scratch import materialize
 from zonecast.session import in_parallel
@@ -20,8 +22,6 @@ from zonecast.sources.tables import MEMBERS, ZONES, Table
 from zonecast.sources.warehouse import Run, Warehouse
 from zonecast.streaming.batches import follow, take_unseen
 
-_QUEUE = "monitors"
-
 LATEST_WEATHER = Table(
     "latest_weather",
     "zone_id bigint, observed_at timestamp, seq bigint, conditions string, temp_c int, n_failures_since bigint",
@@ -30,7 +30,7 @@ LATEST_WEATHER = Table(
 # The failures after their zone's latest weather. Earlier ones can never count again and are dropped.
 OPEN_FAILURES = Table("open_failures", "seq bigint, zone_id bigint, run_at timestamp")
 
-CALLS = Table("calls", "seq bigint, run_at timestamp, failed boolean")
+CALLS = Table("calls", "seq bigint, run_at timestamp, failed boolean, day date", partition_by="day")
 FAILURE_RATES = Table(
     "failure_rates",
     "window_start timestamp, n_responses bigint, n_errors bigint, error_rate double, alert boolean",
@@ -38,8 +38,9 @@ FAILURE_RATES = Table(
 )
 OUTAGE_ALERTS = Table(
     "outage_alerts",
-    "hour_start timestamp, approx_asked bigint, approx_failing bigint, alert boolean",
-    key=("hour_start",),
+    "hour_start timestamp, approx_asked bigint, approx_failing bigint, alert boolean, "
+    "asked_sketch binary, failing_sketch binary, day date",
+    partition_by="day",
 )
 
 # What each batch's receipts said about each mailing and member.
@@ -77,7 +78,7 @@ def latest_weather_stream(warehouse: Warehouse, responses: DataFrame, every: tim
             lambda: run.replace(LATEST_WEATHER, weather.join(counts, "zone_id", "left").fillna(0, "n_failures_since")),
         )
 
-    return follow(read_bodies(responses), warehouse, "latest_weather", apply, every, _QUEUE)
+    return follow(read_bodies(responses), warehouse, "latest_weather", apply, every)
 
 
 def failure_rate_stream(
@@ -104,37 +105,41 @@ def failure_rate_stream(
         rate = F.expr("n_errors / n_responses")
         run.merge(FAILURE_RATES, totals.withColumns({"error_rate": rate, "alert": rate > alert_above}))
 
-    calls = responses.selectExpr("seq", "run_at", "error IS NOT NULL AS failed")
-    return follow(calls, warehouse, "failure_rate", apply, every, _QUEUE)
+    calls = responses.selectExpr("seq", "run_at", "error IS NOT NULL AS failed").withColumn("day", utc_date("run_at"))
+    return follow(calls, warehouse, "failure_rate", apply, every)
 
 
 def outage_alert_stream(
-    warehouse: Warehouse,
-    responses: DataFrame,
-    every: timedelta | None = None,
-    lateness: str = "90 days",
-    alert_above: float = 0.2,
+    warehouse: Warehouse, responses: DataFrame, every: timedelta | None = None, alert_above: float = 0.2
 ) -> StreamingQuery:
     """Keep about how many zones were asked and failed each hour, with an `alert` where the outage is wide.
 
-    Counting zones keeps one much-polled zone from raising or hiding an alert. Sketches ignore copies, so
-    this needs no ledger: Spark's state holds two sketches per hour, until it is `lateness` behind the newest.
+    Counting zones keeps one much-polled zone from raising or hiding an alert. The table holds two sketches per
+    hour, into which a batch merges its own. That ignores copies, and counts a row however early or late it is.
     """
-    failing_zone = F.when(F.isnotnull("error"), F.col("zone_id"))
-    hours = (
-        responses.withWatermark("run_at", lateness)
-        .groupBy(F.window("run_at", "1 hour"))
-        .agg(
-            F.hll_sketch_estimate(distinct_sketch("zone_id")).alias("approx_asked"),
-            F.hll_sketch_estimate(distinct_sketch(failing_zone)).alias("approx_failing"),
-        )
-        .selectExpr("*", "window.start AS hour_start", f"approx_failing > {alert_above} * approx_asked AS alert")
+    hour_us = 60 * MINUTE_MICROS
+    calls = responses.select(
+        F.timestamp_micros(floor_div(F.unix_micros("run_at"), hour_us) * hour_us).alias("hour_start"),
+        utc_date("run_at").alias("day"),
+        F.col("zone_id").alias("asked"),
+        F.when(F.isnotnull("error"), F.col("zone_id")).alias("failing"),
     )
+    kinds = ("asked", "failing")
 
-    def apply(run: Run, changed_hours: DataFrame) -> None:
-        run.merge(OUTAGE_ALERTS, materialize(changed_hours))
+    def apply(run: Run, batch: DataFrame) -> None:
+        sketches = (distinct_sketch(kind).alias(f"{kind}_sketch") for kind in kinds)
+        added = materialize(batch.groupBy("hour_start", "day").agg(*sketches))
+        days = partitions_of(added, "day")
+        hours = (
+            union_all([added, run.read(OUTAGE_ALERTS, days)])
+            .groupBy("hour_start", "day")
+            .agg(*(F.hll_union_agg(f"{kind}_sketch").alias(f"{kind}_sketch") for kind in kinds))
+            .withColumns({f"approx_{kind}": F.hll_sketch_estimate(f"{kind}_sketch") for kind in kinds})
+            .withColumn("alert", F.expr(f"approx_failing > {alert_above} * approx_asked"))
+        )
+        run.replace(OUTAGE_ALERTS, hours, days)
 
-    return follow(hours, warehouse, "outage_alerts", apply, every, _QUEUE)
+    return follow(calls, warehouse, "outage_alerts", apply, every)
 
 
 def delivery_progress_stream(
@@ -157,4 +162,4 @@ def delivery_progress_stream(
             )
         run.merge(DELIVERY_PROGRESS, delivery_progress(news, run.read(MEMBERS)))
 
-    return follow(receipts, warehouse, "delivery_progress", apply, every, _QUEUE)
+    return follow(receipts, warehouse, "delivery_progress", apply, every)

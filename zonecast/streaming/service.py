@@ -10,7 +10,6 @@ from time import monotonic
 from pyspark.sql import DataFrame
 
 from zonecast.jobs.mailing import MailSettings
-from zonecast.sources.tables import NOTIFICATIONS
 from zonecast.sources.warehouse import Warehouse
 from zonecast.streaming.forecasts import edit_stream, refresh_stream
 from zonecast.streaming.listener import Clock, listen, wall_clock
@@ -34,8 +33,9 @@ def serve(
 ) -> None:
     """Apply responses and edits while the listener mails what they announce.
 
-    A bulletin shows the forecasts committed when its burst fires. With `every` this runs until a
-    writer fails or `keep_going` turns false; without, until all that has landed is applied and mailed.
+    A burst does not fire while landed files are unread, however many batches they take, and its bulletin
+    shows the forecasts committed by then. With `every` this runs until a writer fails or `keep_going`
+    turns false; without, until all that has landed is applied and mailed.
     """
     with ExitStack() as running:
         writers = []
@@ -43,10 +43,14 @@ def serve(
             writers.append(start(warehouse, feed, every))
             running.callback(writers[-1].stop)
 
+        def catch_up() -> None:
+            for writer in writers:
+                writer.processAllAvailable()
+
         def still_writing() -> bool:
             if not keep_going():
+                catch_up()
                 for writer in writers:
-                    writer.processAllAvailable()
                     writer.stop()
             active = any(writer.isActive for writer in writers)
             for writer in writers:
@@ -54,4 +58,4 @@ def serve(
                     raise failure
             return active
 
-        listen(warehouse, warehouse.stream(NOTIFICATIONS), settings, still_writing, after_firing, clock)
+        listen(warehouse, settings, None, still_writing, catch_up, after_firing, clock)
