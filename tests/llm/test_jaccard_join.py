@@ -26,10 +26,8 @@ def brute_force(rows):
     for doc_id, shingles in sets.items():
         for shingle in shingles:
             holders[shingle].add(doc_id)
-    links = {
-        a: {b for b in set().union(*map(holders.get, sets[a])) if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])}
-        for a in sets
-    }
+    sharing = {a: set().union(*map(holders.get, sets[a])) for a in sets}
+    links = {a: {b for b in sharing[a] if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])} for a in sets}
     classes = {}
     for least in sorted(links):
         reached = [least]
@@ -82,7 +80,8 @@ def test_odd_texts_repeated_rows_and_a_tie_with_the_threshold(spark):
     joined = jaccard_join(documents(spark, [*rows, rows[4], (None, "one")], "set_id", "digest", "class_id")).toArrow()
 
     assert rows_of(joined, "doc_id", "class_id", "n_links") == brute_force(rows)
-    assert {(4, None, None, 2), (50, 51, 0.8, 1)} <= set(rows_of(joined, "doc_id", "closest_id", "similarity", "n_rows"))
+    closest = rows_of(joined, "doc_id", "closest_id", "similarity", "n_rows")
+    assert {(4, None, None, 2), (50, 51, 0.8, 1)} <= set(closest)
 
 
 def test_one_row_of_each_class_stays(spark):
@@ -92,7 +91,8 @@ def test_one_row_of_each_class_stays(spark):
     kept = keep_one_per_class(docs, JoinPlan(block_sets=12))
 
     leaders = {class_id for _, class_id, _ in brute_force(rows)}
-    assert rows_of(kept) == [(*row, "extra", "extra") for row in [(None, rows[0][1]), *rows] if row[0] in {None, *leaders}]
+    expected = [(None, rows[0][1]), *(row for row in rows if row[0] in leaders)]
+    assert rows_of(kept) == [(*row, "extra", "extra") for row in expected]
 
 
 def test_an_empty_table_stays_empty(spark):
@@ -109,7 +109,8 @@ def test_the_estimated_recall_is_the_measured_one(n_runs):
         texts = pa.array([text for whole in longer for text in (whole, whole.rsplit(" ", 20)[0])])
         sampled = min_hashes(*shingle_hashes(texts, 5), SKETCH_BYTES + n_runs, seed)
         ids = np.repeat(np.arange(len(texts)), n_runs)
-        roots, sketches = sampled[:, SKETCH_BYTES:].astype(np.int64).ravel(), sampled[ids, :SKETCH_BYTES].astype(np.uint8)
+        roots = sampled[:, SKETCH_BYTES:].astype(np.int64).ravel()
+        sketches = sampled[ids, :SKETCH_BYTES].astype(np.uint8)
         groups = pa.concat_tables(chosen_path._descend(ids, roots, sketches, 1, search))
         members = set(rows_of(groups, "group_id", "set_id"))
         found.append(len({key // 2 for group, key in members if (group, key ^ 1) in members}) / n_pairs)

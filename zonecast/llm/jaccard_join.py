@@ -2,14 +2,15 @@
 
 1. Equal texts collapse into one set, named by its least `doc_id`.
 2. Chosen-path runs find groups of sets that may be similar, pass after pass until the target recall is reached.
-3. Members of a group are compared exactly. Each set lives in one block of bounded size, with the sets that follow
-   the same leader, and a task compares two blocks. So a pair is counted once however many runs found it, and a huge
-   group is spread over the cluster. Tasks give counts and a spanning forest, never the pairs.
+3. Members of a group are compared exactly. Each set lives in one block of bounded size, in the *home* of the
+   least leader that it follows, and a task compares two blocks. So a pair is counted once however many runs found
+   it, and a huge group is spread over the cluster. Tasks give counts and a spanning forest, never the pairs.
 4. The forest's connected components are the classes.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import count
 
@@ -27,6 +28,8 @@ from zonecast.scratch import materialize
 from zonecast.session import shuffle_width
 
 _COMPARED = "set_id bigint, n_links bigint, anchor bigint, closest_id bigint, similarity double"
+# With more blocks than this in a home, linking them through the first is cheaper than comparing every two.
+_FEW_BLOCKS = 8
 
 
 @dataclass(frozen=True)
@@ -55,15 +58,38 @@ def jaccard_join(docs: DataFrame, plan: JoinPlan = JoinPlan()) -> DataFrame:
     so null, empty and blank texts form one class. Long texts are compared whole. The `n_rows` rows that share an id
     are one document, whose text is the one with the least digest. Rows with a null id take no part.
     """
+    return _join(docs, plan, _all_links)
+
+
+def keep_one_per_class(docs: DataFrame, plan: JoinPlan = JoinPlan()) -> DataFrame:
+    """The document with the least id of each class of `jaccard_join`, once and unchanged. Rows with a null id all stay.
+
+    As no links are counted, sets that are known to share a class are not compared, and a huge group of near copies
+    costs in proportion to its size.
+    """
+    doubled = _join(docs, plan, _connecting_links).where("doc_id <> class_id OR n_rows > 1")
+    doubled = materialize(doubled.select("doc_id", "class_id"))
+    rows = docs.select(F.col("doc_id").cast("bigint"), F.struct("*").alias("row"))
+    kept = look_up(rows, doubled.select("doc_id"), "doc_id", "doc_id", "left_anti")
+    repeated = doubled.where("doc_id = class_id")
+    if not repeated.isEmpty():
+        copies = look_up(rows, repeated, "doc_id", "doc_id", "left_semi")
+        kept = kept.unionByName(copies.groupBy("doc_id").agg(F.min_by("row", _digest("row.text")).alias("row")))
+    return kept.select("row.*")
+
+
+def _join(docs: DataFrame, plan: JoinPlan, find_links: Callable[..., DataFrame]) -> DataFrame:
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text").where("doc_id IS NOT NULL")
     members, sets = _sketched(texts, plan, seed=0)
     groups = _search_until_recall(texts, sets, plan)
-    linked = _classes(materialize(_compare_blocks(texts, sets, groups, plan)))
+    homes = groups.groupBy("set_id").agg(F.expr("struct(min(leader) AS leader, false AS is_class) AS home"))
+    placed = _blocks(homes.join(sets.select("set_id", "digest", "n_copies", "n_shingles"), "set_id"), plan)
+    linked = _classes(find_links(texts, groups, placed, plan))
 
     copied = sets.where("n_copies > 1").select("digest", "set_id", "n_copies")
-    placed = look_up(members.select("doc_id", "digest", "n_rows"), copied, "digest", "doc_id", "left")
-    placed = placed.withColumn("set_id", F.coalesce("set_id", "doc_id"))
-    return look_up(placed, linked, "set_id", "doc_id", "left").selectExpr(
+    in_sets = look_up(members.select("doc_id", "digest", "n_rows"), copied, "digest", "doc_id", "left")
+    in_sets = in_sets.withColumn("set_id", F.coalesce("set_id", "doc_id"))
+    return look_up(in_sets, linked, "set_id", "doc_id", "left").selectExpr(
         "doc_id",
         "coalesce(class_id, set_id) AS class_id",
         "coalesce(n_copies - 1, 0) + coalesce(n_links, 0) AS n_links",
@@ -74,29 +100,21 @@ def jaccard_join(docs: DataFrame, plan: JoinPlan = JoinPlan()) -> DataFrame:
     )
 
 
-def keep_one_per_class(docs: DataFrame, plan: JoinPlan = JoinPlan()) -> DataFrame:
-    """The document with the least id of each class, once and unchanged. Rows with a null id all stay."""
-    doubled = materialize(jaccard_join(docs, plan).where("doc_id <> class_id OR n_rows > 1").select("doc_id", "class_id"))
-    rows = docs.select(F.col("doc_id").cast("bigint"), F.struct("*").alias("row"))
-    kept = look_up(rows, doubled.select("doc_id"), "doc_id", "doc_id", "left_anti")
-    repeated = doubled.where("doc_id = class_id")
-    if not repeated.isEmpty():
-        copies = look_up(rows, repeated, "doc_id", "doc_id", "left_semi")
-        kept = kept.unionByName(copies.groupBy("doc_id").agg(F.min_by("row", _digest("row.text")).alias("row")))
-    return kept.select("row.*")
-
-
 def _digest(text: str) -> Column:
     return F.unhex(F.substring(F.sha2(F.coalesce(text, F.lit("")), 256), 1, 32))
 
 
 def _sketched(texts: DataFrame, plan: JoinPlan, seed: int) -> tuple[DataFrame, DataFrame]:
     """The documents with their digests, and the distinct texts with their sketches."""
-    sketched = texts.select("doc_id", _digest("text").alias("digest"), sketch_of("text", plan.n_words, plan.search, seed))
+    sketch = sketch_of("text", plan.n_words, plan.search, seed)
     members = materialize(
-        sketched.toDF("doc_id", "digest", "sketched")
+        texts.select("doc_id", _digest("text").alias("digest"), sketch.alias("sketched"))
         .groupBy("doc_id")
-        .agg(F.min("digest").alias("digest"), F.min_by("sketched", "digest").alias("sketched"), F.expr("count(*) n_rows"))
+        .agg(
+            F.min("digest").alias("digest"),
+            F.min_by("sketched", "digest").alias("sketched"),
+            F.count("*").alias("n_rows"),
+        )
     )
     sets = members.groupBy("digest").agg(
         F.min("doc_id").alias("set_id"), F.count("*").alias("n_copies"), F.first("sketched").alias("sketched")
@@ -115,23 +133,44 @@ def _search_until_recall(texts: DataFrame, sets: DataFrame, plan: JoinPlan) -> D
         _, sets = _sketched(texts, plan, seed)
 
 
-def _compare_blocks(texts: DataFrame, sets: DataFrame, groups: DataFrame, plan: JoinPlan) -> DataFrame:
-    """For every set and pair of blocks in which it has links: their number, and the least set that they lead to."""
-    placed = _blocks(sets, groups, plan)
+def _all_links(texts: DataFrame, groups: DataFrame, placed: DataFrame, plan: JoinPlan) -> DataFrame:
+    """Compare each set with all homes that its groups reach, except its own if that is known to be one class."""
     memberships = materialize(look_up(groups, placed.select("set_id", "home", "n_blocks"), "set_id", "group_id"))
     homes_of_groups = materialize(memberships.selectExpr("group_id", "home AS other_home", "n_blocks").distinct())
-    visits = look_up(memberships.select("group_id", "set_id"), homes_of_groups, "group_id", "set_id")
+    visits = look_up(memberships.drop("n_blocks"), homes_of_groups, "group_id", "set_id")
+    visits = visits.where("NOT (home.is_class AND home = other_home)").drop("group_id", "home").distinct()
+    return _compare_blocks(texts, placed, visits, plan)
+
+
+def _connecting_links(texts: DataFrame, groups: DataFrame, placed: DataFrame, plan: JoinPlan) -> DataFrame:
+    """Enough links to give the same classes. What a large home's first block connects becomes a home of its own."""
+    crowded = placed.where(F.col("n_blocks") > _FEW_BLOCKS)
+    if crowded.isEmpty():
+        return _all_links(texts, groups, placed, plan)
+    with_first_block = crowded.selectExpr("set_id", "home AS other_home", "if(block = 0, n_blocks, 1) AS n_blocks")
+    first_links = _compare_blocks(texts, crowded, with_first_block, plan)
+    known = placed.join(_classes(first_links).select("set_id", "class_id"), "set_id", "left")
+    new_home = F.expr("if(class_id IS NULL, home, struct(class_id AS leader, true AS is_class))")
+    placed = _blocks(known.withColumn("home", new_home).drop("class_id", "block", "n_blocks"), plan)
+    return first_links.union(_all_links(texts, groups, placed, plan))
 
+
+def _compare_blocks(texts: DataFrame, placed: DataFrame, visits: DataFrame, plan: JoinPlan) -> DataFrame:
+    """Send each set to the first `n_blocks` blocks of every `other_home` that it visits.
+
+    Gives, per set and pair of blocks in which it has links, their number and the least set that they lead to.
+    """
     named = texts.withColumnRenamed("doc_id", "set_id")
-    candidates = look_up(named, placed.drop("n_blocks"), "set_id", "set_id").where(_digest("text") == F.col("digest"))
+    candidates = look_up(named, placed.drop("n_blocks", "n_shingles"), "set_id", "set_id")
     own, other = "struct(home, block)", "struct(other_home AS home, other_block AS block)"
 
     def compare(tile: pa.Table) -> pa.Table:
         return _compare_tile(tile, plan)
 
-    return (
-        candidates.dropDuplicates(["set_id"])
-        .join(visits.drop("group_id").distinct(), "set_id")
+    return materialize(
+        candidates.where(_digest("text") == F.col("digest"))
+        .dropDuplicates(["set_id"])
+        .join(visits, "set_id")
         .withColumn("other_block", F.expr("explode(sequence(0, n_blocks - 1))"))
         .selectExpr(
             f"array(least({own}, {other}), greatest({own}, {other})) AS tile",
@@ -147,13 +186,12 @@ def _compare_blocks(texts: DataFrame, sets: DataFrame, groups: DataFrame, plan:
     )
 
 
-def _blocks(sets: DataFrame, groups: DataFrame, plan: JoinPlan) -> DataFrame:
-    """Each grouped set's `home`, the least leader that it follows, and its `block` among that home's `n_blocks`."""
-    homes = groups.groupBy("set_id").agg(F.min("leader").alias("home"))
-    homes = materialize(homes.join(sets.select("set_id", "digest", "n_copies", "n_shingles"), "set_id"))
+def _blocks(homes: DataFrame, plan: JoinPlan) -> DataFrame:
+    """Add each set's `block` among the `n_blocks` of its home."""
+    homes = materialize(homes)
     n_blocks = F.ceil(F.greatest(F.count("*") / plan.block_sets, F.sum("n_shingles") / plan.block_shingles))
     sized = look_up(homes, materialize(homes.groupBy("home").agg(n_blocks.alias("n_blocks"))), "home", "set_id")
-    return materialize(sized.withColumn("block", F.pmod(F.xxhash64("set_id"), "n_blocks")).drop("n_shingles"))
+    return materialize(sized.withColumn("block", F.pmod(F.xxhash64("set_id"), "n_blocks")))
 
 
 def _compare_tile(tile: pa.Table, plan: JoinPlan) -> pa.Table:
