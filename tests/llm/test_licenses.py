@@ -48,7 +48,8 @@ def test_every_template_is_told_from_all_others():
 
 
 def test_an_edited_and_commented_copy_has_its_coverage_and_span():
-    edited = MIT.replace("free of charge,", "at no cost whatever,").replace("merge, ", "").replace("\n", "\n # ").upper()
+    reworded = MIT.replace("free of charge,", "at no cost whatever,").replace("merge, ", "")
+    edited = reworded.replace("\n", "\n # ").upper()
     text = f"🙂 {prose(1, 300)} {edited} {prose(2, 300)}"
 
     ((name, coverage, start, end),) = SCANNER.scan(text)

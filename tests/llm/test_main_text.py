@@ -66,7 +66,8 @@ def test_marginals_equal_summing_over_all_labellings():
     field = TreeField(random.normal(size=(6, 3)), random.normal(size=(2, 3, 3)))
     expected = np.zeros((6, 3))
     for states in map(np.array, product(range(3), repeat=6)):
-        score = field.node_weights[range(6), states].sum() + field.edge_weights[kinds, states[parents], states][1:].sum()
+        score = field.node_weights[range(6), states].sum()
+        score += field.edge_weights[kinds, states[parents], states][1:].sum()
         expected[range(6), states] += np.exp(score)
 
     assert field.marginals(forest)[0] == pytest.approx(expected / expected[0].sum())
@@ -124,8 +125,9 @@ def test_labelled_pages_teach_a_sites_own_layout(spark):
 def test_the_sample_pages_give_their_articles(spark):
     def article(html):
         inside = re.sub("</?b>|<br>", " ", re.search("<article>(.*)</article>", html, re.DOTALL)[1])
-        return "\n\n".join(" ".join(unescape(part).split()) for part in re.split("</?(?:p|h1)>", inside) if part.strip())
+        parts = re.split("</?(?:p|h1)>", inside)
+        return "\n\n".join(" ".join(unescape(part).split()) for part in parts if part.strip())
 
     assert rows_of(queries.page_texts(spark, sample_dir("sf0.1"))) == [
-        (page_id, url, article(html), len(article(html))) for page_id, url, html in read_input(sample_dir("sf0.1"), PAGES)
+        (key, url, article(html), len(article(html))) for key, url, html in read_input(sample_dir("sf0.1"), PAGES)
     ]

@@ -25,7 +25,8 @@ def assert_packed(pieces, rows):
     """Check that the pieces tile their documents and their sequences. Returns the share of padding."""
     ids = {doc_id: [*LIBRARY.encode(text or "", add_special_tokens=False).ids, 1] for doc_id, text, *_ in rows}
     done, filled = defaultdict(int), defaultdict(int)
-    for doc_id, start, length, checksum, n_ids in rows_of(pieces, "doc_id", "start", "length", "ids_crc32", "doc_tokens"):
+    by_document = rows_of(pieces, "doc_id", "start", "length", "ids_crc32", "doc_tokens")
+    for doc_id, start, length, checksum, n_ids in by_document:
         assert (start, n_ids) == (done[doc_id], len(ids[doc_id]))
         assert length > 0 and checksum == zlib.crc32(struct.pack(f"<{length}I", *ids[doc_id][start : start + length]))
         done[doc_id] += length

@@ -51,7 +51,7 @@ def test_the_sample_is_measured_as_by_hand_and_judged_as_labelled(spark):
         assert base_failed == (n_words < 10 or 100 * n_repeats > 20 * n_words)
         assert not (base_failed and kept)
     judged = {doc_id: kept for doc_id, failed, kept in rows_of(verdicts, "doc_id", "base_failed", "kept") if not failed}
-    agrees = [judged[doc_id] == good for doc_id, good, _ in read_input(sample_dir("sf0.01"), LABELS) if doc_id in judged]
+    agrees = [judged[key] == good for key, good, _ in read_input(sample_dir("sf0.01"), LABELS) if key in judged]
     assert sum(agrees) > 0.99 * len(agrees)
 
 

@@ -42,7 +42,9 @@ def test_sample_and_odd_texts_have_the_spans_of_a_plain_search(spark, tmp_path):
     rows = sorted([*read_input(sample_dir("sf0.01"), DOCUMENTS), *odd])
     land(tmp_path, DOCUMENTS, rows)
 
-    assert rows_of(queries.secret_spans(spark, str(tmp_path))) == [(key, *base_spans(text or "")) for key, text, *_ in rows]
+    found = queries.secret_spans(spark, str(tmp_path))
+
+    assert rows_of(found) == [(key, *base_spans(text or "")) for key, text, *_ in rows]
 
 
 @pytest.mark.parametrize("broadcast_rows", [0, 1000])
@@ -54,7 +56,8 @@ def test_each_blob_meets_each_rule_version_once(spark, tmp_path, monkeypatch, br
     def scan(rules):
         versions = frame(spark, "path string, commit int, text string", history)
         found = scan_secrets(versions, ledger, ["path", "commit"], rules).selectExpr("path", "commit", "findings.kind")
-        return rows_of(found.where("size(kind) > 0")), sorted(len(run) for (run,) in rows_of(read_ledger(spark, ledger), "rules"))
+        rules_per_scan = sorted(len(run) for (run,) in rows_of(read_ledger(spark, ledger), "rules"))
+        return rows_of(found.where("size(kind) > 0")), rules_per_scan
 
     first = [("a.txt", 1, ["hex"]), ("copy.txt", 1, ["hex"])]
     assert scan(BASE_RULES) == scan(BASE_RULES) == (first, [3, 3])

@@ -26,7 +26,8 @@ def brute_force(queried, vectors, k):
 
 
 def sparse(spark, vectors):
-    return spark.createDataFrame([(key, list(vector), list(vector.values())) for key, vector in vectors.items()], SPARSE)
+    rows = [(key, list(vector), list(vector.values())) for key, vector in vectors.items()]
+    return spark.createDataFrame(rows, SPARSE)
 
 
 def test_the_sample_embeddings_match_brute_force(spark):

@@ -40,7 +40,7 @@ def test_disguises_are_seen_through_and_exceptions_respected(text, expected):
 def test_scores_follow_weights_repeats_and_length(spark):
     rows = [(None, None), (1, ""), (2, "idiot " * 4 + "and " * 57), (3, "idiot " * 4 + "and " * 9976), (1, "")]
 
-    scores = rows_of(documents(spark, rows, "score").withColumn("score", toxicity_score("text", LEXICON)), "doc_id", "score")
+    scores = rows_of(documents(spark, rows, "score").select("doc_id", toxicity_score("text", LEXICON).alias("score")))
 
     assert [math.log(score / (1 - score)) for _, score in scores] == pytest.approx([-4, -4, -4, 4, -1.6])
 
@@ -55,7 +55,8 @@ def test_the_filter_keeps_odd_rows_unchanged(spark):
 def test_words_and_stems_are_learned_from_a_bounded_sample(spark):
     insults = {0: "grumblewort", 1: "snarl{}"}
     rows = [(no, f"{prose(no, 30)} {insults.get(no % 8, '').format(prose(no, 1))}") for no in range(400)]
-    labels = frame(spark, "doc_id bigint, toxic int", [*((no, int(no % 8 < 2)) for no in range(400)), (None, 1), (5, None)])
+    marks = [*((no, int(no % 8 in insults)) for no in range(400)), (None, 1), (5, None)]
+    labels = frame(spark, "doc_id bigint, toxic int", marks)
 
     lexicon = learn_lexicon(documents(spark, [*rows, (7, None)], "toxic"), labels, max_rows=200)
 

@@ -145,7 +145,8 @@ def _search_in_tasks(members: DataFrame, n_rows: int, depth: int, search: PathSe
         return pa.concat_tables(_descend(*_unpacked(batch), depth, search))
 
     n_lanes = n_rows // search.task_rows + 1
-    return members.withColumn("lane", F.pmod("bucket", F.lit(n_lanes))).groupBy("lane").applyInArrow(search_lane, _GROUPS)
+    lanes = members.withColumn("lane", F.pmod("bucket", F.lit(n_lanes))).groupBy("lane")
+    return lanes.applyInArrow(search_lane, _GROUPS)
 
 
 def _unpacked(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

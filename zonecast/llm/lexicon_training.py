@@ -65,11 +65,12 @@ def _fold_all(texts: pa.Array) -> pa.Array:
 
 def _strongest_terms(sample: DataFrame, toxic_share: float, max_terms: int) -> list[str]:
     """Terms by falling association. One that extends or shortens a stronger term tells nothing new."""
-    association = f"(sum(in_toxic) - {toxic_share} * sum(in_all)) / sqrt({toxic_share * (1 - toxic_share)} * sum(squared))"
+    excess = F.sum("in_toxic") - toxic_share * F.sum("in_all")
+    association = excess / F.sqrt(toxic_share * (1 - toxic_share) * F.sum("squared"))
     ranked = (
         sample.mapInArrow(_term_sums, "term string, in_toxic double, in_all double, squared double")
         .groupBy("term")
-        .agg(F.expr(f"round({association}, 6) AS association"))
+        .agg(F.round(association, 6).alias("association"))
         .where(F.col("association") >= MIN_ASSOCIATION)
         .orderBy(F.desc("association"), F.expr("length(rtrim('*', term))").desc(), "term")
         .limit(_CANDIDATES_PER_TERM * max_terms)

@@ -51,7 +51,8 @@ def scan_licenses(
 
 def license_counts(scanned: DataFrame) -> DataFrame:
     """The number of documents under each `license`. Null stands for those in which none was found."""
-    return scanned.select(F.explode_outer("licenses").alias("license")).groupBy("license").agg(F.expr("count(*) n_docs"))
+    licenses = scanned.select(F.explode_outer("licenses").alias("license"))
+    return licenses.groupBy("license").agg(F.count("*").alias("n_docs"))
 
 
 def _normal_form(word: str) -> str:

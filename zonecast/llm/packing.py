@@ -172,6 +172,7 @@ def _sequence_row(sequence_id: int, filled: Bin) -> dict:
         "n_tokens": n_tokens,
         "tokens": b"".join(piece.tokens for piece in pieces),
         "pieces": [
-            (piece.doc_id, piece.start, piece.length, piece.doc_tokens, offset) for piece, offset in zip(pieces, offsets)
+            (piece.doc_id, piece.start, piece.length, piece.doc_tokens, offset)
+            for piece, offset in zip(pieces, offsets)
         ],
     }

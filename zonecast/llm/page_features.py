@@ -26,7 +26,8 @@ def describe(pages: Sequence[list[Node]]) -> Forest:
     sizes = np.array([len(page) for page in pages])
     roots = np.repeat(bounds_of(sizes)[:-1], sizes)
     facts = [
-        (_TAGS[n.tag], n.parent, n.depth, n.hints, len(n.text), n.link_chars, n.n_controls, "©" in n.text) for n in nodes
+        (_TAGS[n.tag], n.parent, n.depth, n.hints, len(n.text), n.link_chars, n.n_controls, "©" in n.text)
+        for n in nodes
     ]
     tags, parents, depths, hints, *own = np.array(facts).T
     parents, levels = roots + parents.clip(0), levels_of(depths)

@@ -115,7 +115,8 @@ class _Layout:
         return self._part("advert", self._line(25) + self._some(0.4, lambda: self._link(5)))
 
     def _notice(self) -> str:
-        return self._part("notice", self._words(40) + self._some(0.5, lambda: "<button>ok</button>", lambda: self._link(2)))
+        actions = self._some(0.5, lambda: "<button>ok</button>", lambda: self._link(2))
+        return self._part("notice", self._words(40) + actions)
 
     def _form(self) -> str:
         return self._part("form", f"{self._some(0.5, self._title)}{self._line(15)}<input><button>go</button>")

@@ -16,7 +16,9 @@ CONTAINER_TAGS = """
     section table tbody tfoot thead tr ul
 """.split()
 # Elements whose content a reader does not see as text, elements without an end tag, and form controls.
-_UNSEEN_TAGS = set("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+_UNSEEN_TAGS = set(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 _VOID_TAGS = set("area base br col embed hr img input link meta param source track wbr".split())
 _CONTROL_TAGS = {"button", "input", "select", "textarea"}
 # Start tags that end an open element of the first kinds, unless one of the second kinds lies in between.
@@ -153,10 +155,9 @@ class _TreeBuilder(HTMLParser):
 
 def _hints(attributes: dict[str, str | None]) -> int:
     names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role", "itemprop"))
-    hints = 0
-    for word in map(str.lower, _NAME_WORDS.findall(names)):
-        hints |= CONTENT_HINT * bool(_CONTENT_WORDS.fullmatch(word)) | CLUTTER_HINT * bool(_CLUTTER_WORDS.fullmatch(word))
-    return hints
+    words = [word.lower() for word in _NAME_WORDS.findall(names)]
+    is_content, is_clutter = (any(map(known.fullmatch, words)) for known in (_CONTENT_WORDS, _CLUTTER_WORDS))
+    return CONTENT_HINT * is_content | CLUTTER_HINT * is_clutter
 
 
 def _is_hidden(attributes: dict[str, str | None]) -> bool:

@@ -88,7 +88,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("findings", lambda finding: finding.kind.isin(*kinds))
 
     def spelled(findings: Column) -> Column:
-        return F.concat_ws(",", F.transform(findings, lambda found: F.concat_ws(":", found.kind, found.start, found.end)))
+        spans = F.transform(findings, lambda found: F.concat_ws(":", found.kind, found.start, found.end))
+        return F.concat_ws(",", spans)
 
     base_kinds = [rule.kind for rule in BASE_RULES]
     return scan_secrets(load_table(spark, data_dir, DOCUMENTS), new_folder(spark, "secret-ledger")).select(

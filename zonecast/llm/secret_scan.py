@@ -77,7 +77,9 @@ def _versions_of(rules: Sequence[SecretRule]) -> Column:
     return F.lit([rule.version for rule in rules])
 
 
-def _update_ledger(versions: DataFrame, ledger_path: str, keys: Sequence[str], rules: Sequence[SecretRule]) -> DataFrame:
+def _update_ledger(
+    versions: DataFrame, ledger_path: str, keys: Sequence[str], rules: Sequence[SecretRule]
+) -> DataFrame:
     """Scan what the ledger lacks. Returns each row's `place`, its hash `place_id`, and its `blob_id`."""
     blobs = versions.select(
         F.struct(*keys).alias("place"), F.xxhash64(*keys).alias("place_id"), _blob_id().alias("blob_id"), "text"

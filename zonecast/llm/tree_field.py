@@ -18,7 +18,7 @@ _LEARNING_RATE, _MOMENTUM, _SQUARE_MOMENTUM = 0.2, 0.8, 0.95
 
 @dataclass(frozen=True)
 class Forest:
-    """Trees as arrays over their nodes. `levels` lists the nodes of each depth, and `features` has a row per feature."""
+    """Trees as arrays over their nodes. `levels` lists the nodes of each depth; `features` has a row per feature."""
 
     parents: np.ndarray
     levels: list[np.ndarray]
@@ -79,7 +79,8 @@ class TreeField:
         for step in range(1, n_steps + 1):
             states, pairs = field.marginals(forest)
             by_code = _totals(forest.features, seen_states - states, forest.n_feature_codes)
-            by_kind = _totals(forest.edge_kinds[None], (seen_pairs - pairs).reshape(len(labels), -1), forest.n_edge_kinds)
+            missed_pairs = (seen_pairs - pairs).reshape(len(labels), -1)
+            by_kind = _totals(forest.edge_kinds[None], missed_pairs, forest.n_edge_kinds)
             slope = np.concatenate([by_code, by_kind]) - ridge * weights
             mean += (1 - _MOMENTUM) * (slope - mean)
             square += (1 - _SQUARE_MOMENTUM) * (slope**2 - square)
@@ -101,4 +102,5 @@ def _normalised(scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _totals(features: np.ndarray, values: np.ndarray, n_codes: int) -> np.ndarray:
     """For each code and column of `values`, flattened, the sum over the nodes that have the code."""
     columns = np.ascontiguousarray(values.T)
-    return np.column_stack([sum(np.bincount(codes, column, n_codes) for codes in features) for column in columns]).ravel()
+    totals = [sum(np.bincount(codes, column, n_codes) for codes in features) for column in columns]
+    return np.column_stack(totals).ravel()
