@@ -6,6 +6,8 @@ so that the join sees fewer texts, and secrets are redacted last, so that the ma
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from zonecast.llm.secret_scan import REDACTED, redact_secrets
 from zonecast.llm.tables import DOCUMENTS
 from zonecast.llm.toxicity import drop_toxic_documents
 from zonecast.scratch import materialize, new_folder
+from zonecast.session import build_session
 from zonecast.sources.tables import load_table
 
 
@@ -61,3 +64,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = ArgumentParser(description="Turn raw documents into training sequences.")
+    parser.add_argument("inputs", help="the folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("out", help="a new folder for the packed pieces")
+    args = parser.parse_args()
+    run(build_session(), args.inputs).write.parquet(args.out)
+
+
+if __name__ == "__main__":
+    main()
