@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import os
+import re
+from collections.abc import Iterator
+from itertools import compress
+from string import ascii_letters
 
 import numpy as np
-from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from zonecast.llm.word_cache import WordCache
 
-# First bytes of the UTF-8 characters that may be white space.
+# Tables over bytes. The first marks those that can start a white space character in UTF-8.
 _MAY_START_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
-# The library's result for a word takes about a kilobyte until its ids are read.
-_WORDS_PER_CALL = 4096
+_IS_LETTER = np.isin(np.arange(256), list(ascii_letters.encode()))
+_ENDS_WORD = np.isin(np.arange(256), list(b".,;:!?\n"))
 
 
 def cached_tokenizer(tokenizer_json: str) -> WordCache:
@@ -24,32 +27,36 @@ def cached_tokenizer(tokenizer_json: str) -> WordCache:
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def encode(words: list[str]) -> list[list[int]]:
-        return [
-            encoding.ids
-            for start in range(0, len(words), _WORDS_PER_CALL)
-            for encoding in tokenizer.encode_batch_fast(words[start : start + _WORDS_PER_CALL], add_special_tokens=False)
-        ]
+    def encode_text(text: str) -> list[int]:
+        return tokenizer.encode(text, add_special_tokens=False).ids
 
-    return WordCache(_spaces_before_words if _splits_before_words(tokenizer) else _nowhere, encode)
+    def encode_words(words: list[str]) -> Iterator[list[int]]:
+        # A word of letters needs no further splitting, and the model alone takes half the time of the tokenizer.
+        is_plain = [word.removeprefix(" ").isalpha() for word in words]
+        as_bytes, merge = normalizers.ByteLevel().normalize_str, tokenizer.model.tokenize
+        plain = iter(as_bytes("\n".join(compress(words, is_plain))).split(as_bytes("\n")))
+        for word, takes_shortcut in zip(words, is_plain):
+            yield [token.id for token in merge(next(plain))] if takes_shortcut else encode_text(word)
 
+    if _splits_around_words(tokenizer):
+        return WordCache(_word_edges, encode_words)
+    return WordCache(lambda content: np.zeros(len(content), bool), lambda texts: map(encode_text, texts))
 
-def _splits_before_words(tokenizer: Tokenizer) -> bool:
-    """Whether a token always starts at the space before a word. If not, texts are encoded whole."""
+
+def _splits_around_words(tokenizer: Tokenizer) -> bool:
+    """Whether no token can span a word's edges. If one could, texts are encoded whole."""
     splitter = tokenizer.pre_tokenizer
     added = tokenizer.get_added_tokens_decoder().values()
     return (
         tokenizer.normalizer is None
-        and isinstance(splitter, ByteLevel)
+        and isinstance(splitter, pre_tokenizers.ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
-        and not any(token.lstrip or token.rstrip or " " in token.content for token in added)
+        and all(re.fullmatch(r"<[\w|/]+>", token.content) and not (token.lstrip or token.rstrip) for token in added)
     )
 
 
-def _spaces_before_words(content: np.ndarray) -> np.ndarray:
-    return (content == ord(" ")) & ~_MAY_START_SPACE[np.roll(content, -1)]
-
-
-def _nowhere(content: np.ndarray) -> np.ndarray:
-    return np.zeros(len(content), bool)
+def _word_edges(content: np.ndarray) -> np.ndarray:
+    """The space before a word, and the punctuation right after its last letter."""
+    starts = (content == ord(" ")) & ~_MAY_START_SPACE[np.roll(content, -1)]
+    return starts | (_ENDS_WORD[content] & _IS_LETTER[np.roll(content, 1)])

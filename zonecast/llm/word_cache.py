@@ -6,14 +6,17 @@ and only unseen words go to the tokenizer; the rest is array lookups.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from array import array
+from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
 
 from zonecast.llm.texts import as_binaries, as_lists, flat_bytes
 
-ID_LISTS = pa.list_(pa.int32())
+_ID_BYTES = 4
+# What Python needs for a dictionary entry besides the bytes of its word and ids.
+_ENTRY_BYTES = 130
 
 
 class WordCache:
@@ -25,14 +28,14 @@ class WordCache:
     def __init__(
         self,
         cuts: Callable[[np.ndarray], np.ndarray],
-        encode_words: Callable[[list[str]], list[list[int]]],
-        max_bytes: int = 24_000_000,
+        encode_words: Callable[[list[str]], Iterable[list[int]]],
+        max_bytes: int = 100_000_000,
     ) -> None:
         self._cuts = cuts
         self._encode_words = encode_words
         self._max_bytes = max_bytes
-        self._words = pa.array([], pa.binary())
-        self._ids = pa.array([], ID_LISTS)
+        self._ids: dict[bytes, bytes] = {}
+        self._n_bytes = 0
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> pa.ListArray:
         """The ids of each text, followed by `end_id` if there is one."""
@@ -40,19 +43,20 @@ class WordCache:
         is_cut = np.append(self._cuts(content), True)
         is_cut[text_bounds] = True
         word_bounds = np.flatnonzero(is_cut)
-        by_word = self._look_up(as_binaries(content, word_bounds))
-        ids, bounds = by_word.values.to_numpy(), by_word.offsets.to_numpy()[np.searchsorted(word_bounds, text_bounds)]
+        packed, packed_bounds = flat_bytes(self._look_up(as_binaries(content, word_bounds)))
+        ids, bounds = packed.view(np.int32), packed_bounds[np.searchsorted(word_bounds, text_bounds)] // _ID_BYTES
         if end_id is None:
             return as_lists(ids, bounds)
         return as_lists(np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds)))
 
-    def _look_up(self, words: pa.Array) -> pa.ListArray:
-        while len(self._words) and self._words.nbytes + self._ids.nbytes > self._max_bytes:
-            # Frequent words turn up early, so the older half is the one to keep.
-            self._words, self._ids = self._words[: len(self._words) // 2], self._ids[: len(self._ids) // 2]
-        n_known = len(self._words)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        unseen = coded.dictionary[n_known:].cast(pa.string()).to_pylist()
-        self._words = coded.dictionary
-        self._ids = pa.concat_arrays([self._ids, pa.array(self._encode_words(unseen) if unseen else [], ID_LISTS)])
-        return self._ids.take(coded.indices[n_known:])
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of each word, packed as bytes."""
+        if self._n_bytes > self._max_bytes:
+            self._ids, self._n_bytes = {}, 0
+        coded = words.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        if unseen := [word for word in distinct if word not in self._ids]:
+            packed = [array("i", ids).tobytes() for ids in self._encode_words(list(map(bytes.decode, unseen)))]
+            self._ids.update(zip(unseen, packed, strict=True))
+            self._n_bytes += sum(map(len, unseen)) + sum(map(len, packed)) + _ENTRY_BYTES * len(unseen)
+        return pa.array(list(map(self._ids.get, distinct)), pa.binary()).take(coded.indices)
