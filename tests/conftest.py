@@ -52,7 +52,7 @@ def setting(spark):
 
 
 @pytest.fixture
-def uncoalesced(setting):
+def uncoalesced(setting, nothing_is_small):
     """Keeps small shuffles spread over several tasks, as large ones are."""
     setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
 

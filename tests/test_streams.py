@@ -184,7 +184,10 @@ def test_outages_count_rows_that_are_a_year_early_or_late(spark, warehouse_of):
 def test_a_batch_of_one_old_row_opens_only_its_own_partitions(spark, warehouse_of, monkeypatch, name, row, partitions):
     (feed,) = FEEDS_OF[name]
     warehouse = warehouse_of(zones=[(1, None, None, None)], **{feed: [row(no, no) for no in range(4)]})
-    getattr(streams, name)(spark, warehouse.inputs.path, warehouse)
+    # Two batches go before, because a batch also reads the ids that its predecessor wrote.
+    for seq in (97, 98):
+        land(Path(warehouse.inputs.path), INPUT_TABLES[feed], [row(seq, 0)])
+        getattr(streams, name)(spark, warehouse.inputs.path, warehouse)
     opened, scan = set(), Snapshot._scan
 
     def spy(run, table, folders):

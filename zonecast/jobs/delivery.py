@@ -51,14 +51,14 @@ def deliver_outbox(warehouse: Warehouse, transport: Transport, sending: Sending
         unsettled = materialize(_standings(tables))
         if unsettled.isEmpty():
             return
-        going = unsettled.where("status = 'pending'")
-        going = going.join(_body_files(tables, going), F.md5("body_id") == F.col("document"), "left")
-        for wave in _unsent_waves(tables, unsettled.where("status = 'pending'"), sending):
-            if going.isEmpty():
+        pending = unsettled.where("status = 'pending'")
+        going = pending.join(_body_files(tables, pending), F.md5("body_id") == F.col("document"), "left")
+        for wave in _unsent_waves(tables, pending, sending):
+            if (going := materialize(going)).isEmpty():
                 break
             receipts = _send_wave(wave, going, transport)
             warehouse.run_until_committed("deliver_outbox", partial(Run.append, table=ATTEMPTS, rows=receipts))
-            going = materialize(going.join(receipts.where("error IS NOT NULL"), MAILING, "left_anti"))
+            going = going.join(receipts.where("error IS NOT NULL"), MAILING, "left_anti")
         warehouse.run_until_committed("settle_mailings", lambda run: _settle(run, materialize(_standings(run))))
 
 

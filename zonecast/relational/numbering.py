@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonecast.scratch import materialize
+from zonecast.sizes import has_tiny_inputs
 
 Order = Sequence[Column | str]
 
@@ -27,6 +28,9 @@ def number_rows(df: DataFrame, order: Order, name: str, by: Sequence[str] = ())
     The sorted rows are materialized: a second sort would cut its partitions elsewhere, and their sizes
     would no longer fit. The result is therefore cheap to read again.
     """
+    if has_tiny_inputs(df) and not by:
+        in_order = df.coalesce(1).sortWithinPartitions(*order)
+        return materialize(in_order.withColumn(name, F.monotonically_increasing_id() + 1))
     places = {"_part": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
     ranked = materialize(df.orderBy(*by, *order).withColumns(places))
     # This window sees one row per partition. Keying it even without groups spares a warning meant for large ones.

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from zonecast.scratch import once_per_scope
 from zonecast.session import shuffle_width
+from zonecast.sizes import has_tiny_inputs, is_small
 
 # A key is hot if it has about a quarter of a shuffle partition's rows. One that would fill a
 # partition is expected to be drawn 32 times, and falls short of 8 once in ten million runs.
@@ -37,19 +38,15 @@ class HotKeys:
     most_draws: int
 
 
-def is_small(df: DataFrame) -> bool:
-    """Whether Spark, going by the size of the files behind a frame, would broadcast it. This runs no job."""
-    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return limit >= 0 and df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
-
-
 def find_hot_keys(df: DataFrame, keys: Sequence[str], place: Column) -> HotKeys | None:
     """Sample a frame for hot keys, null among them. `place` is a number that tells a key's rows apart.
 
     Taking the lowest hash in each of a fixed number of buckets draws evenly in one pass, without knowing
     the row count. Keys are known by their hash: one that collides with a hot key is merely treated alike.
-    A job samples each frame once for the same keys.
+    A job samples each frame once for the same keys, and a tiny one not at all.
     """
+    if has_tiny_inputs(df):
+        return None
     probed = df.select(*keys, place.alias("_place"))
     return once_per_scope((*keys, probed.semanticHash()), lambda: _sample_hot_keys(probed, keys))
 

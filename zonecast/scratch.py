@@ -14,6 +14,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from zonecast.files import Folder, glob_literal
+from zonecast.sizes import whole_if_tiny
 
 
 @dataclass(frozen=True)
@@ -72,7 +73,7 @@ def materialize_in_steps(df: DataFrame, step: str) -> Iterator[DataFrame]:
 def _read_back(df: DataFrame, path: str) -> DataFrame:
     # A micro-batch comes with a session of its own; what follows should run under the job's settings.
     spark = scope.spark if (scope := _scope.get()) else df.sparkSession
-    return spark.read.schema(df.schema).parquet(glob_literal(path))
+    return whole_if_tiny(spark.read.schema(df.schema).parquet(glob_literal(path)))
 
 
 def once_per_scope(key: Hashable, compute: Callable[[], Any]) -> Any:

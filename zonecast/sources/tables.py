@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from zonecast.files import Folder, glob_literal
 from zonecast.session import shuffle_width
+from zonecast.sizes import whole_if_tiny
 
 
 @dataclass(frozen=True, eq=False)
@@ -143,7 +144,8 @@ class InputFolder:
 
     def read(self, table: Table) -> DataFrame:
         """Scan a table under its declared schema."""
-        return self.spark.read.schema(table.schema).parquet(f"{glob_literal(self.path)}/{table.name}.parquet")
+        path = f"{glob_literal(self.path)}/{table.name}.parquet"
+        return whole_if_tiny(self.spark.read.schema(table.schema).parquet(path))
 
     def stream(self, table: Table) -> DataFrame:
         """Follow a table's files as they land."""

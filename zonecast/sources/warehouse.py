@@ -29,6 +29,7 @@ from zonecast.files import Folder, glob_literal
 from zonecast.relational.keyed import having_keys, union_all, upsert
 from zonecast.relational.partitions import Partitions, in_partitions, partitions_of
 from zonecast.scratch import scratch_scope
+from zonecast.sizes import whole_if_tiny
 from zonecast.sources.tables import STORED_TABLES, InputFolder, Table, stream_files
 
 _CONTENTS = "_contents.json"
@@ -101,7 +102,7 @@ class Snapshot:
         if table.partition_by:
             # The partitions come from different runs, which Spark would otherwise take for different tables.
             reader = reader.options(basePath=self._folder.path, ignoreInvalidPartitionPaths=True)
-        return reader.parquet(*paths).select(table.columns)
+        return whole_if_tiny(reader.parquet(*paths).select(table.columns))
 
 
 class Run(Snapshot):
