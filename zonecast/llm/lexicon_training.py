@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonecast.llm.joins import bounded_sample
+from zonecast.llm.shingles import min_hashes, shingle_hashes
 from zonecast.llm.texts import Parts, TextKernel, apply_to_texts, flat_lists, text_slices
 from zonecast.llm.toxicity import COMMON_EXCEPTIONS, Lexicon, TermMatcher, evidence_of, fold
 from zonecast.scratch import materialize
@@ -39,17 +40,19 @@ def learn_lexicon(
 ) -> Lexicon:
     """Fit at most `max_terms` terms on at most `max_rows` of the documents in `labels` (`doc_id`, `toxic` as 0 or 1).
 
-    Null labels and ids are passed over. Equal texts count once, as toxic if any of their labels says so. Without
-    examples of both kinds the lexicon has no terms and calls nothing toxic.
+    Null labels and ids are passed over. Copies count once, as do most near copies, lest all words of a much-copied
+    text look telling; if their labels differ, a toxic one stands for them. Without examples of both kinds the lexicon
+    has no terms and calls nothing toxic.
     """
     chosen = materialize(bounded_sample(labels.select("doc_id", "toxic").dropna(), "doc_id", max_rows))
-    folded = apply_to_texts("text", lambda: _fold_all, "string")
+    folded = apply_to_texts("text", lambda: _folded_with_fingerprint, "text string, fingerprint bigint")
     sample = materialize(
         docs.select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")
-        .select(folded.alias("text"), "toxic")
-        .groupBy("text")
-        .agg(F.expr("double(max(int(toxic) = 1)) AS toxic"))
+        .select(folded.alias("folded"), F.expr("double(int(toxic) = 1) AS toxic"))
+        .groupBy("folded.fingerprint")
+        .agg(F.max(F.struct("toxic", "folded.text")).alias("example"))
+        .select("example.*")
     )
     n_texts, n_toxic = sample.selectExpr("count(*)", "count_if(toxic = 1)").first()
     if not 0 < n_toxic < n_texts:
@@ -59,8 +62,10 @@ def learn_lexicon(
     return Lexicon({term: weight for term, weight in zip(terms, weights) if weight}, bias, tuple(exceptions))
 
 
-def _fold_all(texts: pa.Array) -> pa.Array:
-    return pa.array(map(fold, texts.to_pylist()), pa.string())
+def _folded_with_fingerprint(texts: pa.Array) -> pa.Array:
+    folded = pa.array(map(fold, texts.to_pylist()), pa.string())
+    sampled_shingles = min_hashes(*shingle_hashes(folded, n_words=3), n_values=2, seed=0)
+    return pa.StructArray.from_arrays([folded, sampled_shingles.sum(axis=1).astype(np.int64)], ["text", "fingerprint"])
 
 
 def _strongest_terms(sample: DataFrame, toxic_share: float, max_terms: int) -> list[str]:
