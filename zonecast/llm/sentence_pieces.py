@@ -11,7 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
-from itertools import pairwise
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -25,6 +25,10 @@ from zonecast.llm.texts import TextKernel, apply_to_texts, flat_bytes, flat_list
 from zonecast.llm.word_cache import WordCache
 
 _SPACE_MARK = "▁"
+# No piece holds this character, so it keeps words apart when many go to the library as one text.
+_APART = "\0"
+_WORDS_PER_CHECK = 32
+_CONTINUATION_BYTES = slice(0x80, 0xC0)
 _IDS_PER_SLICE = 1_000_000
 # Any normalisation of case, width, composition or white space would alter this text.
 _NORMALISATION_PROBE = "  Ａ\tﬁ  é\n "
@@ -106,6 +110,9 @@ class PieceVocabulary:
             opening_spellings.append(opening)
         # The second half spells a text's first piece, which loses the space that encoding put in front.
         self._spellings = pa.array(spellings + opening_spellings, pa.binary())
+        self._may_merge = np.zeros((256, 256), bool)
+        self._may_merge[tuple(zip(*{pair for piece in self._ids for pair in pairwise(piece.encode())}))] = True
+        self._may_merge[:, _CONTINUATION_BYTES] = True
         self._require_supported()
 
     def _require_supported(self) -> None:
@@ -113,17 +120,18 @@ class PieceVocabulary:
             raise ValueError("the model must have byte fallback")
         if self._library.normalize(_NORMALISATION_PROBE) != f" {_NORMALISATION_PROBE}".replace(" ", _SPACE_MARK):
             raise ValueError("the model must leave texts as they are, but for a leading space")
-        if any(" " in piece.lstrip(" ") for piece in self._ids):
-            raise ValueError("the model's pieces must not span words")
+        if any(_APART in piece for piece in self._ids):
+            raise ValueError("the model's pieces must not hold the null character")
 
     def encoder(self, add_end: bool) -> TextKernel:
         """A function from texts to their ids, which remembers the words that it has seen."""
-        cache = WordCache(_starts_of_space_runs, self._encode_checked)
+        cache = WordCache(self._word_starts, self._encode_checked)
         end_id = self._library.eos_id() if add_end else None
 
         def encode(texts: pa.Array) -> pa.Array:
-            spaced = pc.binary_join_element_wise("", pc.replace_substring(texts, _SPACE_MARK, " "), " ")
-            return cache.encode(pc.if_else(pc.equal(texts, ""), texts, spaced), end_id)
+            lead = pc.if_else(pc.equal(texts, ""), "", " ")
+            spaced = pc.binary_join_element_wise(lead, pc.replace_substring(texts, _SPACE_MARK, " "), "")
+            return cache.encode(spaced, end_id)
 
         return encode
 
@@ -158,14 +166,19 @@ class PieceVocabulary:
                 ids += [self._byte_ids[byte] for byte in symbol.encode()]
         return ids
 
-    def _encode_checked(self, words: list[str]) -> list[list[int]]:
-        merged = [self.merge(word) for word in words]
-        # The library adds the leading space itself, and so cannot be asked about a lone one.
-        expected = self._library.encode([word[1:] for word in words], num_threads=1)
-        for word, ids, library_ids in zip(words, merged, expected):
-            if ids != library_ids and word != " ":
-                raise ValueError(f"sentencepiece encodes {word[:40]!r} differently; is the model of merge type?")
-        return merged
+    def _word_starts(self, content: np.ndarray) -> np.ndarray:
+        """Texts are cut between any two characters that stand side by side in no piece."""
+        return ~self._may_merge[np.roll(content, 1), content]
+
+    def _encode_checked(self, words: list[str]) -> Iterator[list[int]]:
+        apart = [self._byte_ids[ord(_APART)]]
+        for start in range(0, len(words), _WORDS_PER_CHECK):
+            some = words[start : start + _WORDS_PER_CHECK]
+            merged = list(map(self.merge, some))
+            _leading_space, *expected = self._library.encode(_APART + _APART.join(some))
+            if list(chain.from_iterable(apart + ids for ids in merged)) != expected:
+                raise ValueError("sentencepiece encodes a word differently; is the model of merge type?")
+            yield from merged
 
     def decode(self, lists: pa.Array) -> pa.Array:
         """The text of each list of ids."""
@@ -185,11 +198,6 @@ class PieceVocabulary:
         return pa.array(["".join(runs[a:b]) for a, b in pairwise(np.searchsorted(breaks, bounds))], pa.string())
 
 
-def _starts_of_space_runs(content: np.ndarray) -> np.ndarray:
-    is_space = content == ord(" ")
-    return is_space & ~np.roll(is_space, 1)
-
-
 def _from_utf8(content: bytes) -> str:
     try:
         return content.decode()
