@@ -65,7 +65,8 @@ def test_a_bin_of_class_k_holds_k_pieces_of_its_size_and_padding_is_bounded(leng
         assert sum(piece.length for piece in pieces) <= capacity
         assert not size_class or [capacity // piece.length for piece in pieces] == [size_class] * size_class
     assert sum(piece.length for _, pieces in bins for piece in pieces) == sum(lengths)
-    assert capacity * len(bins) - sum(lengths) < slack * len(lengths) + capacity
+    between_slots = sum(capacity % size_class for size_class, _ in bins if size_class)
+    assert capacity * len(bins) - sum(lengths) < slack * len(lengths) + between_slots + capacity
 
 
 @settings(deadline=None, max_examples=500)
