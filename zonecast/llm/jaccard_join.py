@@ -137,8 +137,12 @@ def _all_links(texts: DataFrame, groups: DataFrame, placed: DataFrame, plan: Joi
     """Compare each set with all homes that its groups reach, except its own if that is known to be one class."""
     memberships = materialize(look_up(groups, placed.select("set_id", "home", "n_blocks"), "set_id", "group_id"))
     homes_of_groups = materialize(memberships.selectExpr("group_id", "home AS other_home", "n_blocks").distinct())
-    visits = look_up(memberships.drop("n_blocks"), homes_of_groups, "group_id", "set_id")
-    visits = visits.where("NOT (home.is_class AND home = other_home)").drop("group_id", "home").distinct()
+    visits = (
+        look_up(memberships.select("group_id", "set_id", "home"), homes_of_groups, "group_id", "set_id")
+        .where("NOT (home.is_class AND home = other_home)")
+        .select("set_id", "other_home", "n_blocks")
+        .distinct()
+    )
     return _compare_blocks(texts, placed, visits, plan)
 
 
