@@ -70,7 +70,7 @@ def test_marginals_equal_summing_over_all_labellings():
         score += field.edge_weights[kinds, states[parents], states][1:].sum()
         expected[range(6), states] += np.exp(score)
 
-    assert field.marginals(forest)[0] == pytest.approx(expected / expected[0].sum())
+    assert field.marginals(forest) == pytest.approx(expected / expected[0].sum())
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)

@@ -84,7 +84,7 @@ def self_labelled(pages: DataFrame, max_pages: int = 100) -> DataFrame:
 def extract_texts(htmls: list[str], model: TreeField, min_chance: float = 0.5) -> list[str]:
     """The main text of each of a few pages."""
     trees = [parse_page(html) for html in htmls]
-    chances, _ = model.marginals(describe(trees))
+    chances = model.marginals(describe(trees))
     is_content = iter((chances[:, CONTENT] >= min_chance).tolist())
     return [
         BLOCK_SEPARATOR.join(node.text for node, keep in zip(tree, islice(is_content, len(tree))) if keep and node.text)

@@ -11,9 +11,9 @@ from collections.abc import Sequence
 
 import numpy as np
 
-from zonecast.llm.page_tree import CONTAINER_TAGS, PROSE_TAGS, TEXT, Node
+from zonecast.llm.page_tree import CLUTTER_HINT, CONTAINER_TAGS, PROSE_TAGS, TEXT, Node
 from zonecast.llm.texts import bounds_of
-from zonecast.llm.tree_field import Forest, levels_of, subtree_sums
+from zonecast.llm.tree_field import Forest, at_or_below, levels_of, subtree_sums
 
 _TAGS = {tag: code for code, tag in enumerate([TEXT, *PROSE_TAGS, *CONTAINER_TAGS])}
 # Per node a code, and the number of codes that there are.
@@ -22,55 +22,97 @@ _Category = tuple[np.ndarray, int]
 
 def describe(pages: Sequence[list[Node]]) -> Forest:
     """The forest of some pages. Its nodes are theirs, in the same order."""
-    nodes = [node for page in pages for node in page]
-    sizes = np.array([len(page) for page in pages])
-    roots = np.repeat(bounds_of(sizes)[:-1], sizes)
-    facts = [
-        (_TAGS[n.tag], n.parent, n.depth, n.hints, len(n.text), n.link_chars, n.n_controls, "©" in n.text)
-        for n in nodes
-    ]
-    tags, parents, depths, hints, *own = np.array(facts).T
-    parents, levels = roots + parents.clip(0), levels_of(depths)
-
-    is_h1, is_p = tags == _TAGS["h1"], tags == _TAGS["p"]
-    is_landmark = np.isin(tags, [_TAGS["article"], _TAGS["main"]])
-    below = subtree_sums(parents, levels, np.column_stack([*own, is_h1, is_landmark, tags == _TAGS[TEXT]]))
-    chars, link_chars, controls, copyrights, headlines, landmarks, blocks = below.T
-    plain_chars = (chars - link_chars).clip(0)
-
-    def of_children(values: np.ndarray) -> np.ndarray:
-        return np.bincount(parents, values * (depths > 0), len(nodes))
-
-    paragraph_chars = of_children(plain_chars * is_p)
-    most_paragraph_chars = np.repeat(np.maximum.reduceat(paragraph_chars, levels[0]), sizes)
-    headlines_before = bounds_of(is_h1)[:-1] - bounds_of(is_h1)[roots]
-    looks = [(parent, node.tag, node.css_class) for parent, node in zip(parents.tolist(), nodes)]
-    n_alike = Counter(looks)
-
-    tag, hint = (tags, len(_TAGS)), (hints, 4)
-    kind = _binned(tags, 1, 1 + len(PROSE_TAGS))
-    page_share = _binned(plain_chars / plain_chars[roots].clip(1), 0.03, 0.1, 0.25, 0.5, 0.75, 0.95)
-    link_share = _binned(link_chars / chars.clip(1), 0.01, 0.2, 0.5, 0.8)
-    # The page has no headline, or this node lies before it, holds it, or lies after it.
-    by_headline = np.select([headlines[roots] == 0, headlines > 0, headlines_before > 0], [0, 2, 3], 1), 4
+    nodes = _Nodes(pages)
+    kind, hint, by_headline = nodes.kind(), (nodes.hints, 4), nodes.by_headline()
+    page_share = _binned(nodes.plain_chars / nodes.plain_chars[nodes.roots].clip(1), 0.03, 0.1, 0.25, 0.5, 0.75, 0.95)
+    has_own_headline = nodes.of_children(nodes.is_headline)
     features = [
-        tag,
+        (nodes.tags, len(_TAGS)),
         _crossed(kind, hint),
-        _crossed(hint, page_share, _flag(headlines)),
-        _crossed(kind, link_share),
-        _crossed(kind, _binned(chars, 1, 20, 60, 150, 400, 1200)),
-        _crossed(kind, _binned(chars / blocks.clip(1), 15, 40, 100, 200)),
-        _crossed(kind, by_headline),
-        _crossed(_binned(paragraph_chars / most_paragraph_chars.clip(1), 0.001, 0.3, 1), by_headline),
-        _crossed(_binned(of_children(is_p), 1, 2, 4), _flag(of_children(is_h1)), _flag(of_children(is_h1)[parents])),
-        _crossed(kind, _flag(landmarks - is_landmark), _flag(is_landmark), _flag(landmarks[roots])),
-        _crossed(kind, _flag(controls), _flag(copyrights)),
-        _crossed(kind, _binned(np.array([n_alike[look] for look in looks]), 2, 3), _binned(blocks, 2, 5)),
+        _crossed(hint, page_share, _flag(nodes.headlines)),
+        _crossed(kind, _binned(nodes.link_chars / nodes.chars.clip(1), 0.01, 0.2, 0.5, 0.8)),
+        _crossed(kind, _binned(nodes.chars, 1, 20, 60, 150, 400, 1200)),
+        _crossed(kind, _binned(nodes.chars / nodes.blocks.clip(1), 15, 40, 100, 200)),
+        _crossed(kind, by_headline, _flag(nodes.in_headlines_section())),
+        _crossed(kind, _flag(nodes.in_marked_clutter()), nodes.by_landmark()),
+        _crossed(_binned(nodes.share_of_best_paragraphs(), 0.001, 0.3, 1), by_headline),
+        _crossed(_binned(nodes.of_children(nodes.is_one_of("p")), 1, 2, 4), _flag(has_own_headline)),
+        _crossed(kind, _flag(has_own_headline[nodes.parents]), _flag(nodes.controls), _flag(nodes.copyrights)),
+        _crossed(kind, _binned(nodes.n_alike_siblings, 2, 3), _binned(nodes.blocks, 2, 5)),
     ]
     offsets = bounds_of(np.array([n_codes for _, n_codes in features]))
-    edge_kinds, n_edge_kinds = _crossed(kind, _flag(headlines[parents]))
     codes = np.stack([codes for codes, _ in features]) + offsets[:-1, None]
-    return Forest(parents, levels, codes, int(offsets[-1]), edge_kinds, n_edge_kinds)
+    edge_kinds = _crossed(kind, _flag(nodes.headlines[nodes.parents]))
+    return Forest(nodes.parents, nodes.levels, codes, int(offsets[-1]), *edge_kinds)
+
+
+class _Nodes:
+    """What is known of each node. The counts include all that lies below it; a landmark is `article` or `main`."""
+
+    def __init__(self, pages: Sequence[list[Node]]) -> None:
+        nodes = [node for page in pages for node in page]
+        self._page_sizes = np.array([len(page) for page in pages])
+        self.roots = np.repeat(bounds_of(self._page_sizes)[:-1], self._page_sizes)
+        self.tags, parents, depths, self.hints = np.array([(_TAGS[n.tag], n.parent, n.depth, n.hints) for n in nodes]).T
+        self.parents, self.levels = self.roots + parents.clip(0), levels_of(depths)
+        own = np.array([(len(n.text), n.link_chars, n.n_controls, "©" in n.text) for n in nodes])
+        self.chars, self.link_chars, self.controls, self.copyrights = self._below(own).T
+        self.plain_chars = (self.chars - self.link_chars).clip(0)
+        self.is_headline = self._find_headlines()
+        self.blocks, self.headlines = self._below(self.is_one_of(TEXT)), self._below(self.is_headline)
+        looks = [(parent, node.tag, node.css_class) for parent, node in zip(self.parents.tolist(), nodes)]
+        self.n_alike_siblings = np.array(list(map(Counter(looks).get, looks)))
+
+    def is_one_of(self, *tags: str) -> np.ndarray:
+        return np.isin(self.tags, [_TAGS[tag] for tag in tags])
+
+    def of_children(self, values: np.ndarray) -> np.ndarray:
+        is_child = self.parents != np.arange(len(self.parents))
+        return np.bincount(self.parents, values * is_child, len(self.parents))
+
+    def kind(self) -> _Category:
+        """A run of text, an element that holds nothing else, or one that holds further elements."""
+        is_element = ~self.is_one_of(TEXT)
+        return is_element.astype(np.int64) + (self.of_children(is_element) > 0), 3
+
+    def by_headline(self) -> _Category:
+        """The page has no headline, or the node lies before it, holds it, or lies after it."""
+        so_far = bounds_of(self.is_headline)
+        cases = [self.headlines[self.roots] == 0, self.headlines > 0, so_far[:-1] > so_far[self.roots]]
+        return np.select(cases, [0, 2, 3], 1), 4
+
+    def by_landmark(self) -> _Category:
+        """The page has no landmark, or the node lies beside one, above one, or inside one."""
+        is_landmark = self.is_one_of("article", "main") & ~self.in_marked_clutter()
+        landmarks = self._below(is_landmark)
+        return np.select([landmarks[self.roots] == 0, self._inside(is_landmark), landmarks > 0], [0, 3, 2], 1), 4
+
+    def in_headlines_section(self) -> np.ndarray:
+        """Whether the node lies in the smallest element that holds a headline and other text."""
+        has_both = (self.headlines > 0) & (self.plain_chars > self._below(self.plain_chars * self.is_headline))
+        return self._inside(has_both & (self.of_children(has_both) == 0))
+
+    def in_marked_clutter(self) -> np.ndarray:
+        """Whether the node lies in an element that is tagged or named as clutter, and holds no headline."""
+        is_marked = (self.hints >= CLUTTER_HINT) | self.is_one_of("aside", "dialog", "footer", "form", "header", "nav")
+        return self._inside(is_marked & (self.headlines == 0) & (self.chars < self.chars[self.roots]))
+
+    def share_of_best_paragraphs(self) -> np.ndarray:
+        """The text in the node's own paragraphs, as a share of the most that any node of the page has."""
+        own = self.of_children(self.plain_chars * self.is_one_of("p"))
+        return own / np.repeat(np.maximum.reduceat(own, self.levels[0]), self._page_sizes).clip(1)
+
+    def _find_headlines(self) -> np.ndarray:
+        """Every `h1` that is more than a link or, on a page without one, the first `h2`."""
+        is_h1, is_h2 = self.is_one_of("h1") & (self.plain_chars > 0), self.is_one_of("h2")
+        h2s_before = bounds_of(is_h2)
+        return is_h1 | (is_h2 & (h2s_before[:-1] == h2s_before[self.roots]) & (self._below(is_h1)[self.roots] == 0))
+
+    def _below(self, values: np.ndarray) -> np.ndarray:
+        return subtree_sums(self.parents, self.levels, values)
+
+    def _inside(self, is_marked: np.ndarray) -> np.ndarray:
+        return at_or_below(self.parents, self.levels, is_marked)
 
 
 def _binned(values: np.ndarray, *edges: float) -> _Category:

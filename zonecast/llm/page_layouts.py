@@ -40,32 +40,47 @@ class _Layout:
         self._uses_tags, self._uses_names = random.random() < 0.5, random.random() < 0.7
         self._longest_paragraph = random.choice([15, 50, 120])
         self._paragraph_tag = "p" if random.random() < 0.9 else "div"
+        self._wraps_paragraphs, self._is_table = random.random() < 0.1, random.random() < 0.12
         self._main_blocks: list[str] = []
 
     def page(self) -> tuple[str, str]:
         core = self._some(0.2, self._menu, self._advert) + self._article() + self._some(0.4, self._comments, self._menu)
-        middle = self._some(0.2, self._sidebar) + self._wrapped(core) + self._some(0.4, self._sidebar, self._advert)
+        left, right = self._some(0.2, self._sidebar, self._menu), self._some(0.4, self._sidebar, self._advert)
         top = self._some(0.5, self._notice, self._header, self._menu, self._advert)
         bottom = self._some(0.2, self._form, self._notice) + self._some(0.9, self._footer)
-        return f"<body>{self._wrapped(top + self._wrapped(middle) + bottom)}</body>", "\n\n".join(self._main_blocks)
+        if self._is_table:
+            top, left, right, bottom = (part + self._some(0.5, self._aside) for part in (top, left, right, bottom))
+            body = f"<table><tr><td>{top}<tr><td>{left}<td>{core}<td>{right}<tr><td>{bottom}</table>"
+        else:
+            body = self._wrapped(top + self._wrapped(left + self._wrapped(core) + right) + bottom)
+        return f"<body>{body}</body>", "\n\n".join(self._main_blocks)
 
     def _article(self) -> str:
-        headline = self._main("h1", 10) if self._chance(0.85) else ""
+        headline = self._some(0.92, lambda: self._main("h1" if self._chance(0.88) else "h2", 10))
         if headline and self._chance(0.15):
             headline = self._part("headline", headline)
         if self._chance(0.7):
             body = self._passage(self._random.choice([1, 2, 4, 8, 14]))
         else:
-            body = self._repeated(1, 3, lambda: self._part("body", self._passage(self._random.randint(2, 6))))
-        return self._part("article", headline + body + self._some(0.1, self._menu, self._footer, self._comments))
+            body = self._repeated(1, 4, lambda: self._part("body", self._passage(self._random.randint(1, 5))))
+        story = headline + body + self._some(0.15, self._menu, self._footer, self._comments)
+        return story if self._chance(0.6 if self._is_table else 0.05) else self._part("article", story)
 
     def _passage(self, n_paragraphs: int) -> str:
         def paragraph() -> str:
             text = self._main(self._paragraph_tag, self._longest_paragraph if self._chance(0.8) else 4)
-            return text + self._some(0.2, self._feature) + self._some(0.03, self._advert, self._sidebar, self._form)
+            block = f"<div>{text}</div>" if self._wraps_paragraphs else text
+            return block + self._some(0.15, self._feature) + self._some(0.1, self._interruption)
 
         return self._repeated(n_paragraphs, n_paragraphs, paragraph)
 
+    def _interruption(self) -> str:
+        """Clutter inside the article. Prose that nothing marks as such could not be told from a paragraph."""
+        kinds = [self._form, self._menu, lambda: f"<p>{self._link(10)}</p>"]
+        if self._uses_names:
+            kinds += [self._advert, self._sidebar, lambda: f'<p class="promo">{self._aside()}</p>']
+        return self._random.choice([*kinds, *[self._sidebar] * self._uses_tags])()
+
     def _feature(self) -> str:
         """A part of the article that is no plain paragraph."""
         tag = self._random.choice(["h2", "h2", "h3", "pre", "blockquote", "ul", "ol", "dl", "table", "figure"])
@@ -100,23 +115,23 @@ class _Layout:
         return self._part("menu", f"{self._some(0.2, self._title)}<ul>{items}</ul>")
 
     def _sidebar(self) -> str:
-        teasers = self._repeated(0, 2, lambda: self._some(0.5, lambda: f"<h4>{self._link(8)}</h4>") + self._line(40))
+        teasers = self._repeated(0, 2, lambda: self._some(0.5, lambda: f"<h4>{self._link(8)}</h4>") + self._line(80))
         return self._part("sidebar", self._some(0.6, self._title) + teasers + self._some(0.6, self._menu))
 
     def _comments(self) -> str:
         def comment() -> str:
-            author = self._some(0.7, lambda: f"<div>{self._link(2) if self._chance(0.5) else self._words(3)}</div>")
+            author = self._some(0.5, lambda: f"<div>{self._link(2) if self._chance(0.5) else self._words(3)}</div>")
             return self._part("comment", author + self._repeated(1, 2, lambda: self._line(70)))
 
-        thread = self._repeated(1, 5, comment if self._chance(0.85) else lambda: f"<p>{self._words(70)}</p>")
-        return self._part("comments", self._some(0.7, self._title) + thread + self._some(0.3, self._form))
+        thread = self._repeated(1, 5, comment if self._chance(0.6) else lambda: f"<p>{self._aside()}</p>")
+        return self._part("comments", self._some(0.5, self._title) + thread + self._some(0.2, self._form))
 
     def _advert(self) -> str:
-        return self._part("advert", self._line(25) + self._some(0.4, lambda: self._link(5)))
+        return self._part("advert", self._line(60) + self._some(0.4, lambda: self._link(5)))
 
     def _notice(self) -> str:
         actions = self._some(0.5, lambda: "<button>ok</button>", lambda: self._link(2))
-        return self._part("notice", self._words(40) + actions)
+        return self._part("notice", self._aside() + actions)
 
     def _form(self) -> str:
         return self._part("form", f"{self._some(0.5, self._title)}{self._line(15)}<input><button>go</button>")
@@ -135,6 +150,10 @@ class _Layout:
         is_plain = tag not in ("div", "section", "p") and self._chance(0.6)
         return f"<{tag}>{inside}</{tag}>" if is_plain else f'<{tag} class="{css_class}">{inside}</{tag}>'
 
+    def _aside(self) -> str:
+        """Prose outside the article, which may well be longer than its paragraphs."""
+        return self._words(self._random.choice([20, 120]))
+
     def _title(self) -> str:
         tag = self._random.choice(["h2", "h3", "h4"])
         return f"<{tag}>{self._words(3)}</{tag}>"

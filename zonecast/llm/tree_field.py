@@ -6,14 +6,15 @@ go up from the leaves and down from the roots one level at a time, for all trees
 
 from __future__ import annotations
 
+from collections import deque
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 
 from zonecast.llm.texts import run_bounds
 
-# Step size and decay rates of the Adam optimizer.
-_LEARNING_RATE, _MOMENTUM, _SQUARE_MOMENTUM = 0.2, 0.8, 0.95
+_REMEMBERED_STEPS = 20
 
 
 @dataclass(frozen=True)
@@ -42,6 +43,14 @@ def subtree_sums(parents: np.ndarray, levels: list[np.ndarray], values: np.ndarr
     return sums
 
 
+def at_or_below(parents: np.ndarray, levels: list[np.ndarray], is_marked: np.ndarray) -> np.ndarray:
+    """For each node, whether it or one of its ancestors is marked."""
+    inherited = is_marked.copy()
+    for nodes in levels[1:]:
+        inherited[nodes] |= inherited[parents[nodes]]
+    return inherited
+
+
 @dataclass(frozen=True)
 class TreeField:
     """Log-potentials: per feature code and state, and per kind of edge, parent's state and child's state."""
@@ -49,9 +58,13 @@ class TreeField:
     node_weights: np.ndarray
     edge_weights: np.ndarray
 
-    def marginals(self, forest: Forest) -> tuple[np.ndarray, np.ndarray]:
-        """For each node, the chance of each of its states, and of each pair of its parent's state and its own."""
-        beliefs = sum(self.node_weights[codes] for codes in forest.features)
+    def marginals(self, forest: Forest) -> np.ndarray:
+        """For each node, the chance of each of its states."""
+        return self._sum_product(forest)[0]
+
+    def _sum_product(self, forest: Forest) -> tuple[np.ndarray, np.ndarray, float]:
+        """The marginals, those of each pair of a parent's and a child's state, and the log partition function."""
+        beliefs = sum(self.node_weights.take(codes, axis=0) for codes in forest.features)
         pairs = np.zeros((len(beliefs), *self.edge_weights.shape[1:]))
         for nodes in reversed(forest.levels[1:]):
             pairs[nodes], message = _normalised(self.edge_weights[forest.edge_kinds[nodes]] + beliefs[nodes, None, :])
@@ -59,35 +72,57 @@ class TreeField:
 
         # `pairs` now holds each child's chances given its parent's state, so the way down only weighs them.
         states = np.empty_like(beliefs)
-        states[forest.levels[0]], _ = _normalised(beliefs[forest.levels[0]])
+        states[forest.levels[0]], log_partitions = _normalised(beliefs[forest.levels[0]])
         for nodes in forest.levels[1:]:
             pairs[nodes] *= states[forest.parents[nodes], :, None]
             states[nodes] = pairs[nodes].sum(axis=1)
-        return states, pairs
+        return states, pairs, log_partitions.sum()
 
     @classmethod
-    def fit(cls, forest: Forest, labels: np.ndarray, n_states: int, n_steps: int = 60, ridge: float = 0.3) -> TreeField:
-        """Maximise the likelihood of the nodes' labels. The gradient is observed less expected counts."""
+    def fit(cls, forest: Forest, labels: np.ndarray, n_states: int, n_steps: int = 80, ridge: float = 1.0) -> TreeField:
+        """Maximise the likelihood of the nodes' labels. Its gradient is the observed less the expected counts."""
+
+        def unpacked(weights: np.ndarray) -> TreeField:
+            of_nodes, of_edges = np.split(weights, [forest.n_feature_codes * n_states])
+            return cls(of_nodes.reshape(-1, n_states), of_edges.reshape(-1, n_states, n_states))
+
+        def counts(states: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+            of_edges = _totals(forest.edge_kinds[None], pairs.reshape(len(pairs), -1), forest.n_edge_kinds)
+            return np.concatenate([_totals(forest.features, states, forest.n_feature_codes), of_edges])
+
         seen_states = np.eye(n_states)[labels]
         seen_pairs = seen_states[forest.parents, :, None] * seen_states[:, None, :]
         seen_pairs[forest.levels[0]] = 0
-        n_node_weights = forest.n_feature_codes * n_states
-        weights = np.zeros(n_node_weights + forest.n_edge_kinds * n_states**2)
-        node_weights, edge_weights = np.split(weights, [n_node_weights])
-        field = cls(node_weights.reshape(-1, n_states), edge_weights.reshape(-1, n_states, n_states))
-        mean, square = np.zeros_like(weights), np.zeros_like(weights)
-        for step in range(1, n_steps + 1):
-            states, pairs = field.marginals(forest)
-            by_code = _totals(forest.features, seen_states - states, forest.n_feature_codes)
-            missed_pairs = (seen_pairs - pairs).reshape(len(labels), -1)
-            by_kind = _totals(forest.edge_kinds[None], missed_pairs, forest.n_edge_kinds)
-            slope = np.concatenate([by_code, by_kind]) - ridge * weights
-            mean += (1 - _MOMENTUM) * (slope - mean)
-            square += (1 - _SQUARE_MOMENTUM) * (slope**2 - square)
-            spread = np.sqrt(square / (1 - _SQUARE_MOMENTUM**step)) + 1e-8
-            # The field's arrays are views of `weights`, and so take the step too.
-            weights += _LEARNING_RATE * mean / (1 - _MOMENTUM**step) / spread
-        return field
+        observed = counts(seen_states, seen_pairs)
+
+        def loss_and_slope(weights: np.ndarray) -> tuple[float, np.ndarray]:
+            states, pairs, log_partition = unpacked(weights)._sum_product(forest)
+            loss = log_partition - observed @ weights + ridge * weights @ weights / 2
+            return loss, counts(states, pairs) - observed + ridge * weights
+
+        return unpacked(_minimised(loss_and_slope, np.zeros(len(observed)), n_steps))
+
+
+def _minimised(function: Callable[[np.ndarray], tuple[float, np.ndarray]], at: np.ndarray, n_steps: int) -> np.ndarray:
+    """L-BFGS with backtracking, for a strictly convex function that gives its value and slope."""
+    history: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=_REMEMBERED_STEPS)
+    value, slope = function(at)
+    for _ in range(n_steps):
+        if np.abs(slope).max() < 1e-3:
+            break
+        step, shares = -slope, []
+        for move, bend in reversed(history):
+            shares.append(move @ step / (move @ bend))
+            step = step - shares[-1] * bend
+        move, bend = history[-1] if history else (slope / np.linalg.norm(slope), slope)
+        step = step * (move @ bend) / (bend @ bend)
+        for move, bend in history:
+            step = step + (shares.pop() - bend @ step / (move @ bend)) * move
+        while (trial := function(at + step))[0] > value + 1e-4 * slope @ step:
+            step = step / 2
+        history.append((step, trial[1] - slope))
+        at, (value, slope) = at + step, trial
+    return at
 
 
 def _normalised(scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
