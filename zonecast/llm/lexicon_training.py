@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from zonecast.llm.joins import bounded_sample
 from zonecast.llm.shingles import min_hashes, shingle_hashes
-from zonecast.llm.texts import Parts, TextKernel, apply_to_texts, flat_lists, text_slices
+from zonecast.llm.texts import Parts, TextKernel, apply_to_texts, flat_lists, map_text_batches, text_slices
 from zonecast.llm.toxicity import COMMON_EXCEPTIONS, Lexicon, TermMatcher, evidence_of, fold
 from zonecast.scratch import materialize
 
@@ -73,7 +73,7 @@ def _strongest_terms(sample: DataFrame, toxic_share: float, max_terms: int) -> l
     excess = F.sum("in_toxic") - toxic_share * F.sum("in_all")
     association = excess / F.sqrt(toxic_share * (1 - toxic_share) * F.sum("squared"))
     ranked = (
-        sample.mapInArrow(_term_sums, "term string, in_toxic double, in_all double, squared double")
+        map_text_batches(sample, _term_sums, "term string, in_toxic double, in_all double, squared double")
         .groupBy("term")
         .agg(F.round(association, 6).alias("association"))
         .where(F.col("association") >= MIN_ASSOCIATION)

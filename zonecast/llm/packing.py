@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from zonecast.llm.texts import flat_lists, text_slices
+from zonecast.llm.texts import flat_lists, map_text_batches, text_slices
 from zonecast.llm.token_ids import cached_tokenizer
 
 _ID_BYTES = 4
@@ -84,7 +84,7 @@ def pack_documents(
 
     # In a fixed order, a task that is run again after a lost executor makes the same sequences.
     ordered = docs.selectExpr("bigint(doc_id) AS doc_id", "text").sortWithinPartitions("doc_id", "text")
-    return ordered.mapInArrow(pack, from_arrow_schema(_SEQUENCE))
+    return map_text_batches(ordered, pack, from_arrow_schema(_SEQUENCE))
 
 
 def pieces_of(sequences: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from zonecast.files import Folder, glob_literal
 from zonecast.llm.joins import look_up
 from zonecast.llm.secret_rules import RULES, SecretRule
-from zonecast.llm.texts import as_lists, flat_lists
+from zonecast.llm.texts import as_lists, flat_lists, map_text_batches
 from zonecast.scratch import materialize
 
 REDACTED = "[REDACTED]"
@@ -98,7 +98,7 @@ def _update_ledger(
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return (_scan_batch(batch, rules) for batch in batches)
 
-        scanned = work.mapInArrow(scan, from_arrow_schema(_LEDGER)).dropDuplicates(["blob_id"])
+        scanned = map_text_batches(work, scan, from_arrow_schema(_LEDGER)).dropDuplicates(["blob_id"])
         scanned.write.mode("append").parquet(ledger_path)
     return addresses
 

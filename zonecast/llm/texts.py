@@ -9,12 +9,15 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # Working arrays take tens of bytes per word, so a batch is worked off in slices of about this size.
 SLICE_BYTES = 2_000_000
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
+Batches = Iterator[pa.RecordBatch]
 TextKernel = Callable[[pa.Array], pa.Array]
 
 
@@ -33,11 +36,37 @@ def apply_to_texts(text: Column | str, new_kernel: Callable[[], TextKernel], ret
         kernel = new_kernel()
         for batch in batches:
             yield from map(kernel, text_slices(batch))
+        del kernel
+        _release_memory()
 
+    _use_small_batches(SparkSession.active())
     # The mark keeps the optimizer from copying the call into every filter on its result.
     return F.arrow_udf(compute, return_type).asNondeterministic()(text)
 
 
+def map_text_batches(df: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
+    """`mapInArrow` for rows that hold texts, with the same care for memory as `apply_to_texts`."""
+
+    def compute(batches: Batches) -> Batches:
+        yield from function(batches)
+        _release_memory()
+
+    _use_small_batches(df.sparkSession)
+    return df.mapInArrow(compute, schema)
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """Lower the session's Arrow batch size, unless it was chosen. Each task holds a batch several times, off heap."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(2 * SLICE_BYTES))
+
+
+def _release_memory() -> None:
+    """Workers outlive their tasks, and their allocators would keep what the largest one needed."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def run_bounds(values: np.ndarray) -> np.ndarray:
     """Where each run of equal values starts, followed by the end of the last."""
     if not len(values):
