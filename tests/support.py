@@ -89,9 +89,8 @@ def read_input(data_dir: str, table: Table) -> list[tuple]:
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run a statement in DuckDB over the tables of an input folder."""
     with duckdb.connect() as connection:
-        for name in INPUT_TABLES:
-            path = Path(data_dir) / f"{name}.parquet"
-            connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         return pa.table(connection.sql(sql))
 
 
