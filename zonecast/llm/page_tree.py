@@ -6,6 +6,7 @@ import re
 from collections import defaultdict
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import accumulate, compress
 from typing import NamedTuple
 
 TEXT = "#text"
@@ -69,7 +70,21 @@ def parse_page(html: str) -> list[Node]:
     builder.feed(html.replace("<![", "<!-["))
     builder.close()
     builder.end_text()
-    return builder.nodes
+    return _without_empty_elements(builder.nodes)
+
+
+def _without_empty_elements(nodes: list[Node]) -> list[Node]:
+    """Spacers say nothing about their parent, yet hundreds of them would outvote its text. Only controls count."""
+    is_kept = [True, *(bool(node.text) for node in nodes[1:])]
+    for place in range(len(nodes) - 1, 0, -1):
+        if is_kept[place]:
+            is_kept[nodes[place].parent] = True
+        else:
+            nodes[nodes[place].parent].n_controls += nodes[place].n_controls
+    new_places, kept = list(accumulate(is_kept, initial=0)), list(compress(nodes, is_kept))
+    for node in kept[1:]:
+        node.parent = new_places[node.parent]
+    return kept
 
 
 class _Open(NamedTuple):
