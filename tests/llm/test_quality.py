@@ -82,6 +82,25 @@ def test_an_ablation_regains_only_what_that_rule_alone_rejects(spark):
     assert rows_of(quality.failure_profile(ledger, "source")) == [("extra", 7, 0b110_0000_1101, 0)]
 
 
+def test_a_rule_is_decisive_where_dropping_it_turns_the_verdict(spark):
+    ledger = quality.rule_ledger(documents(spark, enumerate([*TEXTS.values(), None])))
+
+    decisive = ledger.select("doc_id", quality.STANDARD_POLICY.decisive_bits(ledger.failure_bits).alias("bits"))
+
+    assert [bits for _, bits in rows_of(decisive)] == [0, 0b1, 0b100, 0b1000, 0, 0, 0b110_0000_0000, 0b1]
+
+
+def test_the_ablation_report_adds_up_the_verdicts(spark):
+    verdicts = rows_of(queries.quality_verdicts(spark, sample_dir("sf0.01")), "decisive_bits", "n_words")
+
+    report = queries.quality_ablations(spark, sample_dir("sf0.01"))
+
+    rows = rows_of(report, "policy_version", "rule", "n_regained", "words_regained")
+    for rule in quality.RULES:
+        regained = [n_words for bits, n_words in verdicts if bits >> rule.bit & 1]
+        assert (quality.STANDARD_POLICY.version, rule.name, len(regained), sum(regained)) in rows
+
+
 def test_the_filter_returns_rows_unchanged(spark):
     docs = documents(spark, [(None, GOOD), (1, GOOD), (1, GOOD), (2, None), (3, "")], "kept", "row")
 

@@ -7,7 +7,7 @@ needs only the ledger: a few dozen bytes per document, and never the texts again
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -82,6 +82,11 @@ class Policy:
         n_warnings = F.bit_count(bits.bitwiseAND(mask_of(self.warnings)))
         return (bits.bitwiseAND(mask_of(self.fatal)) == 0) & (n_warnings <= self.tolerated)
 
+    def decisive_bits(self, bits: Column) -> Column:
+        """The rules of which dropping any one would regain a rejected document. 0 if there is none, or it is kept."""
+        masks = sorted({mask_of([rule]) for rule in (*self.fatal, *self.warnings)})
+        return _union_of_bits((mask, ~self.keeps(bits) & self.keeps(bits.bitwiseAND(~mask))) for mask in masks)
+
 
 BASE_POLICY = Policy("base-1", fatal=(TOO_SHORT, REPEATED_PASSAGES))
 STANDARD_POLICY = Policy("standard-1", fatal=JUNK_RULES, warnings=STYLE_RULES, tolerated=1)
@@ -150,7 +155,11 @@ def failure_profile(ledger: DataFrame, by: str) -> DataFrame:
 def _failure_bits(rules: Sequence[Rule]) -> Column:
     if len({rule.bit for rule in rules if 0 <= rule.bit < 63}) < len(set(rules)):
         raise ValueError("every rule needs a bit of its own, from 0 to 62")
-    bits = (F.when(F.expr(rule.fails_if), 1 << rule.bit).otherwise(0) for rule in rules)
+    return _union_of_bits((1 << rule.bit, F.expr(rule.fails_if)) for rule in rules)
+
+
+def _union_of_bits(tests: Iterable[tuple[int, Column]]) -> Column:
+    bits = (F.when(holds, mask).otherwise(0) for mask, holds in tests)
     return reduce(lambda left, right: left.bitwiseOR(right), bits, F.lit(0).cast("bigint"))
 
 

@@ -14,7 +14,7 @@ from zonecast.llm.secret_rules import BASE_RULES
 from zonecast.llm.secret_scan import scan_secrets
 from zonecast.llm.tables import DOCUMENTS, EMBEDDINGS, LABELS, PAGES, tokenizer_file
 from zonecast.llm.toxicity import Lexicon, toxicity_score
-from zonecast.scratch import new_folder
+from zonecast.scratch import materialize, new_folder
 from zonecast.sources.tables import load_table, load_tables
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -30,9 +30,15 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's measurements and failure bits, and the verdicts of the base and the standard policy."""
-    ledger = quality.rule_ledger(load_table(spark, data_dir, DOCUMENTS))
-    return quality.apply_policy(ledger.withColumn("base_failed", ~quality.BASE_POLICY.keeps(F.col("failure_bits"))))
+    """Each document's ledger row, the verdicts of the base and the standard policy, and the rules that decided."""
+    bits = F.col("failure_bits")
+    ledger = _stored_ledger(spark, data_dir).withColumn("base_failed", ~quality.BASE_POLICY.keeps(bits))
+    return quality.apply_policy(ledger).withColumn("decisive_bits", quality.STANDARD_POLICY.decisive_bits(bits))
+
+
+def quality_ablations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every rule of every policy version, the documents and words that the corpus loses to that rule alone."""
+    return quality.ablations(_stored_ledger(spark, data_dir))
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,5 +130,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumn("predicted", F.expr("int(score >= 0.5)"))
 
 
+def _stored_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    return materialize(quality.rule_ledger(load_table(spark, data_dir, DOCUMENTS)))
+
+
 def _is_held_out() -> Column:
     return F.expr("crc32(string(doc_id)) % 5 = 0")
