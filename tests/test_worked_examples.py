@@ -176,6 +176,98 @@ ON_MAILINGS = {
     ],
 }
 
+FAULTS = {
+    "zones": [(1, "UTC+01     ", "A&B", "São 5%"), (2, "UTC+05:45:00", None, None), (3, "é" * 10, "C", "a/b")],
+    "zone_info": [(10, 1, "<i>", None, "HTTPS://i", "http://v w"), (20, 2, "it's", "&amp;", "", "ftp://v")],
+    "members": [(1, "bia", "b@one.example"), (2, "Zé", "z@@one"), (3, None, " "), (4, "Zé", "z@one.example")],
+    "forecasts": [(1, 1, "Sun", 1, day(-1)), (2, 1, "Fog", -2, day(-1)), (3, 2, None, None, day(-1))],
+    "forecast_edits": [
+        (1, at(1), False, 1, 1, day(-1), "Rain", 1),
+        (2, at(1), False, 1, 1, day(-1), "Hail", 1),
+        (3, at(2), False, 2, None, TODAY, "Fog", 1),
+        (4, at(2), True, 3, 7, TODAY, None, None),
+        (5, at(2), True, 9, None, None, None, None),
+    ],
+    "responses": [
+        (1, 1, at(60), weather_body("Rain", "5"), None),
+        (2, 1, at(0), weather_body("Sun", 21), None),
+        (2, 1, at(0), weather_body("Sun", 21), None),
+        (3, 3, at(0), weather_body(), "down"),
+        (4, 3, at(0), "{", None),
+        (5, 3, at(0), "{}", None),
+        (6, 3, at(0), weather_body("Sun", "warm"), None),
+        (7, 3, at(0), weather_body("x" * 101), None),
+        (8, 9, at(0), weather_body(), None),
+    ],
+    "receipts": [
+        *((member_id, MAIL, at(fired), at(fired + 1), None) for fired in (0, 10) for member_id in (1, 2, 3, 4)),
+        (1, MAIL, at(10), at(11), "550 first in time"),
+        (4, MAIL, at(10), at(12), "550 first in order"),
+        (1, MAIL, at(20), at(21), None),
+        (9, MAIL, at(20), at(21), "550 no member"),
+    ],
+}
+ON_FAULTS = {
+    "check_lengths": [("zones", "label", 1, 11, "trimmed", "UTC+01    "), ("zones", "label", 2, 12, "rejected", None)],
+    "check_media_links": [
+        (10, "video_url", "http://v w", "unsafe_character"),
+        (20, "image_url", "", "missing"),
+        (20, "video_url", "ftp://v", "bad_start"),
+    ],
+    "check_addresses": [(2, 1, "z@@one", "malformed", 3), (3, 4, " ", "missing", 0)],
+    "request_urls": [
+        (1, "São 5%", "http://weather.example/S%C3%A3o%205%25?format=j1", None),
+        (2, None, None, "missing_city"),
+        (3, "a/b", "http://weather.example/a/b?format=j1", None),
+    ],
+    "refresh_run_report": [(at(0), 7, 1, 1, 1, 1, 1, 1, 1, 1, 1), (at(60), 1, 1, 0, 0, 0, 0, 0, 0, 1, 2)],
+    "response_shape_drift": [
+        ("lang_pt", "array", 5, at(0), at(60)),
+        ("temp_C", "number", 1, at(0), at(0)),
+        ("temp_C", "string", 4, at(0), at(60)),
+    ],
+    "stale_overwrites": [(1, TODAY, at(0), "Sun", 21, at(60), "Rain", 5)],
+    "latest_per_zone": [(1, day(-1), 2, "Fog", -2), (2, day(-1), 3, None, None)],
+    "render_sections": [(day(-1), 10, 1, None), (day(-1), 20, 2, None)],
+    "render_safe_sections": [
+        (
+            10,
+            1,
+            "<h2>UTC+01      - São 5%</h2><p>A&amp;B</p><p>&lt;i&gt;</p><p></p><p>Fog (-2 C)</p>"
+            '<img src="HTTPS://i" alt="São 5%"><a href="http://v w">video</a><hr>',
+            1,
+        ),
+        (
+            20,
+            2,
+            "<h2>UTC+05:45:00 - </h2><p></p><p>it&#x27;s</p><p>&amp;amp;</p><p> ( C)</p>"
+            '<img src="" alt=""><a href="ftp://v">video</a><hr>',
+            4,
+        ),
+    ],
+    "assemble_bulletin": [
+        (day(-1), 0, None, None, "<div><h1>Morning bulletin</h1>"),
+        (day(-1), 1, 1, 10, None),
+        (day(-1), 2, 2, 20, None),
+        (day(-1), 3, None, None, "</div>"),
+    ],
+    "ordered_recipients": [
+        (1, 3, "bia", "b@one.example"),
+        (2, 1, "Zé", "z@@one"),
+        (3, 4, None, " "),
+        (4, 2, "Zé", "z@one.example"),
+    ],
+    "build_outbox": [
+        (member_id, send_order, name, email, "desk@bulletin.example", "Morning bulletin", 36)
+        for (member_id, name, email), send_order in zip(FAULTS["members"], [3, 1, 4, 2])
+    ],
+    "delivery_outcomes": [
+        (MAIL, at(0), "sent", 4, None, None),
+        (MAIL, at(10), "failed", 4, 2, "550 first in order"),
+        (MAIL, at(20), "pending", 1, None, None),
+    ],
+}
+
 
 @pytest.mark.parametrize("name", ON_WEATHER)
 def test_on_three_days_of_weather(spark, tmp_path, name):
@@ -187,6 +279,30 @@ def test_on_a_morning_of_mail(spark, tmp_path, name):
     assert rows_of(QUERIES[name](spark, write_inputs(tmp_path, MAILINGS))) == ON_MAILINGS[name]
 
 
+@pytest.mark.parametrize("name", ON_FAULTS)
+def test_on_tables_with_one_fault_of_each_kind(spark, tmp_path, name):
+    assert rows_of(QUERIES[name](spark, write_inputs(tmp_path, FAULTS))) == ON_FAULTS[name]
+
+
+def test_equal_notifications_of_a_transaction_collapse_and_nulls_fall_back_on_the_old_row(spark, tmp_path):
+    announced = QUERIES["encode_notifications"](spark, write_inputs(tmp_path, FAULTS))
+
+    assert rows_of(announced.drop("payload")) == [
+        (1, MAIL, at(1), "UPDATE", 1, 1, day(-1)),
+        (3, MAIL, at(2), "UPDATE", 2, 1, TODAY),
+        (4, MAIL, at(2), "DELETE", 3, 2, day(-1)),
+    ]
+
+
+def test_an_anomaly_needs_a_week_of_readings_and_eight_degrees(spark, tmp_path):
+    readings = {1: [10] * 7 + [18], 2: [10] * 7 + [17], 3: [999] + [10] * 6 + [30], 4: [7, 13] + [10] * 5 + [2]}
+    forecasts = [(10 * zone + no, zone, "Sun", readings[zone][no], day(no - 7)) for zone in readings for no in range(8)]
+
+    anomalies = QUERIES["temperature_anomalies"](spark, write_inputs(tmp_path, {"forecasts": forecasts}))
+
+    assert rows_of(anomalies) == [(1, TODAY, 18, 7, 10.0, "warm"), (4, TODAY, 2, 7, 10.0, "cold")]
+
+
 def test_the_outlook_multiplies_the_chances_of_each_day(spark, tmp_path, nothing_is_small):
     forecasts = [(no, 1, conditions, 1, day(no)) for no, conditions in enumerate(["Sun", "Sun", "Rain"])]
 
