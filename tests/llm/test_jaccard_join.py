@@ -84,7 +84,9 @@ def test_odd_texts_repeated_rows_and_a_tie_with_the_threshold(spark):
     assert {(4, None, None, 2), (50, 51, 0.8, 1)} <= set(closest)
 
 
-def test_one_row_of_each_class_stays(spark):
+@pytest.mark.parametrize("broadcast_rows", [0, joins.BROADCAST_ROWS])
+def test_one_row_of_each_class_stays(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
     rows = crowded_corpus()
     docs = documents(spark, [*rows, *rows[:5], (None, rows[0][1])], "row", "class_id")
 

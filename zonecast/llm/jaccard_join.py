@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonecast.llm.chosen_path import PathSearch, candidate_groups, sketch_of
-from zonecast.llm.joins import look_up
+from zonecast.llm.joins import look_up, look_up_for_texts
 from zonecast.llm.shingles import component_labels, jaccard_matrix, shingle_hashes
 from zonecast.relational.components import connected_components
 from zonecast.relational.keyed import union_all
@@ -70,10 +70,10 @@ def keep_one_per_class(docs: DataFrame, plan: JoinPlan = JoinPlan()) -> DataFram
     doubled = _join(docs, plan, _connecting_links).where("doc_id <> class_id OR n_rows > 1")
     doubled = materialize(doubled.select("doc_id", "class_id"))
     rows = docs.select(F.col("doc_id").cast("bigint"), F.struct("*").alias("row"))
-    kept = look_up(rows, doubled.select("doc_id"), "doc_id", "doc_id", "left_anti")
+    kept = look_up_for_texts(rows, doubled.select("doc_id"), ["doc_id"], "doc_id", "left_anti")
     repeated = doubled.where("doc_id = class_id")
     if not repeated.isEmpty():
-        copies = look_up(rows, repeated, "doc_id", "doc_id", "left_semi")
+        copies = look_up_for_texts(rows, repeated, ["doc_id"], "doc_id", "left_semi")
         kept = kept.unionByName(copies.groupBy("doc_id").agg(F.min_by("row", _digest("row.text")).alias("row")))
     return kept.select("row.*")
 
@@ -165,7 +165,7 @@ def _compare_blocks(texts: DataFrame, placed: DataFrame, visits: DataFrame, plan
     Gives, per set and pair of blocks in which it has links, their number and the least set that they lead to.
     """
     named = texts.withColumnRenamed("doc_id", "set_id")
-    candidates = look_up(named, placed.drop("n_blocks", "n_shingles"), "set_id", "set_id")
+    candidates = look_up_for_texts(named, placed.drop("n_blocks", "n_shingles"), ["set_id"], "set_id")
     own, other = "struct(home, block)", "struct(other_home AS home, other_block AS block)"
 
     def compare(tile: pa.Table) -> pa.Table:

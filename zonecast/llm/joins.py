@@ -1,27 +1,51 @@
-"""Joins that leave the texts where they are if the other side is small, and samples of bounded size."""
+"""Joins that leave the texts where they are as far as possible, and samples of bounded size."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from zonecast.llm.key_filter import MAX_KEYS, split_by_keys
 from zonecast.relational.skew import salted_join
 
 # Rows of under a hundred bytes, so that a broadcast stays below 50 MB.
 BROADCAST_ROWS = 500_000
 
 
-def look_up(
-    rows: DataFrame, lookup: DataFrame, on: str | list[str], row_id: str, how: str = "inner", weight: str = "1"
-) -> DataFrame:
+def look_up(rows: DataFrame, lookup: DataFrame, on: str, row_id: str, how: str = "inner") -> DataFrame:
     """Join `rows` to a stored `lookup`: by broadcast if a count shows it small, else by a shuffle that salts hot keys.
 
+    `how` is `inner`, `left`, `left_semi` or `left_anti`.
+    """
+    if lookup.count() <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(lookup), on, how)
+    return salted_join(rows, lookup, on, row_id, how)
+
+
+def look_up_for_texts(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: list[str],
+    row_id: str,
+    how: str = "inner",
+    weight: str = "1",
+    sample: DataFrame | None = None,
+) -> DataFrame:
+    """`look_up` for wide rows of which most have no partner. Only those that may have one are ever shuffled.
+
+    An outer or anti join pays for that by reading the rows twice. Beyond `MAX_KEYS` in the lookup, all are shuffled.
     `weight` is an expression that says for how many narrow rows a lookup row counts, such as the size of its list.
+    `sample` holds the rows' keys and ids in a form that is cheaper to search for hot keys.
     """
-    (n_rows,) = lookup.selectExpr(f"coalesce(sum({weight}), 0)").first()
+    n_keys, n_rows = lookup.selectExpr("count(*)", f"coalesce(sum({weight}), 0)").first()
     if n_rows <= BROADCAST_ROWS:
         return rows.join(F.broadcast(lookup), on, how)
-    return salted_join(rows, lookup, on, row_id, how)
+    sample = rows if sample is None else sample
+    if n_keys > MAX_KEYS:
+        return salted_join(rows, lookup, on, row_id, how, sample)
+    likely, unmatched = split_by_keys(rows, lookup, on, n_keys)
+    joined = salted_join(likely, lookup, on, row_id, how, sample)
+    return joined.unionByName(unmatched, allowMissingColumns=True) if how in ("left", "left_anti") else joined
 
 
 def bounded_sample(df: DataFrame, key: str, max_rows: int) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from zonecast.files import Folder, glob_literal
-from zonecast.llm.joins import look_up
+from zonecast.llm.joins import look_up_for_texts
 from zonecast.llm.secret_rules import RULES, SecretRule
 from zonecast.llm.texts import as_lists, flat_lists, map_text_batches
 from zonecast.scratch import materialize
@@ -51,7 +51,7 @@ def scan_secrets(
     one has no findings. Repeated rows and rows with null keys are answered like all others.
     """
     addresses = _update_ledger(versions, ledger_path, keys, rules)
-    found = _with_findings(addresses, ledger_path, rules)
+    found = _with_findings(addresses, addresses, ledger_path, rules)
     return found.select("place.*", F.coalesce("findings", F.array()).alias("findings"))
 
 
@@ -59,12 +59,12 @@ def redact_secrets(
     docs: DataFrame, ledger_path: str, keys: Sequence[str] = ("doc_id",), rules: Sequence[SecretRule] = RULES
 ) -> DataFrame:
     """All rows, with each secret in `text` replaced by a mark. Secrets that overlap or touch share one mark."""
-    _update_ledger(docs, ledger_path, keys, rules)
+    addresses = _update_ledger(docs, ledger_path, keys, rules)
     rows = docs.select(_blob_id().alias("blob_id"), F.xxhash64(*keys).alias("place_id"), F.struct("*").alias("row"))
     # Clean texts, which are nearly all, are not sent to Python.
     redacted = F.arrow_udf(_redact, "string")(F.when(F.isnotnull("findings"), F.col("row.text")), "findings")
     row = F.col("row").withField("text", F.coalesce(redacted, "row.text"))
-    return _with_findings(rows, ledger_path, rules).select(row.alias("row")).select("row.*")
+    return _with_findings(rows, addresses, ledger_path, rules).select(row.alias("row")).select("row.*")
 
 
 def _blob_id() -> Column:
@@ -87,12 +87,14 @@ def _update_ledger(
     addresses = materialize(blobs.drop("text"))
     duties = materialize(_duties(addresses, read_ledger(versions.sparkSession, ledger_path), rules))
     # Most rows have the same duty: all rules in a first run, none in a later one, one after a rule has changed.
-    # Only the other rows are looked up, so that the texts seldom have to be shuffled.
+    # Only the other rows are looked up, so that most texts are not shuffled.
     commonest = duties.groupBy("due").count().orderBy(F.desc("count"), "due").take(2)
     if any(duty.due for duty in commonest):
         usual = F.lit(commonest[0].due).cast("array<int>")
         unusual = duties.where(F.col("due") != usual)
-        briefed = look_up(blobs, unusual, ["blob_id", "place_id"], "place_id", "left", weight="1 + size(due) / 25")
+        briefed = look_up_for_texts(
+            blobs, unusual, ["blob_id", "place_id"], "place_id", "left", weight="1 + size(due) / 25", sample=addresses
+        )
         work = briefed.select("blob_id", "text", F.coalesce("due", usual).alias("due")).where("size(due) > 0")
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,7 +136,7 @@ def _scan_batch(batch: pa.RecordBatch, rules: Sequence[SecretRule]) -> pa.Record
     return pa.record_batch([batch["blob_id"], rules_run, pa.array(matches, _MATCHES)], schema=_LEDGER)
 
 
-def _with_findings(rows: DataFrame, ledger_path: str, rules: Sequence[SecretRule]) -> DataFrame:
+def _with_findings(rows: DataFrame, addresses: DataFrame, ledger_path: str, rules: Sequence[SecretRule]) -> DataFrame:
     """Add the `findings` of the current rules in each row's blob, null if there are none."""
     versions, kinds = _versions_of(rules), F.lit([rule.kind for rule in rules])
 
@@ -153,7 +155,9 @@ def _with_findings(rows: DataFrame, ledger_path: str, rules: Sequence[SecretRule
         .groupBy("blob_id")
         .agg(F.transform(F.sort_array(F.collect_set("entry")), finding).alias("findings"))
     )
-    return look_up(rows, findings, "blob_id", "place_id", "left", weight="1 + size(findings)")
+    return look_up_for_texts(
+        rows, findings, ["blob_id"], "place_id", "left", weight="1 + size(findings)", sample=addresses
+    )
 
 
 def _redact(texts: pa.Array, findings: pa.Array) -> pa.Array:
