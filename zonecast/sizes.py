@@ -1,4 +1,4 @@
-"""Telling from the size of its files, without running a job, when a frame is not worth distributing.
+"""Telling from the size of its files, without running a job, how far a frame is worth distributing.
 
 A stream's batches and a day's changes are often a few kilobytes, and then shuffles, samples and distributed sorts
 are all overhead. The limits follow `spark.sql.autoBroadcastJoinThreshold`, and none of them affects a result.
@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 _TINY_SHARE = 0.25
+# A Parquet file can be split only between row groups, which writers make this large by default.
+_ROW_GROUP_BYTES = 128 << 20
 
 
 def is_small(df: DataFrame) -> bool:
@@ -19,9 +21,7 @@ def is_small(df: DataFrame) -> bool:
 
 def has_tiny_inputs(df: DataFrame) -> bool:
     """Whether all that the frame reads is so little that Spark would merge its shuffles into one task anyway."""
-    inputs = df._jdf.queryExecution().analyzed().collectLeaves()
-    n_bytes = sum(inputs.apply(no).stats().sizeInBytes() for no in range(inputs.size()))
-    return n_bytes <= _TINY_SHARE * _broadcast_limit(df)
+    return _input_bytes(df) <= _TINY_SHARE * _broadcast_limit(df)
 
 
 def whole_if_tiny(scan: DataFrame) -> DataFrame:
@@ -29,5 +29,20 @@ def whole_if_tiny(scan: DataFrame) -> DataFrame:
     return scan.coalesce(1) if has_tiny_inputs(scan) else scan
 
 
+def spread_if_narrow(scan: DataFrame, key: str) -> DataFrame:
+    """Deal out rows that are slow to process by `key`, if their files would leave most cores idle.
+
+    A table that has a file or a full row group for every other core is never shuffled, and neither is a tiny one.
+    """
+    n_cores = scan.sparkSession.sparkContext.defaultParallelism
+    is_wide = 2 * _input_bytes(scan) >= n_cores * _ROW_GROUP_BYTES or 2 * len(scan.inputFiles()) >= n_cores
+    return scan if is_wide or has_tiny_inputs(scan) else scan.repartition(n_cores, key)
+
+
+def _input_bytes(df: DataFrame) -> int:
+    inputs = df._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(inputs.apply(no).stats().sizeInBytes() for no in range(inputs.size()))
+
+
 def _broadcast_limit(df: DataFrame) -> int:
     return df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
