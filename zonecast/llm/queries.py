@@ -12,7 +12,7 @@ from zonecast.llm.licenses import scan_licenses
 from zonecast.llm.main_text import main_text, self_labelled, train_extractor
 from zonecast.llm.secret_rules import BASE_RULES
 from zonecast.llm.secret_scan import scan_secrets
-from zonecast.llm.tables import DOCUMENTS, EMBEDDINGS, LABELS, PAGES, tokenizer_file
+from zonecast.llm.tables import DOCUMENTS, EMBEDDINGS, LABELS, PAGES, load_texts, tokenizer_file
 from zonecast.llm.toxicity import Lexicon, toxicity_score
 from zonecast.scratch import materialize, new_folder
 from zonecast.sources.tables import load_table, load_tables
@@ -43,14 +43,14 @@ def quality_ablations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class and number of links, by a Jaccard similarity of five-word shingles of 0.8 or more."""
-    return jaccard_join(load_table(spark, data_dir, DOCUMENTS)).select("doc_id", "class_id", "n_links")
+    return jaccard_join(load_texts(spark, data_dir)).select("doc_id", "class_id", "n_links")
 
 
 def piece_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of SentencePiece ids, and digests of the ids and of the text that they decode to."""
     both_ways = sentence_pieces.round_trip("text", tokenizer_file(PIECE_MODEL))
     return (
-        load_table(spark, data_dir, DOCUMENTS)
+        load_texts(spark, data_dir)
         .select("doc_id", both_ways.alias("pieces"))
         .selectExpr(
             "doc_id",
@@ -77,14 +77,14 @@ def training_pieces(docs: DataFrame) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
-    return training_pieces(load_table(spark, data_dir, DOCUMENTS)).drop("tokens")
+    return training_pieces(load_texts(spark, data_dir)).drop("tokens")
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each page, by a model that has also learned from pages whose markup labels them."""
-    pages = load_table(spark, data_dir, PAGES)
-    text = main_text("html", train_extractor(self_labelled(pages)))
-    return pages.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("bigint"))
+    model = train_extractor(self_labelled(load_table(spark, data_dir, PAGES)))
+    texts = load_texts(spark, data_dir, PAGES).select("page_id", "url", main_text("html", model).alias("text"))
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,13 +125,12 @@ def corpus_lexicon(spark: SparkSession, data_dir: str) -> Lexicon:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance of being toxic, and whether its label was held out of the learning."""
     score = toxicity_score("text", corpus_lexicon(spark, data_dir))
-    docs = load_table(spark, data_dir, DOCUMENTS)
-    scored = docs.select("doc_id", _is_held_out().alias("held_out"), score.alias("score"))
+    scored = load_texts(spark, data_dir).select("doc_id", _is_held_out().alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", F.expr("int(score >= 0.5)"))
 
 
 def _stored_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(quality.rule_ledger(load_table(spark, data_dir, DOCUMENTS)))
+    return materialize(quality.rule_ledger(load_texts(spark, data_dir)))
 
 
 def _is_held_out() -> Column:

@@ -5,7 +5,10 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from zonecast.sources.tables import Table
+from pyspark.sql import DataFrame, SparkSession
+
+from zonecast.sizes import spread_if_narrow
+from zonecast.sources.tables import Table, load_table
 
 DOCUMENTS = Table("documents", "doc_id bigint, text string, lang string, source string, n_chars bigint")
 LABELS = Table("labels", "doc_id bigint, quality int, toxic int")
@@ -13,6 +16,11 @@ EMBEDDINGS = Table("embeddings", "vec_id bigint, embedding array<float>")
 PAGES = Table("pages", "page_id bigint, url string, html string")
 
 
+def load_texts(spark: SparkSession, data_dir: str, table: Table = DOCUMENTS) -> DataFrame:
+    """A table whose texts are to be parsed or tokenized, on all cores even if it came as a single file."""
+    return spread_if_narrow(load_table(spark, data_dir, table), table.columns[0])
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
     """A vocabulary file in `folder`, or else in the folder that the variable TOKENIZER_DIR names."""
     return Path(folder or os.environ["TOKENIZER_DIR"]) / name
