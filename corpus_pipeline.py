@@ -15,11 +15,10 @@ from zonecast.llm.jaccard_join import keep_one_per_class
 from zonecast.llm.quality import keep_good_documents
 from zonecast.llm.queries import corpus_lexicon, training_pieces
 from zonecast.llm.secret_scan import REDACTED, redact_secrets
-from zonecast.llm.tables import DOCUMENTS
+from zonecast.llm.tables import DOCUMENTS, load_texts
 from zonecast.llm.toxicity import drop_toxic_documents
 from zonecast.scratch import materialize, new_folder
 from zonecast.session import build_session
-from zonecast.sources.tables import load_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,7 +59,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. Each result is written to the shared folder and read again."""
-    docs = load_table(spark, sf_dir, DOCUMENTS)
+    docs = load_texts(spark, sf_dir)
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
