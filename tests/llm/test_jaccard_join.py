@@ -8,10 +8,11 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose, words_of
-from tests.support import read_input, rows_of, sample_dir
+from tests.support import frame, read_input, rows_of, sample_dir
 from zonecast.llm import chosen_path, joins, queries
 from zonecast.llm.chosen_path import SKETCH_BYTES, PathSearch
-from zonecast.llm.jaccard_join import JoinPlan, jaccard_join, keep_one_per_class
+from zonecast.llm.cores import core_members
+from zonecast.llm.jaccard_join import JoinPlan, jaccard_join, keep_one_per_class, link_counts
 from zonecast.llm.shingles import min_hashes, shingle_hashes
 from zonecast.llm.tables import DOCUMENTS
 
@@ -73,6 +74,28 @@ def test_groups_larger_than_a_task_or_block_lose_no_link_even_without_broadcasts
     assert rows_of(joined, "doc_id", "class_id", "n_links") == brute_force(crowded_corpus())
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, joins.BROADCAST_ROWS])
+def test_links_counted_through_a_core_are_those_of_brute_force(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
+    rows = [*crowded_corpus(), *((doc_id + 1000, text) for doc_id, text in crowded_corpus()[::7])]
+
+    counted = link_counts(documents(spark, [*rows, *rows[:30]], "leader", "centre"), JoinPlan(block_sets=12))
+
+    assert rows_of(counted) == brute_force(rows)
+
+
+def test_a_core_holds_the_close_copies_and_only_sets_that_are_all_linked(spark):
+    close = [(no, edited(prose(1, 150), no, 1)) for no in range(60)]
+    loose = [(no, edited(prose(1, 150), no, 6)) for no in range(60, 70)]
+    unrelated = [(no, text or "") for no, text in enumerate(ODD_TEXTS[3:], 100)]
+    rows = [*((*row, 0) for row in close + loose), *((*row, 100) for row in unrelated)]
+
+    core = core_members(frame(spark, "set_id bigint, text string, leader bigint", rows), n_words=5, threshold=0.8)
+
+    assert rows_of(core) == [(set_id, 0) for set_id, _ in close]
+    assert brute_force(close) == [(set_id, 0, len(close) - 1) for set_id, _ in close]
+
+
 def test_odd_texts_repeated_rows_and_a_tie_with_the_threshold(spark):
     at_threshold = [(50, "a b c d e f g h"), (51, "a b c d e f g h i"), (52, "b c d e f g h i j k")]
     rows = [*enumerate(ODD_TEXTS), *at_threshold, (60, edited(ODD_TEXTS[-1], 0, 100))]

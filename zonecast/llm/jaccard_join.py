@@ -6,6 +6,9 @@
    least leader that it follows, and a task compares two blocks. So a pair is counted once however many runs found
    it, and a huge group is spread over the cluster. Tasks give counts and a spanning forest, never the pairs.
 4. The forest's connected components are the classes.
+
+Only finding each set's closest partner takes every comparison within a huge group. `link_counts` and
+`keep_one_per_class` leave out those whose outcome is known or does not matter.
 """
 
 from __future__ import annotations
@@ -20,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonecast.llm.chosen_path import PathSearch, candidate_groups, sketch_of
+from zonecast.llm.cores import core_members
 from zonecast.llm.joins import look_up, look_up_for_texts
 from zonecast.llm.shingles import component_labels, jaccard_matrix, shingle_hashes
 from zonecast.relational.components import connected_components
@@ -28,7 +32,7 @@ from zonecast.scratch import materialize
 from zonecast.session import shuffle_width
 
 _COMPARED = "set_id bigint, n_links bigint, anchor bigint, closest_id bigint, similarity double"
-# With more blocks than this in a home, linking them through the first is cheaper than comparing every two.
+# With more blocks than this in a home, a pass that spares comparisons is cheaper than comparing every two.
 _FEW_BLOCKS = 8
 
 
@@ -61,6 +65,15 @@ def jaccard_join(docs: DataFrame, plan: JoinPlan = JoinPlan()) -> DataFrame:
     return _join(docs, plan, _all_links)
 
 
+def link_counts(docs: DataFrame, plan: JoinPlan = JoinPlan()) -> DataFrame:
+    """The `doc_id`, `class_id` and `n_links` of `jaccard_join`, with the same treatment of odd rows.
+
+    Links within the core of a large group follow from the triangle inequality and are counted without comparing,
+    so a huge group of close copies costs in proportion to its size. Its other members are compared with all.
+    """
+    return _join(docs, plan, _counted_links).select("doc_id", "class_id", "n_links")
+
+
 def keep_one_per_class(docs: DataFrame, plan: JoinPlan = JoinPlan()) -> DataFrame:
     """The document with the least id of each class of `jaccard_join`, once and unchanged. Rows with a null id all stay.
 
@@ -134,7 +147,7 @@ def _search_until_recall(texts: DataFrame, sets: DataFrame, plan: JoinPlan) -> D
 
 
 def _all_links(texts: DataFrame, groups: DataFrame, placed: DataFrame, plan: JoinPlan) -> DataFrame:
-    """Compare each set with all homes that its groups reach, except its own if that is known to be one class."""
+    """Compare each set with all homes that its groups reach, except its own if the links within it are settled."""
     memberships = materialize(look_up(groups, placed.select("set_id", "home", "n_blocks"), "set_id", "group_id"))
     homes_of_groups = materialize(memberships.selectExpr("group_id", "home AS other_home", "n_blocks").distinct())
     visits = (
@@ -146,6 +159,19 @@ def _all_links(texts: DataFrame, groups: DataFrame, placed: DataFrame, plan: Joi
     return _compare_blocks(texts, placed, visits, plan)
 
 
+def _counted_links(texts: DataFrame, groups: DataFrame, placed: DataFrame, plan: JoinPlan) -> DataFrame:
+    """All links. The core of a large home becomes a home of its own, in which every set is linked with every other."""
+    crowded = placed.where(F.col("n_blocks") > _FEW_BLOCKS)
+    if crowded.isEmpty():
+        return _all_links(texts, groups, placed, plan)
+    members = materialize(_with_texts(texts, crowded).select("set_id", "home.leader", "n_copies", "text"))
+    core = materialize(core_members(members, plan.n_words, plan.search.threshold))
+    totals = core.groupBy("leader").agg(F.min("set_id").alias("class_id"), F.sum("n_copies").alias("n_docs"))
+    core = look_up(core, materialize(totals), "leader", "set_id")
+    within = core.selectExpr("set_id", "n_docs - n_copies AS n_links", "class_id AS anchor")
+    return _all_links(texts, groups, _moved_out(placed, core, plan), plan).unionByName(within, allowMissingColumns=True)
+
+
 def _connecting_links(texts: DataFrame, groups: DataFrame, placed: DataFrame, plan: JoinPlan) -> DataFrame:
     """Enough links to give the same classes. What a large home's first block connects becomes a home of its own."""
     crowded = placed.where(F.col("n_blocks") > _FEW_BLOCKS)
@@ -153,10 +179,21 @@ def _connecting_links(texts: DataFrame, groups: DataFrame, placed: DataFrame, pl
         return _all_links(texts, groups, placed, plan)
     with_first_block = crowded.selectExpr("set_id", "home AS other_home", "if(block = 0, n_blocks, 1) AS n_blocks")
     first_links = _compare_blocks(texts, crowded, with_first_block, plan)
-    known = placed.join(_classes(first_links).select("set_id", "class_id"), "set_id", "left")
+    return first_links.union(_all_links(texts, groups, _moved_out(placed, _classes(first_links), plan), plan))
+
+
+def _moved_out(placed: DataFrame, settled: DataFrame, plan: JoinPlan) -> DataFrame:
+    """Give the `settled` sets of each `class_id` a home of their own, and cut all homes into blocks anew."""
+    known = placed.join(settled.select("set_id", "class_id"), "set_id", "left")
     new_home = F.expr("if(class_id IS NULL, home, struct(class_id AS leader, true AS is_class))")
-    placed = _blocks(known.withColumn("home", new_home).drop("class_id", "block", "n_blocks"), plan)
-    return first_links.union(_all_links(texts, groups, placed, plan))
+    return _blocks(known.withColumn("home", new_home).drop("class_id", "block", "n_blocks"), plan)
+
+
+def _with_texts(texts: DataFrame, placed: DataFrame) -> DataFrame:
+    """Each of the placed sets once, with its `text`."""
+    named = texts.selectExpr("doc_id AS set_id", "coalesce(text, '') AS text")
+    found = look_up_for_texts(named, placed.drop("n_blocks", "n_shingles"), ["set_id"], "set_id")
+    return found.where(_digest("text") == F.col("digest")).dropDuplicates(["set_id"])
 
 
 def _compare_blocks(texts: DataFrame, placed: DataFrame, visits: DataFrame, plan: JoinPlan) -> DataFrame:
@@ -164,16 +201,13 @@ def _compare_blocks(texts: DataFrame, placed: DataFrame, visits: DataFrame, plan
 
     Gives, per set and pair of blocks in which it has links, their number and the least set that they lead to.
     """
-    named = texts.withColumnRenamed("doc_id", "set_id")
-    candidates = look_up_for_texts(named, placed.drop("n_blocks", "n_shingles"), ["set_id"], "set_id")
     own, other = "struct(home, block)", "struct(other_home AS home, other_block AS block)"
 
     def compare(tile: pa.Table) -> pa.Table:
         return _compare_tile(tile, plan)
 
     return materialize(
-        candidates.where(_digest("text") == F.col("digest"))
-        .dropDuplicates(["set_id"])
+        _with_texts(texts, placed)
         .join(visits, "set_id")
         .withColumn("other_block", F.expr("explode(sequence(0, n_blocks - 1))"))
         .selectExpr(
@@ -181,7 +215,7 @@ def _compare_blocks(texts: DataFrame, placed: DataFrame, visits: DataFrame, plan
             f"CASE WHEN {own} < {other} THEN -1 WHEN {own} > {other} THEN 1 ELSE 0 END AS side",
             "set_id",
             "n_copies",
-            "coalesce(text, '') AS text",
+            "text",
         )
         # Near copies compress so well that partitions merged by size would be far too few.
         .repartition(shuffle_width(texts.sparkSession), "tile")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonecast.llm import packing, quality, sentence_pieces, sharding, top_k
-from zonecast.llm.jaccard_join import jaccard_join
+from zonecast.llm.jaccard_join import link_counts
 from zonecast.llm.lexicon_training import learn_lexicon
 from zonecast.llm.licenses import scan_licenses
 from zonecast.llm.main_text import main_text, self_labelled, train_extractor
@@ -43,7 +43,7 @@ def quality_ablations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class and number of links, by a Jaccard similarity of five-word shingles of 0.8 or more."""
-    return jaccard_join(load_texts(spark, data_dir)).select("doc_id", "class_id", "n_links")
+    return link_counts(load_texts(spark, data_dir))
 
 
 def piece_digests(spark: SparkSession, data_dir: str) -> DataFrame:
