@@ -63,6 +63,26 @@ def nothing_is_small(setting):
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
 
 
+@pytest.fixture
+def actions(spark, monkeypatch):
+    """Lists each Parquet write and each collect as the path written, if any, and the files that its plan reads."""
+    seen, rows = [], spark.range(1)
+    write, collect, to_arrow = type(rows.write).parquet, type(rows).collect, type(rows).toArrow
+
+    def noted(df, path=""):
+        seen.append((path, " ".join(df.inputFiles())))
+        return df
+
+    def noted_write(writer, path):
+        noted(writer._df, path)
+        write(writer, path)
+
+    monkeypatch.setattr(type(rows.write), "parquet", noted_write)
+    monkeypatch.setattr(type(rows), "collect", lambda df: collect(noted(df)))
+    monkeypatch.setattr(type(rows), "toArrow", lambda df: to_arrow(noted(df)))
+    return seen
+
+
 @pytest.fixture(scope="session")
 def data_dirs(tmp_path_factory):
     """Input folders by name."""

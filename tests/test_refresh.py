@@ -159,6 +159,44 @@ def test_the_whole_chain_mails_each_bulletin_as_it_stood(warehouse_of):
     assert set(messages(warehouse)) == {"earlier", "Forecast added for zone 2", "Fetch failed for Slow: timed out"}
 
 
+def test_the_whole_chain_reads_neither_the_outbox_nor_the_observations_just_to_sum_them_up(warehouse_of, actions):
+    responses = [(1, 1, at(0), weather_body(), None), (2, 3, at(0), None, "timed out")]
+    zone_info = [(1, 1, "", "", "", "")]
+    warehouse = warehouse_of(**TABLES, responses=responses, zone_info=zone_info, members=[(1, "Ada", None)])
+
+    weather_to_outbox(warehouse, warehouse.inputs.read(RESPONSES), MailSettings())
+
+    (observations,) = (path.rpartition("/")[2] for path, files in actions if "responses.parquet" in files)
+    # Once each for the bursts, the upsert, the changes, the failures and the bodies.
+    assert sum(observations in files for _, files in actions) == 5
+    assert not any("/outbox/" in files for _, files in actions)
+
+
+@pytest.mark.parametrize("members", [[], [(1, "Ada", None), (1, "Ada", None), (None, None, None)]])
+def test_a_burst_over_midnight_updates_both_days_and_counts_every_message(warehouse_of, members):
+    midnight = 17 * 3600
+    responses = [
+        (1, 1, at(midnight - 1), weather_body("Fog"), None),
+        (2, 1, at(midnight), weather_body(None), None),
+        (3, 3, at(-86_400), None, "timed out"),
+        (4, 2, None, weather_body("Hail"), None),
+    ]
+    forecasts = [(10, 1, "Old", 1, TODAY), (11, 1, "Old", 1, day(1)), (12, 2, "Old", 1, None)]
+    warehouse = warehouse_of(zones=TABLES["zones"], forecasts=forecasts, responses=responses * 2, members=members)
+
+    weather_to_outbox(warehouse, warehouse.inputs.read(RESPONSES), MailSettings())
+
+    assert rows_of(warehouse.read(FORECASTS)) == [
+        (10, 1, "Fog", 20, TODAY),
+        (11, 1, None, 20, day(1)),
+        (12, 2, "Old", 1, None),
+        (13, 2, "Hail", 20, None),
+    ]
+    assert rows_of(warehouse.read(MAILINGS), "n_events", "n_messages") == [(2, len(members))]
+    assert warehouse.read(OUTBOX).count() == len(members)
+    assert messages(warehouse)["Fetch failed for Slow: timed out"] == 1
+
+
 def test_the_log_takes_all_producers_lines_with_ids_that_rise_with_time(spark, data_dir):
     stored = read_input(data_dir, LOG_LINES)
     expected = run_sql(data_dir, equivalent_sql("new_log_lines"))

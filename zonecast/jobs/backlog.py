@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from zonecast.functions.times import micros, utc_date
+from zonecast.functions.times import date_of_micros, micros, utc_date
 from zonecast.jobs.mailing import MailSettings, issue_mailings, memberless_log, new_body_id, unissued
 from zonecast.jobs.refresh import apply_observations
 from zonecast.operators.debounce import cell_spans, join_spans, merge_spans
@@ -36,9 +36,10 @@ def weather_to_outbox(warehouse: Warehouse, responses: DataFrame, settings: Mail
         weather = _weather_at_firings(run.read(FORECASTS), writes, bursts, settings).withColumn("body_id", body_id)
         if run.has(MAILINGS):
             weather = salted_join(weather, mailings.select("body_id"), "body_id", "zone_id", "left_semi")
+        days = _days_spanned(bursts)
         in_parallel(
             run.spark,
-            lambda: apply_observations(run, observations, *memberless_log(mailings, run.read(MEMBERS))),
+            lambda: apply_observations(run, observations, *memberless_log(mailings, run.read(MEMBERS)), days=days),
             lambda: issue_mailings(run, mailings, weather, settings),
         )
 
@@ -54,6 +55,12 @@ def _numbered_bursts(writes: DataFrame, settings: MailSettings) -> DataFrame:
     )
 
 
+def _days_spanned(bursts: DataFrame) -> DataFrame:
+    """Each `forecast_date` from a burst's first write to its last."""
+    days = F.sequence(date_of_micros(F.col("first_us")), date_of_micros(F.col("last_us")))
+    return bursts.select(F.explode(days).alias("forecast_date"))
+
+
 def _weather_at_firings(
     forecasts: DataFrame, writes: DataFrame, bursts: DataFrame, settings: MailSettings
 ) -> DataFrame:

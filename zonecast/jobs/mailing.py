@@ -17,6 +17,7 @@ from zonecast.operators.forecasts import latest_per_zone
 from zonecast.operators.logs import outcome_log
 from zonecast.operators.notifications import MAIL_CHANNEL
 from zonecast.operators.outbox import MAILING, Envelope, build_outbox, ordered_recipients
+from zonecast.relational.keyed import scalar
 from zonecast.relational.partitions import partitions_of
 from zonecast.relational.skew import salted_join
 from zonecast.scratch import materialize
@@ -96,22 +97,23 @@ def mail_bursts(run: Run, bursts: DataFrame, settings: MailSettings) -> None:
 
 def issue_mailings(run: Run, mailings: DataFrame, weather: DataFrame, settings: MailSettings) -> None:
     """Write mailings with their bodies and messages. `weather` has each `body_id`'s forecast per zone."""
+    zone_info, members = run.read(ZONE_INFO), run.read(MEMBERS)
 
     def write_bodies() -> DataFrame:
-        descriptions = placed_descriptions(run.read(ZONES), run.read(ZONE_INFO), settings.collation)
-        sections = salted_join(descriptions, weather, "zone_id", "info_id")
+        descriptions = placed_descriptions(run.read(ZONES), zone_info, settings.collation)
+        sections = salted_join(descriptions, weather, "zone_id", "info_id", sample=zone_info)
         documents = mailings.select("body_id").distinct()
         return run.record(BODIES, assemble_bulletin(sections, documents, settings.template, kept=["place"]))
 
-    def write_outbox() -> DataFrame:
-        recipients = ordered_recipients(run.read(MEMBERS), settings.collation)
+    def write_outbox() -> None:
+        recipients = ordered_recipients(members, settings.collation)
         addressed = mailings.select(*MAILING, "body_id", "report_date")
-        return run.record(OUTBOX, build_outbox(addressed, recipients, settings.envelope))
+        run.record(OUTBOX, build_outbox(addressed, recipients, settings.envelope))
 
-    bodies, outbox = in_parallel(run.spark, write_bodies, write_outbox)
-    counts = outbox.groupBy(MAILING).agg(F.count("*").alias("n_messages"))
+    bodies, _ = in_parallel(run.spark, write_bodies, write_outbox)
     measured = mailings.join(measure_documents(bodies, "body_id"), "body_id")
-    run.append(MAILINGS, measured.join(counts, MAILING, "left").fillna(0, "n_messages"))
+    # A mailing has one message per member, so the far larger outbox need not be read back to count them.
+    run.append(MAILINGS, measured.withColumn("n_messages", scalar(members, "count(*)")))
 
 
 def memberless_log(mailings: DataFrame, members: DataFrame) -> list[DataFrame]:

@@ -108,12 +108,22 @@ def upsert_forecasts(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
     )
 
 
-def apply_observations(run: Run, observations: DataFrame, *other_entries: DataFrame) -> None:
-    """Upsert materialized observations in `seq` order, with a change per write and a log line per failure."""
+def apply_observations(
+    run: Run, observations: DataFrame, *other_entries: DataFrame, days: DataFrame | None = None
+) -> None:
+    """Upsert materialized observations in `seq` order, with a change per write and a log line per failure.
+
+    `days` is a cheaper frame that holds at least the `forecast_date` of every usable observation.
+    """
     usable = observations.where("error_kind IS NULL")
-    stored = run.read(FORECASTS, partitions_of(usable, "forecast_date"))
-    rows = upsert_rows(stored, last_observations(usable), run.last_id(FORECASTS))
-    failures = failure_log(observations, run.read(ZONES))
+    stored = run.read(FORECASTS, partitions_of(usable if days is None else days, "forecast_date"))
+    rows, failed = in_parallel(
+        run.spark,
+        lambda: upsert_rows(stored, last_observations(usable), run.last_id(FORECASTS)),
+        # The log samples its lines before it sorts them, and would search all observations for failures both times.
+        lambda: materialize(observations.where("error_kind IS NOT NULL")),
+    )
+    failures = failure_log(failed, run.read(ZONES))
     in_parallel(
         run.spark,
         lambda: run.merge(FORECASTS, rows),
