@@ -1,10 +1,15 @@
 from __future__ import annotations
 
+import re
 from hashlib import md5
 
+import pytest
+from pyspark.sql import DataFrameWriter
+
 from tests.support import TODAY, day, rows_of, run_sql
 from zonecast.functions.html import SAFE, Template
 from zonecast.jobs.publishing import bulletin_archive, daily_bulletin
+from zonecast.operators import archive
 from zonecast.plans.sql import equivalent_sql
 from zonecast.sources import documents
 from zonecast.sources.tables import InputFolder
@@ -57,3 +62,48 @@ def test_archived_documents_are_whole_when_written_by_many_tasks_in_many_files(
     for report_date, digest in expected:
         stored = document(tmp_path / "out", report_date)
         assert (md5(stored).hexdigest() if stored else None) == digest
+
+
+def test_the_archive_is_rendered_after_its_last_shuffle(warehouse_of, tmp_path, nothing_is_small, monkeypatch, capsys):
+    write = DataFrameWriter.text
+
+    def explained(writer, *args, **options):
+        writer._df.explain("formatted")
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "text", explained)
+
+    bulletin_archive(warehouse_of(**TABLES).snapshot(), str(tmp_path / "out"), BRIEF)
+
+    shuffles = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert not any("html" in columns for columns in shuffles)
+    (with_texts,) = (columns for columns in shuffles if "city" in columns)
+    assert "report_date" not in with_texts
+
+
+@pytest.mark.parametrize(("collation", "zone_order"), [(None, [3, 2, 4, 1]), ("UNICODE", [2, 4, 3, 1])])
+def test_the_archive_keeps_its_order_over_months_and_tasks_with_null_repeated_and_hot_rows(
+    warehouse_of, tmp_path, uncoalesced, monkeypatch, collation, zone_order
+):
+    monkeypatch.setattr(archive, "_MIN_SECTIONS_PER_TASK", 1)
+    described = {1: [1], 2: range(10, 70), 3: [2, 2], 4: [3], None: [4]}
+    shown = {day(-1): [1, 2, 3, 4], TODAY: [2, 4], day(1): [], day(3): [1, 2, 3]}
+    forecasts = [(9, zone, "Sun", 1, date) for date, zones in shown.items() for zone in zones]
+    odd = [(1, 2, None, 1, TODAY), (2, 1, None, 1, day(2)), (3, None, "Fog", 1, TODAY), (4, 1, "Fog", 1, None)]
+    tables = warehouse_of(
+        zones=[(zone, label, None, None) for zone, label in {1: None, 2: "a", 3: "Z", 4: "é"}.items()],
+        zone_info=[(info, zone, "", "", "", "") for zone, infos in described.items() for info in infos],
+        forecasts=forecasts * 2 + odd,
+    ).snapshot()
+    template = Template("<ul>", "<li>{report_date} {zone_id} {info_id} {forecast_id} {conditions}</li>", "</ul>")
+    expected = {day(2): None}
+    for date, zones in shown.items():
+        places = [(zone, info) for zone in zone_order if zone in zones for info in described[zone]]
+        expected[date] = "<ul>" + "".join(f"<li>{date} {zone} {info} 9 Sun</li>" for zone, info in places) + "</ul>"
+
+    listed = bulletin_archive(tables, str(tmp_path / "out"), template, collation)
+
+    assert {date: document(tmp_path / "out", date).decode() or None for date in expected} == expected
+    digests = {date: text and md5(text.encode()).hexdigest() for date, text in expected.items()}
+    assert dict(rows_of(listed, "report_date", "body_md5")) == digests
+    assert len(list(tmp_path.glob(f"out/report_date={TODAY}/part-*"))) > 3

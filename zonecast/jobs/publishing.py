Render bulletin_archive after its last shuffle

Symptom: bulletin_archive wrote 140 MB of shuffle and read 159 MB for under 10 MB of input.
Evidence: 82 MB was the sort of rendered HTML, which repeats each description's texts for every day. The join of weather, zones and descriptions (19 MB) was shuffled twice and read three times.
Fix: Join and range-partition each section once per month, with its days' weather attached, and repeat the texts per day only in the writing tasks. Only the list of dates is broadcast by hint.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 609 -> 573 s, shuffle 2.70 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.40 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 176 -> 102 MB; at 6 GB of input CPU 2144 -> 1999 s, shuffle 17.82 -> 4.92 GB, spill 0.00 -> 0.00 GB, read 1.34 -> 2.30 GB, longest task 16 -> 20 s, peak JVM execution memory of a task 440 -> 407 MB; with hot keys, at 1 GB of input CPU 653 -> 727 s, shuffle 2.27 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.46 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 176 -> 102 MB.

@@ -10,7 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonecast.functions.html import PLAIN, Template
+from zonecast.operators.archive import daily_sections, monthly_weather, sections_in_ranges
 from zonecast.operators.bulletin import (
+    FOOTER,
+    HEADER,
+    SECTION,
     assemble_bulletin,
     bulletin_rows,
     join_sections,
@@ -19,6 +23,7 @@ from zonecast.operators.bulletin import (
     reading_order,
 )
 from zonecast.operators.forecasts import calendar, latest_per_zone
+from zonecast.relational.keyed import union_all
 from zonecast.scratch import materialize
 from zonecast.sources.documents import document_digests, write_documents
 from zonecast.sources.tables import FORECASTS, ZONE_INFO, ZONES, InputFolder
@@ -59,12 +64,15 @@ def bulletin_archive(
 ) -> DataFrame:
     """Write every day's bulletin that is not null to a new folder. Returns each day's size and digest."""
     forecasts = tables.read(FORECASTS)
-    # Only the narrow weather is kept between the steps; rendering again costs less than storing the HTML twice.
-    weather = materialize(latest_per_zone(forecasts).withColumnRenamed("forecast_date", "report_date"))
-    sections = join_sections(tables.read(ZONES), weather, tables.read(ZONE_INFO))
+    daily = latest_per_zone(forecasts).withColumnRenamed("forecast_date", "report_date")
+    weather = materialize(monthly_weather(daily, template))
+    # Only monthly rows are kept between the steps; rendering again costs less than storing the HTML twice.
+    monthly = materialize(join_sections(tables.read(ZONES), weather, tables.read(ZONE_INFO)))
+    sections = daily_sections(monthly)
     sizes = materialize(measure_documents(assemble_bulletin(sections, calendar(forecasts), template), "report_date"))
-    # There is at most one row per calendar day to broadcast.
     whole_days = sizes.where("body_chars IS NOT NULL").select("report_date")
-    pieces = assemble_bulletin(sections.join(F.broadcast(whole_days), "report_date"), whole_days, template)
-    write_documents(pieces, reading_order(collation), folder)
+    pieces = assemble_bulletin(sections_in_ranges(monthly, whole_days, collation), whole_days, template)
+    # A union lines up its inputs' partitions, which puts the headers before the sections and the footers after them.
+    lined_up = union_all(pieces.where(F.col("part") == part) for part in (HEADER, SECTION, FOOTER))
+    write_documents(lined_up, reading_order(collation), folder, in_ranges=True)
     return sizes.join(document_digests(tables.spark, folder), "report_date", "left")

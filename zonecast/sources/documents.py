@@ -18,12 +18,17 @@ _PIECES_PER_FILE = 200_000
 _CHUNK_BYTES = 1 << 20
 
 
-def write_documents(pieces: DataFrame, order: Order, folder: str, key: str = "report_date") -> None:
-    """Write the documents, told apart by `key`, that have no null piece. Many tasks write ranges of one at once."""
+def write_documents(
+    pieces: DataFrame, order: Order, folder: str, key: str = "report_date", in_ranges: bool = False
+) -> None:
+    """Write the documents, told apart by `key`, that have no null piece. Many tasks write ranges of one at once.
+
+    With `in_ranges`, consecutive partitions must already hold consecutive ranges of each, and nothing is shuffled.
+    """
+    ordered = pieces.sortWithinPartitions(key, *order) if in_ranges else pieces.orderBy(key, *order)
     # A text file needs a separator after each row. Every piece ends in ">", so that serves as the separator.
     (
-        pieces.orderBy(key, *order)
-        .selectExpr(key, "left(html, length(html) - 1)")
+        ordered.selectExpr(key, "left(html, length(html) - 1)")
         .write.partitionBy(key)
         .option("maxRecordsPerFile", _PIECES_PER_FILE)
         .text(folder, lineSep=">")
