@@ -17,6 +17,7 @@ from tests.support import (
     TODAY,
     assert_same_rows,
     at,
+    day,
     land,
     rows_of,
     run_sql,
@@ -202,6 +203,42 @@ def test_a_batch_of_one_old_row_opens_only_its_own_partitions(spark, warehouse_o
     assert opened == partitions
 
 
+def test_a_refresh_stores_a_batch_once_and_never_scans_it_for_its_dates(spark, warehouse_of, actions):
+    warehouse = warehouse_of(zones=[(1, None, None, None)], responses=[(1, 1, MORNING, weather_body(), None)])
+
+    streams.refresh_stream(spark, warehouse.inputs.path, warehouse)
+
+    assert next(path for path, _ in actions if path).endswith("/observations")
+    assert not any("/observations/" in files for path, files in actions if not path)
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_a_refresh_takes_undated_and_failed_rows_and_a_batch_of_only_copies(
+    spark, warehouse_of, setting, broadcast_limit
+):
+    setting("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    responses = [
+        (1, 1, MORNING, weather_body(None), None),
+        (2, 1, None, weather_body("Fog"), None),
+        (3, 1, at(-86_400), None, "timed out"),
+        (4, None, MORNING, weather_body("Hail"), None),
+    ]
+    forecasts = [(7, 1, "Old", 1, TODAY), (8, 1, "Old", 1, day(-1))]
+    warehouse = warehouse_of(zones=[(1, None, None, None)], forecasts=forecasts)
+
+    for _ in range(2):
+        land(Path(warehouse.inputs.path), RESPONSES, responses * 2)
+        result = streams.refresh_stream(spark, warehouse.inputs.path, warehouse)
+
+    assert rows_of(result) == [(1, TODAY, None, 20, 7, 1)]
+    assert rows_of(warehouse.read(FORECASTS)) == [
+        (7, 1, None, 20, TODAY),
+        (8, 1, "Old", 1, day(-1)),
+        (9, 1, "Fog", 20, None),
+        (10, None, "Hail", 20, TODAY),
+    ]
+
+
 def test_a_delete_holds_against_an_earlier_write_in_a_later_batch(warehouse_of):
     warehouse = warehouse_of(forecasts=[(7, None, "Sun", 1, TODAY)])
 

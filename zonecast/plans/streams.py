@@ -26,9 +26,10 @@ def refresh_stream(spark: SparkSession, data_dir: str, warehouse: Warehouse | No
     warehouse = warehouse or trial_warehouse(spark, data_dir, "refresh_stream")
     forecasts.refresh_stream(warehouse, warehouse.inputs.stream(RESPONSES)).awaitTermination()
     usable = warehouse.read(forecasts.OBSERVATIONS).where("error_kind IS NULL")
+    days = warehouse.snapshot().partitions(forecasts.OBSERVATIONS)
     was_stored = F.col("forecast_id") <= scalar(warehouse.inputs.read(FORECASTS), "max(forecast_id)")
     return (
-        stored_weather(within_range(warehouse.read(FORECASTS), usable, "forecast_date"))
+        stored_weather(within_range(warehouse.read(FORECASTS), days, "forecast_date"))
         .join(usable.groupBy(ZONE_DAY).agg(F.count("*").alias("n_writes")), ZONE_DAY)
         .withColumn("stored_id", F.when(was_stored, F.col("forecast_id")))
         .select(*ZONE_DAY, "stored.*", "stored_id", "n_writes")

@@ -24,6 +24,7 @@ from urllib.parse import quote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from zonecast.files import Folder, glob_literal
 from zonecast.relational.keyed import having_keys, union_all, upsert
@@ -90,6 +91,15 @@ class Snapshot:
         ]
         return self._scan(table, folders) if folders else None
 
+    def partitions(self, table: Table) -> DataFrame:
+        """The values of the partition column that runs have written, known from the folders' names without a scan."""
+        return self._partition_values(table, self._contents.tables.get(table.name, {}))
+
+    def _partition_values(self, table: Table, names: Iterable[str]) -> DataFrame:
+        values = F.lit([None if name == _NULL_PARTITION else name for name in names])
+        typed = values.cast(f"array<{table.types[table.partition_by]}>")
+        return self.spark.range(1, numPartitions=1).select(F.explode(typed).alias(table.partition_by))
+
     def _is_borrowed(self, table: Table) -> bool:
         is_stored = any(table.name == stored.name for stored in STORED_TABLES)
         return is_stored and not self.has(table) and self._inputs is not None and self._inputs.has(table)
@@ -145,6 +155,11 @@ class Run(Snapshot):
             stored.setdefault(value, []).append(f"{_run_folder(self.outcome.version)}/{table.name}{subfolder}")
         return self._scan(table, (staged + subfolder for subfolder in written.values()))
 
+    def new_partitions(self, table: Table) -> DataFrame:
+        """The values of the partition column that this run has written so far, likewise without a scan."""
+        stored, own = self.outcome.tables.get(table.name, {}), _run_folder(self.outcome.version)
+        return self._partition_values(table, (name for name, folders in stored.items() if folders[-1].startswith(own)))
+
     def merge(self, table: Table, rows: DataFrame, deleted: Column | None = None, may_move: bool = False) -> None:
         """Insert or replace rows by key, or remove the key where `deleted` holds. Keys must not repeat.
 

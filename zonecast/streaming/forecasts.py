@@ -18,6 +18,7 @@ from zonecast.relational.keyed import upsert
 from zonecast.relational.partitions import Partitions, id_block, partitions_of
 from zonecast.relational.skew import salted_join
 from zonecast.scratch import materialize
+from zonecast.sizes import is_small
 from zonecast.sources.tables import FORECAST_EDITS, FORECASTS, ZONE_DAY, ZONES, Table
 from zonecast.sources.warehouse import Run, Snapshot, Warehouse
 from zonecast.streaming.batches import follow, take_unseen
@@ -46,11 +47,16 @@ def refresh_stream(warehouse: Warehouse, responses: DataFrame, every: timedelta
     """Upsert responses as they land, log failures and inserts, and record and announce every write."""
 
     def apply(run: Run, batch: DataFrame) -> None:
-        observations = take_unseen(run, OBSERVATIONS, as_observations(materialize(batch.distinct()), run.read(ZONES)))
+        answers, zones = batch.distinct(), run.read(ZONES)
+        if not is_small(zones.select("zone_id", "city")):
+            # A join that cannot broadcast the zones first samples the answers, which must not parse them twice.
+            answers = materialize(answers)
+        observations = take_unseen(run, OBSERVATIONS, as_observations(answers, zones))
+        days = run.new_partitions(OBSERVATIONS)
         if run.has(OBSERVATIONS):
-            earlier = run.read(OBSERVATIONS, partitions_of(observations, "forecast_date"))
+            earlier = run.read(OBSERVATIONS, partitions_of(days, "forecast_date"))
             observations = materialize(_overruled(observations, earlier))
-        apply_observations(run, observations)
+        apply_observations(run, observations, days=days)
 
     return follow(read_bodies(responses), warehouse, "refresh", apply, every)
 
